@@ -1,0 +1,55 @@
+"""The Spark session and the tables that all tests share."""
+
+import os
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tests import odd_tables
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    session = (
+        SparkSession.builder.master("local[2]")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.shuffle.partitions", "2")
+        # An awkward time zone, so that nothing can depend on the session running in UTC.
+        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("FATAL")
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def apply(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield apply
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def sample_folder():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd-tables")
+    odd_tables.write(folder)
+    return str(folder)
