@@ -75,7 +75,8 @@ def separation(
     spreads = spreads.groupBy(*cluster).agg(F.avg("distance").alias("spread"))
     directions = unit_length(centroids.select(*cluster, F.col("centroid").alias("features")), width)
     clusters = number_rows(spreads.join(directions, cluster), [key], ["cluster_id"], "number")
-    pages = clusters.groupBy(key, F.floor(F.col("number") / _RIVALS_PER_PAGE)).agg(
+    every_page = F.sequence(F.lit(0), F.floor((F.col("group_size") - 1) / _RIVALS_PER_PAGE))
+    pages = clusters.groupBy(key, F.floor(F.col("number") / _RIVALS_PER_PAGE).alias("page")).agg(
         F.collect_list(F.struct("cluster_id", "spread", "features")).alias("rivals")
     )
 
@@ -91,7 +92,8 @@ def separation(
 
     best_of_page = F.array_min(F.transform(F.transform("rivals", contest), ranked))
     return (
-        clusters.join(pages, key)
+        clusters.withColumn("page", F.explode(every_page))
+        .join(pages, [key, "page"])
         .groupBy(*cluster, "spread")
         .agg(F.min(best_of_page).alias("best"))
         .select(*cluster, "spread", "best.rival.*")

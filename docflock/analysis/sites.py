@@ -7,14 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docflock.functions.text import words
 from docflock.functions.vectors import DEFAULT_WIDTH, comparable, is_nonzero
 from docflock.operators.assignment import assign_clusters, rival_clusters
 from docflock.operators.centroids import mean_vectors
+from docflock.operators.features import term_counts
 from docflock.operators.ranking import number_list, top_rows
 from docflock.operators.sizing import join_lookup, vector_bytes
 from docflock.operators.vectors import unit_length
 from docflock.plans.model import Model
-from docflock.plans.vectorize import vectorize, vectorize_with
+from docflock.plans.vectorize import corpus_of_counts, weigh
+from docflock.storage.scratch import materialize
 
 CLASSIFIER_WIDTH = 2**16
 
@@ -57,7 +60,8 @@ def off_topic(
     """The vectors that are more than ``margin`` closer to another site's centroid than their own."""
     centroids = site_centroids(vectors, width)
     own_ids = _site_names(centroids, "cluster_id", "site")
-    members = join_lookup(vectors, own_ids, ["site"], "cluster_size", [identity])
+    directed = vectors.where(is_nonzero("features"))
+    members = join_lookup(directed, own_ids, ["site"], "cluster_size", [identity])
     strays = (
         rival_clusters(members.drop("cluster_size"), centroids, width, tie="first", decimals=9)
         .where(F.col("own_distance") - F.col("rival_distance") > margin)
@@ -72,15 +76,16 @@ def off_topic(
 class SiteClassifier:
     """Suggests the site whose centroid is nearest to a text.
 
-    The vectors are wide, so that few words share a bucket, and scaled to length 1, so that long
-    posts do not dominate their site's centroid.
+    The vectors count words without their punctuation. They are wide, so that few words share a
+    bucket, and scaled to length 1, so that long posts do not dominate their site's centroid.
     """
 
     model: Model
 
     @classmethod
     def fit(cls, documents: DataFrame, width: int = CLASSIFIER_WIDTH) -> SiteClassifier:
-        corpus = vectorize(documents.select("site", "content"), width)
+        counted = term_counts(documents.select("site", "content"), width, words)
+        corpus = corpus_of_counts(materialize(counted, "counts"), width)
         means = mean_vectors(unit_length(corpus.vectors, width), ["site"], width)
         return cls(Model(corpus.weights, _numbered_sites(means, width)))
 
@@ -94,7 +99,7 @@ class SiteClassifier:
     def predict(self, documents: DataFrame, identity: str) -> DataFrame:
         """Replace ``content`` by ``predicted_site``. A text without words gets the first site."""
         weights, centroids = self.model.weights, self.model.centroids
-        vectors = vectorize_with(documents, weights)
+        vectors = weigh(term_counts(documents, weights.width, words), weights)
         assigned = assign_clusters(vectors, centroids, weights.width, tie="first")
         names = _site_names(centroids, "cluster_id", "predicted_site")
         carried = [name for name in documents.columns if name != "content"]

@@ -19,6 +19,9 @@ TOKEN_SEPARATORS = " \t\n\x0b\x0c\r"
 # A "<" and all that follows it before the next ">" or line break.
 _OPEN_TAG = r"<[^>\n\r\x{85}\x{2028}\x{2029}]*+"
 
+# A run of letters, with an inner apostrophe if there is one.
+_WORD = r"\p{L}[\p{L}\p{M}]*+(?:'\p{L}++)?"
+
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -68,6 +71,11 @@ def tokens(text: Column) -> Column:
     )
 
 
+def words(text: Column) -> Column:
+    """The lower-case words of ``text``. Unlike ``tokens``, they carry no punctuation or digits."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+
+
 @cache
 def stop_words() -> tuple[str, ...]:
     """Spark's default English stop words."""

@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from docflock.functions.vectors import DEFAULT_WIDTH, denoised
 from docflock.kernels.codebook import MATCH_FIELDS, TIE_MARGIN, Codebook, match
 from docflock.operators.ranking import number_rows
-from docflock.operators.sizing import broadcast_limit, collect_if_small, join_lookup, vector_bytes
+from docflock.operators.sizing import (
+    BROADCAST_LIMIT_SETTING,
+    broadcast_limit,
+    collect_if_small,
+    join_lookup,
+    vector_bytes,
+)
 from docflock.storage.scratch import materialize
 
 TIE_RULES = ("first", "last")
@@ -141,6 +147,9 @@ def _matches(
         nearest = F.arrow_udf(nearest_in_batch, f"array<struct<{entry}>>")
         return vectors.withColumn("_matches", nearest(*inputs.values()))
 
+    if vectors.isStreaming:
+        raise ValueError(f"a stream needs centroids that fit {BROADCAST_LIMIT_SETTING}")
+
     def nearest_in_tile(rows: pa.Table, page: pa.Table) -> pa.Table:
         found = search(read(page), *(rows[name].combine_chunks() for name in inputs.values()))
         owners = rows["_row"].take(pc.list_parent_indices(found))
@@ -171,7 +180,7 @@ def _tiles(
     if key in rows.columns:
         run_sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"))
         pages = paged.groupBy(key).agg(F.sequence(F.min("_page"), F.max("_page")).alias("_pages"))
-        routes = materialize(pages.join(run_sizes, key), "routes")
+        routes = materialize(run_sizes.join(pages, key, "left"), "routes")
         routed = join_lookup(rows, routes, [key], "_rows", ["_row"])
     else:
         every_page = F.sequence(F.lit(0).cast("bigint"), F.lit((paged.count() - 1) // per_page))

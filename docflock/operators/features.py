@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,15 +23,17 @@ MAX_WIDTH = 2**22
 # A stand-in bucket that every document is in, so that one aggregate counts the documents too.
 _EVERY_DOCUMENT = -1
 
+Splitter = Callable[[Column], Column]
+
 
 def check_width(width: int) -> None:
     if not 1 <= width <= MAX_WIDTH:
         raise ValueError(f"the vector width must lie between 1 and {MAX_WIDTH}, not {width}")
 
 
-def tokenize(documents: DataFrame) -> DataFrame:
+def tokenize(documents: DataFrame, split: Splitter = tokens) -> DataFrame:
     """Add ``tokens``, the lower-case pieces of ``content``. Missing content counts as empty."""
-    return documents.withColumn("tokens", tokens(or_empty("content")))
+    return documents.withColumn("tokens", split(or_empty("content")))
 
 
 def remove_stop_words(documents: DataFrame) -> DataFrame:
@@ -38,9 +41,9 @@ def remove_stop_words(documents: DataFrame) -> DataFrame:
     return documents.withColumn("terms", without_stop_words("tokens"))
 
 
-def with_terms(documents: DataFrame) -> DataFrame:
+def with_terms(documents: DataFrame, split: Splitter = tokens) -> DataFrame:
     """Replace ``content`` by its ``terms``."""
-    return remove_stop_words(tokenize(documents)).drop("content", "tokens")
+    return remove_stop_words(tokenize(documents, split)).drop("content", "tokens")
 
 
 def term_occurrences(documents: DataFrame, *keep: str) -> DataFrame:
@@ -55,9 +58,11 @@ def hashed_tf(documents: DataFrame, width: int = DEFAULT_WIDTH, name: str = "cou
     return HashingTF(inputCol="terms", outputCol=name, numFeatures=width).transform(documents)
 
 
-def term_counts(documents: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+def term_counts(
+    documents: DataFrame, width: int = DEFAULT_WIDTH, split: Splitter = tokens
+) -> DataFrame:
     """Replace ``content`` by its hashed term ``counts``."""
-    return hashed_tf(with_terms(documents), width).drop("terms")
+    return hashed_tf(with_terms(documents, split), width).drop("terms")
 
 
 def used_buckets(counts: str = "counts") -> Column:

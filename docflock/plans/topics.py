@@ -9,15 +9,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docflock.functions.text import or_empty
-from docflock.operators.features import hashed_tf, remove_stop_words, used_buckets
+from docflock.functions.text import words
+from docflock.operators.features import hashed_tf, used_buckets, with_terms
 from docflock.operators.ranking import top_rows
 from docflock.operators.vectors import coordinates
 from docflock.storage.scratch import materialize
 
-# Runs of letters, with inner apostrophes. People read the topics, so punctuation is left off.
-_WORD = r"\p{L}[\p{L}\p{M}]*+(?:'\p{L}++)?"
-
 
 @dataclass(frozen=True)
 class Topics:
@@ -43,9 +40,8 @@ def fit_topics(
     Words are hashed, so the model's size is fixed while no word is dropped. A bucket is named
     after its most frequent word. A document without words gets an even mixture.
     """
-    words = F.regexp_extract_all(F.lower(or_empty("content")), F.lit(_WORD), 0)
-    terms = remove_stop_words(documents.withColumn("tokens", words)).drop("content", "tokens")
-    counted = materialize(hashed_tf(terms, width), "counts")
+    counted = materialize(hashed_tf(with_terms(documents, words), width), "counts")
+    # With whole passes and no decay, the online optimizer does plain batch variational inference.
     model = LDA(
         featuresCol="counts",
         k=count,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docflock.functions.chance import uniform
@@ -25,6 +25,8 @@ from docflock.plans.iterations import FitRules
 from docflock.plans.vectorize import MAX_DENSE_WIDTH, corpus_of_counts
 from docflock.storage.scratch import materialize
 
+UNSPLIT = -1
+
 
 def cluster_each_group(
     vectors: DataFrame,
@@ -49,9 +51,9 @@ def cluster_each_group(
 
 
 def splitting_seeds(members: DataFrame, order_by: str, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Two seeds for each ``run_id``: its first member, and the first that points another way.
+    """Seeds 0 and 1 for each ``run_id``: its first member, and the first that points another way.
 
-    A run whose members all point the same way gets no seeds.
+    A run whose members all point the same way gets one seed, with the id ``UNSPLIT``.
     """
 
     def first_member(rows: DataFrame, cluster_id: int) -> DataFrame:
@@ -60,8 +62,10 @@ def splitting_seeds(members: DataFrame, order_by: str, width: int = DEFAULT_WIDT
 
     firsts = first_member(members, 0)
     apart = assign_clusters(members, firsts, width).where(F.col("distance") > NEGLIGIBLE)
-    seconds = first_member(apart, 1)
-    return firsts.join(seconds, "run_id", "left_semi").unionByName(seconds)
+    is_alone = F.count("*").over(Window.partitionBy("run_id")) == 1
+    return firsts.unionByName(first_member(apart, 1)).withColumn(
+        "cluster_id", F.when(is_alone, UNSPLIT).otherwise(F.col("cluster_id"))
+    )
 
 
 def bisect(
@@ -79,17 +83,12 @@ def bisect(
     members = vectors.where(is_nonzero("features")).select(
         order_by, "features", F.lit("r").alias("run_id")
     )
-    leaves = []
+    turn = F.nullif("cluster_id", F.lit(UNSPLIT)).cast("string")
+    child = F.concat_ws("", "run_id", turn).alias("run_id")
     for _ in range(levels):
-        starts = splitting_seeds(members, order_by, width)
-        clustering = fit_runs(members, starts, width, rules)
-        split = clustering.clusters.select("run_id").distinct()
-        leaves.append(members.join(split, "run_id", "left_anti"))
-        child = F.concat("run_id", F.col("cluster_id").cast("string")).alias("run_id")
+        clustering = fit_runs(members, splitting_seeds(members, order_by, width), width, rules)
         members = materialize(clustering.assignments.select(order_by, "features", child), "level")
-    paths = reduce(DataFrame.unionByName, leaves, members).select(
-        order_by, F.col("run_id").alias("path")
-    )
+    paths = members.select(order_by, F.col("run_id").alias("path"))
     sizes = paths.groupBy("path").agg(F.count("*").alias("leaf_size"))
     return join_lookup(paths, sizes, ["path"], "leaf_size", [order_by])
 

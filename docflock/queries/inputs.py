@@ -11,6 +11,7 @@ from docflock.operators.features import IdfWeights, fit_idf, term_counts
 from docflock.operators.seeding import seed_centroids
 from docflock.operators.sizing import spread
 from docflock.operators.vectors import usable_vectors
+from docflock.plans.clustering import Clustering, fit_clusters
 from docflock.plans.vectorize import Corpus, vectorize
 from docflock.sources.config import parse_runs
 from docflock.sources.tables import load_table
@@ -79,5 +80,10 @@ def listed_seeds(spark: SparkSession, folder: str) -> DataFrame:
     return seed_centroids(vectors(spark, folder), seed_ids(spark, folder), ["vec_row"])
 
 
+def fit_posts(spark: SparkSession, folder: str, corpus: Corpus) -> Clustering:
+    """Cluster the posts' vectors around the listed seed documents."""
+    return fit_clusters(corpus.vectors, seed_ids(spark, folder), ["post_row"], corpus.weights.width)
+
+
 def sweep_runs(spark: SparkSession, folder: str) -> DataFrame:
     return parse_runs(load_table(spark, folder, "sweep_lines"))

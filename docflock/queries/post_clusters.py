@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from docflock.analysis import agreement, profiles
 from docflock.operators.features import hashed_tf, with_terms
-from docflock.plans.clustering import Clustering, fit_clusters
+from docflock.plans.clustering import Clustering
 from docflock.plans.model import Model
 from docflock.plans.topics import fit_topics
 from docflock.plans.variants import fit_widths
-from docflock.plans.vectorize import Corpus, corpus_of_counts
+from docflock.plans.vectorize import corpus_of_counts
 from docflock.queries import inputs
 from docflock.queries.text import CANDIDATE_WIDTHS
 from docflock.storage import files
@@ -21,14 +21,8 @@ NARROW_WIDTH = 32
 VOCABULARY_WIDTH = 65_536
 
 
-def fit_posts(spark: SparkSession, folder: str, corpus: Corpus) -> Clustering:
-    """Cluster the posts' vectors around the listed seed documents."""
-    seed_ids = inputs.seed_ids(spark, folder)
-    return fit_clusters(corpus.vectors, seed_ids, ["post_row"], corpus.weights.width)
-
-
 def _fit_carrying(spark: SparkSession, folder: str, *carry: str) -> Clustering:
-    return fit_posts(spark, folder, inputs.post_corpus(spark, folder, "doc_id", *carry))
+    return inputs.fit_posts(spark, folder, inputs.post_corpus(spark, folder, "doc_id", *carry))
 
 
 def cluster_posts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -38,7 +32,7 @@ def cluster_posts(spark: SparkSession, folder: str, output: str | None = None) -
     """
     output = inputs.output_folder(spark, output, "post-clusters")
     corpus = inputs.post_corpus(spark, folder, "doc_id")
-    fit = fit_posts(spark, folder, corpus)
+    fit = inputs.fit_posts(spark, folder, corpus)
     members = fit.assignments.select("post_row", "doc_id", "cluster_id", "distance")
     with files.publish(spark, output) as draft:
         Model(corpus.weights, fit.centroids).write(draft)
@@ -48,14 +42,15 @@ def cluster_posts(spark: SparkSession, folder: str, output: str | None = None) -
 
 def exact_convergence_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster posts at width 32, where there is no tolerance and the fit runs to a fixed point."""
-    fit = fit_posts(spark, folder, inputs.post_corpus(spark, folder, "doc_id", width=NARROW_WIDTH))
+    corpus = inputs.post_corpus(spark, folder, "doc_id", width=NARROW_WIDTH)
+    fit = inputs.fit_posts(spark, folder, corpus)
     return fit.clusters.select("cluster_id", "cluster_size", "sse", "iterations", "converged")
 
 
 def wide_vector_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster posts as sparse vectors of width 65,536, so that few words share a bucket."""
     corpus = inputs.post_corpus(spark, folder, "doc_id", width=VOCABULARY_WIDTH)
-    fit = fit_posts(spark, folder, corpus)
+    fit = inputs.fit_posts(spark, folder, corpus)
     members = fit.with_outcome(fit.assignments)
     return members.select("post_row", "cluster_id", "distance", "iterations")
 
@@ -74,7 +69,7 @@ def cluster_top_terms(spark: SparkSession, folder: str) -> DataFrame:
     terms = with_terms(inputs.post_texts(spark, folder, "post_row", "doc_id"))
     words = F.array_remove(F.array_distinct("terms"), "")
     counted = materialize(hashed_tf(terms).withColumn("words", words).drop("terms"), "counts")
-    return profiles.distinctive_terms(fit_posts(spark, folder, corpus_of_counts(counted)))
+    return profiles.distinctive_terms(inputs.fit_posts(spark, folder, corpus_of_counts(counted)))
 
 
 def cluster_top_tags(spark: SparkSession, folder: str) -> DataFrame:

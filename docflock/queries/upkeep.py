@@ -11,7 +11,6 @@ from docflock.plans.model import Model
 from docflock.plans.refresh import AssignmentTable, DocumentTable, FrequencyTable, migration_counts
 from docflock.plans.vectorize import vectorize
 from docflock.queries import inputs
-from docflock.queries.post_clusters import fit_posts
 from docflock.sources.tables import load_table
 
 
@@ -52,7 +51,7 @@ def warm_start_migration(spark: SparkSession, folder: str, output: str | None =
     """
     output = inputs.output_folder(spark, output, "migration")
     old_corpus = inputs.post_corpus(spark, folder, "doc_id")
-    old_fit = fit_posts(spark, folder, old_corpus)
+    old_fit = inputs.fit_posts(spark, folder, old_corpus)
     Model(old_corpus.weights, old_fit.centroids).save(f"{output}/old_model")
 
     documents = DocumentTable(spark, f"{output}/documents")

@@ -94,10 +94,10 @@ class OnlineCentroids:
         gained = mean_vectors(members, ["cluster_id"], width).withColumnRenamed("centroid", "mean")
         mass, size = F.col("mass"), F.col("cluster_size")
         blend = F.zip_with("centroid", "mean", lambda c, m: (mass * c + size * m) / (mass + size))
-        return before.join(gained, "cluster_id", "left").select(
-            "cluster_id",
-            (mass + F.coalesce(size, F.lit(0))).alias("mass"),
-            F.coalesce(blend, "centroid").alias("centroid"),
+        return (
+            before.join(gained, "cluster_id", "left")
+            .withColumn("centroid", F.coalesce(blend, "centroid"))
+            .select("cluster_id", (mass + F.coalesce(size, F.lit(0))).alias("mass"), "centroid")
         )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -16,10 +18,12 @@ class Pace:
     """How often a stream looks for new files, and how many it takes into one batch.
 
     Without ``every`` (such as "1 minute"), it works off what has arrived and then stops.
+    ``state_partitions`` defaults to the session's shuffle partitions, and is fixed by the first run.
     """
 
     every: str | None = None
     max_files: int = 10_000
+    state_partitions: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         return spark.readStream.option("maxFilesPerTrigger", self.max_files)
@@ -32,10 +36,24 @@ class Pace:
         """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
-        if spark.conf.get(_STATE_STORE_SETTING, None):
+        settings = {_STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKS_DB)}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A stream copies the session's settings when it starts.
+        with _temporarily(spark, settings):
             return writer.start()
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKS_DB)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(_STATE_STORE_SETTING)
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
