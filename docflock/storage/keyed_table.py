@@ -100,7 +100,8 @@ class KeyedTable:
                 merged.write.parquet(f"{draft}/snapshot")
             if also:
                 also(draft, applied)
-        return applied
+        committed = f"{self.versions.path(latest + 1)}/changes"
+        return self.spark.read.schema(applied.schema).parquet(committed)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The present rows, now or as of an earlier ``version``."""

@@ -52,9 +52,9 @@ def test_frequencies_equal_a_fresh_fit_in_any_order_of_batches(spark, odd_folder
     assert_same_rows(frequencies.weights(), idf_rows(Dataset(odd_folder).merged))
 
 
-def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, configure, tmp_path):
-    configure(SHARED_FOLDER_SETTING, str(tmp_path))
-    assert all(str(tmp_path) in path for path in materialize(spark.range(3)).inputFiles())
+def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
+    named, written = spark.conf.get(SHARED_FOLDER_SETTING), materialize(spark.range(3)).inputFiles()
+    assert written and all(f"{named}/" in path for path in written)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
