@@ -31,23 +31,27 @@ def _measured(assignments: DataFrame) -> DataFrame:
 
 
 def silhouettes(
-    vectors: DataFrame, centroids: DataFrame, width: int = DEFAULT_WIDTH, key: str = "run_id"
+    vectors: DataFrame,
+    centroids: DataFrame,
+    identity: str,
+    width: int = DEFAULT_WIDTH,
+    key: str = "run_id",
 ) -> DataFrame:
     """The exact mean silhouette of each cluster and of its whole set, under cosine distance.
 
-    A vector's mean distance to a cluster's members is one minus its cosine-weighted product with
+    A unit vector's mean distance to a cluster's members is one minus its dot product with
     the mean of their unit vectors. So all pairs count, in two scans, though no pair is formed.
     """
     cluster = [key, "cluster_id"]
-    units = unit_length(vectors.select("features").where(is_nonzero("features")), width)
-    members = _measured(assign_clusters(units, centroids, width, key))
+    directed = vectors.where(is_nonzero("features"))
+    members = _measured(assign_clusters(unit_length(directed, width), centroids, width, key))
     means = materialize(mean_vectors(members, cluster, width), "means")
     compared = join_lookup(
-        rival_clusters(members, means, width, key, averaged=True),
+        rival_clusters(directed, centroids, width, key, unit_means=means),
         means.drop("centroid"),
         cluster,
         "cluster_size",
-        ["own_distance"],
+        [identity],
     )
     size = F.col("cluster_size")
     # The mean over the own cluster includes the vector itself, at distance 0.
@@ -109,10 +113,9 @@ def ambiguous(
     key: str = "run_id",
 ) -> DataFrame:
     """The vectors whose second-nearest centroid is less than ``max_margin`` further away."""
-    members = assign_clusters(vectors, centroids, width, key)
     margin = denoised(F.col("rival_distance") - F.col("own_distance"))
     return (
-        rival_clusters(members, centroids, width, key)
+        rival_clusters(vectors, centroids, width, key)
         .withColumn("margin", margin)
         .where(F.col("margin") < max_margin)
         .withColumnRenamed("rival_id", "second_cluster_id")

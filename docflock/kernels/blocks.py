@@ -122,7 +122,10 @@ class SparseBlock:
         np.add.at(sums.reshape(-1), cells, self.values)
 
 
-def block_of(vectors: pa.Array | pa.ChunkedArray, width: int) -> DenseBlock | SparseBlock:
+Block = DenseBlock | SparseBlock
+
+
+def block_of(vectors: pa.Array | pa.ChunkedArray, width: int) -> Block:
     """Read a column of vectors, refusing any that is missing or not finite."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()

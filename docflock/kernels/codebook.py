@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from docflock.kernels.blocks import block_of, group_rows, unit_rows
+from docflock.kernels.blocks import Block, block_of, group_rows, unit_rows
 
 # A distance below this is reported, summed and averaged as 0.
 NEGLIGIBLE = 1e-9
@@ -17,8 +17,9 @@ NEGLIGIBLE = 1e-9
 # product may give them results that differ in the last bit.
 TIE_MARGIN = 1e-13
 
-# The most distances that a task holds at a time.
-_MAX_DISTANCES = 2**20
+# Vectors are searched in stretches whose distances fit the processor's cache.
+_DISTANCES_PER_STRETCH = 2**15
+_MIN_STRETCH = 32
 
 
 class Codebook:
@@ -58,24 +59,30 @@ class Codebook:
         """Each key's position in ``runs``, or -1."""
         return pc.index_in(keys, self.runs).fill_null(-1).to_numpy()
 
-    def distances(self, run: int, block) -> Iterator[tuple[slice, object, np.ndarray]]:
+    def distances(self, run: int, block: Block) -> Iterator[tuple[slice, Block, np.ndarray]]:
         """Yield stretches of ``block`` as (rows, their vectors, their distances to one run).
 
         The distances have a row per centroid and a column per vector. One that is undefined,
         because either side is all zero, is infinite and so ranks last.
         """
         span = self.span(run)
-        step = max(1, _MAX_DISTANCES // (span.stop - span.start))
+        step = max(_MIN_STRETCH, _DISTANCES_PER_STRETCH // (span.stop - span.start))
         for start in range(0, len(block.norms), step):
             rows = slice(start, start + step)
             part = block if step >= len(block.norms) else block.take(rows)
             distances = part.dots(self.directions[span])
             distances /= np.where(part.norms > 0, -part.norms, 1.0)
-            distances += 1.0
+            np.minimum(distances + 1.0, 2.0, out=distances)
             distances[self.undefined[span]] = np.inf
             distances[:, part.norms == 0] = np.inf
             yield rows, part, distances
 
+    def nearest_ids(self, key: pa.Scalar, block: Block) -> np.ndarray:
+        """Each vector's nearest cluster in the run ``key``, ties going to the highest id."""
+        run = self.runs.index(key).as_py()
+        rows = [nearest(distances, "last")[0] for _, _, distances in self.distances(run, block)]
+        return self.cluster_ids[self.span(run)][np.concatenate(rows)]
+
 
 def nearest(distances: np.ndarray, tie: str) -> tuple[np.ndarray, np.ndarray]:
     """Per column, the row with the least distance, and that distance.
@@ -89,61 +96,74 @@ def nearest(distances: np.ndarray, tie: str) -> tuple[np.ndarray, np.ndarray]:
     return np.where(np.isinf(least), 0, len(distances) - 1 - tied[::-1].argmax(axis=0)), least
 
 
-MATCH_FIELDS = {
-    "first_id": "bigint",
-    "last_id": "bigint",
-    "distance": "double",
-    "own_distance": "double",
-}
+MATCH_FIELDS = {"first_id": "bigint", "last_id": "bigint", "distance": "double"}
+RIVAL_FIELDS = {**MATCH_FIELDS, "own_id": "bigint", "own_distance": "double"}
 
 
-def match(
-    book: Codebook,
-    key: str,
-    features: pa.Array,
-    runs: pa.Array | None = None,
-    own: pa.Array | None = None,
-    decimals: int | None = None,
-) -> pa.ListArray:
-    """Per vector, a list that holds its nearest centroid in each run.
+class Search:
+    """Finds, for each vector, its nearest centroid in each run.
 
-    With ``runs``, each vector is matched in its own run only. With ``own``, that cluster is left
-    out of the search and the distance to it is reported apart. With ``decimals``, distances tie
-    when they agree to that many decimals.
+    A search for rivals leaves the vector's own cluster out and reports the distance to it apart.
+    The own cluster is given with the vectors, or else is their nearest in the codebook ``home``.
+    With ``decimals``, distances tie when they agree to that many decimals.
     """
-    block = block_of(features, book.directions.shape[1])
-    everyone = np.arange(len(features))
-    if runs is None:
-        sizes = np.full(len(features), len(book.runs))
-        run_of = np.tile(np.arange(len(book.runs)), len(features))
-        groups = [(run, everyone) for run in range(len(book.runs))]
-    else:
-        located = book.locate(runs)
-        sizes, run_of = located >= 0, located[located >= 0]
-        groups = [(run, rows) for run, rows in group_rows(located) if run >= 0]
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    first_id, last_id = np.zeros((2, len(run_of)), np.int64)
-    distance, own_distance = np.full((2, len(run_of)), np.inf)
-    own_ids = None if own is None else own.to_numpy(zero_copy_only=False)
-
-    for run, members in groups:
-        ids = book.cluster_ids[book.span(run)]
-        slots = offsets[members] + (run if runs is None else 0)
-        for rows, _, found in book.distances(run, block if runs is None else block.take(members)):
-            if own_ids is not None:
-                is_own = ids[:, None] == own_ids[members[rows]]
-                own_distance[slots[rows]] = np.where(is_own, found, np.inf).min(axis=0)
-                found[is_own] = np.inf
-            ranked = found if decimals is None else found.round(decimals)
-            first = nearest(ranked, "first")[0]
-            first_id[slots[rows]] = ids[first]
-            last_id[slots[rows]] = ids[nearest(ranked, "last")[0]]
-            distance[slots[rows]] = found[first, np.arange(len(first))]
-
-    measured = [pa.array(np.minimum(d, 2.0), mask=np.isinf(d)) for d in (distance, own_distance)]
-    fields = [book.runs.take(run_of), first_id, last_id, *measured]
-    entries = pa.StructArray.from_arrays(fields, [key, *MATCH_FIELDS])
-    return pa.ListArray.from_arrays(offsets, entries)
+
+    def __init__(
+        self,
+        key: str,
+        for_rivals: bool = False,
+        home: Codebook | None = None,
+        decimals: int | None = None,
+    ):
+        self.key, self.for_rivals, self.home, self.decimals = key, for_rivals, home, decimals
+        self.fields = RIVAL_FIELDS if for_rivals else MATCH_FIELDS
+
+    def __call__(
+        self,
+        book: Codebook,
+        features: pa.Array,
+        runs: pa.Array | None = None,
+        own: pa.Array | None = None,
+    ) -> pa.ListArray:
+        """A list of results per vector: one for every run, or just for its own of ``runs``."""
+        block = block_of(features, book.directions.shape[1])
+        if runs is None:
+            sizes = np.full(len(features), len(book.runs))
+            run_of = np.tile(np.arange(len(book.runs)), len(features))
+            groups = [(run, slice(len(features))) for run in range(len(book.runs))]
+        else:
+            located = book.locate(runs)
+            sizes, run_of = located >= 0, located[located >= 0]
+            groups = [(run, rows) for run, rows in group_rows(located) if run >= 0]
+        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        kinds = {"bigint": np.int64, "double": np.float64}
+        columns = {name: np.zeros(len(run_of), kinds[kind]) for name, kind in self.fields.items()}
+
+        for run, members in groups:
+            slots = offsets[members] + (run if runs is None else 0)
+            own_ids = None if own is None else own.to_numpy()[members]
+            for rows, part, distances in book.distances(run, block.take(members)):
+                found = self._pick(book, run, part, distances, None if own is None else own_ids[rows])
+                for name, values in found.items():
+                    columns[name][slots[rows]] = values
+
+        arrays = [pa.array(values, mask=np.isinf(values)) for values in columns.values()]
+        entries = pa.StructArray.from_arrays([book.runs.take(run_of), *arrays], [self.key, *columns])
+        return pa.ListArray.from_arrays(offsets, entries)
+
+    def _pick(
+        self, book: Codebook, run: int, block: Block, distances: np.ndarray, own: np.ndarray | None
+    ) -> dict[str, np.ndarray]:
+        ids, found = book.cluster_ids[book.span(run)], {}
+        if self.for_rivals:
+            found["own_id"] = self.home.nearest_ids(book.runs[run], block) if own is None else own
+            is_own = ids[:, None] == found["own_id"]
+            found["own_distance"] = np.where(is_own, distances, np.inf).min(axis=0)
+            distances[is_own] = np.inf
+        ranked = distances if self.decimals is None else distances.round(self.decimals)
+        first, last = (nearest(ranked, tie)[0] for tie in ("first", "last"))
+        distance = distances[first, np.arange(len(first))]
+        return {**found, "first_id": ids[first], "last_id": ids[last], "distance": distance}
 
 
 class Tally:
@@ -156,7 +176,7 @@ class Tally:
         self.size, self.n_undefined, self.sse = self.cells[: 3 * count].reshape(3, count)
         self.sums = self.cells[3 * count :].reshape(count, width)
 
-    def add(self, run: int, block, tie: str) -> None:
+    def add(self, run: int, block: Block, tie: str) -> None:
         """Count each vector of ``block`` towards its nearest centroid in ``run``."""
         span = self.book.span(run)
         for _, part, distances in self.book.distances(run, block):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflock.functions.vectors import DEFAULT_WIDTH, denoised
-from docflock.kernels.codebook import MATCH_FIELDS, TIE_MARGIN, Codebook, match
+from docflock.kernels.codebook import RIVAL_FIELDS, TIE_MARGIN, Codebook, Search
 from docflock.operators.ranking import number_rows
 from docflock.operators.sizing import (
     BROADCAST_LIMIT_SETTING,
@@ -46,8 +46,7 @@ def nearest_centroids(
     ``first_id`` and ``last_id`` are the lowest and highest id at that distance. The distance to or
     from an all-zero vector is null and ranks last. If all are null, both are the run's lowest id.
     """
-    matched = _one_row_per_run(_matches(vectors, centroids, width, key), key)
-    return matched.drop("own_distance")
+    return _one_row_per_run(_matches(vectors, centroids, width, Search(key)), key)
 
 
 def assign_clusters(
@@ -78,71 +77,75 @@ def cluster_labels(
     labels = F.transform(
         "_matches", lambda m: F.struct(m[key].alias("run"), m[f"{tie}_id"].alias("cluster_id"))
     )
-    return _matches(vectors, centroids, width, key).withColumn("labels", labels).drop("_matches")
+    matched = _matches(vectors, centroids, width, Search(key))
+    return matched.withColumn("labels", labels).drop("_matches")
 
 
 def rival_clusters(
-    members: DataFrame,
+    vectors: DataFrame,
     centroids: DataFrame,
     width: int = DEFAULT_WIDTH,
     key: str = "run_id",
     tie: str = "last",
-    averaged: bool = False,
+    unit_means: DataFrame | None = None,
     decimals: int | None = None,
 ) -> DataFrame:
-    """For vectors that have a ``cluster_id``, find the nearest other centroid of their run.
+    """Find each vector's nearest cluster other than its own, in the same scan as its own.
+
+    Vectors without a ``cluster_id`` get that of ``assign_clusters``. Adds ``own_distance``,
+    ``rival_id`` and ``rival_distance``; the last two are null without a rival at a defined distance.
+    ``tie`` decides among rivals, which with ``decimals`` tie when they agree to that many decimals.
 
-    Adds ``own_distance``, ``rival_id`` and ``rival_distance``. The last two are null if no other
-    centroid lies at a defined distance. With ``averaged``, the centroids are means of unit vectors
-    and the distances are mean distances to those vectors. With ``decimals``, rivals tie when their
-    distances agree to that many decimals.
+    Given ``unit_means``, a centroid table with each cluster's mean unit vector, the distances are
+    mean distances to the clusters' members instead of distances to their centroids.
     """
     check_tie(tie)
-    matches = _matches(members, centroids, width, key, "cluster_id", averaged, decimals)
-    rival_id = F.when(F.col("distance").isNotNull(), F.col(f"{tie}_id"))
+    home = None
+    if "cluster_id" not in vectors.columns:
+        home = _codebook_if_small(centroids, width, key)
+        if home is None:
+            vectors = assign_clusters(vectors, centroids, width, key)
+    averaged = unit_means is not None
+    search = Search(key, for_rivals=True, home=home, decimals=decimals)
+    matched = _matches(vectors, unit_means if averaged else centroids, width, search, averaged)
     return (
-        _one_row_per_run(matches, key)
-        .withColumn("rival_id", rival_id)
-        .withColumnRenamed("distance", "rival_distance")
+        _one_row_per_run(matched.drop("cluster_id"), key)
+        .withColumn("rival_id", F.when(F.col("distance").isNotNull(), F.col(f"{tie}_id")))
+        .withColumn("own_distance", denoised(F.col("own_distance")))
+        .withColumnsRenamed({"distance": "rival_distance", "own_id": "cluster_id"})
         .drop("first_id", "last_id")
     )
 
 
 def _one_row_per_run(matched: DataFrame, key: str) -> DataFrame:
-    carried = [name for name in matched.columns if name not in ("_matches", key, *MATCH_FIELDS)]
+    carried = [name for name in matched.columns if name not in ("_matches", key, *RIVAL_FIELDS)]
     # The outer form keeps the optimizer from searching a second time for an emptiness filter.
     rows = matched.select(*carried, F.inline_outer("_matches")).where(F.col("last_id").isNotNull())
-    return rows.withColumns({name: denoised(F.col(name)) for name in ("distance", "own_distance")})
+    return rows.withColumn("distance", denoised(F.col("distance")))
+
+
+def _codebook_if_small(
+    centroids: DataFrame, width: int, key: str, averaged: bool = False
+) -> Codebook | None:
+    small = collect_if_small(centroids.select(key, "cluster_id", "centroid"), vector_bytes(width))
+    return None if small is None else Codebook(*Codebook.arrays(small, key, width), averaged)
 
 
 def _matches(
-    vectors: DataFrame,
-    centroids: DataFrame,
-    width: int,
-    key: str,
-    own: str | None = None,
-    averaged: bool = False,
-    decimals: int | None = None,
+    vectors: DataFrame, centroids: DataFrame, width: int, search: Search, averaged: bool = False
 ) -> DataFrame:
-    """Add ``_matches``, an array with one entry for each run that applies to the vector."""
-    centroids = centroids.select(key, F.col("cluster_id").cast("bigint"), "centroid")
-    sources = {"features": "features", "runs": key if key in vectors.columns else None, "own": own}
-    inputs = {argument: column for argument, column in sources.items() if column}
-    fields = {key: centroids.schema[key].dataType.simpleString(), **MATCH_FIELDS}
+    """Add ``_matches``, an array with the result of ``search`` for each run that applies."""
+    key = search.key
+    sources = {"features": "features", "runs": key, "own": search.for_rivals and "cluster_id"}
+    inputs = {argument: name for argument, name in sources.items() if name in vectors.columns}
+    fields = {key: centroids.schema[key].dataType.simpleString(), **search.fields}
     entry = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
 
-    def read(page: pa.Table) -> Codebook:
-        return Codebook(*Codebook.arrays(page, key, width), averaged)
-
-    def search(book: Codebook, *columns: pa.Array) -> pa.Array:
-        return match(book, key, decimals=decimals, **dict(zip(inputs, columns)))
-
-    small = collect_if_small(centroids, vector_bytes(width))
-    if small is not None:
-        book = read(small)
+    book = _codebook_if_small(centroids, width, key, averaged)
+    if book is not None:
 
         def nearest_in_batch(*columns: pa.Array) -> pa.Array:
-            return search(book, *columns)
+            return search(book, **dict(zip(inputs, columns)))
 
         nearest = F.arrow_udf(nearest_in_batch, f"array<struct<{entry}>>")
         return vectors.withColumn("_matches", nearest(*inputs.values()))
@@ -151,10 +154,12 @@ def _matches(
         raise ValueError(f"a stream needs centroids that fit {BROADCAST_LIMIT_SETTING}")
 
     def nearest_in_tile(rows: pa.Table, page: pa.Table) -> pa.Table:
-        found = search(read(page), *(rows[name].combine_chunks() for name in inputs.values()))
+        columns = {argument: rows[name].combine_chunks() for argument, name in inputs.items()}
+        found = search(Codebook(*Codebook.arrays(page, key, width), averaged), **columns)
         owners = rows["_row"].take(pc.list_parent_indices(found))
         return pa.Table.from_struct_array(found.flatten()).append_column("_row", owners)
 
+    centroids = centroids.select(key, "cluster_id", "centroid")
     rows = materialize(vectors.withColumn("_row", F.monotonically_increasing_id()), "vectors")
     left, right = _tiles(rows.select("_row", *inputs.values()), centroids, width, key)
     per_page = (
@@ -204,11 +209,11 @@ def _tiles(
 
 def _merge_pages(per_page: DataFrame, key: str) -> DataFrame:
     """Reduce each page's best centroid to the best of all pages, as one array per vector."""
+    own = [name for name in ("own_id", "own_distance") if name in per_page.columns]
     best = per_page.groupBy("_row", key).agg(
         F.collect_list(F.struct("distance", "first_id", "last_id")).alias("_candidates"),
         F.min("first_id").alias("_lowest_id"),
-        F.min("distance").alias("distance"),
-        F.min("own_distance").alias("own_distance"),
+        *(F.min(name).alias(name) for name in ("distance", *own)),
     )
     tied = F.filter("_candidates", lambda page: page["distance"] <= F.col("distance") + TIE_MARGIN)
 
@@ -216,5 +221,5 @@ def _merge_pages(per_page: DataFrame, key: str) -> DataFrame:
         return F.coalesce(pick(tied[name]), "_lowest_id").alias(name)
 
     ids = [winner(F.array_min, "first_id"), winner(F.array_max, "last_id")]
-    entries = best.select("_row", F.struct(key, *ids, "distance", "own_distance").alias("_entry"))
+    entries = best.select("_row", F.struct(key, *ids, "distance", *own).alias("_entry"))
     return entries.groupBy("_row").agg(F.sort_array(F.collect_list("_entry")).alias("_matches"))

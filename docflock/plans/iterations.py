@@ -23,12 +23,18 @@ from docflock.kernels.codebook import Codebook, Tally
 from docflock.operators.assignment import assign_clusters, check_tie
 from docflock.operators.centroids import centroid_shift, default_tolerance, update_centroids
 from docflock.operators.sizing import broadcast_limit
+from docflock.settings import temporarily
 
 # With more runs than this, each run's vectors are first brought together to keep blocks large.
 _MAX_SCATTERED_RUNS = 256
 
+_VECTORS_PER_BLOCK = 2048
 _PARTIAL_SUM_BYTES = 16
 
+# A row is a whole block here, so Spark's default would make batches of 64 MB. Small batches let
+# both sides reuse their buffers.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2**20}
+
 
 @dataclass(frozen=True)
 class FitRules:
@@ -116,12 +122,15 @@ def _pack(vectors: DataFrame, book: Codebook, width: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             block = block_of(batch["features"], width)
-            parts = {None: block}
+            groups = [(None, np.arange(len(batch)))]
             if grouped:
-                groups = group_rows(book.locate(batch["run_id"]))
-                parts = {run: block.take(rows) for run, rows in groups if run >= 0}
-            packed = [part.pack() for part in parts.values()]
-            yield pa.record_batch([list(parts), packed], schema=schema)
+                groups = [group for group in group_rows(book.locate(batch["run_id"])) if group[0] >= 0]
+            packed = [
+                {"run": run, "buffers": block.take(rows[start : start + _VECTORS_PER_BLOCK]).pack()}
+                for run, rows in groups
+                for start in range(0, len(rows), _VECTORS_PER_BLOCK)
+            ]
+            yield pa.RecordBatch.from_pylist(packed, schema)
 
     return vectors.mapInArrow(pack, "run int, buffers array<binary>")
 
@@ -146,7 +155,8 @@ def _tally(blocks: DataFrame, partitions: int, layout: type, book: Codebook, tie
     sums = blocks.mapInArrow(partial_sums, "cell bigint, value double")
     if partitions * len(total.cells) * _PARTIAL_SUM_BYTES > broadcast_limit(blocks.sparkSession):
         sums = sums.groupBy("cell").agg(F.sum("value").alias("value"))
-    fetched = sums.toArrow()
+    with temporarily(blocks.sparkSession, _SMALL_BATCHES):
+        fetched = sums.toArrow()
     np.add.at(total.cells, fetched["cell"].to_numpy(), fetched["value"].to_numpy())
     return total
 

@@ -15,6 +15,10 @@ from docflock.operators.ranking import top_rows
 from docflock.operators.vectors import coordinates
 from docflock.storage.scratch import materialize
 
+# Every topic's prior count of each bucket. Spark's default of 1/k would give the many buckets that
+# no word falls into more weight than a small corpus has.
+_WORD_PRIOR = 0.01
+
 
 @dataclass(frozen=True)
 class Topics:
@@ -35,13 +39,13 @@ def fit_topics(
     passes: int = 10,
     seed: int = 0,
 ) -> Topics:
-    """Fit latent Dirichlet allocation to ``content``, with every document in every pass.
+    """Fit latent Dirichlet allocation to ``content``, and infer every document's mixture.
 
     Words are hashed, so the model's size is fixed while no word is dropped. A bucket is named
     after its most frequent word. A document without words gets an even mixture.
     """
     counted = materialize(hashed_tf(with_terms(documents, words), width), "counts")
-    # With whole passes and no decay, the online optimizer does plain batch variational inference.
+    # With batches as large as the corpus and no decay, each pass estimates the topics afresh.
     model = LDA(
         featuresCol="counts",
         k=count,
@@ -49,6 +53,7 @@ def fit_topics(
         subsamplingRate=1.0,
         learningOffset=1e-9,
         learningDecay=1e-9,
+        topicConcentration=_WORD_PRIOR,
         optimizeDocConcentration=False,
         topicDistributionCol="mixture",
         seed=seed,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from docflock.queries import (
     dumps,
@@ -17,14 +18,17 @@ from docflock.queries import (
     upkeep,
 )
 
-_MODULES = (dumps, text, seeds, stored_centroids, fits, post_clusters, sweeps, sites, upkeep)
 
-
-def available_queries() -> dict[str, Callable]:
-    """Every public function of the query modules."""
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def available_queries() -> dict[str, Callable]:
+    return public_functions(
+        dumps, text, seeds, stored_centroids, fits, post_clusters, sweeps, sites, upkeep
+    )

@@ -72,7 +72,7 @@ def centroid_shift(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """Rate each set and each of its clusters by the exact silhouette under cosine distance."""
-    return quality.silhouettes(*_vectors_and_sets(spark, folder), key=SET)
+    return quality.silhouettes(*_vectors_and_sets(spark, folder), "vec_row", key=SET)
 
 
 def cluster_separation(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from docflock.kernels.blocks import DenseBlock, SparseBlock, block_of
-from docflock.kernels.codebook import Codebook, Tally, match
+from docflock.kernels.codebook import Codebook, Search, Tally
 
 matrices = st.lists(st.lists(st.integers(-3, 3), min_size=3, max_size=3), min_size=1, max_size=8)
 layouts = st.sampled_from([DenseBlock, SparseBlock])
@@ -35,7 +35,7 @@ def exactly_nearest(vector, centroids):
 @given(matrices, matrices, layouts, st.sampled_from([1.0, 0.1, 7e5]))
 def test_ties_are_decided_as_in_exact_arithmetic(vectors, centroids, layout, scale):
     features = layout.to_arrow(scale * np.array([[9, 9, 9], *vectors]))[1:]
-    for vector, (found,) in zip(vectors, match(codebook(centroids), "run", features).to_pylist()):
+    for vector, (found,) in zip(vectors, Search("run")(codebook(centroids), features).to_pylist()):
         tied = exactly_nearest(vector, centroids)
         assert (found["first_id"], found["last_id"]) == (tied[0], tied[-1])
 
@@ -53,7 +53,7 @@ def test_packed_blocks_add_each_vector_to_its_nearest_centroid(vectors, centroid
 
 @pytest.mark.parametrize("scale", [1e-200, 1e200])
 def test_extreme_magnitudes_change_no_distance(scale):
-    (found,) = match(codebook([[scale, 0]]), "run", pa.array([[3 * scale, 4 * scale]]))[0].as_py()
+    (found,) = Search("run")(codebook([[scale, 0]]), pa.array([[3 * scale, 4 * scale]]))[0].as_py()
     assert found["distance"] == pytest.approx(0.4)
 
 
