@@ -74,8 +74,8 @@ def label_agreement(assignments: DataFrame, label: str, key: str = "run_id") ->
     shared = apart - entropy("cell")
     informative = (F.least("n_clusters", "n_labels") > 1) & (shared > NEGLIGIBLE * apart)
     nmi = F.when(informative, F.least(2 * shared / apart, F.lit(1.0))).otherwise(0.0)
-    purity = F.col("majority") / F.col("n_docs")
-    return clusters.join(labels, key).select(key, "n_docs", purity.alias("purity"), nmi.alias("nmi"))
+    purity = (F.col("majority") / F.col("n_docs")).alias("purity")
+    return clusters.join(labels, key).select(key, "n_docs", purity, nmi.alias("nmi"))
 
 
 def consensus(labelled: DataFrame) -> DataFrame:
@@ -99,8 +99,8 @@ def adjusted_rand(labelled: DataFrame, runs: DataFrame) -> DataFrame:
     counted from the sizes of the clusters and of their intersections, and are never formed.
     """
     # Labels that no vector has make every two runs appear, even when there are no vectors.
-    unused = F.struct(F.col(runs.columns[0]).alias("run"), F.lit(None).cast("bigint").alias("cluster_id"))
-    no_vector = runs.agg(F.sort_array(F.collect_set(unused)).alias("labels"), F.lit(0).alias("count"))
+    unused = F.collect_set(F.struct("run", F.lit(None).cast("bigint").alias("cluster_id")))
+    no_vector = runs.toDF("run").agg(F.sort_array(unused).alias("labels"), F.lit(0).alias("count"))
     patterns = labelled.groupBy("labels").count().unionByName(no_vector)
     later = F.slice("labels", F.col("place") + 2, F.size("labels"))
     a, b = F.col("a.cluster_id").alias("in_a"), F.col("b.cluster_id").alias("in_b")

@@ -35,22 +35,37 @@ def neighbours_of_seeds(
     documents: DataFrame, seeds: DataFrame, count: int = 20, width: int = DEFAULT_WIDTH
 ) -> DataFrame:
     """The exact ``count`` nearest documents with another id for each seed, in one scan."""
-    # As a run of its own, each seed is the nearest centroid of that run for every document.
-    own_runs = seeds.withColumn("run_id", F.col("cluster_id"))
+    # Copies of a seed share one search. As a run of its own, each searching seed is the nearest
+    # centroid of that run for every document.
+    copy = ["doc_id", "centroid"]
+    searches = materialize(
+        seeds.groupBy(*copy).agg(F.min("cluster_id").alias("search"), F.count("*").alias("copies"))
+    )
+    centroids = searches.withColumn("cluster_id", F.lit(0))
     measured = (
-        assign_clusters(documents.select("doc_id", "features"), own_runs, width)
+        assign_clusters(documents.select("doc_id", "features"), centroids, width, key="search")
         .where(F.col("distance").isNotNull())
-        .select("cluster_id", "doc_id", "distance")
+        .select("search", F.col("doc_id").alias("found_id"), "distance")
+    )
+    nearest = (
+        top_rows(measured, ["search"], [comparable("distance"), "found_id"], count + 1)
+        .groupBy("search")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "found_id", "distance"))).alias("found"))
     )
-    order = [comparable("distance"), "doc_id"]
-    names = seeds.select("cluster_id", F.col("doc_id").alias("seed_doc_id"))
-    others = (
-        top_rows(measured, ["cluster_id"], order, count + 1)
-        .join(names, "cluster_id")
-        .where(F.col("doc_id") != F.col("seed_doc_id"))
+    others = F.filter("found", lambda entry: entry["found_id"] != F.col("doc_id"))
+    results = searches.join(nearest, "search").withColumn("found", F.slice(others, 1, count))
+    row_bytes = vector_bytes(width) + 64 * count
+    return (
+        join_lookup(seeds, results, copy, "copies", ["cluster_id"], row_bytes=row_bytes)
+        .select("cluster_id", "doc_id", F.posexplode("found").alias("place", "entry"))
+        .select(
+            "cluster_id",
+            (F.col("place") + 1).alias("rank"),
+            F.col("doc_id").alias("seed_doc_id"),
+            F.col("entry.found_id").alias("doc_id"),
+            "entry.distance",
+        )
     )
-    ranked = top_rows(others.drop("rank"), ["cluster_id"], order, count)
-    return ranked.select("cluster_id", "rank", "seed_doc_id", "doc_id", "distance")
 
 
 def related_documents(
@@ -76,7 +91,7 @@ def related_documents(
     shuffled = documents.orderBy(F.xxhash64("doc_id"), "doc_id")
     drawn = shuffled.limit(n_cells + _CALIBRATION_QUERIES).toArrow()
     centres, cell_sizes = _fit_cells(documents, drawn[:n_cells], width)
-    visits = _visits_needed(documents, drawn[-_CALIBRATION_QUERIES:], centres, count, recall, width)
+    visits = _visits_needed(documents, drawn[-_CALIBRATION_QUERIES:], centres, count, recall)
     logger.info("documents visit %d of %d cells", visits, len(centres))
 
     tile_size = np.clip(2 * size // n_cells, *TILE_SIZES)
@@ -88,7 +103,8 @@ def related_documents(
     )
     pairs = found.select("doc_id", F.inline("related"))
     ranked = top_rows(pairs, ["doc_id"], [comparable("distance"), "related_id"], count)
-    return ranked.select("doc_id", "rank", "related_id", denoised(F.col("distance")).alias("distance"))
+    distance = denoised(F.col("distance")).alias("distance")
+    return ranked.select("doc_id", "rank", "related_id", distance)
 
 
 def _fit_cells(documents: DataFrame, seeds: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,9 +132,10 @@ def _nearest_cells(centres: np.ndarray, count: int, width: int) -> Column:
 
 
 def _visits_needed(
-    documents: DataFrame, sample: pa.Table, centres: np.ndarray, count: int, recall: float, width: int
+    documents: DataFrame, sample: pa.Table, centres: np.ndarray, count: int, recall: float
 ) -> int:
     """How many of its nearest cells a document must visit, by an exact search for ``sample``."""
+    width = centres.shape[1]
 
     def true_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nearness = (directions(sample["features"], width) @ centres.T).astype(np.float32)

@@ -45,7 +45,7 @@ def principal_axes(vectors: DataFrame, count: int, width: int) -> tuple[np.ndarr
 
 
 def project(vectors: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add ``x`` and ``y``, the first two principal coordinates, to vectors that are not all zero."""
+    """Give the vectors that are not all zero ``x`` and ``y``, their two principal coordinates."""
     vectors = vectors.where(is_nonzero("features"))
     mean, axes = principal_axes(vectors, 2, width)
 

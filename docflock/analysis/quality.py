@@ -126,13 +126,14 @@ def ambiguous(
 def outliers(
     assignments: DataFrame, identity: str, deviations: float = 3.0, key: str = "run_id"
 ) -> DataFrame:
-    """The vectors that lie more than ``deviations`` standard deviations beyond their cluster's
-    mean distance, with that ``threshold``.
+    """The vectors whose distance exceeds their cluster's ``threshold``.
+
+    That is the cluster's mean distance plus ``deviations`` standard deviations.
     """
     cluster = [key, "cluster_id"]
     members = materialize(_measured(assignments).drop("features"), "members")
-    threshold = F.avg("distance") + deviations * F.stddev_pop("distance")
-    limits = members.groupBy(*cluster).agg(threshold.alias("threshold"), F.count("*").alias("_rows"))
+    threshold = (F.avg("distance") + deviations * F.stddev_pop("distance")).alias("threshold")
+    limits = members.groupBy(*cluster).agg(threshold, F.count("*").alias("_rows"))
     compared = join_lookup(members, limits, cluster, "_rows", [identity]).drop("_rows")
     return compared.where(F.col("distance") - F.col("threshold") > NEGLIGIBLE)
 

@@ -19,7 +19,7 @@ from docflock.plans.model import Model
 from docflock.plans.vectorize import corpus_of_counts, weigh
 from docflock.storage.scratch import materialize
 
-CLASSIFIER_WIDTH = 2**16
+CLASSIFIER_WIDTH = 2**15
 
 
 def _numbered_sites(means: DataFrame, width: int) -> DataFrame:
@@ -36,7 +36,8 @@ def _site_names(centroids: DataFrame, id_column: str, name_column: str) -> DataF
 
 def site_centroids(vectors: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """The plain mean of each ``site``'s vectors, leaving out sites whose mean is all zero."""
-    return _numbered_sites(mean_vectors(vectors, ["site"], width).where(is_nonzero("centroid")), width)
+    means = mean_vectors(vectors, ["site"], width)
+    return _numbered_sites(means.where(is_nonzero("centroid")), width)
 
 
 def distances_between_sites(centroids: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -57,7 +58,7 @@ def distances_between_sites(centroids: DataFrame, width: int = DEFAULT_WIDTH) ->
 def off_topic(
     vectors: DataFrame, identity: str, margin: float = 0.1, width: int = DEFAULT_WIDTH
 ) -> DataFrame:
-    """The vectors that are more than ``margin`` closer to another site's centroid than their own."""
+    """The vectors that are over ``margin`` closer to another site's centroid than to their own."""
     centroids = site_centroids(vectors, width)
     own_ids = _site_names(centroids, "cluster_id", "site")
     directed = vectors.where(is_nonzero("features"))
@@ -93,7 +94,9 @@ class SiteClassifier:
         self.model.save(folder)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, width: int = CLASSIFIER_WIDTH) -> SiteClassifier:
+    def load(
+        cls, spark: SparkSession, folder: str, width: int = CLASSIFIER_WIDTH
+    ) -> SiteClassifier:
         return cls(Model.load(spark, folder, width))
 
     def predict(self, documents: DataFrame, identity: str) -> DataFrame:

@@ -60,7 +60,8 @@ def vocabulary_sizes(documents: DataFrame) -> DataFrame:
 
     The text is read once. The corpus's estimate comes from the union of the sites' sketches.
     """
-    pieces = tokenize(documents).select("site", F.posexplode_outer("tokens").alias("place", "token"))
+    each_token = F.posexplode_outer("tokens").alias("place", "token")
+    pieces = tokenize(documents).select("site", each_token)
     words = pieces.withColumn("word", F.when(~is_stop_word("token"), F.nullif("token", F.lit(""))))
     sites = materialize(
         words.groupBy("site").agg(

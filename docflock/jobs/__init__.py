@@ -1 +1 @@
-"""Batch jobs that go from files to files. ``python -m docflock`` runs them from the command line."""
+"""Batch jobs that go from files to files. ``python -m docflock`` runs them."""

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docflock.functions.vectors import DEFAULT_WIDTH
+from docflock.jobs.workspace import Workspace, folder_fingerprint
 from docflock.operators.documents import to_documents
 from docflock.operators.features import check_width, term_counts
 from docflock.plans.vectorize import corpus_of_counts
@@ -17,6 +19,7 @@ from docflock.storage.scratch import store
 logger = logging.getLogger(__name__)
 
 POST_COLUMNS = ("file_name", "row_no", "site", "post_id", "post_type", "doc_id", "content")
+POST_ORDER = ("file_name", "row_no")
 
 
 def _set_aside_rejected(dumps: Dumps, folder: str, strict: bool) -> None:
@@ -45,7 +48,7 @@ def validate_job(spark: SparkSession, data: str, output: str) -> None:
         validation_report(read_posts(spark, data, validation_flags)).write.parquet(draft)
 
 
-def write_corpus(spark: SparkSession, data: str, folder: str, width: int, strict: bool) -> None:
+def _write_corpus(spark: SparkSession, data: str, folder: str, width: int, strict: bool) -> None:
     """Fill ``folder`` with the tables of ``vectorize_job``. The posts' text is never stored."""
 
     def count_terms(posts: DataFrame) -> DataFrame:
@@ -68,4 +71,11 @@ def vectorize_job(
     """
     check_width(width)
     with files.publish(spark, output) as draft:
-        write_corpus(spark, data, draft, width, strict)
+        _write_corpus(spark, data, draft, width, strict)
+
+
+def corpus_stage(work: Workspace, data: str, width: int, strict: bool) -> str:
+    """``vectorize_job`` as the first stage of a longer job; returns the stage's folder."""
+    inputs = {"data": folder_fingerprint(work.spark, data), "width": width, "strict": strict}
+    write = partial(_write_corpus, work.spark, data, width=width, strict=strict)
+    return work.stage("corpus", write, **inputs)

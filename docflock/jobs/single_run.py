@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from docflock.functions.vectors import DEFAULT_WIDTH
-from docflock.jobs.ingest import write_corpus
-from docflock.jobs.workspace import Workspace, fingerprint, folder_fingerprint
+from docflock.jobs.ingest import POST_ORDER, corpus_stage
+from docflock.jobs.workspace import Workspace, fingerprint
 from docflock.operators.features import IdfWeights, check_width
 from docflock.operators.seeding import seed_centroids
 from docflock.plans.clustering import SINGLE_RUN_RULES, Progress, fit_runs, iteration_history
@@ -19,8 +20,6 @@ from docflock.sinks.clusters import write_clusters
 from docflock.sources.config import read_seed_ids
 from docflock.storage import files
 
-POST_ORDER = ("file_name", "row_no")
-
 
 def single_run_job(
     spark: SparkSession,
@@ -39,7 +38,7 @@ def single_run_job(
 
     - ``clusters/centroids`` and ``clusters/members``: every post with its vector and cluster
     - ``model``: the weights and centroids with which the streaming jobs assign new posts
-    - ``history``: each iteration's largest shift and its duration
+    - ``seeds``, ``history``: where the run started, and each iteration's shift and duration
     - ``corpus``: the output of ``vectorize_job``, including the files that were set aside
     - ``text``, if asked for: one line per cluster
 
@@ -49,12 +48,13 @@ def single_run_job(
     check_width(width)
     files.require_present(spark, data, "the data folder")
     seed_ids = read_seed_ids(spark, seeds)
-    inputs = {"data": folder_fingerprint(spark, data), "seeds": fingerprint(seed_ids)}
-    work = Workspace(spark, output, {**inputs, "width": width, "strict": strict, **asdict(rules)})
+    work = Workspace(spark, output)
 
-    corpus = work.stage("corpus", lambda path: write_corpus(spark, data, path, width, strict))
+    corpus = corpus_stage(work, data, width, strict)
     vectors = spark.read.parquet(f"{corpus}/vectors")
-    starts = seed_centroids(vectors, seed_ids, POST_ORDER, width)
+    resolve = partial(seed_centroids, vectors, seed_ids, POST_ORDER, width)
+    inputs = {"seeds": fingerprint(seed_ids), **asdict(rules)}
+    starts = spark.read.parquet(work.table("seeds", resolve, **inputs))
     fit = fit_runs(vectors, starts, width, rules, work.path("_progress/iterations"), listener)
 
     def writer(form: str) -> Callable[[str], None]:

@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docflock.functions.vectors import DEFAULT_WIDTH
-from docflock.jobs.ingest import write_corpus
-from docflock.jobs.single_run import POST_ORDER
-from docflock.jobs.workspace import Workspace, fingerprint, folder_fingerprint
+from docflock.jobs.ingest import POST_ORDER, corpus_stage
+from docflock.jobs.workspace import Workspace, fingerprint
 from docflock.operators.documents import distinct_documents
 from docflock.operators.features import check_width
 from docflock.plans.clustering import SWEEP_RULES, Progress
@@ -54,17 +54,18 @@ def sweep_job(
     data = f"{source}/data"
     files.require_present(spark, data, "the data folder")
     runs = read_runs(spark, f"{source}/configuration", strict)
-    inputs = {"data": folder_fingerprint(spark, data), "runs": fingerprint(runs), "seed": seed}
-    work = Workspace(spark, output, {**inputs, "width": width, "strict": strict, **asdict(rules)})
+    work = Workspace(spark, output)
 
-    corpus = work.stage("corpus", lambda path: write_corpus(spark, data, path, width, strict))
+    corpus = corpus_stage(work, data, width, strict)
 
     def last_posts() -> DataFrame:
         vectors = spark.read.parquet(f"{corpus}/vectors")
         return distinct_documents(vectors, *POST_ORDER).select("doc_id", "features")
 
     documents = spark.read.parquet(work.table("_progress/documents", last_posts))
-    seeds = spark.read.parquet(work.table("seeds", lambda: sweep_seeds(documents, runs, seed, strict)))
+    choose = partial(sweep_seeds, documents, runs, seed, strict)
+    inputs = {"configuration": fingerprint(runs), "seed": seed, **asdict(rules)}
+    seeds = spark.read.parquet(work.table("seeds", choose, **inputs))
     progress = work.path("_progress/iterations")
     sweep = fit_sweep(documents, runs, seeds, width, rules, progress, listener)
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from docflock.functions.text import name_of_file
 from docflock.storage import files
 
+_INPUTS = "_inputs.json"
+
 
 class ForeignProgressError(ValueError):
     """Saved progress belongs to other inputs or settings."""
@@ -33,39 +35,42 @@ def folder_fingerprint(spark: SparkSession, folder: str) -> str:
 class Workspace:
     """Work goes on in ``<output>.partial``, which ``finish`` renames to ``output``.
 
-    A job that is started again finds the stages that it had completed and skips them, provided
-    that ``inputs``, a description of its data and settings, is still the same.
+    A job that is started again finds the stages that it had completed, and skips them.
     """
 
-    def __init__(self, spark: SparkSession, output: str, inputs: dict[str, object]):
+    def __init__(self, spark: SparkSession, output: str):
         self.spark, self.output = spark, output.rstrip("/")
         self.folder = f"{self.output}.partial"
         files.require_absent(spark, self.output, "the output folder")
-        description = json.dumps(inputs, indent=2, sort_keys=True)
-        manifest = self.stage(
-            "_progress/inputs.json", lambda path: files.write_bytes(spark, path, description.encode())
-        )
-        saved, current = json.loads(files.read_text(spark, manifest)), json.loads(description)
-        differing = sorted(name for name in saved | current if saved.get(name) != current.get(name))
-        if differing:
-            raise ForeignProgressError(
-                f"the progress in {self.folder} was saved for other inputs "
-                f"({', '.join(differing)}); move it away or choose another output folder"
-            )
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def stage(self, name: str, write: Callable[[str], object]) -> str:
-        """Have ``write`` fill a new path unless this stage is complete, and return its path."""
-        if not files.exists(self.spark, self.path(name)):
-            with files.publish(self.spark, self.path(name)) as draft:
-                write(draft)
-        return self.path(name)
+    def stage(self, name: str, write: Callable[[str], object], **inputs: object) -> str:
+        """Have ``write`` fill a new folder unless this stage is complete, and return its path.
 
-    def table(self, name: str, compute: Callable[[], DataFrame]) -> str:
+        ``inputs`` describe the data and settings that this stage and all later ones depend on. They
+        are saved with the stage, and a stage that was saved for other inputs is refused.
+        """
+        path = self.path(name)
+        if not files.exists(self.spark, path):
+            with files.publish(self.spark, path) as draft:
+                write(draft)
+                if inputs:
+                    files.write_bytes(self.spark, f"{draft}/{_INPUTS}", json.dumps(inputs).encode())
+        elif inputs:
+            saved = json.loads(files.read_text(self.spark, f"{path}/{_INPUTS}"))
+            differing = [key for key in inputs if saved.get(key) != inputs[key]]
+            if differing:
+                raise ForeignProgressError(
+                    f"the progress in {self.folder} was saved for other inputs "
+                    f"({', '.join(differing)}); move it away or choose another output folder"
+                )
+        return path
+
+    def table(self, name: str, compute: Callable[[], DataFrame], **inputs: object) -> str:
         """A stage that is one Parquet table."""
-        return self.stage(name, lambda path: compute().write.parquet(path))
+        return self.stage(name, lambda path: compute().write.parquet(path), **inputs)
 
     def finish(self) -> None:
         """Move the output into place. The marker is for stores whose renames are not atomic."""

@@ -137,7 +137,8 @@ def block_of(vectors: pa.Array | pa.ChunkedArray, width: int) -> Block:
 
 
 def group_rows(labels: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    """Each distinct label with the positions that carry it."""
+    """Each distinct label with the positions that carry it, leaving out the label -1."""
     order = np.argsort(labels, kind="stable")
     values, starts = np.unique(labels[order], return_index=True)
-    return list(zip(values.tolist(), np.split(order, starts[1:])))
+    groups = zip(values.tolist(), np.split(order, starts[1:]))
+    return [(label, rows) for label, rows in groups if label >= 0]

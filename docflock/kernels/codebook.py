@@ -134,21 +134,21 @@ class Search:
         else:
             located = book.locate(runs)
             sizes, run_of = located >= 0, located[located >= 0]
-            groups = [(run, rows) for run, rows in group_rows(located) if run >= 0]
+            groups = group_rows(located)
         offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
         kinds = {"bigint": np.int64, "double": np.float64}
         columns = {name: np.zeros(len(run_of), kinds[kind]) for name, kind in self.fields.items()}
 
         for run, members in groups:
             slots = offsets[members] + (run if runs is None else 0)
-            own_ids = None if own is None else own.to_numpy()[members]
             for rows, part, distances in book.distances(run, block.take(members)):
-                found = self._pick(book, run, part, distances, None if own is None else own_ids[rows])
-                for name, values in found.items():
+                own_ids = None if own is None else own.to_numpy()[members][rows]
+                for name, values in self._pick(book, run, part, distances, own_ids).items():
                     columns[name][slots[rows]] = values
 
         arrays = [pa.array(values, mask=np.isinf(values)) for values in columns.values()]
-        entries = pa.StructArray.from_arrays([book.runs.take(run_of), *arrays], [self.key, *columns])
+        keys = book.runs.take(run_of)
+        entries = pa.StructArray.from_arrays([keys, *arrays], [self.key, *columns])
         return pa.ListArray.from_arrays(offsets, entries)
 
     def _pick(

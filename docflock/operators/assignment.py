@@ -30,7 +30,10 @@ from docflock.storage.scratch import materialize
 TIE_RULES = ("first", "last")
 
 # About this many vectors meet one page of centroids in a task.
-VECTORS_PER_TILE = 100_000
+VECTORS_PER_TILE = 20_000
+
+# A batch of vectors is matched in at most this many runs at once, which bounds its results.
+MAX_RUNS_AT_ONCE = 256
 
 
 def check_tie(tie: str) -> None:
@@ -93,7 +96,7 @@ def rival_clusters(
     """Find each vector's nearest cluster other than its own, in the same scan as its own.
 
     Vectors without a ``cluster_id`` get that of ``assign_clusters``. Adds ``own_distance``,
-    ``rival_id`` and ``rival_distance``; the last two are null without a rival at a defined distance.
+    ``rival_id`` and ``rival_distance``; the last two are null if no rival's distance is defined.
     ``tie`` decides among rivals, which with ``decimals`` tie when they agree to that many decimals.
 
     Given ``unit_means``, a centroid table with each cluster's mean unit vector, the distances are
@@ -142,7 +145,7 @@ def _matches(
     entry = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
 
     book = _codebook_if_small(centroids, width, key, averaged)
-    if book is not None:
+    if book is not None and ("runs" in inputs or len(book.runs) <= MAX_RUNS_AT_ONCE):
 
         def nearest_in_batch(*columns: pa.Array) -> pa.Array:
             return search(book, **dict(zip(inputs, columns)))
@@ -179,6 +182,8 @@ def _tiles(
     page is repeated for as many tiles as its vectors need.
     """
     per_page = max(1, broadcast_limit(rows.sparkSession) // vector_bytes(width))
+    if key not in rows.columns and centroids.select(key).distinct().count() > MAX_RUNS_AT_ONCE:
+        per_page = min(per_page, MAX_RUNS_AT_ONCE)
     paged = number_rows(centroids, [], [key, "cluster_id"], "_number").select(
         *centroids.columns, F.floor(F.col("_number") / per_page).alias("_page")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docflock.functions.chance import uniform
-from docflock.functions.vectors import DEFAULT_WIDTH, NEGLIGIBLE, comparable, is_nonzero
+from docflock.functions.vectors import DEFAULT_WIDTH, NEGLIGIBLE, comparable, is_nonzero, is_sparse
 from docflock.operators.assignment import assign_clusters
 from docflock.operators.ranking import number_list, top_rows
 from docflock.operators.sizing import vector_bytes
@@ -41,6 +41,20 @@ def seed_centroids(
     return _as_single_run(seeds)
 
 
+def without_idle_copies(starts: DataFrame) -> DataFrame:
+    """Keep three of each run's equal centroids, so that a much-copied seed does not inflate k.
+
+    This changes no fit. Only the lowest and the highest id of equal centroids can get members, and
+    a third one vanishes in the first iteration just as all the others would.
+    """
+    value = F.map_entries("centroid") if is_sparse(starts, "centroid") else F.col("centroid")
+    keyed = starts.withColumn("_value", value)
+    lowest = top_rows(keyed, ["run_id", "_value"], ["cluster_id"], 2)
+    highest = top_rows(keyed, ["run_id", "_value"], [F.desc("cluster_id")], 1)
+    kept = lowest.unionByName(highest).dropDuplicates(["run_id", "cluster_id"])
+    return materialize(kept.select(*starts.columns), "seeds")
+
+
 def leading_centroids(vectors: DataFrame, count: int, order_by: str) -> DataFrame:
     """Start from the first ``count`` vectors: those of each ``run_id``, if vectors have one."""
     grouped = "run_id" in vectors.columns

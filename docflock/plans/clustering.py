@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from docflock.functions.vectors import DEFAULT_WIDTH, is_sparse
 from docflock.operators.assignment import assign_clusters, cluster_labels
-from docflock.operators.seeding import leading_centroids, seed_centroids
+from docflock.operators.seeding import leading_centroids, seed_centroids, without_idle_copies
 from docflock.operators.sizing import broadcast_limit, collect_if_small, vector_bytes
 from docflock.plans.iterations import FitRules, broadcast_steps, joined_steps
 from docflock.storage import files
@@ -32,6 +32,9 @@ logger = logging.getLogger(__name__)
 SINGLE_RUN_RULES = FitRules(max_iter=100, tie="last")
 SWEEP_RULES = FitRules(max_iter=200, tie="first")
 
+# With more starting centroids than this, it pays to look for copies among them.
+_FEW_STARTS = 500
+
 _STEP_ROW_BYTES = 128
 
 
@@ -106,7 +109,7 @@ def iteration_history(clustering: Clustering) -> DataFrame:
 
 
 class _KeptSteps:
-    """Steps held in memory. Only a run's last centroids are kept, as no one can resume from here."""
+    """Steps held in memory. No one can resume from here, so only final centroids are kept."""
 
     def __init__(self, spark: SparkSession, schema: str):
         self.spark, self.schema, self.steps = spark, schema, []
@@ -181,6 +184,9 @@ def fit_runs(
     starts = starts.select("run_id", F.col("cluster_id").cast("bigint"), "centroid")
 
     small = collect_if_small(starts, vector_bytes(width))
+    if small is None or small.num_rows > _FEW_STARTS:
+        starts = without_idle_copies(starts)
+        small = collect_if_small(starts, vector_bytes(width))
     if small is None:
         steps = joined_steps(vectors, starts, width, rules, done)
     else:

@@ -13,7 +13,7 @@ from docflock.storage import files
 
 @dataclass(frozen=True)
 class Model:
-    """Enough to assign a new text. ``centroids`` has the (run_id, cluster_id, centroid) of one run."""
+    """Enough to assign a new text. ``centroids`` has one run's (run_id, cluster_id, centroid)."""
 
     weights: IdfWeights
     centroids: DataFrame

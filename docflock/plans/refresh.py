@@ -6,6 +6,8 @@ So copies, the order of delivery and the cut into batches make no difference.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ from docflock.operators.documents import distinct_documents, to_documents
 from docflock.operators.features import IdfWeights, count_documents, term_counts, used_buckets
 from docflock.plans.vectorize import vectorize_with
 from docflock.storage.keyed_table import KeyedTable
+from docflock.storage.scratch import materialize
+
+# Stands for the cluster of a document that is not in the corpus.
+ABSENT = -1
 
 _CHANGE_SCHEMA = "doc_id string, changed_at timestamp, change_id bigint, is_deleted boolean"
 
@@ -42,6 +48,15 @@ def live_changes(feed: DataFrame) -> DataFrame:
     return to_documents(feed.where(~F.col("is_deleted")).select(*columns).distinct())
 
 
+def time_slices(table: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """Cut a table into ``count`` equal spans of a timestamp column without nulls, oldest first."""
+    moment = F.unix_micros(column)
+    first, last = (edge or 0 for edge in table.agg(F.min(moment), F.max(moment)).first())
+    span = (last - first) // count + 1
+    edges = [F.timestamp_micros(F.lit(first + number * span)) for number in range(count + 1)]
+    return [table.where((F.col(column) >= a) & (F.col(column) < b)) for a, b in pairwise(edges)]
+
+
 class DocumentTable:
     """The current text of every document."""
 
@@ -57,13 +72,8 @@ class DocumentTable:
 
     def merge_in_batches(self, feed: DataFrame, batches: int) -> None:
         """Work off a backlog in equal spans of ``logged_at``, with one commit for each."""
-        moment = F.unix_micros("logged_at")
-        first, last = feed.agg(F.min(moment), F.max(moment)).first()
-        if first is not None:
-            span = (last - first) // batches + 1
-            for start in range(first, last + 1, span):
-                bounds = (F.timestamp_micros(F.lit(edge)) for edge in (start, start + span - 1))
-                self.merge(feed.where(F.col("logged_at").between(*bounds)))
+        for batch in time_slices(feed, "logged_at", batches):
+            self.merge(batch)
 
     def read(self) -> DataFrame:
         """Rows of (doc_id, content, change_id); the last is null for untouched documents."""
@@ -128,7 +138,8 @@ class AssignmentTable:
         self.table.create(_starting_rows(self._assign(vectors), "cluster_id"))
 
     def merge(self, feed: DataFrame) -> DataFrame:
-        return self.table.merge(self._assign(vectorize_with(to_documents(feed), self.weights)))
+        assigned = self._assign(vectorize_with(to_documents(feed), self.weights))
+        return self.table.merge(materialize(assigned.drop("features"), "changes"))
 
     def read(self, version: int | None = None) -> DataFrame:
         return self.table.read(version).select("doc_id", "cluster_id")
@@ -150,9 +161,6 @@ class AssignmentTable:
         return assign_clusters(vectors, self.centroids, self.weights.width)
 
 
-ABSENT = -1
-
-
 def migration_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     """Count documents by old and new cluster, with ``ABSENT`` for added and deleted ones."""
     old = before.select("doc_id", F.col("cluster_id").alias("old_cluster_id"))

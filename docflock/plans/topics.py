@@ -45,6 +45,8 @@ def fit_topics(
     after its most frequent word. A document without words gets an even mixture.
     """
     counted = materialize(hashed_tf(with_terms(documents, words), width), "counts")
+    if counted.isEmpty():
+        raise ValueError("there are no documents to learn topics from")
     # With batches as large as the corpus and no decay, each pass estimates the topics afresh.
     model = LDA(
         featuresCol="counts",

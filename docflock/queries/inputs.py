@@ -38,7 +38,9 @@ def post_texts(spark: SparkSession, folder: str, *carry: str) -> DataFrame:
     return to_documents(posts(spark, folder)).select(*carry, "content")
 
 
-def post_corpus(spark: SparkSession, folder: str, *carry: str, width: int = DEFAULT_WIDTH) -> Corpus:
+def post_corpus(
+    spark: SparkSession, folder: str, *carry: str, width: int = DEFAULT_WIDTH
+) -> Corpus:
     """Every post's vector, with its ``post_row`` and the columns ``carry``."""
     return vectorize(post_texts(spark, folder, "post_row", *carry), width)
 

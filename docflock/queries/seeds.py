@@ -48,7 +48,7 @@ def random_seed_draws(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def farthest_first_seeds(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Propose six seed documents that lie far apart, and write them to ``output`` as a seed list."""
+    """Propose six documents that lie far apart, and write them to ``output`` as a seed list."""
     output = inputs.output_folder(spark, output, "seed-list")
     seeds = seeding.farthest_first(inputs.stored_last_vectors(spark, folder), 6, "vec_row")
     write_seed_ids(seeds, output)

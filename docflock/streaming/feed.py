@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,15 +39,22 @@ def read_feed(spark: SparkSession, folder: str, pace: Pace = Pace()) -> DataFram
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["change_id"].to_numpy(), return_index=True)[1])
+
+
 def assigned_changes(feed: DataFrame, model: Model) -> DataFrame:
     """Assign new and edited posts, each ``change_id`` once however late a copy comes.
 
-    Copies are dropped after the text is gone, so that only short rows are shuffled.
+    Streaming deduplication has no partial step. So each task first drops the copies that it sees
+    together, and a much-repeated change cannot flood the task that holds its state.
     """
     vectors = vectorize_with(to_documents(feed.where(~F.col("is_deleted"))), model.weights)
+    assigned = assign_clusters(vectors, model.centroids, model.weights.width)
     return (
-        assign_clusters(vectors, model.centroids, model.weights.width)
-        .select("change_id", "doc_id", "changed_at", "cluster_id", "distance")
+        assigned.select("change_id", "doc_id", "changed_at", "cluster_id", "distance")
+        .mapInArrow(_first_copies, _ASSIGNMENT_SCHEMA)
         .dropDuplicates(["change_id"])
     )
 

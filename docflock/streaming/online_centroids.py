@@ -52,7 +52,8 @@ class OnlineCentroids:
         for day in sorted(_day_numbers(names), reverse=True):
             states = self._states(day)
             if (before_day is None or day < before_day) and states.latest() is not None:
-                return self.spark.read.schema(_CENTROID_SCHEMA).parquet(states.path(states.latest()))
+                reader = self.spark.read.schema(_CENTROID_SCHEMA)
+                return reader.parquet(states.path(states.latest()))
         mass = F.lit(1).cast("bigint").alias("mass")
         return self.model.centroids.select("cluster_id", mass, "centroid")
 

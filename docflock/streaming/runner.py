@@ -18,7 +18,7 @@ class Pace:
     """How often a stream looks for new files, and how many it takes into one batch.
 
     Without ``every`` (such as "1 minute"), it works off what has arrived and then stops.
-    ``state_partitions`` defaults to the session's shuffle partitions, and is fixed by the first run.
+    ``state_partitions`` defaults to the session's shuffle partitions; the first run fixes it.
     """
 
     every: str | None = None

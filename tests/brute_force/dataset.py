@@ -77,7 +77,7 @@ class Dataset:
     @cached_property
     def site_centroids(self):
         sites = grouped(self.posts, lambda post: post.site)
-        means = {site: np.mean([p.features for p in posts], axis=0) for site, posts in sites.items()}
+        means = {site: np.mean([post.features for post in sites[site]], axis=0) for site in sites}
         return {site: centroid for site, centroid in means.items() if centroid.any()}
 
     @cached_property

@@ -41,7 +41,8 @@ def sampled_fit(data, rows):
     assert len(drawn) == approx(min(len(data.vectors), max(len(data.vectors) / 10, 1000)), rel=0.1)
     fit = kmeans([v for v in data.vectors if v.vec_row in drawn], data.listed(data.vectors))
     members = basics.assign(data.vectors, fit.centroids)
-    assert_same_rows(rows, [(m.vec_row, m.vec_row in drawn, m.cluster, m.distance) for m in members])
+    expected = [(m.vec_row, m.vec_row in drawn, m.cluster, m.distance) for m in members]
+    assert_same_rows(rows, expected)
     assert squares(row[3] for row in rows) <= 1.1 * data.vector_fit.sse
 
 

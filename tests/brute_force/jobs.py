@@ -28,7 +28,8 @@ def read_sweep_runs(data):
 
 def single_run_job(data):
     for key, members in data.dump_fit.clusters.items():
-        yield from ((m.file_name, m.row_no, m.doc_id, key, m.distance, len(members)) for m in members)
+        for m in members:
+            yield m.file_name, m.row_no, m.doc_id, key, m.distance, len(members)
 
 
 def single_run_text(data):

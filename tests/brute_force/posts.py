@@ -210,9 +210,8 @@ def clusters_by_id(members):
 
 
 def refresh_assignments(data):
-    before, after = (
-        clusters_by_id(basics.assign(side, data.sets["medium"])) for side in (data.posts, data.merged)
-    )
+    before = clusters_by_id(basics.assign(data.posts, data.sets["medium"]))
+    after = clusters_by_id(basics.assign(data.merged, data.sets["medium"]))
     for doc_id in before | after:
         old, new = before.get(doc_id), after.get(doc_id)
         outcome = "added" if old is None else "removed" if new is None else "moved"

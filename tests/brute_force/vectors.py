@@ -77,7 +77,8 @@ def update_centroids(data):
 def cluster_sse(data):
     for name, members in data.assigned.items():
         distances = [member.distance for member in members]
-        yield name, len(members), len(data.clusters(name)), distances.count(None), squares(distances)
+        n_clusters = len(data.clusters(name))
+        yield name, len(members), n_clusters, distances.count(None), squares(distances)
 
 
 def centroid_shift(data):
@@ -135,7 +136,7 @@ def clustering_agreement(data):
 def ambiguous_documents(data):
     for name, centroids in data.sets.items():
         for row in data.vectors:
-            found = [(distance(row.features, centroid), -key) for key, centroid in centroids.items()]
+            found = [(distance(row.features, centroids[key]), -key) for key in centroids]
             found = sorted(entry for entry in found if entry[0] is not None)
             if len(found) > 1 and (margin := found[1][0] - found[0][0]) < 0.01:
                 yield name, row.vec_row, row.doc_id, -found[0][1], -found[1][1], snap(margin)
@@ -224,7 +225,8 @@ def best_run_per_k(data):
 def sweep_site_agreement(data):
     for run, fit in data.vector_sweep:
         n = len(fit.members)
-        clusters, sites = Counter(m.cluster for m in fit.members), Counter(m.site for m in fit.members)
+        clusters = Counter(member.cluster for member in fit.members)
+        sites = Counter(member.site for member in fit.members)
         shared = sum(
             count / n * math.log(count * n / (clusters[cluster] * sites[site]))
             for (cluster, site), count in Counter((m.cluster, m.site) for m in fit.members).items()

@@ -49,7 +49,8 @@ SCHEMAS = {
 
 
 def body(rng, topic):
-    words = rng.choices(TOPICS[topic % 3] * 3 + TOPICS[(topic + 1) % 3] + FILLER, k=rng.randint(6, 30))
+    vocabulary = TOPICS[topic % 3] * 3 + TOPICS[(topic + 1) % 3] + FILLER
+    words = rng.choices(vocabulary, k=rng.randint(6, 30))
     return f"<p>{' '.join(words)} word{rng.randint(0, 40)}</p>\n"
 
 
@@ -91,10 +92,8 @@ def post_feed(rng):
 
 def dump_files(rng):
     def rows(topic, numbers):
-        return [
-            f"<row Id='{n}' PostTypeId=\"{1 if n <= 4 else 2}\"\r\n Body={quoteattr(body(rng, topic))}/>"
-            for n in numbers
-        ]
+        row = "<row Id='{}' PostTypeId=\"{}\"\r\n Body={}/>"
+        return [row.format(n, 1 if n <= 4 else 2, quoteattr(body(rng, topic))) for n in numbers]
 
     def dump(lines, head='<?xml version="1.0" encoding="utf-8"?>\n'):
         return head + "<posts>\n" + "\n".join(lines) + "\n</posts>"
@@ -127,9 +126,9 @@ def dump_files(rng):
 
 def doc_vectors(rng):
     rows = [
-        (f"{name.split('.')[0]}--{number}--{1 if number <= 4 else 2}", vector(rng, topic + number // 9))
+        (f"{name.split('.')[0]}--{n}--{1 if n <= 4 else 2}", vector(rng, topic + n // 9))
         for topic, name in enumerate(FILES)
-        for number in range(1 + 3 * (topic == 3), 17)
+        for n in range(1 + 3 * (topic == 3), 17)
     ]
     usual = rows[7][1]
     rows += [(f"copy--{n}--2", usual) for n in range(8)]

@@ -30,7 +30,8 @@ def fit(spark, points, seeds, rules, layout=DenseBlock):
 
 
 def labels(clustering):
-    return "".join(str(row.cluster_id) for row in clustering.assignments.orderBy("doc_id").collect())
+    members = clustering.assignments.orderBy("doc_id").collect()
+    return "".join(str(member.cluster_id) for member in members)
 
 
 def random_points(count, width):
@@ -65,6 +66,14 @@ def test_a_starved_cluster_vanishes_and_the_others_keep_their_ids(spark):
     assert_same_rows(history, [(1, 2, False), (2, 2, True)])
 
 
+def test_a_seed_with_very_many_copies_gives_the_same_fit_as_all_its_copies(spark):
+    rows = [("a", n, [1.0, 0.0]) for n in range(600)] + [("b", 0, [0.0, 1.0]), ("z", 0, [0.0, 0.0])]
+    vectors = spark.createDataFrame(rows, ["doc_id", "copy", "features"])
+    clustering = docflock.fit_clusters(vectors, vectors.where("doc_id < 'z'"), ["copy"], 2)
+    clusters = clustering.clusters.select("cluster_id", "cluster_size", "iterations")
+    assert_same_rows(clusters, [(0, 1, 2), (599, 600, 2), (600, 1, 2)])
+
+
 @pytest.mark.parametrize("width, iterations_run", [(48, 2), (49, 1)])
 def test_a_small_move_counts_as_converged_from_49_dimensions_on(spark, width, iterations_run):
     points = {"a": np.eye(width)[0], "b": np.eye(width)[0] + 0.02 * np.eye(width)[1]}
@@ -118,7 +127,8 @@ def test_a_fit_survives_the_loss_of_its_cache_and_leaves_none_behind(spark):
 
     unharmed = docflock.fit_runs(vectors, starts, 6)
     assert cached().isEmpty()
-    assert labels(docflock.fit_runs(vectors, starts, 6, listener=lose_cached_blocks)) == labels(unharmed)
+    harmed = docflock.fit_runs(vectors, starts, 6, listener=lose_cached_blocks)
+    assert labels(harmed) == labels(unharmed)
 
 
 def test_partitioning_and_batch_size_change_no_assignment(spark, configure, monkeypatch):

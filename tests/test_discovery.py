@@ -81,6 +81,6 @@ def test_the_classifier_places_held_out_texts(spark):
         for n in range(150)
     ]
     texts = spark.createDataFrame(rows, "row int, site string, content string")
-    predictions = SiteClassifier.fit(texts.where("row < 90")).predict(texts.where("row >= 90"), "row")
-    report = accuracy(predictions).first()
+    classifier = SiteClassifier.fit(texts.where("row < 90"))
+    report = accuracy(classifier.predict(texts.where("row >= 90"), "row")).first()
     assert report.n_predictions == 60 and report.accuracy >= 0.95

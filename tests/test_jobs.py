@@ -88,7 +88,8 @@ def test_a_single_run_that_stops_after_every_iteration_ends_like_an_unbroken_one
     values = coordinates(spark.read.parquet(f"{source}/out/clusters/centroids"), "centroid")
     columns = ["cluster_id", "dim", "value", "cluster_size", "iterations"]
     assert_same_rows(values.select(*columns), jobs.single_run_restart(data))
-    sizes = {c["cluster_id"]: len(c["members"]) for c in map(json.loads, lines_of(source / "out/text"))}
+    records = map(json.loads, lines_of(source / "out/text"))
+    sizes = {record["cluster_id"]: len(record["members"]) for record in records}
     assert sizes == {key: len(group) for key, group in data.dump_fit.clusters.items()}
     assert spark.read.parquet(f"{source}/out/history").where("seconds > 0").count() == len(seen)
     assert docflock.Model.load(spark, f"{source}/out/model").centroids.count() == len(sizes)
@@ -105,12 +106,25 @@ def test_progress_for_other_inputs_is_refused(spark, source):
         docflock.single_run_job(spark, *paths, listener=stop)
     with pytest.raises(ForeignProgressError, match=r"\(width\)"):
         docflock.single_run_job(spark, *paths, width=60)
-    os.utime(source / "data/copy.xml", (1, 1))
     (source / "seeds.txt").write_text("bake--1--1\n")
-    with pytest.raises(ForeignProgressError, match=r"\(data, seeds\)"):
+    with pytest.raises(ForeignProgressError, match=r"\(seeds\)"):
+        docflock.single_run_job(spark, *paths)
+    os.utime(source / "data/copy.xml", (1, 1))
+    with pytest.raises(ForeignProgressError, match=r"\(data\)"):
         docflock.single_run_job(spark, *paths)
 
 
+def test_a_seed_list_that_matched_nothing_can_be_corrected(spark, source, capsys):
+    paths = (f"{source}/seeds.txt", f"{source}/data", f"{source}/out")
+    command = ["single-run", *paths, "--width=2048"]
+    (source / "seeds.txt").write_text("nope\n")
+    assert main(command) == 1
+    assert "no line of the seed list" in capsys.readouterr().err
+    (source / "seeds.txt").write_text("bake--1--1\nRome--1--1\n")
+    assert main([*command, "--max-iter=1"]) == 0
+    assert spark.read.parquet(f"{source}/out/history").count() == 1
+
+
 def test_a_stopped_sweep_keeps_its_draws_and_refits_nothing(spark, data, source):
     seen = []
 

@@ -51,3 +51,8 @@ def test_query_is_the_same_when_little_may_be_broadcast(
     monkeypatch.setattr(sizing, "ROWS_PER_SALT", 4)
     monkeypatch.setattr(assignment, "VECTORS_PER_TILE", 30)
     check(spark, odd_folder, name)
+
+
+def test_very_many_runs_are_searched_a_page_at_a_time(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr(assignment, "MAX_RUNS_AT_ONCE", 3)
+    check(spark, odd_folder, "site_distances")

@@ -62,4 +62,5 @@ def test_a_large_cluster_of_one_id_is_listed_in_full_pages(skewed):
     pages = docflock.cluster_members(members, ["doc_id", "id"], page_size=700)
     pages = [row.members for row in pages.orderBy("page_no").collect()]
     assert list(map(len, pages)) == [700] * 8 + [400]
-    assert [tuple(m) for page in pages for m in page] == sorted((key_of(n), n) for n in range(COUNT))
+    listed = [tuple(member) for page in pages for member in page]
+    assert listed == sorted((key_of(number), number) for number in range(COUNT))

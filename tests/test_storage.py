@@ -21,7 +21,8 @@ def table(spark, tmp_path):
 
 
 def test_late_and_repeated_changes_undo_nothing_even_after_compaction(spark, table):
-    newer = [("a", 4, False, "x"), ("a", 5, False, "new"), ("b", 5, True, ""), ("d", 5, False, "new")]
+    newer = [("a", 4, False, "x"), ("a", 5, False, "new"), ("b", 5, True, "")]
+    newer += [("d", 5, False, "new")]
     older = [("a", 1, True, ""), ("b", 1, False, "late"), ("c", 1, False, "late")]
     applied = table.merge(spark.createDataFrame(newer, SCHEMA)).select("name", "operation")
     assert_same_rows(applied, [("a", "update"), ("b", "delete"), ("d", "insert")])

@@ -22,7 +22,8 @@ def data(spark, odd_folder):
 
 @pytest.fixture(scope="module")
 def model(spark, odd_folder):
-    return Model(inputs.post_weights(spark, odd_folder), inputs.serving_centroids(spark, odd_folder))
+    weights = inputs.post_weights(spark, odd_folder)
+    return Model(weights, inputs.serving_centroids(spark, odd_folder))
 
 
 def forget_last_commit(output):
