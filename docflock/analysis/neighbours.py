@@ -15,7 +15,8 @@ from docflock.functions.vectors import DEFAULT_WIDTH, comparable, denoised, is_n
 from docflock.kernels.neighbours import as_lists, directions, most_similar, nearest_others
 from docflock.operators.assignment import assign_clusters
 from docflock.operators.ranking import top_rows
-from docflock.operators.sizing import broadcast_limit, vector_bytes
+from docflock.operators.seeding import given_centroids
+from docflock.operators.sizing import broadcast_limit, join_lookup, vector_bytes
 from docflock.plans.clustering import fit_runs
 from docflock.plans.iterations import FitRules
 from docflock.storage.scratch import materialize
@@ -109,9 +110,8 @@ def related_documents(
 
 def _fit_cells(documents: DataFrame, seeds: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The cells' unit centres and sizes. Their number was chosen to fit the broadcast limit."""
-    ids = np.arange(seeds.num_rows)
-    starts = pa.table({"run_id": 0 * ids, "cluster_id": ids, "centroid": seeds["features"]})
-    fit = fit_runs(documents, documents.sparkSession.createDataFrame(starts), width, _INDEX_RULES)
+    starts = given_centroids(documents.sparkSession, directions(seeds["features"], width))
+    fit = fit_runs(documents, starts, width, _INDEX_RULES)
     cells = fit.centroids.toArrow().sort_by("cluster_id")
     return directions(cells["centroid"], width), cells["cluster_size"].to_numpy()
 

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from docflock.functions.text import is_stop_word
 from docflock.functions.vectors import comparable
-from docflock.operators.features import hashed_tf, term_occurrences, tokenize, used_buckets
+from docflock.operators.features import (
+    hashed_tf,
+    term_occurrences,
+    tokenize,
+    used_buckets,
+    with_terms,
+)
 from docflock.operators.ranking import top_rows
 from docflock.operators.sizing import join_lookup
 from docflock.storage.scratch import materialize
@@ -42,10 +48,24 @@ def collisions(documents: DataFrame, widths: Sequence[int]) -> DataFrame:
     )
 
 
+def _with_word_counts(documents: DataFrame) -> DataFrame:
+    """Replace ``content`` by ``words``, an array of (term, count), without a shuffle."""
+    ends = "filter(transform(sorted, (_, i) -> i), i -> NOT sorted[i] <=> get(sorted, i + 1))"
+    count = "last - coalesce(get(ends, n - 1), -1)"
+    words = f"transform(ends, (last, n) -> struct(sorted[last] AS term, {count} AS count))"
+    return (
+        with_terms(documents)
+        .withColumn("sorted", F.sort_array(F.array_remove("terms", "")))
+        .withColumn("ends", F.expr(ends))
+        .withColumn("words", F.expr(words))
+        .drop("terms", "sorted", "ends")
+    )
+
+
 def keywords(documents: DataFrame, identity: str, count: int = 3) -> DataFrame:
     """Each document's weightiest words by unhashed TF-IDF, as (``identity``, rank, term, score)."""
-    occurrences = term_occurrences(documents, identity).where(F.col("term") != "")
-    counts = materialize(occurrences.groupBy(identity, "term").count(), "terms")
+    documents = materialize(_with_word_counts(documents.select(identity, "content")), "words")
+    counts = documents.select(identity, F.inline("words"))
     frequencies = counts.groupBy("term").agg(F.count("*").alias("doc_freq"))
     score = F.col("count") * F.ln((documents.count() + 1) / (F.col("doc_freq") + 1))
     scored = join_lookup(counts, frequencies, ["term"], "doc_freq", [identity]).select(

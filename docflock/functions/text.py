@@ -16,9 +16,6 @@ BLANKS = "".join(map(chr, range(0x21)))
 # The characters that end a token: space, tab, LF, VT, FF and CR.
 TOKEN_SEPARATORS = " \t\n\x0b\x0c\r"
 
-# A "<" and all that follows it before the next ">" or line break.
-_OPEN_TAG = r"<[^>\n\r\x{85}\x{2028}\x{2029}]*+"
-
 # A run of letters, with an inner apostrophe if there is one.
 _WORD = r"\p{L}[\p{L}\p{M}]*+(?:'\p{L}++)?"
 
@@ -53,10 +50,10 @@ def document_id(site: Column | str, post_id: Column | str, post_type: Column | s
 def without_tags(html: Column | str) -> Column:
     """Delete each shortest ``<...>`` span that lies within one line; nothing is put in its place.
 
-    A span that never closes is matched as well and written back. That keeps the scan linear on a
-    long line with many a bare ``<``.
+    Lines end at LF, CR, U+0085, U+2028 and U+2029. A span that never closes is matched as well and
+    written back, which keeps the scan linear on a long line with many a bare ``<``.
     """
-    return F.regexp_replace(html, f"{_OPEN_TAG}>|({_OPEN_TAG})", "$1")
+    return F.regexp_replace(html, "<(?:.*?>|(?<=(<))(.*+))", "$1$2")
 
 
 def tokens(text: Column) -> Column:

@@ -65,8 +65,8 @@ def denoised(distance: Column) -> Column:
 
 
 def comparable(value: Column | str) -> Column:
-    """``value`` to nine decimals, so that floating-point noise does not decide a ranking."""
-    return F.round(value, 9)
+    """``value`` in whole billionths, so that floating-point noise does not decide a ranking."""
+    return F.rint((F.col(value) if isinstance(value, str) else value) * 1e9)
 
 
 def largest_difference(left: str, right: str, sparse: bool = False) -> Column:

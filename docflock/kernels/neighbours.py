@@ -8,8 +8,9 @@ import pyarrow.compute as pc
 
 from docflock.kernels.blocks import block_of, unit_rows
 
-# The most similarities that a task holds at a time.
-_MAX_SIMILARITIES = 2**20
+# Queries are searched in stretches whose similarities fit the processor's cache.
+_SIMILARITIES_PER_STRETCH = 2**17
+_MIN_STRETCH = 32
 
 
 def directions(features: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -24,11 +25,13 @@ def most_similar(
     ``barred`` gives each query one position that it must not pick, or -1.
     """
     picks = np.full((len(queries), count), -1)
-    columns = candidates.astype(np.float32).T
-    step = max(1, _MAX_SIMILARITIES // max(1, len(candidates)))
+    columns = np.ascontiguousarray(candidates.T, np.float32)
+    step = max(_MIN_STRETCH, _SIMILARITIES_PER_STRETCH // max(1, len(candidates)))
+    buffer = np.empty((step, len(candidates)), np.float32)
     for start in range(0, len(queries), step):
         rows = slice(start, start + step)
-        similarity = queries[rows].astype(np.float32) @ columns
+        stretch = queries[rows].astype(np.float32)
+        similarity = np.matmul(stretch, columns, out=buffer[: len(stretch)])
         each = np.arange(len(similarity))
         if barred is not None:
             applies = barred[rows] >= 0

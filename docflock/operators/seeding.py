@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflock.functions.chance import uniform
 from docflock.functions.vectors import DEFAULT_WIDTH, NEGLIGIBLE, comparable, is_nonzero, is_sparse
+from docflock.kernels.blocks import DenseBlock
 from docflock.operators.assignment import assign_clusters
 from docflock.operators.ranking import number_list, top_rows
 from docflock.operators.sizing import vector_bytes
@@ -25,6 +27,12 @@ def _as_single_run(seeds: DataFrame) -> DataFrame:
     return seeds.withColumnRenamed("features", "centroid")
 
 
+def given_centroids(spark: SparkSession, centroids: np.ndarray) -> DataFrame:
+    """Start from the rows of a matrix."""
+    columns = {"cluster_id": np.arange(len(centroids)), "features": DenseBlock.to_arrow(centroids)}
+    return _as_single_run(spark.createDataFrame(pa.table(columns)))
+
+
 def seed_centroids(
     vectors: DataFrame, seed_ids: DataFrame, order_by: Sequence[str], width: int = DEFAULT_WIDTH
 ) -> DataFrame:

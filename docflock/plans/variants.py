@@ -25,7 +25,7 @@ from docflock.plans.iterations import FitRules
 from docflock.plans.vectorize import MAX_DENSE_WIDTH, corpus_of_counts
 from docflock.storage.scratch import materialize
 
-UNSPLIT = -1
+_UNSPLIT = -1
 
 
 def cluster_each_group(
@@ -50,10 +50,10 @@ def cluster_each_group(
     return members.drop("_rows").withColumnRenamed("run_id", group)
 
 
-def splitting_seeds(members: DataFrame, order_by: str, width: int = DEFAULT_WIDTH) -> DataFrame:
+def _splitting_seeds(members: DataFrame, order_by: str, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Seeds 0 and 1 for each ``run_id``: its first member, and the first that points another way.
 
-    A run whose members all point the same way gets one seed, with the id ``UNSPLIT``.
+    A run whose members all point the same way gets one seed, with the id ``_UNSPLIT``.
     """
 
     def first_member(rows: DataFrame, cluster_id: int) -> DataFrame:
@@ -64,7 +64,7 @@ def splitting_seeds(members: DataFrame, order_by: str, width: int = DEFAULT_WIDT
     apart = assign_clusters(members, firsts, width).where(F.col("distance") > NEGLIGIBLE)
     is_alone = F.count("*").over(Window.partitionBy("run_id")) == 1
     return firsts.unionByName(first_member(apart, 1)).withColumn(
-        "cluster_id", F.when(is_alone, UNSPLIT).otherwise(F.col("cluster_id"))
+        "cluster_id", F.when(is_alone, _UNSPLIT).otherwise(F.col("cluster_id"))
     )
 
 
@@ -83,10 +83,10 @@ def bisect(
     members = vectors.where(is_nonzero("features")).select(
         order_by, "features", F.lit("r").alias("run_id")
     )
-    turn = F.nullif("cluster_id", F.lit(UNSPLIT)).cast("string")
+    turn = F.nullif("cluster_id", F.lit(_UNSPLIT)).cast("string")
     child = F.concat_ws("", "run_id", turn).alias("run_id")
     for _ in range(levels):
-        clustering = fit_runs(members, splitting_seeds(members, order_by, width), width, rules)
+        clustering = fit_runs(members, _splitting_seeds(members, order_by, width), width, rules)
         members = materialize(clustering.assignments.select(order_by, "features", child), "level")
     paths = members.select(order_by, F.col("run_id").alias("path"))
     sizes = paths.groupBy("path").agg(F.count("*").alias("leaf_size"))
