@@ -1 +1 @@
-"""Reports that help to choose, judge and read a clustering."""
+"""Reports that help to choose, rate and read a clustering."""

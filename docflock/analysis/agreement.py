@@ -110,6 +110,7 @@ def adjusted_rand(labelled: DataFrame, runs: DataFrame) -> DataFrame:
         .select(F.col("a.run").alias("run_a"), F.col("b.run").alias("run_b"), a, b, "count")
     )
     both = ["run_a", "run_b"]
+    # In the order of their grouping ids.
     levels = {"both": ["in_a", "in_b"], "a": ["in_a"], "b": ["in_b"], "all": []}
     sizes = cells.groupingSets(
         [[*both, *level] for level in levels.values()], *both, "in_a", "in_b"

@@ -49,9 +49,10 @@ _ARGUMENTS = {
     "--strict": {"help": "fail on bad input instead of setting it aside", "action": "store_true"},
     "--every": {"help": "keep running, with a batch at this interval (such as '1 minute')"},
     "--max-files": {"help": "most files per batch", "type": _positive, "default": Pace.max_files},
+    "--state-partitions": {"help": "partitions of a new stream's state", "type": _positive},
 }
 _FIT_OPTIONS = ("--width", "--max-iter", "--tol", "--text", "--strict")
-_STREAM_OPTIONS = ("--every", "--max-files")
+_STREAM_OPTIONS = ("--every", "--max-files", "--state-partitions")
 _MODEL_STREAM = ("feed", "model", "output", "--width", *_STREAM_OPTIONS)
 
 
@@ -60,7 +61,7 @@ def _rules(defaults: FitRules, args: argparse.Namespace) -> FitRules:
 
 
 def _pace(args: argparse.Namespace) -> Pace:
-    return Pace(args.every, args.max_files)
+    return Pace(args.every, args.max_files, args.state_partitions)
 
 
 def _single_run(spark: SparkSession, args: argparse.Namespace) -> None:

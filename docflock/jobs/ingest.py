@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docflock.functions.vectors import DEFAULT_WIDTH
 from docflock.jobs.workspace import Workspace, folder_fingerprint
 from docflock.operators.documents import to_documents
-from docflock.operators.features import check_width, term_counts
+from docflock.operators.features import IdfWeights, check_width, term_counts
 from docflock.plans.vectorize import corpus_of_counts
 from docflock.sources.dumps import Dumps, read_posts, validation_flags, validation_report
 from docflock.storage import files
@@ -75,7 +75,16 @@ def vectorize_job(
 
 
 def corpus_stage(work: Workspace, data: str, width: int, strict: bool) -> str:
-    """``vectorize_job`` as the first stage of a longer job; returns the stage's folder."""
-    inputs = {"data": folder_fingerprint(work.spark, data), "width": width, "strict": strict}
-    write = partial(_write_corpus, work.spark, data, width=width, strict=strict)
-    return work.stage("corpus", write, **inputs)
+    """``vectorize_job`` as the first stage of a longer job; returns the folder with its tables.
+
+    If ``data`` already is the output of ``vectorize_job``, it is used where it lies.
+    """
+    spark = work.spark
+    if all(files.exists(spark, f"{data}/{table}") for table in ("vectors", "weights")):
+        weights = IdfWeights.load(spark, f"{data}/weights", width)
+        vectors = folder_fingerprint(spark, f"{data}/vectors")
+        work.stage("corpus", lambda path: weights.save(spark, f"{path}/weights"), data=vectors)
+        return data
+    write = partial(_write_corpus, spark, data, width=width, strict=strict)
+    dumps = folder_fingerprint(spark, data)
+    return work.stage("corpus", write, data=dumps, width=width, strict=strict)

@@ -34,7 +34,7 @@ def single_run_job(
 ) -> None:
     """Cluster the posts under ``data``, starting from the documents listed in the file ``seeds``.
 
-    The new folder ``output`` receives:
+    ``data`` holds dumps, or the output of ``vectorize_job``. The new folder ``output`` receives:
 
     - ``clusters/centroids`` and ``clusters/members``: every post with its vector and cluster
     - ``model``: the weights and centroids with which the streaming jobs assign new posts

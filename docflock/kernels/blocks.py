@@ -62,6 +62,9 @@ class DenseBlock:
 
     def add_to(self, sums: np.ndarray, labels: np.ndarray) -> None:
         """Add each vector to the row of ``sums`` that its label names."""
+        if len(sums) > len(labels):
+            np.add.at(sums, labels, self.values)
+            return
         membership = np.zeros((len(sums), len(labels)))
         membership[labels, np.arange(len(labels))] = 1.0
         sums += membership @ self.values

@@ -6,7 +6,7 @@ if it lay directly under the root. Each reports the state in which it ends:
 - ``open``: directly under the root, so the assumption holds for the next split
 - ``closed``: after a complete document
 - ``cut``: anywhere else, such as inside a comment or a nested element
-- ``unsure``: at an end tag that this split alone cannot judge
+- ``unsure``: at an end tag that this split alone cannot match
 - ``error``: at a violation of XML 1.0
 - ``blank``: nothing but white space
 """

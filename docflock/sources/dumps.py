@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from docflock.functions.text import name_of_file
 from docflock.kernels import xml_split
 from docflock.operators.documents import document_ids
+from docflock.operators.sizing import collect_if_small
 from docflock.storage import files
 from docflock.storage.scratch import materialize
 
@@ -31,6 +32,7 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _MARK_BYTES = len(BYTE_ORDER_MARK.encode())
 _COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 _BYTES_PER_TASK = 64 * 2**20
+_EXCEPTION_BYTES = 256
 _PIECE_COLUMNS = ("path", "file_name", "file_size", "split_start", "piece")
 
 Step = Callable[[DataFrame], DataFrame]
@@ -77,9 +79,8 @@ def read_posts(spark: SparkSession, folder: str, prepare: Step | None = None) ->
 
 def pieces_of_records(records: DataFrame) -> DataFrame:
     """The input of ``parse_dumps``, from a batch or streaming text scan cut at ``ROW_START``."""
-    uri = F.col("_metadata.file_path")
     return records.select(
-        uri.alias("path"),
+        F.col("_metadata.file_path").alias("path"),
         F.lit(None).cast("string").alias("file_name"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -103,29 +104,25 @@ def pieces_of_table(dump_files: DataFrame) -> DataFrame:
 def parse_dumps(
     pieces: DataFrame, prepare: Step | None = None, listing: DataFrame | None = None
 ) -> Dumps:
-    """Parse dumps once, and judge each file.
+    """Parse dumps once, and decide for each file whether it is well-formed.
 
     The posts are stored until their file's verdict is known. ``prepare`` is a row-by-row step that
     runs before that, so a job that needs no raw text need not store any. ``listing`` names all
     files as (path, file_name), so that those of zero bytes, which no scan returns, are reported.
     """
     parsed = _parse(pieces, prepare)
-    splits = _judge(parsed)
-    undecided = splits.where(F.col("status") == "undecided").select("path").distinct()
-    if not splits.where(F.col("status") == "undecided").isEmpty():
+    splits = _verdicts(parsed)
+    exceptions = _exceptions(splits)
+    undecided = exceptions.where(F.col("status") == "undecided").select("path")
+    if not undecided.isEmpty():
         again = _parse(_as_single_splits(pieces, undecided), prepare)
         parsed = parsed.join(undecided, "path", "left_anti").unionByName(again)
-        splits = splits.where(F.col("status") != "undecided").unionByName(_judge(again))
+        splits = splits.where(F.col("status") != "undecided").unionByName(_verdicts(again))
+        exceptions = _exceptions(splits)
 
-    # Most splits are whole, healthy files. Only the others have anything to tell their posts.
-    exceptions = splits.where((F.col("status") != "ok") | (F.col("rows_before") > 0))
     posts = (
         parsed.where(F.col("split.state").isNull())
-        .join(
-            exceptions.select("path", "split_start", "status", "rows_before"),
-            ["path", "split_start"],
-            "left",
-        )
+        .join(exceptions, ["path", "split_start"], "left")
         .where(F.coalesce("status", F.lit("ok")) == "ok")
         .withColumn("row_no", F.col("row_no") + F.coalesce("rows_before", F.lit(0)))
         .drop("path", "split_start", "split", "status", "rows_before")
@@ -175,6 +172,17 @@ def _parse(pieces: DataFrame, prepare: Step | None) -> DataFrame:
     return materialize(prepare(parsed) if prepare else parsed, "parsed")
 
 
+def _exceptions(splits: DataFrame) -> DataFrame:
+    """The splits whose posts must be dropped or renumbered, marked for broadcast if they are few.
+
+    Most splits are whole, healthy files. Otherwise the join key is a split, which is bounded.
+    """
+    unusual = splits.where((F.col("status") != "ok") | (F.col("rows_before") > 0))
+    exceptions = unusual.select("path", "split_start", "status", "rows_before")
+    few = collect_if_small(exceptions, _EXCEPTION_BYTES)
+    return exceptions if few is None else F.broadcast(splits.sparkSession.createDataFrame(few))
+
+
 def _as_single_splits(pieces: DataFrame, paths: DataFrame) -> DataFrame:
     """The pieces of the given files, each file in order and in one partition."""
     return (
@@ -186,7 +194,7 @@ def _as_single_splits(pieces: DataFrame, paths: DataFrame) -> DataFrame:
     )
 
 
-def _judge(parsed: DataFrame) -> DataFrame:
+def _verdicts(parsed: DataFrame) -> DataFrame:
     """One row per split, with its file's verdict and the number of posts in earlier splits.
 
     A split was parsed correctly if all before it ended ``open``. So the first split that ends in

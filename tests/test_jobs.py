@@ -16,6 +16,8 @@ from tests.brute_force.basics import grouped
 from tests.brute_force.dataset import Dataset
 from tests.comparison import assert_same_rows, rows_of
 
+MEMBER_COLUMNS = ["file_name", "row_no", "doc_id", "cluster_id", "distance", "cluster_size"]
+
 
 class Stopped(Exception):
     pass
@@ -58,13 +60,17 @@ def test_validate_reports_on_every_file(spark, data, source):
     assert_same_rows(report, posts.validate_dump_files(data))
 
 
-def test_vectorize_writes_vectors_and_weights(spark, data, source):
+def test_vectorize_writes_vectors_and_weights_that_a_run_can_reuse(spark, data, source):
     assert main(["vectorize", f"{source}/data", f"{source}/out"]) == 0
     weights = positive_weights(spark.read.parquet(f"{source}/out/vectors"))
     columns = ["file_name", "row_no", "dim", "doc_id", "weight"]
     assert_same_rows(weights.select(*columns), jobs.vectorize_job(data))
     assert docflock.IdfWeights.load(spark, f"{source}/out/weights").n_docs == len(data.dump_posts)
 
+    assert main(["single-run", f"{source}/seeds.txt", f"{source}/out", f"{source}/run"]) == 0
+    members = spark.read.parquet(f"{source}/run/clusters/members")
+    assert_same_rows(members.select(*MEMBER_COLUMNS), jobs.single_run_job(data))
+
 
 def test_a_single_run_that_stops_after_every_iteration_ends_like_an_unbroken_one(
     spark, data, source
@@ -83,8 +89,7 @@ def test_a_single_run_that_stops_after_every_iteration_ends_like_an_unbroken_one
 
     assert seen == list(range(1, data.dump_fit.iterations + 1))
     members = spark.read.parquet(f"{source}/out/clusters/members")
-    columns = ["file_name", "row_no", "doc_id", "cluster_id", "distance", "cluster_size"]
-    assert_same_rows(members.select(*columns), jobs.single_run_job(data))
+    assert_same_rows(members.select(*MEMBER_COLUMNS), jobs.single_run_job(data))
     values = coordinates(spark.read.parquet(f"{source}/out/clusters/centroids"), "centroid")
     columns = ["cluster_id", "dim", "value", "cluster_size", "iterations"]
     assert_same_rows(values.select(*columns), jobs.single_run_restart(data))
