@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflock.functions.vectors import DEFAULT_WIDTH, comparable, denoised, is_nonzero
-from docflock.kernels.neighbours import as_lists, directions, most_similar, nearest_others
+from docflock.kernels.blocks import directions
+from docflock.kernels.neighbours import as_lists, most_similar, nearest_others
 from docflock.operators.assignment import assign_clusters
 from docflock.operators.ranking import top_rows
 from docflock.operators.seeding import given_centroids

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflock.functions.vectors import DEFAULT_WIDTH, is_nonzero
-from docflock.kernels.neighbours import directions
+from docflock.kernels.blocks import directions
+from docflock.operators.sums import sum_over_partitions
 
 
 def principal_axes(vectors: DataFrame, count: int, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -19,24 +20,17 @@ def principal_axes(vectors: DataFrame, count: int, width: int) -> tuple[np.ndarr
     One scan sums the products of all coordinates. An appended 1 makes the same sums give the mean
     and the number of vectors. Each axis points so that its largest component is positive.
     """
-    side = width + 1
+    shape = (width + 1, width + 1)
 
-    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((side, side))
+    def products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(shape)
         for batch in batches:
             points = np.column_stack([directions(batch["features"], width), np.ones(len(batch))])
             total += points.T @ points
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
-
-    sums = (
-        vectors.select("features")
-        .mapInArrow(products, "cell bigint, value double")
-        .groupBy("cell")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    totals = np.bincount(sums["cell"].to_numpy(), sums["value"].to_numpy(), side * side)
-    moments = totals.reshape(side, side) / max(totals[-1], 1)
+        return total
+
+    totals = sum_over_partitions(vectors.select("features"), products, shape)
+    moments = totals / max(totals[-1, -1], 1)
     mean = moments[-1, :-1]
     _, eigenvectors = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean))
     axes = eigenvectors.T[::-1][:count]

@@ -139,6 +139,11 @@ def block_of(vectors: pa.Array | pa.ChunkedArray, width: int) -> Block:
     return block
 
 
+def directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of vectors as a matrix of unit rows."""
+    return unit_rows(block_of(vectors, width).to_matrix(width))
+
+
 def group_rows(labels: np.ndarray) -> list[tuple[int, np.ndarray]]:
     """Each distinct label with the positions that carry it, leaving out the label -1."""
     order = np.argsort(labels, kind="stable")

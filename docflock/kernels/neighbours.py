@@ -6,17 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from docflock.kernels.blocks import block_of, unit_rows
+from docflock.kernels.blocks import directions
 
 # Queries are searched in stretches whose similarities fit the processor's cache.
 _SIMILARITIES_PER_STRETCH = 2**17
 _MIN_STRETCH = 32
 
 
-def directions(features: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    return unit_rows(block_of(features, width).to_matrix(width))
-
-
 def most_similar(
     queries: np.ndarray, candidates: np.ndarray, count: int, barred: np.ndarray | None = None
 ) -> np.ndarray:
@@ -60,7 +56,9 @@ def nearest_others(
     return picks, distances
 
 
-def as_lists(ids: pa.ChunkedArray, picks: np.ndarray, distances: np.ndarray, keep: np.ndarray):
+def as_lists(
+    ids: pa.ChunkedArray, picks: np.ndarray, distances: np.ndarray, keep: np.ndarray
+) -> pa.ListArray:
     """Per query, a list of (related_id, distance) for the picks that ``keep`` marks."""
     related = ids.take(picks[keep]).combine_chunks()
     entries = pa.StructArray.from_arrays([related, distances[keep]], ["related_id", "distance"])

@@ -22,14 +22,13 @@ from docflock.kernels.blocks import DenseBlock, SparseBlock, block_of, group_row
 from docflock.kernels.codebook import Codebook, Tally
 from docflock.operators.assignment import assign_clusters, check_tie
 from docflock.operators.centroids import centroid_shift, default_tolerance, update_centroids
-from docflock.operators.sizing import broadcast_limit
+from docflock.operators.sums import sum_over_partitions
 from docflock.settings import temporarily
 
 # With more runs than this, each run's vectors are first brought together to keep blocks large.
 _MAX_SCATTERED_RUNS = 256
 
 _VECTORS_PER_BLOCK = 2048
-_PARTIAL_SUM_BYTES = 16
 
 # A row is a whole block here, so Spark's default would make batches of 64 MB. Small batches let
 # both sides reuse their buffers.
@@ -139,25 +138,20 @@ def _tally(blocks: DataFrame, partitions: int, layout: type, book: Codebook, tie
     """Assign all vectors, and total them per centroid."""
     active = np.unique(book.run_of).tolist()
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial_tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         tally = Tally(book)
         for batch in batches:
             for run, buffers in zip(batch["run"].to_pylist(), batch["buffers"]):
                 block = layout.unpack([buffer.as_buffer() for buffer in buffers])
                 for each in active if run is None else [run]:
                     tally.add(each, block, tie)
-        cells = np.flatnonzero(tally.cells)
-        yield pa.record_batch({"cell": cells, "value": tally.cells[cells]})
+        return tally.cells
 
     if len(active) < len(book.runs):
         blocks = blocks.where(f"run IS NULL OR run IN ({', '.join(map(str, active))})")
     total = Tally(book)
-    sums = blocks.mapInArrow(partial_sums, "cell bigint, value double")
-    if partitions * len(total.cells) * _PARTIAL_SUM_BYTES > broadcast_limit(blocks.sparkSession):
-        sums = sums.groupBy("cell").agg(F.sum("value").alias("value"))
     with temporarily(blocks.sparkSession, _SMALL_BATCHES):
-        fetched = sums.toArrow()
-    np.add.at(total.cells, fetched["cell"].to_numpy(), fetched["value"].to_numpy())
+        total.cells += sum_over_partitions(blocks, partial_tally, total.cells.shape, partitions)
     return total
 
 

@@ -1,23 +1,37 @@
-"""Overlapping topics: every document gets a mixture of topics instead of one cluster."""
+"""Overlapping topics: every document gets a mixture of topics instead of one cluster.
+
+The model is probabilistic latent semantic analysis, fitted by expectation-maximisation from the
+clusters of a k-means run. ``pyspark.ml.clustering.LDA`` cannot be given such a start, and from its
+random one it tends to merge clear topics and leave others unused.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docflock.functions.text import words
-from docflock.operators.features import hashed_tf, used_buckets, with_terms
-from docflock.operators.ranking import top_rows
-from docflock.operators.vectors import coordinates
+from docflock.kernels.blocks import DenseBlock, block_of
+from docflock.kernels.mixtures import infer_mixtures
+from docflock.operators.features import bucket_values, hashed_tf, used_buckets, with_terms
+from docflock.operators.sizing import broadcast_limit, vector_bytes
+from docflock.operators.sums import sum_over_partitions
+from docflock.operators.vectors import coordinates, unit_length
+from docflock.plans.iterations import FitRules
+from docflock.plans.variants import best_of_random_starts
+from docflock.plans.vectorize import corpus_of_counts
 from docflock.storage.scratch import materialize
 
-# Every topic's prior count of each bucket. Spark's default of 1/k would give the many buckets that
-# no word falls into more weight than a small corpus has.
-_WORD_PRIOR = 0.01
+_START_WIDTH = 128
+_START_RULES = FitRules(max_iter=6)
+
+# Every topic's prior count of each bucket, so that no word is ever impossible.
+_WORD_PRIOR = 1e-3
 
 
 @dataclass(frozen=True)
@@ -36,52 +50,79 @@ def fit_topics(
     count: int = 8,
     words_per_topic: int = 10,
     width: int = 2**15,
-    passes: int = 10,
+    passes: int = 8,
     seed: int = 0,
 ) -> Topics:
-    """Fit latent Dirichlet allocation to ``content``, and infer every document's mixture.
+    """Learn ``count`` topics from ``content``, with every document in every pass.
 
-    Words are hashed, so the model's size is fixed while no word is dropped. A bucket is named
-    after its most frequent word. A document without words gets an even mixture.
+    Words are hashed, so the model's size is fixed while no word is dropped. A document without
+    words gets an even mixture.
     """
-    counted = materialize(hashed_tf(with_terms(documents, words), width), "counts")
-    if counted.isEmpty():
-        raise ValueError("there are no documents to learn topics from")
-    # With batches as large as the corpus and no decay, each pass estimates the topics afresh.
-    model = LDA(
-        featuresCol="counts",
-        k=count,
-        maxIter=passes,
-        subsamplingRate=1.0,
-        learningOffset=1e-9,
-        learningDecay=1e-9,
-        topicConcentration=_WORD_PRIOR,
-        optimizeDocConcentration=False,
-        topicDistributionCol="mixture",
-        seed=seed,
-    ).fit(counted.select("counts"))
-
-    inferred = vector_to_array(F.col("mixture"))
-    even = F.array_repeat(F.lit(1 / count), count)
-    mixtures = (
-        model.transform(counted.drop("terms"))
-        .withColumn("mixture", F.when(F.size(used_buckets()) > 0, inferred).otherwise(even))
-        .drop("counts")
+    if count * vector_bytes(width) > broadcast_limit(documents.sparkSession):
+        raise ValueError(f"{count} topics of width {width} do not fit the broadcast limit")
+    hashed = hashed_tf(hashed_tf(with_terms(documents, words), _START_WIDTH), width, "bag")
+    counted = materialize(hashed, "counts").withColumn("bag", bucket_values("bag"))
+
+    topics = _as_probabilities(_cluster_usage(counted, count, width, seed))
+    bags = counted.select("bag")
+    for _ in range(passes):
+        topics = _as_probabilities(_expected_usage(bags, topics))
+
+    def mixtures_of(batch: pa.Array) -> pa.Array:
+        return DenseBlock.to_arrow(infer_mixtures(block_of(batch, width), topics))
+
+    mixed = counted.withColumn("mixture", F.arrow_udf(mixtures_of, "array<double>")("bag"))
+    weights = coordinates(mixed.drop("terms", "counts", "bag"), "mixture", "weight")
+    leading = _leading_words(counted, topics, words_per_topic)
+    return Topics(weights.withColumnRenamed("dim", "topic_id"), materialize(leading, "topics"))
+
+
+def _as_probabilities(usage: np.ndarray) -> np.ndarray:
+    smoothed = usage + _WORD_PRIOR
+    return smoothed / smoothed.sum(axis=1, keepdims=True)
+
+
+def _cluster_usage(counted: DataFrame, count: int, width: int, seed: int) -> np.ndarray:
+    """How often the members of each of ``count`` clusters use each bucket."""
+    corpus = corpus_of_counts(counted.select("counts", "bag"), _START_WIDTH)
+    vectors = materialize(unit_length(corpus.vectors, _START_WIDTH), "units")
+    fit = best_of_random_starts(vectors, count, seed=seed, width=_START_WIDTH, rules=_START_RULES)
+    sums = (
+        fit.assignments.select("cluster_id", F.explode("bag"))
+        .groupBy("cluster_id", "key")
+        .agg(F.sum("value").alias("value"))
+        .toArrow()
     )
+    usage = np.zeros((count, width))
+    usage[sums["cluster_id"].to_numpy(), sums["key"].to_numpy()] = sums["value"].to_numpy()
+    return usage
+
+
+def _expected_usage(bags: DataFrame, topics: np.ndarray) -> np.ndarray:
+    """How often each topic is expected to have produced each bucket."""
+
+    def usage_in(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        usage = np.zeros_like(topics)
+        for batch in batches:
+            infer_mixtures(block_of(batch["bag"], topics.shape[1]), topics, usage)
+        return usage
+
+    return sum_over_partitions(bags, usage_in, topics.shape, bags.rdd.getNumPartitions())
+
+
+def _leading_words(counted: DataFrame, topics: np.ndarray, count: int) -> DataFrame:
+    """The buckets that are likely in a topic and less so in the others, by their commonest word."""
+    relevance = topics * (topics / topics.mean(axis=0))
+    buckets = np.argsort(-relevance, axis=1, kind="stable")[:, :count]
+    topic_ids, places = np.indices(buckets.shape, np.int32).reshape(2, -1)
+    columns = {"topic_id": topic_ids, "rank": places + 1, "bucket": buckets.ravel()}
+    leading = pa.table({**columns, "probability": topics[topic_ids, buckets.ravel()]})
 
     vocabulary = counted.select(F.explode("terms").alias("term")).groupBy("term").count()
     names = (
-        hashed_tf(vocabulary.withColumn("terms", F.array("term")), width)
+        hashed_tf(vocabulary.withColumn("terms", F.array("term")), topics.shape[1])
         .groupBy(used_buckets()[0].alias("bucket"))
         .agg(F.min_by("term", F.struct(-F.col("count"), "term")).alias("term"))
     )
-    leading = model.describeTopics(words_per_topic).select(
-        F.col("topic").alias("topic_id"),
-        F.inline(F.arrays_zip("termIndices", "termWeights")).alias("bucket", "probability"),
-    )
-    order = [F.desc("probability"), "term"]
-    ranked = top_rows(leading.join(names, "bucket"), ["topic_id"], order, words_per_topic)
-    return Topics(
-        coordinates(mixtures, "mixture", "weight").withColumnRenamed("dim", "topic_id"),
-        materialize(ranked.select("topic_id", "rank", "term", "probability"), "topics"),
-    )
+    named = counted.sparkSession.createDataFrame(leading).join(names, "bucket")
+    return named.select("topic_id", "rank", "term", "probability")
