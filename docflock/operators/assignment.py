@@ -139,8 +139,11 @@ def _matches(
 ) -> DataFrame:
     """Add ``_matches``, an array with the result of ``search`` for each run that applies."""
     key = search.key
-    sources = {"features": "features", "runs": key, "own": search.for_rivals and "cluster_id"}
-    inputs = {argument: name for argument, name in sources.items() if name in vectors.columns}
+    inputs = {"features": "features"}
+    if key in vectors.columns:
+        inputs["runs"] = key
+    if search.for_rivals and search.home is None:
+        inputs["own"] = "cluster_id"
     fields = {key: centroids.schema[key].dataType.simpleString(), **search.fields}
     entry = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
 

@@ -5,8 +5,8 @@ over a cut-off last row, and it reads each file in one task. Here the text sourc
 splits at ``<row``, the splits are parsed independently, and an aggregate checks that they fit
 together. So one huge dump is read by many tasks.
 
-A cut can fall inside a comment or a nested element. Such a file is parsed again from start to end,
-as a stream in one task.
+A cut can fall inside a comment or a nested element. The splits on both sides are then parsed again
+as one. Only if that does not settle it is the whole file streamed through a single parser.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ _MARK_BYTES = len(BYTE_ORDER_MARK.encode())
 _COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 _BYTES_PER_TASK = 64 * 2**20
 _EXCEPTION_BYTES = 256
+_SPLIT = ["path", "split_start"]
 _PIECE_COLUMNS = ("path", "file_name", "file_size", "split_start", "piece")
 
 Step = Callable[[DataFrame], DataFrame]
@@ -111,18 +112,21 @@ def parse_dumps(
     files as (path, file_name), so that those of zero bytes, which no scan returns, are reported.
     """
     parsed = _parse(pieces, prepare)
-    splits = _verdicts(parsed)
+    splits = as_first_cut = _verdicts(parsed)
     exceptions = _exceptions(splits)
-    undecided = exceptions.where(F.col("status") == "undecided").select("path")
-    if not undecided.isEmpty():
-        again = _parse(_as_single_splits(pieces, undecided), prepare)
-        parsed = parsed.join(undecided, "path", "left_anti").unionByName(again)
-        splits = splits.where(F.col("status") != "undecided").unionByName(_verdicts(again))
+    for regroup in (_across_bad_cuts, _into_whole_files):
+        undecided = exceptions.where(F.col("status") == "undecided")
+        if undecided.isEmpty():
+            break
+        groups = materialize(regroup(as_first_cut.join(undecided, "path", "left_semi")), "groups")
+        again = _parse(_regrouped(pieces, groups), prepare)
+        parsed = parsed.join(groups, _SPLIT, "left_anti").unionByName(again)
+        splits = _verdicts(parsed)
         exceptions = _exceptions(splits)
 
     posts = (
         parsed.where(F.col("split.state").isNull())
-        .join(exceptions, ["path", "split_start"], "left")
+        .join(exceptions, _SPLIT, "left")
         .where(F.coalesce("status", F.lit("ok")) == "ok")
         .withColumn("row_no", F.col("row_no") + F.coalesce("rows_before", F.lit(0)))
         .drop("path", "split_start", "split", "status", "rows_before")
@@ -183,14 +187,30 @@ def _exceptions(splits: DataFrame) -> DataFrame:
     return exceptions if few is None else F.broadcast(splits.sparkSession.createDataFrame(few))
 
 
-def _as_single_splits(pieces: DataFrame, paths: DataFrame) -> DataFrame:
-    """The pieces of the given files, each file in order and in one partition."""
+def _across_bad_cuts(splits: DataFrame) -> DataFrame:
+    """Group each split that does not end under the root with the split that follows it."""
+    in_order = Window.partitionBy("path").orderBy("split_start")
+    continues = F.lag("ends_inside", default=False).over(in_order)
+    group_start = F.max(F.when(~F.col("continues"), F.col("split_start"))).over(in_order)
+    return (
+        splits.withColumn("continues", continues)
+        .where(F.col("ends_inside") | F.col("continues"))
+        .select(*_SPLIT, group_start.alias("group_start"))
+    )
+
+
+def _into_whole_files(splits: DataFrame) -> DataFrame:
+    return splits.select(*_SPLIT, F.lit(0).cast("bigint").alias("group_start"))
+
+
+def _regrouped(pieces: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pieces of the splits in ``groups``, arranged so that each group reads as one split."""
     return (
         pieces.withColumn("_place", F.monotonically_increasing_id())
-        .join(paths, "path", "left_semi")
-        .repartition("path")
-        .sortWithinPartitions("path", "split_start", "_place")
-        .withColumn("split_start", F.lit(0).cast("bigint"))
+        .join(groups, _SPLIT)
+        .repartition("path", "group_start")
+        .sortWithinPartitions(*_SPLIT, "_place")
+        .withColumn("split_start", F.col("group_start"))
     )
 
 
@@ -208,13 +228,14 @@ def _verdicts(parsed: DataFrame) -> DataFrame:
         "split_start",
         "split",
         (F.sum("row_no").over(in_file.orderBy(start)) - F.col("row_no")).alias("rows_before"),
+        F.col("split.state").isin("cut", "blank").alias("ends_inside"),
         (start == F.min(start).over(in_file)).alias("leads"),
         (start == F.max(start).over(in_file)).alias("is_last"),
         F.min_by("split.root", start).over(in_file).alias("root"),
         (F.col("split.file_size") - F.sum("split.n_bytes").over(in_file)).alias("unread"),
     )
     decides = (F.col("split.state") != "open") | F.col("is_last")
-    ending = F.struct("split.state", "split.reason", "split.root", "split_start", "is_last")
+    ending = F.struct("split.*", "split_start", "ends_inside", "is_last")
     splits = splits.withColumn("end", F.min_by(ending, F.when(decides, start)).over(in_file))
 
     # The text source swallows a byte-order mark, and a "<row" at the very end of a file. Both
@@ -225,9 +246,8 @@ def _verdicts(parsed: DataFrame) -> DataFrame:
     goes_on = ~F.col("end.is_last") | (unread >= len(ROW_START))
 
     state, in_later_split = F.col("end.state"), F.col("end.split_start") > 0
-    undecided = ((state == "unsure") & in_later_split) | (
-        state.isin("cut", "blank") & ~F.col("end.is_last")
-    )
+    badly_cut = F.col("end.ends_inside") & ~F.col("end.is_last")
+    undecided = badly_cut | ((state == "unsure") & in_later_split)
     where = F.when(in_later_split, F.format_string(" of the split at byte %d", "end.split_start"))
     reason = (
         F.when(F.col("end.reason").isNotNull(), F.concat_ws("", "end.reason", where))
@@ -243,5 +263,5 @@ def _verdicts(parsed: DataFrame) -> DataFrame:
         .otherwise("malformed")
     )
     verdict = {"status": status, "reason": reason, "has_bom": has_bom}
-    kept = ["path", "file_name", "split_start", "rows_before", "leads", *verdict]
+    kept = [*_SPLIT, "file_name", "rows_before", "leads", "ends_inside", *verdict]
     return materialize(splits.withColumns(verdict).select(*kept), "splits")

@@ -71,14 +71,16 @@ def test_any_cut_into_splits_gives_the_whole_file_parse(spark, tmp_path, configu
     assert all(row.reason for row in dumps.rejected.collect())
 
 
-def test_a_large_dump_is_parsed_by_several_tasks(spark, tmp_path, configure):
-    (tmp_path / "large.xml").write_text(f"<posts>{ROWS * 500}</posts>")
-    configure("spark.sql.files.maxPartitionBytes", 10_000)
-    tasks = docflock.read_posts(
+@pytest.mark.parametrize("comment", ["", '<!-- <row Id="withdrawn"/> -->'])
+def test_a_large_dump_is_parsed_by_several_tasks(spark, tmp_path, configure, comment):
+    (tmp_path / "large.xml").write_bytes(f"<posts>{(ROWS + comment) * 500}</posts>".encode())
+    configure("spark.sql.files.maxPartitionBytes", 2_000)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    posts = docflock.read_posts(
         spark, str(tmp_path), lambda posts: posts.selectExpr("*", "spark_partition_id() AS task")
-    ).posts.groupBy("task")
-    counts = [row["count"] for row in tasks.count().collect()]
-    assert sum(counts) == 4000 and max(counts) < 3000
+    ).posts.toPandas()
+    assert posts.sort_values("row_no").post_id.tolist() == list("01234567") * 500
+    assert posts.task.value_counts().max() < 3000
 
 
 def test_compressed_dumps_are_read(spark, tmp_path):
