@@ -80,11 +80,9 @@ def label_agreement(assignments: DataFrame, label: str, key: str = "run_id") ->
 
 def consensus(labelled: DataFrame) -> DataFrame:
     """Group documents whose ``labels`` agree in every run; a group is named by its first id."""
-    signed = materialize(
-        labelled.select("doc_id", F.col("labels.cluster_id").alias("signature")), "signatures"
-    ).where(F.size("signature") > 0)
-    # A digest keeps the join key short, however many runs there are.
-    signed = signed.withColumn("signature", F.sha2(F.col("signature").cast("string"), 256))
+    # A digest keeps the join key short, however many runs there are. Without runs it is null.
+    digest = F.when(F.size("labels") > 0, F.sha2(F.col("labels.cluster_id").cast("string"), 256))
+    signed = materialize(labelled.select("doc_id", digest.alias("signature")), "signatures")
     groups = signed.groupBy("signature").agg(
         F.min("doc_id").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -105,7 +103,7 @@ def adjusted_rand(labelled: DataFrame, runs: DataFrame) -> DataFrame:
     later = F.slice("labels", F.col("place") + 2, F.size("labels"))
     a, b = F.col("a.cluster_id").alias("in_a"), F.col("b.cluster_id").alias("in_b")
     cells = (
-        patterns.select("*", F.posexplode("labels").alias("place", "a"))
+        patterns.select("*", F.posexplode_outer("labels").alias("place", "a"))
         .select("a", "count", F.explode(later).alias("b"))
         .select(F.col("a.run").alias("run_a"), F.col("b.run").alias("run_b"), a, b, "count")
     )

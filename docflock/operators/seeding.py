@@ -21,6 +21,17 @@ from docflock.operators.ranking import number_list, top_rows
 from docflock.operators.sizing import vector_bytes
 from docflock.storage.scratch import materialize
 
+# Up to this many ids are looked up by a filter, which lets a Parquet scan skip most of its input.
+_MAX_IDS_IN_FILTER = 200
+
+
+def _with_ids(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` occurs in ``wanted``."""
+    ids = [row.doc_id for row in wanted.select("doc_id").take(_MAX_IDS_IN_FILTER + 1)]
+    if len(ids) <= _MAX_IDS_IN_FILTER:
+        return documents.where(F.col("doc_id").isin(ids))
+    return documents.join(wanted.select("doc_id"), "doc_id", "left_semi")
+
 
 def _as_single_run(seeds: DataFrame) -> DataFrame:
     seeds = seeds.withColumn("run_id", F.lit(0).cast("bigint"))
@@ -41,8 +52,7 @@ def seed_centroids(
     Unknown ids are ignored and an id listed twice counts once, but a list that matches nothing is
     an error. Clusters are numbered by ``doc_id`` and then ``order_by``, not by list order.
     """
-    listed = vectors.join(seed_ids.select("doc_id"), "doc_id", "left_semi")
-    listed = listed.select("doc_id", *order_by, "features")
+    listed = _with_ids(vectors, seed_ids).select("doc_id", *order_by, "features")
     seeds = number_list(listed, ["doc_id", *order_by], "cluster_id", vector_bytes(width))
     if seeds.isEmpty():
         raise ValueError("no line of the seed list names a document")
@@ -80,10 +90,9 @@ def lookup_run_seeds(documents: DataFrame, runs: DataFrame) -> DataFrame:
     wanted = runs.where(F.col("status") == "listed").select(
         "run_id", "k", F.posexplode("seed_ids").alias("cluster_id", "doc_id")
     )
-    found = documents.join(wanted.select("doc_id"), "doc_id", "left_semi")
     seeds = materialize(
         wanted.withColumn("cluster_id", F.col("cluster_id").cast("bigint"))
-        .join(found, "doc_id", "left")
+        .join(_with_ids(documents, wanted), "doc_id", "left")
         .withColumnRenamed("features", "centroid"),
         "seeds",
     )

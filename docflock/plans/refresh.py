@@ -48,6 +48,16 @@ def live_changes(feed: DataFrame) -> DataFrame:
     return to_documents(feed.where(~F.col("is_deleted")).select(*columns).distinct())
 
 
+def after_changes(posts: DataFrame, changes: DataFrame, payload: str) -> DataFrame:
+    """Each present document's ``payload`` once all changes are applied, without a stored table."""
+    versions = posts.select("doc_id", "post_row", payload).unionByName(
+        changes.select("doc_id", "changed_at", "change_id", "is_deleted", payload),
+        allowMissingColumns=True,
+    )
+    current = distinct_documents(versions, "changed_at", "change_id", "post_row")
+    return current.where(~F.col("is_deleted").eqNullSafe(True)).select("doc_id", payload)
+
+
 def time_slices(table: DataFrame, column: str, count: int) -> list[DataFrame]:
     """Cut a table into ``count`` equal spans of a timestamp column without nulls, oldest first."""
     moment = F.unix_micros(column)

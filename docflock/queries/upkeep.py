@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflock.operators.documents import distinct_documents
+from docflock.operators.documents import distinct_documents, to_documents
+from docflock.operators.features import term_counts
 from docflock.plans.clustering import fit_runs
 from docflock.plans.model import Model
-from docflock.plans.refresh import AssignmentTable, DocumentTable, FrequencyTable, migration_counts
-from docflock.plans.vectorize import vectorize
+from docflock.plans.refresh import (
+    AssignmentTable,
+    DocumentTable,
+    FrequencyTable,
+    after_changes,
+    migration_counts,
+)
+from docflock.plans.vectorize import corpus_of_counts
 from docflock.queries import inputs
 from docflock.sources.tables import load_table
+from docflock.storage.scratch import materialize
 
 
 def merge_post_feed(
@@ -46,18 +54,18 @@ def refresh_assignments(spark: SparkSession, folder: str, output: str | None = N
 def warm_start_migration(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Refit on the refreshed corpus from the previous centroids, and count moves between clusters.
 
-    The warm start lets cluster ids keep their meaning. ``output`` receives the ``old_model``, the
-    refreshed ``documents`` and the ``new_model``. Cluster -1 stands for an absent document.
+    The warm start lets cluster ids keep their meaning. Term counts do not depend on the weights,
+    so no text is read twice. ``output`` receives the ``old_model`` and the ``new_model``. Cluster
+    -1 stands for an absent document.
     """
     output = inputs.output_folder(spark, output, "migration")
-    old_corpus = inputs.post_corpus(spark, folder, "doc_id")
+    counted = materialize(term_counts(inputs.post_texts(spark, folder, "post_row", "doc_id")))
+    old_corpus = corpus_of_counts(counted)
     old_fit = inputs.fit_posts(spark, folder, old_corpus)
     Model(old_corpus.weights, old_fit.centroids).save(f"{output}/old_model")
 
-    documents = DocumentTable(spark, f"{output}/documents")
-    documents.create(load_table(spark, folder, "posts"))
-    documents.merge(load_table(spark, folder, "post_feed"))
-    new_corpus = vectorize(documents.read().select("doc_id", "content"))
+    changes = term_counts(to_documents(load_table(spark, folder, "post_feed")))
+    new_corpus = corpus_of_counts(materialize(after_changes(counted, changes, "counts")))
     new_fit = fit_runs(new_corpus.vectors, Model.load(spark, f"{output}/old_model").centroids)
     Model(new_corpus.weights, new_fit.centroids).save(f"{output}/new_model")
 
