@@ -46,9 +46,8 @@ def leading_tags(assignments: DataFrame, count: int = 5) -> DataFrame:
     """Each cluster's most used ``tags``, with their share of its posts that have any tag."""
     names = assignments.select("cluster_id", tag_names("tags").alias("names"))
     # No tag is empty, so the empty name can count the posts that have any.
-    mentions = names.where(F.size("names") > 0).select(
-        "cluster_id", F.explode(F.array_append("names", "")).alias("tag")
-    )
+    marked = F.when(F.size("names") > 0, F.array_append("names", ""))
+    mentions = names.select("cluster_id", F.explode(marked).alias("tag"))
     counts = _posts_per(mentions, "cluster_id", "tag")
     tagged = counts.where(F.col("tag") == "").select("cluster_id", F.col("n_posts").alias("total"))
     ranked = top_rows(

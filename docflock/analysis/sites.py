@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflock.functions.text import words
-from docflock.functions.vectors import DEFAULT_WIDTH, comparable, is_nonzero
+from docflock.functions.vectors import DEFAULT_WIDTH, comparable
 from docflock.operators.assignment import assign_clusters, rival_clusters
 from docflock.operators.centroids import mean_vectors
 from docflock.operators.features import term_counts
@@ -22,12 +22,6 @@ from docflock.storage.scratch import materialize
 CLASSIFIER_WIDTH = 2**15
 
 
-def _numbered_sites(means: DataFrame, width: int) -> DataFrame:
-    """Site means as the centroids of one run, with cluster ids in the order of the sites' names."""
-    numbered = number_list(means, ["site"], "cluster_id", vector_bytes(width))
-    return numbered.withColumn("run_id", F.lit(0))
-
-
 def _site_names(centroids: DataFrame, id_column: str, name_column: str) -> DataFrame:
     return centroids.select(
         F.col("cluster_id").alias(id_column), F.col("site").alias(name_column), "cluster_size"
@@ -35,9 +29,10 @@ def _site_names(centroids: DataFrame, id_column: str, name_column: str) -> DataF
 
 
 def site_centroids(vectors: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """The plain mean of each ``site``'s vectors, leaving out sites whose mean is all zero."""
+    """The plain mean of each ``site``'s vectors, as one run whose cluster ids follow the names."""
     means = mean_vectors(vectors, ["site"], width)
-    return _numbered_sites(means.where(is_nonzero("centroid")), width)
+    numbered = number_list(means, ["site"], "cluster_id", vector_bytes(width))
+    return numbered.withColumn("run_id", F.lit(0))
 
 
 def distances_between_sites(centroids: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -49,7 +44,7 @@ def distances_between_sites(centroids: DataFrame, width: int = DEFAULT_WIDTH) ->
     )
     table = (
         assign_clusters(sites, others, width, key="other_site")
-        .where(F.col("site") != F.col("other_site"))
+        .where((F.col("site") != F.col("other_site")) & F.col("distance").isNotNull())
         .select("site", "other_site", "distance")
     )
     return top_rows(table, ["site"], [comparable("distance"), "other_site"], centroids.count())
@@ -61,8 +56,7 @@ def off_topic(
     """The vectors that are over ``margin`` closer to another site's centroid than to their own."""
     centroids = site_centroids(vectors, width)
     own_ids = _site_names(centroids, "cluster_id", "site")
-    directed = vectors.where(is_nonzero("features"))
-    members = join_lookup(directed, own_ids, ["site"], "cluster_size", [identity])
+    members = join_lookup(vectors, own_ids, ["site"], "cluster_size", [identity])
     strays = (
         rival_clusters(members.drop("cluster_size"), centroids, width, tie="first", decimals=9)
         .where(F.col("own_distance") - F.col("rival_distance") > margin)
@@ -87,8 +81,7 @@ class SiteClassifier:
     def fit(cls, documents: DataFrame, width: int = CLASSIFIER_WIDTH) -> SiteClassifier:
         counted = term_counts(documents.select("site", "content"), width, words)
         corpus = corpus_of_counts(materialize(counted, "counts"), width)
-        means = mean_vectors(unit_length(corpus.vectors, width), ["site"], width)
-        return cls(Model(corpus.weights, _numbered_sites(means, width)))
+        return cls(Model(corpus.weights, site_centroids(unit_length(corpus.vectors, width), width)))
 
     def save(self, folder: str) -> None:
         self.model.save(folder)

@@ -56,7 +56,11 @@ def write_clusters(
         return
     pages = cluster_members(assignments, identity, ["features"], members_per_line)
     record = F.struct("cluster_id", "cluster_size", "page_no", "centroid", "members")
-    lines = pages.join(centroids.select("cluster_id", "centroid"), "cluster_id").select(
+    # Joining page by page keeps a large cluster's pages apart.
+    last_page = F.expr(f"(cluster_size - 1) div {int(members_per_line)}")
+    every_page = F.explode(F.sequence(F.lit(0), last_page)).alias("page_no")
+    heads = centroids.select("cluster_id", "centroid", every_page)
+    lines = pages.join(heads, ["cluster_id", "page_no"], "left").select(
         "cluster_id", "page_no", F.to_json(record).alias("line")
     )
     _write_lines(lines, ["cluster_id", "page_no"], path)

@@ -74,7 +74,7 @@ class OnlineCentroids:
                     self._advance(self.centroids(before_day=day), day).write.parquet(draft)
 
     def _file_by_day(self, vectors: DataFrame, batch_id: int) -> list[int]:
-        inbox = files.draft_path(f"{self.output}/vectors/batch")
+        inbox = files.draft_path(f"{self.output}/inbox/batch")
         vectors.write.partitionBy("day").parquet(inbox)
         days = _day_numbers(files.list_names(self.spark, inbox))
         for day in days:

@@ -198,3 +198,13 @@ def test_a_long_sweep_line_is_wrapped_after_a_comma(spark, tmp_path, ids_per_lin
     lines = lines_of(tmp_path / "text")
     assert len(lines) == line_count
     assert "\n".join(lines).replace(",\n", ",") == "(2,(a,c,e),(b,d))\n(7,(a))"
+
+
+def test_a_large_cluster_goes_on_in_further_lines(spark, tmp_path):
+    rows = [(0, 3, doc_id, [1.0]) for doc_id in "edcba"]
+    members = spark.createDataFrame(rows, ["run_id", "cluster_id", "doc_id", "features"])
+    centroids = spark.createDataFrame([(3, 5, [1.0])], ["cluster_id", "cluster_size", "centroid"])
+    docflock.write_clusters(members, centroids, f"{tmp_path}/text", "text", members_per_line=2)
+    records = [json.loads(line) for line in lines_of(tmp_path / "text")]
+    assert ["".join(m["doc_id"] for m in r["members"]) for r in records] == ["ab", "cd", "e"]
+    assert [(r["page_no"], r["centroid"]) for r in records] == [(n, [1.0]) for n in range(3)]
