@@ -12,14 +12,10 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Jobs this short gain nothing from the JVM's optimising compiler.
-    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", quick_start)
     session = (
         SparkSession.builder.master("local[2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "2")
         # An awkward time zone, so that nothing can depend on the session running in UTC.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
