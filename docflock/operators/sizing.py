@@ -40,7 +40,7 @@ def collect_if_small(table: DataFrame, row_bytes: int) -> pa.Table | None:
 def spread(table: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than there are cores.
 
-    A large scan is returned as it is. ``key`` should be close to unique.
+    A large scan is returned as it is. A ``key``, if given, should be close to unique.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     return table.repartition(cores, *key) if table.rdd.getNumPartitions() < cores else table

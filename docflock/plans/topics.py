@@ -61,7 +61,8 @@ def fit_topics(
     if count * vector_bytes(width) > broadcast_limit(documents.sparkSession):
         raise ValueError(f"{count} topics of width {width} do not fit the broadcast limit")
     hashed = hashed_tf(hashed_tf(with_terms(documents, words), _START_WIDTH), width, "bag")
-    counted = materialize(hashed, "counts").withColumn("bag", bucket_values("bag"))
+    stored = materialize(hashed.withColumn("terms", F.array_distinct("terms")), "counts")
+    counted = stored.withColumn("bag", bucket_values("bag"))
 
     topics = _as_probabilities(_cluster_usage(counted, count, width, seed))
     bags = counted.select("bag")

@@ -33,6 +33,10 @@ def posts(spark: SparkSession, folder: str) -> DataFrame:
     return spread(load_table(spark, folder, "posts"), "post_row")
 
 
+def feed(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(load_table(spark, folder, "post_feed"))
+
+
 def post_texts(spark: SparkSession, folder: str, *carry: str) -> DataFrame:
     """Every post's ``content``, with the columns ``carry``."""
     return to_documents(posts(spark, folder)).select(*carry, "content")

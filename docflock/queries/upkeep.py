@@ -37,7 +37,7 @@ def refresh_idf(spark: SparkSession, folder: str, output: str | None = None) ->
     frequencies = FrequencyTable(spark, inputs.output_folder(spark, output, "frequencies"))
     frequencies.create(inputs.posts(spark, folder))
     before = frequencies.weights().select("bucket", F.col("doc_freq").alias("old_doc_freq"))
-    frequencies.merge(load_table(spark, folder, "post_feed"))
+    frequencies.merge(inputs.feed(spark, folder))
     return before.join(frequencies.weights(), "bucket")
 
 
@@ -47,7 +47,7 @@ def refresh_assignments(spark: SparkSession, folder: str, output: str | None = N
     corpus = inputs.post_corpus(spark, folder, "doc_id")
     table = AssignmentTable(spark, output, corpus.weights, inputs.serving_centroids(spark, folder))
     table.create(corpus.vectors)
-    table.merge(load_table(spark, folder, "post_feed"))
+    table.merge(inputs.feed(spark, folder))
     return table.moves_since(0)
 
 
@@ -64,7 +64,7 @@ def warm_start_migration(spark: SparkSession, folder: str, output: str | None =
     old_fit = inputs.fit_posts(spark, folder, old_corpus)
     Model(old_corpus.weights, old_fit.centroids).save(f"{output}/old_model")
 
-    changes = term_counts(to_documents(load_table(spark, folder, "post_feed")))
+    changes = term_counts(to_documents(inputs.feed(spark, folder)))
     new_corpus = corpus_of_counts(materialize(after_changes(counted, changes, "counts")))
     new_fit = fit_runs(new_corpus.vectors, Model.load(spark, f"{output}/old_model").centroids)
     Model(new_corpus.weights, new_fit.centroids).save(f"{output}/new_model")

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -71,11 +71,15 @@ def read_posts(spark: SparkSession, folder: str, prepare: Step | None = None) ->
     # Spark reckons 4 MB for opening a file, which scatters small dumps over far too many tasks.
     tasks = files.size_in_bytes(spark, folder) // _BYTES_PER_TASK
     pieces = pieces_of_records(records).coalesce(max(tasks, spark.sparkContext.defaultParallelism))
-    uris = pa.table({"uri": pa.array(files.listed_files(records), pa.string())})
-    listing = spark.createDataFrame(uris).select(
-        _plain_uri("uri").alias("path"), name_of_file("uri").alias("file_name")
-    )
-    return parse_dumps(pieces, prepare, listing)
+    return parse_dumps(pieces, prepare, _listing(records))
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of zero bytes in ``folder``, in the form of ``Dumps.rejected``."""
+    scan = spark.read.format("binaryFile").load(folder)
+    filled = scan.select(F.col("_metadata.file_path").alias("path"))
+    unseen = _unseen(_listing(scan), filled.coalesce(spark.sparkContext.defaultParallelism))
+    return unseen.select("file_name", "status", "reason")
 
 
 def pieces_of_records(records: DataFrame) -> DataFrame:
@@ -133,10 +137,7 @@ def parse_dumps(
     )
     verdicts = splits.where("leads").select("path", "file_name", "status", "reason", "has_bom")
     if listing is not None:
-        unseen = listing.join(verdicts, "path", "left_anti").withColumns(
-            {"status": F.lit("empty"), "reason": F.lit("no content"), "has_bom": F.lit(False)}
-        )
-        verdicts = verdicts.unionByName(unseen)
+        verdicts = verdicts.unionByName(_unseen(listing, verdicts))
     return Dumps(posts, verdicts.drop("path"))
 
 
@@ -163,9 +164,19 @@ def validation_report(dumps: Dumps) -> DataFrame:
     )
 
 
-def _plain_uri(uri: Column | str) -> Column:
-    """Spark spells a local path with one slash after the scheme or with three."""
-    return F.regexp_replace(uri, "^file:/+", "file:/")
+def _listing(scan: DataFrame) -> DataFrame:
+    """All files behind a scan, as (path, file_name). Spark holds this list in memory anyway."""
+    uris = pa.table({"uri": pa.array(files.listed_files(scan), pa.string())})
+    # A listing spells a local path with three slashes after the scheme, and a scan with one.
+    path = F.regexp_replace("uri", "^file:/+", "file:/").alias("path")
+    listing = scan.sparkSession.createDataFrame(uris)
+    return listing.select(path, name_of_file("uri").alias("file_name"))
+
+
+def _unseen(listing: DataFrame, scanned: DataFrame) -> DataFrame:
+    """The verdicts on the files that a scan passed over, which are those of zero bytes."""
+    verdict = {"status": F.lit("empty"), "reason": F.lit("no content"), "has_bom": F.lit(False)}
+    return listing.join(scanned, "path", "left_anti").withColumns(verdict)
 
 
 def _parse(pieces: DataFrame, prepare: Step | None) -> DataFrame:

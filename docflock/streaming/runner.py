@@ -26,7 +26,8 @@ class Pace:
     state_partitions: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        return spark.readStream.option("maxFilesPerTrigger", self.max_files)
+        # By default Spark would skip a file that is over a week older than the newest one.
+        return spark.readStream.options(maxFilesPerTrigger=self.max_files, maxFileAge="36500d")
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, output: str) -> StreamingQuery:
         """Start a stream whose checkpoint lies in its ``output`` folder.

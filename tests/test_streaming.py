@@ -1,5 +1,7 @@
 """Each stream gets its input out of order, is stopped, and has to replay its last batch."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from docflock.streaming.online_centroids import OnlineCentroids
 from docflock.streaming.runner import Pace
 from tests.brute_force import jobs
 from tests.brute_force.dataset import Dataset
+from tests.brute_force.posts import validate_dump_files
 from tests.comparison import assert_same_rows
 
 
@@ -77,12 +80,17 @@ def test_each_dump_is_loaded_once(spark, data, tmp_path):
     folder, output = tmp_path / "data", tmp_path / "out"
     folder.mkdir()
     files = data.table("dump_files", "modified_at")
-    for wave in (files[:5], files[5:]):
+    # The second wave was written years earlier, and is only moved in now.
+    for wave, written_at in ((files[:5], 1.7e9), (files[5:], 1.5e9)):
         for dump in wave:
             (folder / dump.file_name).write_bytes(dump.xml_text.encode())
+            os.utime(folder / dump.file_name, (written_at, written_at))
         dumps.watch_dumps(spark, str(folder), str(output), Pace(max_files=5)).awaitTermination()
         forget_last_commit(output)
     posts = dumps.read_loaded_posts(spark, str(output))
     loaded = posts.select("file_name", "row_no", "doc_id", F.length("content"))
     assert_same_rows(loaded, jobs.stream_dump_ingest(data))
-    assert spark.read.parquet(f"{output}/rejected_files").where("status = 'malformed'").count() == 6
+    assert_same_rows(
+        dumps.read_rejected_files(spark, str(output)).drop("reason"),
+        [row[:2] for row in validate_dump_files(data) if row[1] != "ok"],
+    )
