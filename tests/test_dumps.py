@@ -83,6 +83,15 @@ def test_a_large_dump_is_parsed_by_several_tasks(spark, tmp_path, configure, com
     assert posts.task.value_counts().max() < 3000
 
 
+def test_file_names_come_back_exactly(spark, tmp_path):
+    names = ["a b+c%20%.xml", "[x]{y}*?#.xml", "k=v&w;,'.xml", "café кино.xml", "no extension"]
+    for name in names:
+        (tmp_path / name).write_bytes(b"<posts><row/></posts>")
+    dumps = docflock.read_posts(spark, str(tmp_path))
+    assert_same_rows(dumps.files.select("file_name", "status"), [(name, "ok") for name in names])
+    assert_same_rows(dumps.posts.select("file_name"), [(name,) for name in names])
+
+
 def test_compressed_dumps_are_read(spark, tmp_path):
     (tmp_path / "site.xml.gz").write_bytes(gzip.compress(TRICKY[0].encode()))
     posts = docflock.to_documents(docflock.read_posts(spark, str(tmp_path)).posts)
