@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflock.llm import bpe, decontamination, line_dedup, secret_scan, simhash
+from docflock.llm import (
+    bpe,
+    decontamination,
+    language,
+    licenses,
+    line_dedup,
+    secret_scan,
+    simhash,
+    toxicity,
+    vector_search,
+    warc,
+)
+from docflock.storage.scratch import scratch_path
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,6 +25,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each license statement in the documents, with its place and how its wording differs."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each document that holds a benchmark item, with the item and how much of it is there."""
     return decontamination.find_contamination(
@@ -28,6 +45,13 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected severity, on the scale of the ``toxic`` grades in ``labels``."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.fit_severity_model(docs, read_table(spark, folder, "labels"), "toxic")
+    return toxicity.score_severity(docs, model)
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
@@ -53,6 +77,38 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding, with components in steps of 1/1024."""
+
+    def fixed_point(component: Column) -> Column:
+        return F.when(vector_search.is_finite(component), F.floor(1024 * component.cast("double")))
+
+    vectors = read_table(spark, folder, "embeddings").select(
+        "vec_id", F.transform("embedding", fixed_point).alias("embedding")
+    )
+    queries = vectors.where(F.col("vec_id") % 100 == 0)
+    return vector_search.search(vector_search.build_vector_file(vectors), queries, k=10)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the pages in the shared folder, and describe each record as it is read back."""
+    path = scratch_path(spark, "archive")
+    warc.write_warc(read_table(spark, folder, "pages"), path)
+    return warc.read_warc(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, from a model that never saw the fifth marked ``held_out``."""
+    docs = read_table(spark, folder, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    model = language.fit_language_model(docs.where(fold != 0))
+    return language.identify_languages(docs, model).select(
+        "doc_id", (fold == 0).alias("held_out"), "lang_pred", "score"
+    )
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     vocabulary = bpe.Vocabulary.load(spark)
