@@ -17,8 +17,12 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def bounded_slices(texts: pa.Array, max_bytes: int, row_bytes: int = 64) -> Iterator[slice]:
-    """Consecutive rows of about ``max_bytes`` together, each weighing its text and ``row_bytes``."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + row_bytes
-    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes, prepend=-1))
-    yield from map(slice, starts.tolist(), [*starts[1:].tolist(), len(texts)])
+def slices_of(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Consecutive rows whose ``sizes`` add up to about ``most``."""
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes, dtype=np.int64) - sizes) // most, prepend=-1))
+    return map(slice, starts.tolist(), [*starts[1:].tolist(), len(sizes)])
+
+
+def bounded_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
+    """Consecutive rows of about ``max_bytes`` together, each weighing its text and 64 bytes."""
+    return slices_of(pc.binary_length(texts).fill_null(0).to_numpy() + 64, max_bytes)

@@ -1,17 +1,18 @@
 """Byte-level BPE encoding and decoding through a table of the corpus's distinct words.
 
-Spark splits the texts into words. Merges run once per distinct word, and the ids are joined back to
-the words' positions. Frequent words are joined by broadcast, so that no join key is hot and only the
-few occurrences of rare words are shuffled one by one.
+Spark splits the texts into words. Merges run once per distinct word of the whole corpus, and the ids
+are joined back to the words' positions. Only the few occurrences of rare words are shuffled for that.
+The frequent words, which would be hot keys, are broadcast and joined to whole batches by Arrow.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
 from tokenizers import Tokenizer
 
-from docflock.llm.documents import broadcast_if_small, keyed, settle
+from docflock.llm.batches import slices_of, utf8_bytes
+from docflock.llm.documents import keyed, settle
 from docflock.llm.expressions import named
 from docflock.operators.sizing import broadcast_limit
 from docflock.storage import files
@@ -35,8 +37,14 @@ WORD = (
     r"(?:\p{Cn}\S*)?|\s+(?!\S)|\s+"
 )
 
-# Rows that a task puts back together at once.
-_GATHER_ROWS = 2**17
+# A word that occurs less often than this is cheaper to shuffle than to send to every executor.
+_MIN_BROADCAST_COUNT = 4
+
+# Words that a task looks up at once, and joined pieces that it puts back together at once.
+_LOOKUP_WORDS = 2**21
+_GATHER_ROWS = 2**16
+
+_IDS = ArrayType(IntegerType())
 
 
 @dataclass(frozen=True)
@@ -93,62 +101,54 @@ def encode(
     ids.
     """
     texts = keyed(docs, id_col, text_col).select("key", "text")
-    words = _words(F.col("text"), vocabulary)
-    occurrences = (
-        texts.select("key", words.alias("words"))
-        .select("key", F.posexplode_outer("words").alias("position", "word"))
-        .where(F.col("word").isNotNull())
+    words = _words(F.col("text"), vocabulary).alias("words")
+    split = texts.select("key", words)
+    table = word_table(split, vocabulary)
+    is_common = _common_words(table)
+    common = table.where(is_common).select("word", "packed").toArrow().combine_chunks()
+
+    schema = split.select("key").schema.add("position", IntegerType()).add("word", StringType())
+    placed = (
+        split.mapInArrow(partial(_rare_occurrences, common=common["word"]), schema)
+        .join(table.where(~is_common), "word")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set(F.struct("position", "packed")))["packed"].alias("rare"))
     )
-    table = word_table(occurrences, vocabulary)
-    is_common, has_rare = _common_words(table)
-    common = F.broadcast(table.where(is_common).select("word", "ids"))
-
-    if has_rare:
-        placed = (
-            occurrences.join(common, "word", "left_anti")
-            .join(table.where(~is_common), "word")
-            .groupBy("key")
-            .agg(F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"].alias("rare"))
-        )
-        texts = texts.join(settle(placed, "rare-words"), "key", "left")
-    else:
-        texts = texts.withColumn("rare", F.lit(None).cast("array<array<int>>"))
-
-    head = F.struct(F.col("key.id").alias("doc_id"), "rare")
-    rows = _unfold(texts.select(head.alias("head"), words.alias("parts")), "word")
-    joined = rows.join(common, "word", "left").select(
-        "position", "head", F.when(F.isnull("word"), F.array()).otherwise(F.col("ids")).alias("ids")
+    rows = texts.join(settle(placed, "rare-words"), "key", "left").select(
+        F.col("key.id").alias("doc_id"), words, "rare"
     )
-    schema = StructType().add("doc_id", rows.schema["head"].dataType["doc_id"].dataType)
-    schema = schema.add("ids", ArrayType(IntegerType())).add("packed_ids", BinaryType())
-    return joined.mapInArrow(_gather_ids, schema)
+    schema = rows.select("doc_id").schema.add("ids", _IDS).add("packed_ids", BinaryType())
+    return rows.mapInArrow(partial(_place_ids, common=common), schema)
 
 
 def decode(
     encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", text_col: str = "text"
 ) -> DataFrame:
-    """``encoded`` with ``ids_col`` replaced by the decoded ``text_col``.
+    """``encoded`` with the text of ``ids_col`` as ``text_col``, replacing a column of that name.
 
-    Null and unknown ids are skipped, a null array gives an empty text, and bytes that are no valid
-    UTF-8 become U+FFFD. An existing column named ``text_col`` is replaced. The pieces are broadcast;
-    their size is that of the vocabulary, whatever the data.
+    Each row's distinct ids are joined with their pieces, which are then laid out in the order of
+    its ids. The pieces are broadcast; their size is that of the vocabulary, whatever the data.
+    Null and unknown ids are skipped, a null array counts as empty, and bytes that are no valid
+    UTF-8 become U+FFFD.
     """
     others = [name for name in encoded.columns if name not in (ids_col, text_col)]
-    head = F.struct(*map(named, others)) if others else F.lit(True)
-    parts = F.coalesce(named(ids_col), F.array())
-    rows = _unfold(encoded.select(head.alias("head"), parts.alias("parts")), "id")
+    carried = {f"carried_{number}": F.array(named(name)) for number, name in enumerate(others)}
+    ids = F.coalesce(named(ids_col).cast(_IDS), F.array())
+    rows = _unfold(encoded, id=F.array_distinct(ids), ids=F.array(ids), **carried)
     joined = rows.join(F.broadcast(vocabulary.pieces(encoded.sparkSession)), "id", "left")
-    schema = StructType().add("head", rows.schema["head"].dataType).add("text", StringType())
-    texts = joined.select("position", "head", "piece").mapInArrow(_gather_texts, schema)
-    columns = [F.col("head")[name].alias(name) for name in others]
-    return texts.select(*columns, F.col("text").alias(text_col))
+    # Arrow's writer is far slower on a long run of null lists than on empty ones.
+    joined = joined.withColumn("ids", F.coalesce("ids", F.array()))
+    schema = joined.select(*carried, "ids").schema.toNullable().add("text", StringType())
+    return joined.mapInArrow(partial(_gather_texts, kept=[*carried, "ids"]), schema).toDF(
+        *others, ids_col, text_col
+    )
 
 
-def word_table(occurrences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct ``word`` of ``occurrences`` with its ``count`` and ``ids``, stored."""
+def word_table(split: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each distinct ``word`` in the arrays ``words``, stored with its ``count`` and ``packed`` ids."""
+    counts = split.select(F.explode_outer("words").alias("word")).groupBy("word").count().dropna()
     encoder = partial(_encode_words, definition=vocabulary.definition)
-    counts = occurrences.groupBy("word").count()
-    return settle(counts.mapInArrow(encoder, "word string, count long, ids array<int>"), "words")
+    return settle(counts.mapInArrow(encoder, "word string, count long, packed binary"), "words")
 
 
 def _words(text: Column, vocabulary: Vocabulary) -> Column:
@@ -167,33 +167,36 @@ def _words(text: Column, vocabulary: Vocabulary) -> Column:
     return F.when(text.rlike(special), F.flatten(around_specials)).otherwise(split(text))
 
 
-def _common_words(table: DataFrame) -> tuple[Column, bool]:
-    """A test for the most frequent words that fit the broadcast limit, and if others are left."""
-    level = F.floor(4 * F.log2("count"))
-    size = F.sum(64 + F.octet_length("word") + 4 * F.size("ids"))
-    room = broadcast_limit(table.sparkSession)
-    for number, needed in sorted(table.groupBy(level).agg(size).collect(), reverse=True):
+def _common_words(table: DataFrame) -> Column:
+    """A test for the frequent words, or for as many of the most frequent as may be broadcast."""
+    frequent, level = F.col("count") >= _MIN_BROADCAST_COUNT, F.floor(4 * F.log2("count"))
+    size = F.sum(64 + F.octet_length("word") + F.octet_length("packed"))
+    room, levels = broadcast_limit(table.sparkSession), table.where(frequent).groupBy(level)
+    for number, needed in sorted(levels.agg(size).collect(), reverse=True):
         room -= needed
         if room < 0:
-            return level > number, True
-    return F.lit(True), False
+            return level > number
+    return frequent
 
 
-def _unfold(rows: DataFrame, name: str) -> DataFrame:
-    """A row per element of ``parts``, or one with a null. Only the first row carries ``head``."""
-    zipped = F.arrays_zip("parts", F.array("head").alias("head"))
-    return rows.select(F.posexplode_outer(zipped).alias("position", "entry")).select(
-        "position", "entry.head", F.col("entry.parts").alias(name)
-    )
+def _unfold(rows: DataFrame, **arrays: Column) -> DataFrame:
+    """A row for each ``position`` of the longest array; the shorter ones go on as nulls."""
+    listed = rows.select(*(array.alias(name) for name, array in arrays.items()))
+    entries = F.posexplode_outer(F.arrays_zip(*arrays)).alias("position", "entry")
+    return listed.select(entries).select("position", "entry.*")
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> Tokenizer:
+    return Tokenizer.from_str(definition)
 
 
 def _encode_words(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
-    tokenizer = None
     for batch in batches:
-        tokenizer = tokenizer or Tokenizer.from_str(definition)
-        words = batch["word"].to_pylist()
-        ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
-        yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
+        encode_word = partial(_tokenizer(definition).encode, add_special_tokens=False)
+        ids = (encode_word(word).ids for word in batch["word"].to_pylist())
+        packed = [struct.pack(f"<{len(own)}I", *own) for own in ids]
+        yield batch.append_column("packed", pa.array(packed, pa.binary()))
 
 
 def _whole_documents(
@@ -202,7 +205,7 @@ def _whole_documents(
     """Unfolded rows in batches of whole documents, with the bounds between the documents.
 
     A broadcast join leaves a document's rows together and in order, which is checked here. That
-    spares a shuffle and a sort of every word and token.
+    spares a shuffle and a sort of every token.
     """
 
     def bounded(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
@@ -223,27 +226,51 @@ def _whole_documents(
         yield bounded(held)
 
 
-def _gather_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, bounds in _whole_documents(batches):
-        heads, known = rows["head"].take(bounds[:-1]), rows["ids"]
-        rare = heads.field("rare").flatten().cast(known.type)
-        source = np.arange(len(known))
-        source[known.is_null().to_numpy(zero_copy_only=False)] = len(known) + np.arange(len(rare))
-        by_word = pa.concat_arrays([known, rare]).take(source)
-        offsets, ids = by_word.offsets.to_numpy()[bounds], by_word.values.to_numpy().astype("<i4")
-        packed = [ids[start:end].tobytes() for start, end in zip(offsets, offsets[1:])]
+def _joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
+    lists = pa.ListArray.from_arrays(bounds, parts.cast(pa.binary()).fill_null(b""))
+    return pc.binary_join(lists, b"")
+
+
+def _looked_up(
+    batches: Iterator[pa.RecordBatch], common: pa.ChunkedArray
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some documents, the bounds between their words, and each word's row in ``common`` or -1."""
+    for batch in batches:
+        for rows in slices_of(batch["words"].value_lengths().to_numpy() + 1, _LOOKUP_WORDS):
+            words = batch["words"][rows]
+            found = pc.index_in(words.flatten(), common).fill_null(-1).to_numpy().copy()
+            yield batch[rows], words.offsets.to_numpy() - words.offsets[0].as_py(), found
+
+
+def _rare_occurrences(
+    batches: Iterator[pa.RecordBatch], common: pa.ChunkedArray
+) -> Iterator[pa.RecordBatch]:
+    for rows, bounds, found in _looked_up(batches, common):
+        rare = np.flatnonzero(found < 0).astype(np.int32)
+        owners = np.searchsorted(bounds, rare, side="right") - 1
         yield pa.record_batch(
             {
-                "doc_id": heads.field("doc_id"),
-                "ids": pa.ListArray.from_arrays(offsets, ids),
-                "packed_ids": pa.array(packed, pa.binary()),
+                "key": rows["key"].take(owners),
+                "position": rare - bounds[owners],
+                "word": rows["words"].flatten().take(rare),
             }
         )
 
 
-def _gather_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place_ids(batches: Iterator[pa.RecordBatch], common: pa.Table) -> Iterator[pa.RecordBatch]:
+    for rows, bounds, found in _looked_up(batches, common["word"]):
+        rare = rows["rare"].flatten().cast(common["packed"].type)
+        found[found < 0] = common.num_rows + np.arange(len(rare))
+        packed = _joined(pa.concat_arrays([*common["packed"].chunks, rare]).take(found), bounds)
+        data, offsets = utf8_bytes(packed)
+        ids = pa.ListArray.from_arrays(offsets // 4, data.view("<i4"))
+        yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, "packed_ids": packed})
+
+
+def _gather_texts(batches: Iterator[pa.RecordBatch], kept: list[str]) -> Iterator[pa.RecordBatch]:
     for rows, bounds in _whole_documents(batches):
-        pieces = pa.ListArray.from_arrays(bounds, rows["piece"].fill_null(b""))
-        joined = pc.binary_join(pieces, pa.scalar(b"", pieces.type.value_type)).to_pylist()
-        texts = pa.array([data.decode(errors="replace") for data in joined], pa.string())
-        yield pa.record_batch({"head": rows["head"].take(bounds[:-1]), "text": texts})
+        heads = rows.select(kept).take(bounds[:-1])
+        pieces = rows["piece"].take(pc.index_in(heads["ids"].values, rows["id"]))
+        texts = _joined(pieces, heads["ids"].offsets).to_pylist()
+        decoded = [text.decode(errors="replace") for text in texts]
+        yield heads.append_column("text", pa.array(decoded, pa.string()))
