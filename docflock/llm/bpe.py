@@ -2,7 +2,8 @@
 
 Spark splits the texts into words. Merges run once per distinct word of the whole corpus, and the ids
 are joined back to the words' positions. Only the few occurrences of rare words are shuffled for that.
-The frequent words, which would be hot keys, are broadcast and joined to whole batches by Arrow.
+The frequent words, which would be hot keys, are broadcast and joined to whole batches by Arrow. A
+document then travels to its rare words as a compressed list of its frequent words' ranks.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
 from tokenizers import Tokenizer
 
-from docflock.llm.batches import slices_of, utf8_bytes
+from docflock.llm.batches import bounded_slices, slices_of, utf8_bytes
 from docflock.llm.documents import keyed, settle
 from docflock.llm.expressions import named
 from docflock.operators.sizing import broadcast_limit
@@ -40,8 +43,9 @@ WORD = (
 # A word that occurs less often than this is cheaper to shuffle than to send to every executor.
 _MIN_BROADCAST_COUNT = 4
 
-# Words that a task looks up at once, and joined pieces that it puts back together at once.
+# How much a task looks up, unpacks and puts back together at once.
 _LOOKUP_WORDS = 2**21
+_RANK_BYTES = 2**20
 _GATHER_ROWS = 2**16
 
 _IDS = ArrayType(IntegerType())
@@ -100,25 +104,27 @@ def encode(
     token is added, but one that is spelt out in a text gets its id. Null and empty texts have no
     ids.
     """
-    texts = keyed(docs, id_col, text_col).select("key", "text")
     words = _words(F.col("text"), vocabulary).alias("words")
-    split = texts.select("key", words)
+    split = keyed(docs, id_col, text_col).select("key", words)
     table = word_table(split, vocabulary)
     is_common = _common_words(table)
-    common = table.where(is_common).select("word", "packed").toArrow().combine_chunks()
+    common = _CommonWords(table.where(is_common))
 
-    schema = split.select("key").schema.add("position", IntegerType()).add("word", StringType())
+    key = split.schema["key"]
+    occurrence = StructType([key]).add("position", IntegerType()).add("word", StringType())
     placed = (
-        split.mapInArrow(partial(_rare_occurrences, common=common["word"]), schema)
+        split.mapInArrow(common.rare_occurrences, occurrence)
         .join(table.where(~is_common), "word")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("position", "packed")))["packed"].alias("rare"))
     )
-    rows = texts.join(settle(placed, "rare-words"), "key", "left").select(
-        F.col("key.id").alias("doc_id"), words, "rare"
+    rows = (
+        split.mapInArrow(common.ranks, StructType([key]).add("ranks", BinaryType()))
+        .join(settle(placed, "rare-words"), "key", "left")
+        .select(F.col("key.id").alias("doc_id"), "ranks", "rare")
     )
-    schema = rows.select("doc_id").schema.add("ids", _IDS).add("packed_ids", BinaryType())
-    return rows.mapInArrow(partial(_place_ids, common=common), schema)
+    schema = StructType([rows.schema["doc_id"]]).add("ids", _IDS).add("packed_ids", BinaryType())
+    return rows.mapInArrow(common.place_ids, schema)
 
 
 def decode(
@@ -231,40 +237,65 @@ def _joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
     return pc.binary_join(lists, b"")
 
 
-def _looked_up(
-    batches: Iterator[pa.RecordBatch], common: pa.ChunkedArray
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Some documents, the bounds between their words, and each word's row in ``common`` or -1."""
-    for batch in batches:
-        for rows in slices_of(batch["words"].value_lengths().to_numpy() + 1, _LOOKUP_WORDS):
-            words = batch["words"][rows]
-            found = pc.index_in(words.flatten(), common).fill_null(-1).to_numpy().copy()
-            yield batch[rows], words.offsets.to_numpy() - words.offsets[0].as_py(), found
-
-
-def _rare_occurrences(
-    batches: Iterator[pa.RecordBatch], common: pa.ChunkedArray
-) -> Iterator[pa.RecordBatch]:
-    for rows, bounds, found in _looked_up(batches, common):
-        rare = np.flatnonzero(found < 0).astype(np.int32)
-        owners = np.searchsorted(bounds, rare, side="right") - 1
-        yield pa.record_batch(
-            {
-                "key": rows["key"].take(owners),
-                "position": rare - bounds[owners],
-                "word": rows["words"].flatten().take(rare),
-            }
-        )
-
-
-def _place_ids(batches: Iterator[pa.RecordBatch], common: pa.Table) -> Iterator[pa.RecordBatch]:
-    for rows, bounds, found in _looked_up(batches, common["word"]):
-        rare = rows["rare"].flatten().cast(common["packed"].type)
-        found[found < 0] = common.num_rows + np.arange(len(rare))
-        packed = _joined(pa.concat_arrays([*common["packed"].chunks, rare]).take(found), bounds)
-        data, offsets = utf8_bytes(packed)
-        ids = pa.ListArray.from_arrays(offsets // 4, data.view("<i4"))
-        yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, "packed_ids": packed})
+class _CommonWords:
+    """The broadcast part of the word table, most frequent first, and the steps that use it.
+
+    A word's rank counts from 1, and is 0 for a rare word.
+    """
+
+    def __init__(self, words: DataFrame):
+        ranked = words.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        content = pa.BufferOutputStream()
+        pq.write_table(ranked.drop_columns("count"), content, compression="zstd")
+        self.content = words.sparkSession.sparkContext.broadcast(content.getvalue().to_pybytes())
+
+    def rare_occurrences(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds, ranks in self._look_up(batches):
+            rare = np.flatnonzero(ranks == 0).astype(np.int32)
+            owners = np.searchsorted(bounds, rare, side="right") - 1
+            yield pa.record_batch(
+                {
+                    "key": rows["key"].take(owners),
+                    "position": rare - bounds[owners],
+                    "word": rows["words"].flatten().take(rare),
+                }
+            )
+
+    def ranks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each document's ranks, byte plane by byte plane, since the upper ones are nearly empty."""
+        compress = zstandard.ZstdCompressor(level=1).compress
+        for rows, bounds, ranks in self._look_up(batches):
+            documents = np.split(ranks.view(np.uint8).reshape(-1, 4), bounds[1:-1])
+            packed = pa.array([compress(own.T.tobytes()) for own in documents], pa.binary())
+            yield pa.record_batch({"key": rows["key"], "ranks": packed})
+
+    def place_ids(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, expand = self._column("packed"), zstandard.ZstdDecompressor().decompress
+        for rows in (b[part] for b in batches for part in bounded_slices(b["ranks"], _RANK_BYTES)):
+            planes = [np.frombuffer(expand(own), np.uint8) for own in rows["ranks"].to_pylist()]
+            bounds = np.cumsum([0, *map(len, planes)]) // 4
+            ranks = np.hstack([own.reshape(4, -1) for own in planes]).T.flatten().view(np.int32)
+            rare = rows["rare"].flatten().cast(common.type)
+            ranks[ranks == 0] = len(common) + 1 + np.arange(len(rare))
+            packed = _joined(pa.concat_arrays([common, rare]).take(ranks - 1), bounds)
+            data, offsets = utf8_bytes(packed)
+            ids = pa.ListArray.from_arrays(offsets // 4, data.view("<i4"))
+            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, "packed_ids": packed})
+
+    def _column(self, name: str) -> pa.Array:
+        stored = pq.ParquetFile(pa.BufferReader(self.content.value))
+        return stored.read([name], use_threads=False)[name].combine_chunks()
+
+    def _look_up(
+        self, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Some documents at a time, the bounds between their words, and each word's rank."""
+        common = self._column("word")
+        for batch in batches:
+            for rows in slices_of(batch["words"].value_lengths().to_numpy() + 1, _LOOKUP_WORDS):
+                words = batch["words"][rows]
+                ranks = pc.index_in(words.flatten(), common).fill_null(-1).to_numpy() + 1
+                yield batch[rows], words.offsets.to_numpy() - words.offsets[0].as_py(), ranks
 
 
 def _gather_texts(batches: Iterator[pa.RecordBatch], kept: list[str]) -> Iterator[pa.RecordBatch]:
