@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflock.storage import files
-from docflock.storage.scratch import scratch_path, store
+from docflock.storage.scratch import materialize, scratch_path, store
 
 BROADCAST_LIMIT_SETTING = "spark.docflock.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -37,6 +37,18 @@ def collect_if_small(table: DataFrame, row_bytes: int) -> pa.Table | None:
     return rows if rows.num_rows <= max_rows else None
 
 
+def local_if_small(table: DataFrame, row_bytes: int) -> DataFrame | None:
+    """``collect_if_small`` as a local table, which later steps read without computing it again."""
+    rows = collect_if_small(table, row_bytes)
+    return None if rows is None else table.sparkSession.createDataFrame(rows.combine_chunks())
+
+
+def hold(table: DataFrame, row_bytes: int, label: str) -> DataFrame:
+    """Compute a table that is usually tiny: as a local table, or else as a stored one."""
+    few = local_if_small(table, row_bytes)
+    return materialize(table, label) if few is None else few
+
+
 def spread(table: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than there are cores.
 
@@ -54,14 +66,20 @@ def join_lookup(
     identity: Sequence[str],
     how: str = "inner",
     row_bytes: int = 64,
+    expect_few: bool = False,
 ) -> DataFrame:
     """Join a table with one row per key onto ``rows``, in which any key may be very frequent.
 
     ``lookup`` is computed once and measured. Within the broadcast limit it is broadcast. Beyond
     it, the keys whose ``size`` column reports many rows are salted: their rows are spread by the
     hash of ``identity``, and their lookup row is repeated for each salt.
+
+    With ``expect_few``, as for a row per cluster or run, the lookup is fetched instead of stored.
+    If it then proves too large, it is computed a second time.
     """
     spark, on = rows.sparkSession, list(on)
+    if expect_few and (few := local_if_small(lookup, row_bytes)) is not None:
+        return rows.join(F.broadcast(few), on, how)
     path = scratch_path(spark, "lookup")
     lookup = store(lookup, path)
     limit = broadcast_limit(spark)

@@ -37,7 +37,8 @@ class Sweep:
         """One row per fitted run and document, with the run's label ``k``."""
         clusters = self.clustering.clusters
         sizes = self._labelled(clusters.groupBy("run_id").agg(F.sum("cluster_size").alias("_rows")))
-        rows = join_lookup(self.clustering.assignments, sizes, ["run_id"], "_rows", ["doc_id"])
+        members = self.clustering.assignments
+        rows = join_lookup(members, sizes, ["run_id"], "_rows", ["doc_id"], expect_few=True)
         return rows.drop("_rows")
 
     @property

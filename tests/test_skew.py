@@ -64,3 +64,15 @@ def test_a_large_cluster_of_one_id_is_listed_in_full_pages(skewed):
     assert list(map(len, pages)) == [700] * 8 + [400]
     listed = [tuple(member) for page in pages for member in page]
     assert listed == sorted((key_of(number), number) for number in range(COUNT))
+
+
+def test_a_lookup_that_is_expected_to_be_small_is_stored_only_if_it_is_not(skewed, configure):
+    def joined():
+        sizes = skewed.groupBy("key").count()
+        return join_lookup(skewed, sizes, ["key"], "count", ["id"], expect_few=True)
+
+    fetched = joined()
+    configure(BROADCAST_LIMIT_SETTING, 640)
+    stored = joined()
+    assert stored.inputFiles() and not fetched.inputFiles()
+    assert_same_rows(stored, fetched.collect())
