@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from docflock.functions.vectors import DEFAULT_WIDTH
 from docflock.jobs.ingest import POST_ORDER, corpus_stage
@@ -20,6 +20,7 @@ from docflock.plans.sweep import fit_sweep, sweep_seeds
 from docflock.sinks.clusters import read_sweep_assignments, write_sweep
 from docflock.sources.config import read_runs
 from docflock.storage import files
+from docflock.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -57,12 +58,8 @@ def sweep_job(
     work = Workspace(spark, output)
 
     corpus = corpus_stage(work, data, width, strict)
-
-    def last_posts() -> DataFrame:
-        vectors = spark.read.parquet(f"{corpus}/vectors")
-        return distinct_documents(vectors, *POST_ORDER).select("doc_id", "features")
-
-    documents = spark.read.parquet(work.table("_progress/documents", last_posts))
+    last_posts = distinct_documents(spark.read.parquet(f"{corpus}/vectors"), *POST_ORDER)
+    documents = materialize(last_posts.select("doc_id", "features"), "documents")
     choose = partial(sweep_seeds, documents, runs, seed, strict)
     inputs = {"configuration": fingerprint(runs), "seed": seed, **asdict(rules)}
     seeds = spark.read.parquet(work.table("seeds", choose, **inputs))

@@ -1,35 +1,41 @@
-"""Write clusterings as flat Parquet tables, or as text.
+"""Write clusterings as flat Parquet tables, or as text with one line per cluster or run.
 
-A line of text is built in one task, so its length is bounded. A cluster or run that is too large
-for one line goes on over further lines; no member is left out.
+A line may span several part files, which must be joined in name order; see ``long_lines``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflock.operators.centroids import cluster_members
-from docflock.operators.ranking import number_rows
 from docflock.operators.sizing import join_lookup
+from docflock.sinks.long_lines import PIECES_PER_FRAGMENT, write_lines
 from docflock.storage.scratch import materialize
 
 FORMATS = ("parquet", "text")
 
-MEMBERS_PER_LINE = 50_000
-IDS_PER_LINE = 1_000_000
-
 
 def _check_format(output_format: str) -> None:
     if output_format not in FORMATS:
         raise ValueError(f"the format must be one of {FORMATS}, not {output_format!r}")
 
 
-def _write_lines(lines: DataFrame, order: Sequence[str], path: str) -> None:
-    """Write the column ``line`` so that the part files, taken by name, are in ``order``."""
-    materialize(lines, "lines").orderBy(*order).select("line").write.text(path)
+def _placed(members: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Store the members with a ``place`` that sorts by ``order`` and is unique even among ties."""
+    place = F.struct(*order, F.monotonically_increasing_id().alias("_serial"))
+    return materialize(members.withColumn("place", place).drop(*order), "members")
+
+
+def _extents(placed: DataFrame, *cluster: str) -> DataFrame:
+    return placed.groupBy(*cluster).agg(
+        F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("size")
+    )
+
+
+def _is(edge: str) -> Column:
+    return F.col("place") == F.col(edge)
 
 
 def write_clusters(
@@ -38,83 +44,71 @@ def write_clusters(
     path: str,
     output_format: str = "parquet",
     order_by: Sequence[str] = (),
-    members_per_line: int = MEMBERS_PER_LINE,
+    fragment_size: int = PIECES_PER_FRAGMENT,
 ) -> None:
     """Write one run: each cluster's centroid, and each member's id and vector.
 
-    As Parquet these are the tables ``centroids`` and ``members``. As text each cluster is a line
-    of JSON, with its members in order of ``doc_id`` and ``order_by``. A cluster with more than
-    ``members_per_line`` takes several lines, which ``page_no`` numbers.
+    As Parquet these are the tables ``centroids`` and ``members``. As text each cluster is one line
+    of JSON, however large, with its members in order of ``doc_id`` and ``order_by``.
     """
     _check_format(output_format)
     identity = ["doc_id", *order_by]
     if output_format == "parquet":
         centroids.write.parquet(f"{path}/centroids")
         sizes = centroids.select("cluster_id", "cluster_size")
-        members = join_lookup(assignments, sizes, ["cluster_id"], "cluster_size", identity)
+        members = join_lookup(
+            assignments, sizes, ["cluster_id"], "cluster_size", identity, expect_few=True
+        )
         members.drop("run_id").write.parquet(f"{path}/members")
         return
-    pages = cluster_members(assignments, identity, ["features"], members_per_line)
-    record = F.struct("cluster_id", "cluster_size", "page_no", "centroid", "members")
-    # Joining page by page keeps a large cluster's pages apart.
-    last_page = F.expr(f"(cluster_size - 1) div {int(members_per_line)}")
-    every_page = F.explode(F.sequence(F.lit(0), last_page)).alias("page_no")
-    heads = centroids.select("cluster_id", "centroid", every_page)
-    lines = pages.join(heads, ["cluster_id", "page_no"], "left").select(
-        "cluster_id", "page_no", F.to_json(record).alias("line")
-    )
-    _write_lines(lines, ["cluster_id", "page_no"], path)
+    line, member = F.col("cluster_id").alias("line"), F.to_json(F.struct(*identity, "features"))
+    members = _placed(assignments.select(line, *identity, member.alias("member")), identity)
+    extents = _extents(members, "line")
+    text = F.concat("member", F.when(_is("last"), "]}\n").otherwise(","))
+    bodies = join_lookup(
+        members, extents, ["line"], "size", ["place"], row_bytes=512, expect_few=True
+    ).select("line", "place", text.alias("text"))
+    # A head has no place, and so sorts before its cluster's members.
+    summary = F.to_json(F.struct("cluster_id", "cluster_size", "centroid"))
+    heads = centroids.select(line, F.regexp_replace(summary, r"\}$", ',"members":[').alias("text"))
+    pieces = bodies.unionByName(heads.join(extents, "line", "left_semi"), allowMissingColumns=True)
+    write_lines(pieces, ["place"], path, fragment_size)
 
 
 def write_sweep(
     assignments: DataFrame,
     path: str,
     output_format: str = "parquet",
-    ids_per_line: int = IDS_PER_LINE,
+    fragment_size: int = PIECES_PER_FRAGMENT,
 ) -> None:
     """Write every run's k and its clusters' member ids.
 
-    As Parquet this is one row per run and document, in a folder per run. As text each run is a
-    line ``(k,(id,id),(id,...))``. A run with more than ``ids_per_line`` documents is wrapped: a
-    line that ends in a comma goes on in the next.
+    As Parquet this is one row per run and document, in a folder per run. As text each run is one
+    line ``(k,(id,id),(id,...))``, however large.
     """
     _check_format(output_format)
     if output_format == "parquet":
         assignments.drop("features").write.partitionBy("run_id").parquet(path)
         return
-    members = assignments.select("run_id", "k", "cluster_id", "doc_id")
-    numbered = number_rows(members, ["run_id"], ["cluster_id", "doc_id"], "number")
-    page_no = F.expr(f"number div {int(ids_per_line)}").alias("page_no")
-    stretches = materialize(
-        numbered.groupBy("run_id", "k", "cluster_id", page_no).agg(
-            F.array_join(F.sort_array(F.collect_list("doc_id")), ",").alias("ids"),
-            (F.min("number") == 0).alias("opens_run"),
-            (F.max("number") == F.max("group_size") - 1).alias("closes_run"),
-        ),
-        "stretches",
-    )
-    place = ["run_id", "cluster_id", "page_no"]
-    in_cluster = Window.partitionBy("run_id", "cluster_id")
-    edges = stretches.select(
-        *place,
-        (F.col("page_no") == F.min("page_no").over(in_cluster)).alias("opens_cluster"),
-        (F.col("page_no") == F.max("page_no").over(in_cluster)).alias("closes_cluster"),
+    cluster = ["run_id", "cluster_id"]
+    members = _placed(assignments.select(*cluster, "k", "doc_id"), ["doc_id"])
+    extents = _extents(members, *cluster)
+    runs = extents.groupBy("run_id").agg(
+        F.min_by("first", "cluster_id").alias("first_of_run"),
+        F.max_by("last", "cluster_id").alias("last_of_run"),
     )
+    edges = extents.join(runs, "run_id")
     text = F.concat_ws(
         "",
-        F.when(F.col("opens_run"), F.format_string("(%d,", "k")),
-        F.when(F.col("opens_cluster"), "("),
-        "ids",
-        F.when(F.col("closes_cluster"), ")"),
-        F.when(F.col("closes_run"), ")").otherwise(","),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("cluster_id", text.alias("text"))))
-    lines = (
-        stretches.join(edges, place)
-        .groupBy("run_id", "page_no")
-        .agg(F.array_join(in_order["text"], "").alias("line"))
+        F.when(_is("first_of_run"), F.format_string("(%d,", "k")),
+        F.when(_is("first"), "("),
+        "place.doc_id",
+        F.when(_is("last"), ")"),
+        F.when(_is("last_of_run"), ")\n").otherwise(","),
     )
-    _write_lines(lines, ["run_id", "page_no"], path)
+    pieces = join_lookup(members, edges, cluster, "size", ["place"], row_bytes=512, expect_few=True)
+    pieces = pieces.withColumns({"line": F.col("run_id"), "text": text})
+    write_lines(pieces, ["cluster_id", "place"], path, fragment_size)
 
 
 def read_sweep_assignments(spark: SparkSession, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from docflock.cli import main
 from docflock.jobs.workspace import ForeignProgressError
 from docflock.operators.vectors import coordinates, positive_weights
 from docflock.sinks.clusters import read_sweep_assignments
+from docflock.sinks.long_lines import read_fragments
 from tests.brute_force import jobs, posts
 from tests.brute_force.basics import grouped
 from tests.brute_force.dataset import Dataset
@@ -190,21 +191,41 @@ def test_a_query_is_written_as_parquet(spark, data, odd_folder, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), posts.post_documents(data))
 
 
-@pytest.mark.parametrize("ids_per_line, line_count", [(5, 2), (3, 3), (1, 6)])
-def test_a_long_sweep_line_is_wrapped_after_a_comma(spark, tmp_path, ids_per_line, line_count):
-    rows = [(0, 2, number % 2, doc_id) for number, doc_id in enumerate("abcde")] + [(1, 7, 4, "a")]
+@pytest.fixture(params=[(1, 1000), (5, 3)], ids=["one-task", "five-tasks"])
+def cutting(request, configure):
+    """How many tasks write a text, and how many members make a fragment."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", request.param[0])
+    return request.param
+
+
+def test_a_run_is_one_line_however_it_is_cut(spark, tmp_path, cutting):
+    ids = [f"é{number:02d}" for number in range(40)]
+    rows = [(0, 2, n % 2, doc_id) for n, doc_id in enumerate(ids)] + [(1, 7, 4, "a")] * 2
     members = spark.createDataFrame(rows, "run_id long, k int, cluster_id long, doc_id string")
-    docflock.write_sweep(members, f"{tmp_path}/text", "text", ids_per_line)
-    lines = lines_of(tmp_path / "text")
-    assert len(lines) == line_count
-    assert "\n".join(lines).replace(",\n", ",") == "(2,(a,c,e),(b,d))\n(7,(a))"
+    docflock.write_sweep(members, f"{tmp_path}/text", "text", fragment_size=cutting[1])
+
+    lines = [f"(2,({','.join(ids[::2])}),({','.join(ids[1::2])}))\n", "(7,(a,a))\n"]
+    parts = sorted((tmp_path / "text").glob("part-*"))
+    assert len(parts) == cutting[0]
+    assert b"".join(part.read_bytes() for part in parts) == "".join(lines).encode()
+    fragments = grouped(sorted(rows_of(read_fragments(spark, f"{tmp_path}/text"))), lambda f: f[0])
+    assert ["".join(fragment[3] for fragment in run) for run in fragments.values()] == lines
 
 
-def test_a_large_cluster_goes_on_in_further_lines(spark, tmp_path):
-    rows = [(0, 3, doc_id, [1.0]) for doc_id in "edcba"]
+def test_a_cluster_is_one_line_however_it_is_cut(spark, tmp_path, cutting):
+    clusters = {3: [f"{number:02d}" for number in range(40)], 8: ['line\nbreak "quoted"']}
+    rows = [(0, key, doc_id, [1.0]) for key, ids in clusters.items() for doc_id in ids[::-1]]
     members = spark.createDataFrame(rows, ["run_id", "cluster_id", "doc_id", "features"])
-    centroids = spark.createDataFrame([(3, 5, [1.0])], ["cluster_id", "cluster_size", "centroid"])
-    docflock.write_clusters(members, centroids, f"{tmp_path}/text", "text", members_per_line=2)
-    records = [json.loads(line) for line in lines_of(tmp_path / "text")]
-    assert ["".join(m["doc_id"] for m in r["members"]) for r in records] == ["ab", "cd", "e"]
-    assert [(r["page_no"], r["centroid"]) for r in records] == [(n, [1.0]) for n in range(3)]
+    heads = [(key, len(ids), [1.0]) for key, ids in clusters.items()]
+    centroids = spark.createDataFrame(heads, ["cluster_id", "cluster_size", "centroid"])
+    docflock.write_clusters(members, centroids, f"{tmp_path}/text", "text", (), cutting[1])
+
+    records = [
+        row.asDict() | {"members": [{"doc_id": i, "features": [1.0]} for i in clusters[row[0]]]}
+        for row in centroids.collect()
+    ]
+    expected = "".join(json.dumps(record, separators=(",", ":")) + "\n" for record in records)
+    parts = sorted((tmp_path / "text").glob("part-*"))
+    assert len(parts) == cutting[0]
+    assert b"".join(part.read_bytes() for part in parts) == expected.encode()
