@@ -6,31 +6,36 @@ their ``features`` renamed to ``centroid``.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docflock.functions.chance import uniform
 from docflock.functions.vectors import DEFAULT_WIDTH, NEGLIGIBLE, comparable, is_nonzero, is_sparse
-from docflock.kernels.blocks import DenseBlock
 from docflock.operators.assignment import assign_clusters
 from docflock.operators.ranking import number_list, top_rows
-from docflock.operators.sizing import vector_bytes
+from docflock.operators.sizing import hold, vector_bytes
 from docflock.storage.scratch import materialize
 
 # Up to this many ids are looked up by a filter, which lets a Parquet scan skip most of its input.
 _MAX_IDS_IN_FILTER = 200
 
+# This many random runs draw in one scan of the ids.
+_RUNS_PER_SCAN = 10_000
 
-def _with_ids(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` occurs in ``wanted``."""
-    ids = [row.doc_id for row in wanted.select("doc_id").take(_MAX_IDS_IN_FILTER + 1)]
+_ID_BYTES = 256
+
+
+def _with_ids(documents: DataFrame, wanted: DataFrame, identity: str = "doc_id") -> DataFrame:
+    """The documents whose ``identity`` occurs in ``wanted``."""
+    ids = [row[0] for row in wanted.select(identity).take(_MAX_IDS_IN_FILTER + 1)]
     if len(ids) <= _MAX_IDS_IN_FILTER:
-        return documents.where(F.col("doc_id").isin(ids))
-    return documents.join(wanted.select("doc_id"), "doc_id", "left_semi")
+        return documents.where(F.col(identity).isin(ids))
+    return documents.join(wanted.select(identity), identity, "left_semi")
 
 
 def _as_single_run(seeds: DataFrame) -> DataFrame:
@@ -38,12 +43,6 @@ def _as_single_run(seeds: DataFrame) -> DataFrame:
     return seeds.withColumnRenamed("features", "centroid")
 
 
-def given_centroids(spark: SparkSession, centroids: np.ndarray) -> DataFrame:
-    """Start from the rows of a matrix."""
-    columns = {"cluster_id": np.arange(len(centroids)), "features": DenseBlock.to_arrow(centroids)}
-    return _as_single_run(spark.createDataFrame(pa.table(columns)))
-
-
 def seed_centroids(
     vectors: DataFrame, seed_ids: DataFrame, order_by: Sequence[str], width: int = DEFAULT_WIDTH
 ) -> DataFrame:
@@ -114,30 +113,47 @@ def sample_centroids(
 ) -> DataFrame:
     """For each row of (run_id, k), draw ``min(k, N)`` documents uniformly without replacement.
 
-    Every document gets a ticket per run from the hash of its ``identity``, and the lowest tickets
-    win. So runs draw independently, and row order and partitioning play no part. Only tickets
-    under a cutoff are ranked. The cutoff is raised in the rare case that a run falls short.
+    Every document gets a ticket per run from the hash of its distinct ``identity``, and the lowest
+    tickets win. So runs draw independently, and row order and partitioning play no part. Only the
+    identities are ranked; the winners' other columns are fetched afterwards.
     """
-    runs = runs.select("run_id", "k")
-    population = documents.count()
-    draws = F.least(F.col("k"), F.lit(population))
-    plan = runs.agg(F.min("run_id"), F.max("run_id"), F.max(draws), F.sum(draws)).first()
-    first_run, last_run, most, total = (value or 0 for value in plan)
-
-    every_run = F.sequence(F.lit(first_run).cast("bigint"), F.lit(last_run))
-    tickets = documents.withColumn("run_id", F.explode(every_run)).withColumn(
-        "_ticket", uniform(seed, "run_id", identity)
-    )
-    expected = 2 * most + 50
+    population, waiting = documents.count(), runs.select("run_id", "k").orderBy("run_id")
+    identities, winners = documents.select(identity), []
     while True:
-        low = tickets.where(F.col("_ticket") * population < expected).join(runs, "run_id")
-        ranked = top_rows(low, ["run_id"], ["_ticket", identity], most)
-        drawn = materialize(ranked.where(F.col("rank") <= F.col("k")), "draws")
-        if expected >= population or drawn.count() == total:
+        page = waiting.take(_RUNS_PER_SCAN)
+        winners.append(_draw(tickets(identities, page, seed, identity), page, population, identity))
+        if len(page) < _RUNS_PER_SCAN:
             break
-        expected *= 4
-    drawn = drawn.withColumn("cluster_id", F.col("rank").cast("bigint") - 1)
-    return drawn.drop("rank", "_ticket").withColumnRenamed("features", "centroid")
+        waiting = waiting.where(F.col("run_id") > page[-1].run_id)
+    drawn = reduce(DataFrame.union, winners)
+    cluster_id = (F.col("rank").cast("bigint") - 1).alias("cluster_id")
+    seeds = _with_ids(documents, drawn, identity).join(drawn, identity)
+    seeds = seeds.select("run_id", *documents.columns, "k", cluster_id)
+    return seeds.withColumnRenamed("features", "centroid")
+
+
+def tickets(
+    documents: DataFrame, runs: Sequence[tuple[int, int]], seed: int, identity: str
+) -> DataFrame:
+    """Each document's ``ticket`` in each of the listed (run_id, k)."""
+    listed = json.dumps([{"run_id": run_id, "k": k} for run_id, k in runs])
+    each_run = F.inline(F.from_json(F.lit(listed), "array<struct<run_id bigint, k int>>"))
+    return documents.select("*", each_run).withColumn("ticket", uniform(seed, "run_id", identity))
+
+
+def _draw(
+    issued: DataFrame, runs: Sequence[tuple[int, int]], population: int, identity: str
+) -> DataFrame:
+    """Rank each run's tickets under a cutoff, which is raised in the rare case of too few."""
+    wanted = [max(0, min(k, population)) for _, k in runs]
+    margin = 1
+    while True:
+        low = issued.where(F.col("ticket") * population < margin * (2.0 * F.col("k") + 50))
+        ranked = top_rows(low, ["run_id"], ["ticket", identity], max(wanted, default=0))
+        drawn = hold(ranked.where(F.col("rank") <= F.col("k")), _ID_BYTES, "draws")
+        if 50 * margin >= population or drawn.count() == sum(wanted):
+            return drawn
+        margin *= 4
 
 
 def farthest_first(

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import docflock
+from docflock.functions.chance import uniform
+from docflock.operators import seeding
 from docflock.operators.seeding import farthest_first
 from docflock.queries import seeds
 from tests.comparison import assert_same_rows, rows_of
@@ -35,6 +37,28 @@ def test_a_run_draws_k_documents_or_all(spark, population, k):
     assert len({row.doc_id for row in rows}) == len(rows)
 
 
+@pytest.mark.parametrize("runs_per_scan", [1, 100])
+def test_far_apart_run_ids_make_one_ticket_each_and_the_lowest_win(
+    spark, monkeypatch, runs_per_scan
+):
+    issued, issue = [], seeding.tickets
+    monkeypatch.setattr(seeding, "tickets", lambda *a: issued.append(issue(*a)) or issued[-1])
+    monkeypatch.setattr(seeding, "_RUNS_PER_SCAN", runs_per_scan)
+    everyone, wanted = documents(spark, 500), [(0, 4), (20_000, 60)]
+
+    drawn = docflock.sample_centroids(everyone, spark.createDataFrame(wanted, "run_id long, k int"))
+
+    assert sum(tickets.count() for tickets in issued) == 2 * 500
+    expected = [
+        (run_id, place, row.doc_id)
+        for run_id, k in wanted
+        for place, row in enumerate(
+            everyone.orderBy(uniform(0, F.lit(run_id).cast("long"), "doc_id")).take(k)
+        )
+    ]
+    assert_same_rows(drawn.select("run_id", "cluster_id", "doc_id"), expected)
+
+
 def test_strict_lookup_names_the_unknown_id(spark, odd_folder):
     with pytest.raises(ValueError, match="run 1 names the unknown document 'gone'"):
         seeds.run_seed_lookup(spark, odd_folder, strict=True)
