@@ -44,7 +44,7 @@ def silhouettes(
     """
     cluster = [key, "cluster_id"]
     directed = vectors.where(is_nonzero("features"))
-    members = _measured(assign_clusters(unit_length(directed, width), centroids, width, key))
+    members = _measured(assign_clusters(unit_length(directed), centroids, width, key))
     means = materialize(mean_vectors(members, cluster, width), "means")
     compared = join_lookup(
         rival_clusters(directed, centroids, width, key, unit_means=means),
@@ -52,6 +52,7 @@ def silhouettes(
         cluster,
         "cluster_size",
         [identity],
+        expect_few=True,
     )
     size = F.col("cluster_size")
     # The mean over the own cluster includes the vector itself, at distance 0.
@@ -77,7 +78,7 @@ def separation(
     cluster = [key, "cluster_id"]
     spreads = _measured(assign_clusters(vectors.select("features"), centroids, width, key))
     spreads = spreads.groupBy(*cluster).agg(F.avg("distance").alias("spread"))
-    directions = unit_length(centroids.select(*cluster, F.col("centroid").alias("features")), width)
+    directions = unit_length(centroids.select(*cluster, F.col("centroid").alias("features")))
     clusters = number_rows(spreads.join(directions, cluster), [key], ["cluster_id"], "number")
     every_page = F.sequence(F.lit(0), F.floor((F.col("group_size") - 1) / _RIVALS_PER_PAGE))
     pages = clusters.groupBy(key, F.floor(F.col("number") / _RIVALS_PER_PAGE).alias("page")).agg(
@@ -134,7 +135,8 @@ def outliers(
     members = materialize(_measured(assignments).drop("features"), "members")
     threshold = (F.avg("distance") + deviations * F.stddev_pop("distance")).alias("threshold")
     limits = members.groupBy(*cluster).agg(threshold, F.count("*").alias("_rows"))
-    compared = join_lookup(members, limits, cluster, "_rows", [identity]).drop("_rows")
+    compared = join_lookup(members, limits, cluster, "_rows", [identity], expect_few=True)
+    compared = compared.drop("_rows")
     return compared.where(F.col("distance") - F.col("threshold") > NEGLIGIBLE)
 
 

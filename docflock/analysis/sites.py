@@ -56,14 +56,14 @@ def off_topic(
     """The vectors that are over ``margin`` closer to another site's centroid than to their own."""
     centroids = site_centroids(vectors, width)
     own_ids = _site_names(centroids, "cluster_id", "site")
-    members = join_lookup(vectors, own_ids, ["site"], "cluster_size", [identity])
+    members = join_lookup(vectors, own_ids, ["site"], "cluster_size", [identity], expect_few=True)
     strays = (
         rival_clusters(members.drop("cluster_size"), centroids, width, tie="first", decimals=9)
         .where(F.col("own_distance") - F.col("rival_distance") > margin)
         .withColumnRenamed("rival_distance", "best_distance")
     )
     names = _site_names(centroids, "rival_id", "best_site")
-    named = join_lookup(strays, names, ["rival_id"], "cluster_size", [identity])
+    named = join_lookup(strays, names, ["rival_id"], "cluster_size", [identity], expect_few=True)
     return named.select(identity, "site", "best_site", "own_distance", "best_distance")
 
 
@@ -81,7 +81,7 @@ class SiteClassifier:
     def fit(cls, documents: DataFrame, width: int = CLASSIFIER_WIDTH) -> SiteClassifier:
         counted = term_counts(documents.select("site", "content"), width, words)
         corpus = corpus_of_counts(materialize(counted, "counts"), width)
-        return cls(Model(corpus.weights, site_centroids(unit_length(corpus.vectors, width), width)))
+        return cls(Model(corpus.weights, site_centroids(unit_length(corpus.vectors), width)))
 
     def save(self, folder: str) -> None:
         self.model.save(folder)
@@ -99,7 +99,9 @@ class SiteClassifier:
         assigned = assign_clusters(vectors, centroids, weights.width, tie="first")
         names = _site_names(centroids, "cluster_id", "predicted_site")
         carried = [name for name in documents.columns if name != "content"]
-        named = join_lookup(assigned, names, ["cluster_id"], "cluster_size", [identity])
+        named = join_lookup(
+            assigned, names, ["cluster_id"], "cluster_size", [identity], expect_few=True
+        )
         return named.select(*carried, "predicted_site")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from docflock.kernels.blocks import SAFE_LENGTHS
 from docflock.kernels.codebook import NEGLIGIBLE
 
 DEFAULT_WIDTH = 50
@@ -37,26 +38,59 @@ def defect(column: str, width: int) -> Column:
     )
 
 
-def is_nonzero(column: str) -> Column:
+def is_nonzero(column: Column | str) -> Column:
     """Whether a dense vector has a direction."""
     return (F.array_max(column) > 0) | (F.array_min(column) < 0)
 
 
+def _folded_dot(left: Column | str, right: Column | str) -> Column:
+    products = F.zip_with(left, right, lambda x, y: x * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def dot(left: str, right: str, width: int) -> Column:
     if width > _MAX_SPELLED_OUT_WIDTH:
-        products = F.zip_with(left, right, lambda x, y: x * y)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+        return _folded_dot(left, right)
     return F.expr(" + ".join(f"`{left}`[{dim}] * `{right}`[{dim}]" for dim in range(width)))
 
 
+def _largest(values: Column | str) -> Column:
+    return F.greatest(F.array_max(values), -F.array_min(values))
+
+
+def magnitude(values: Column | str) -> Column:
+    """A power of two near an array's largest absolute entry; 1 if there is none above zero.
+
+    Dividing by it is exact, and brings the squares of any finite vector into range.
+    """
+    largest = _largest(values)
+    exponent = F.least(F.floor(F.log2(largest)), F.lit(1023))
+    return F.when(largest > 0, F.pow(F.lit(2.0), exponent)).otherwise(1.0)
+
+
+def _rescaled(column: str) -> Column:
+    scales = F.array_repeat(magnitude(column), F.size(column))
+    return F.zip_with(column, scales, lambda value, scale: value / scale)
+
+
+def _is_safe(column: str) -> Column:
+    return _largest(column).between(*SAFE_LENGTHS)
+
+
 def norm(column: str, width: int) -> Column:
-    """The Euclidean length of a dense vector."""
-    return F.sqrt(dot(column, column, width))
+    """The Euclidean length of a dense vector, even if its squares would overflow or vanish."""
+    rescaled = _rescaled(column)
+    careful = magnitude(column) * F.sqrt(_folded_dot(rescaled, rescaled))
+    return F.when(_is_safe(column), F.sqrt(dot(column, column, width))).otherwise(careful)
 
 
 def cosine_distance(left: str, right: str, width: int = DEFAULT_WIDTH) -> Column:
     """One minus the cosine of two dense vectors; null if either is missing or all zero."""
-    return 1 - F.try_divide(dot(left, right, width), norm(left, width) * norm(right, width))
+    lengths = F.sqrt(dot(left, left, width)) * F.sqrt(dot(right, right, width))
+    plain = F.try_divide(dot(left, right, width), lengths)
+    a, b = _rescaled(left), _rescaled(right)
+    careful = F.try_divide(_folded_dot(a, b), F.sqrt(_folded_dot(a, a) * _folded_dot(b, b)))
+    return 1 - F.when(_is_safe(left) & _is_safe(right), plain).otherwise(careful)
 
 
 def denoised(distance: Column) -> Column:

@@ -6,13 +6,13 @@ import numpy as np
 import pyarrow as pa
 
 # Lengths outside this range lose precision, or overflow, when their squares are summed.
-_SAFE_LENGTHS = (1e-150, 1e150)
+SAFE_LENGTHS = (1e-150, 1e150)
 
 
 def row_norms(matrix: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore", under="ignore"):
         norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-    extreme = (norms < _SAFE_LENGTHS[0]) | (norms > _SAFE_LENGTHS[1])
+    extreme = (norms < SAFE_LENGTHS[0]) | (norms > SAFE_LENGTHS[1])
     norms[extreme] = np.hypot.reduce(matrix[extreme], axis=1, initial=0.0)
     return norms
 
@@ -86,8 +86,9 @@ class SparseBlock:
             raise ValueError(f"every dimension must lie between 0 and {width - 1}")
         values = vectors.items.to_numpy(zero_copy_only=False)[entries].astype(np.float64)
         sizes = np.diff(offsets)
-        owners = np.repeat(np.arange(len(sizes)), sizes)
-        return cls(np.sqrt(np.bincount(owners, values**2, len(sizes))), values, dims, sizes)
+        norms, starts = np.zeros(len(sizes)), offsets[:-1] - offsets[0]
+        norms[sizes > 0] = np.hypot.reduceat(np.abs(values), starts[sizes > 0])
+        return cls(norms, values, dims, sizes)
 
     @staticmethod
     def to_arrow(matrix: np.ndarray) -> pa.Array:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docflock.functions.vectors import DEFAULT_WIDTH, defect, is_sparse, norm
+from docflock.functions.vectors import DEFAULT_WIDTH, defect, is_sparse, magnitude
 
 
 def usable_vectors(
@@ -22,20 +22,23 @@ def unusable_vectors(
     return table.withColumn("reason", defect(column, width)).where(F.col("reason").isNotNull())
 
 
-def unit_length(vectors: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Scale ``features`` to length 1. All-zero vectors stay as they are."""
-    if is_sparse(vectors, "features"):
-        squares = F.aggregate(F.map_values("features"), F.lit(0.0), lambda total, x: total + x * x)
-        length = F.sqrt(squares)
-        scaled = F.transform_values("features", lambda _, value: value / F.col("_length"))
-    else:
-        length = norm("features", width)
-        scaled = F.transform("features", lambda value: value / F.col("_length"))
-    return (
-        vectors.withColumn("_length", length)
-        .withColumn("features", F.when(F.col("_length") > 0, scaled).otherwise(F.col("features")))
-        .drop("_length")
-    )
+def unit_length(vectors: DataFrame) -> DataFrame:
+    """Scale ``features`` of any magnitude to length 1. All-zero vectors stay as they are."""
+    sparse = is_sparse(vectors, "features")
+    values = F.map_values("features") if sparse else F.col("features")
+    scale = F.col("_scale")
+
+    def divide(squares: Column) -> Column:
+        length = F.when(squares > 0, F.sqrt(squares)).otherwise(1.0)
+        return F.transform(values, lambda value: value / scale / length)
+
+    def add_square(squares: Column, value: Column) -> Column:
+        return squares + (value / scale) * (value / scale)
+
+    units = F.aggregate(values, F.lit(0.0), add_square, divide)
+    scaled = F.map_from_arrays(F.map_keys("features"), units) if sparse else units
+    measured = vectors.withColumn("_scale", magnitude(values))
+    return measured.withColumn("features", scaled).drop("_scale")
 
 
 def coordinates(table: DataFrame, column: str, name: str = "value") -> DataFrame:
