@@ -9,6 +9,8 @@ from docflock.functions.vectors import NEGLIGIBLE
 from docflock.operators.sizing import join_lookup
 from docflock.storage.scratch import materialize
 
+PAIR_COUNTS = ("pairs_a", "pairs_b", "pairs_both")
+
 
 def best_runs(scores: DataFrame) -> DataFrame:
     """The best run for each number of clusters, its ``gain`` over the next fewer, and the elbow.
@@ -94,7 +96,8 @@ def adjusted_rand(labelled: DataFrame, runs: DataFrame) -> DataFrame:
     """For each two ``runs``: the pairs of vectors that they put together, and how far they agree.
 
     ``labelled`` holds each vector's ``labels``, and ``runs`` one column of run keys. Pairs are
-    counted from the sizes of the clusters and of their intersections, and are never formed.
+    counted from the sizes of the clusters and of their intersections, and are never formed. The
+    counts are exact decimals, because a cluster of 4.3 billion vectors would overflow a long.
     """
     # Labels that no vector has make every two runs appear, even when there are no vectors.
     unused = F.collect_set(F.struct("run", F.lit(None).cast("bigint").alias("cluster_id")))
@@ -125,5 +128,11 @@ def adjusted_rand(labelled: DataFrame, runs: DataFrame) -> DataFrame:
     index = F.when((in_a == in_b) & ((in_a == 0) | (in_a == in_all)), 1.0).otherwise(
         (in_both - expected) / ((in_a + in_b) / 2 - expected)
     )
-    counts = (F.col(name).try_cast("bigint") for name in ("pairs_a", "pairs_b", "pairs_both"))
+    counts = (F.col(name).cast("decimal(38, 0)") for name in PAIR_COUNTS)
     return pairs.select(*both, *counts, index.alias("adjusted_rand"))
+
+
+def as_long(count: str) -> Column:
+    """A decimal count as a long. One that does not fit is an error, with or without ANSI mode."""
+    overflow = F.raise_error(F.format_string(f"{count} is %s, which does not fit a long", count))
+    return F.when(F.col(count) > 2**63 - 1, overflow).otherwise(F.col(count).cast("bigint"))

@@ -81,11 +81,15 @@ def cluster_separation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clustering_agreement(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how far any two sets group the vectors alike, by the adjusted Rand index."""
+    """Measure how far any two sets group the vectors alike, by the adjusted Rand index.
+
+    A pair count beyond a long is an error here; ``agreement.adjusted_rand`` has no such limit.
+    """
     vectors, sets = _vectors_and_sets(spark, folder)
     labelled = assignment.cluster_labels(vectors, sets, key=SET)
     compared = agreement.adjusted_rand(labelled, sets.select(SET))
-    return compared.withColumnsRenamed({"run_a": "set_a", "run_b": "set_b"})
+    counts = {name: agreement.as_long(name) for name in agreement.PAIR_COUNTS}
+    return compared.withColumns(counts).withColumnsRenamed({"run_a": "set_a", "run_b": "set_b"})
 
 
 def ambiguous_documents(spark: SparkSession, folder: str) -> DataFrame:
