@@ -18,13 +18,7 @@ from pyspark.sql import functions as F
 from docflock.functions.vectors import DEFAULT_WIDTH, denoised
 from docflock.kernels.codebook import RIVAL_FIELDS, TIE_MARGIN, Codebook, Search
 from docflock.operators.ranking import number_rows
-from docflock.operators.sizing import (
-    BROADCAST_LIMIT_SETTING,
-    broadcast_limit,
-    collect_if_small,
-    join_lookup,
-    vector_bytes,
-)
+from docflock.operators.sizing import broadcast_limit, collect_if_small, join_lookup, vector_bytes
 from docflock.storage.scratch import materialize
 
 TIE_RULES = ("first", "last")
@@ -120,6 +114,16 @@ def rival_clusters(
     )
 
 
+def numbered_vectors(vectors: DataFrame) -> DataFrame:
+    """Store vectors with the row numbers that a search in tiles needs, unless they have them.
+
+    Whoever searches the same vectors again and again should do this once beforehand.
+    """
+    if "_row" in vectors.columns:
+        return vectors
+    return materialize(vectors.withColumn("_row", F.monotonically_increasing_id()), "vectors")
+
+
 def _one_row_per_run(matched: DataFrame, key: str) -> DataFrame:
     carried = [name for name in matched.columns if name not in ("_matches", key, *RIVAL_FIELDS)]
     # The outer form keeps the optimizer from searching a second time for an emptiness filter.
@@ -156,9 +160,6 @@ def _matches(
         nearest = F.arrow_udf(nearest_in_batch, f"array<struct<{entry}>>")
         return vectors.withColumn("_matches", nearest(*inputs.values()))
 
-    if vectors.isStreaming:
-        raise ValueError(f"a stream needs centroids that fit {BROADCAST_LIMIT_SETTING}")
-
     def nearest_in_tile(rows: pa.Table, page: pa.Table) -> pa.Table:
         columns = {argument: rows[name].combine_chunks() for argument, name in inputs.items()}
         found = search(Codebook(*Codebook.arrays(page, key, width), averaged), **columns)
@@ -166,7 +167,7 @@ def _matches(
         return pa.Table.from_struct_array(found.flatten()).append_column("_row", owners)
 
     centroids = centroids.select(key, "cluster_id", "centroid")
-    rows = materialize(vectors.withColumn("_row", F.monotonically_increasing_id()), "vectors")
+    rows = numbered_vectors(vectors)
     left, right = _tiles(rows.select("_row", *inputs.values()), centroids, width, key)
     per_page = (
         left.groupBy("_page", "_tile")
@@ -194,7 +195,7 @@ def _tiles(
         run_sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"))
         pages = paged.groupBy(key).agg(F.sequence(F.min("_page"), F.max("_page")).alias("_pages"))
         routes = materialize(run_sizes.join(pages, key, "left"), "routes")
-        routed = join_lookup(rows, routes, [key], "_rows", ["_row"])
+        routed = join_lookup(rows, routes, [key], "_rows", ["_row"], expect_few=True)
     else:
         every_page = F.sequence(F.lit(0).cast("bigint"), F.lit((paged.count() - 1) // per_page))
         routes = rows.agg(F.count("*").alias("_rows")).withColumn("_pages", every_page)
@@ -207,7 +208,7 @@ def _tiles(
     )
     tiles = F.greatest(F.ceil(F.col("_rows") / VECTORS_PER_TILE), F.lit(1))
     routed = routed.select(*rows.columns, F.explode("_pages").alias("_page"))
-    left = join_lookup(routed, loads, ["_page"], "_rows", ["_row"])
+    left = join_lookup(routed, loads, ["_page"], "_rows", ["_row"], expect_few=True)
     right = paged.join(loads, "_page")
     return (
         left.withColumn("_tile", F.pmod(F.xxhash64("_row"), tiles)).drop("_rows"),

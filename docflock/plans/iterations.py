@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from docflock.functions.vectors import NEGLIGIBLE, is_sparse
 from docflock.kernels.blocks import DenseBlock, SparseBlock, block_of, group_rows
 from docflock.kernels.codebook import Codebook, Tally
-from docflock.operators.assignment import assign_clusters, check_tie
+from docflock.operators.assignment import assign_clusters, check_tie, numbered_vectors
 from docflock.operators.centroids import centroid_shift, default_tolerance, update_centroids
 from docflock.operators.sums import sum_over_partitions
 from docflock.settings import temporarily
@@ -158,8 +158,12 @@ def _tally(blocks: DataFrame, partitions: int, layout: type, book: Codebook, tie
 def joined_steps(
     vectors: DataFrame, centroids: DataFrame, width: int, rules: FitRules, done: int
 ) -> Iterator[DataFrame]:
-    """Iterate with any number of centroids, which stay a distributed table throughout."""
-    iteration = done
+    """Iterate with any number of centroids, which stay a distributed table throughout.
+
+    The vectors are stored once, before the first iteration, and without their other columns.
+    """
+    own_run = ["run_id"] if "run_id" in vectors.columns else []
+    vectors, iteration = numbered_vectors(vectors.select(*own_run, "features")), done
     while not centroids.isEmpty():
         iteration += 1
         began = time.perf_counter()

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +13,14 @@ from pyspark.sql import functions as F
 from docflock.functions.chance import uniform
 from docflock.functions.vectors import DEFAULT_WIDTH, NEGLIGIBLE, is_nonzero
 from docflock.operators.assignment import assign_clusters
-from docflock.operators.features import hashed_tf, with_terms
+from docflock.operators.features import (
+    apply_idf,
+    fit_idf,
+    hashed_tf,
+    to_dense,
+    to_sparse,
+    with_terms,
+)
 from docflock.operators.seeding import sample_centroids, seed_centroids
 from docflock.operators.sizing import join_lookup
 from docflock.plans.clustering import (
@@ -22,7 +31,7 @@ from docflock.plans.clustering import (
     fit_runs,
 )
 from docflock.plans.iterations import FitRules
-from docflock.plans.vectorize import MAX_DENSE_WIDTH, corpus_of_counts
+from docflock.plans.vectorize import MAX_DENSE_WIDTH
 from docflock.storage.scratch import materialize
 
 _UNSPLIT = -1
@@ -46,7 +55,9 @@ def cluster_each_group(
     outcomes = clustering.clusters.groupBy("run_id").agg(
         F.max("iterations").alias("iterations"), F.sum("cluster_size").alias("_rows")
     )
-    members = join_lookup(clustering.assignments, outcomes, ["run_id"], "_rows", [order_by])
+    members = join_lookup(
+        clustering.assignments, outcomes, ["run_id"], "_rows", [order_by], expect_few=True
+    )
     return members.drop("_rows").withColumnRenamed("run_id", group)
 
 
@@ -90,7 +101,7 @@ def bisect(
         members = materialize(clustering.assignments.select(order_by, "features", child), "level")
     paths = members.select(order_by, F.col("run_id").alias("path"))
     sizes = paths.groupBy("path").agg(F.count("*").alias("leaf_size"))
-    return join_lookup(paths, sizes, ["path"], "leaf_size", [order_by])
+    return join_lookup(paths, sizes, ["path"], "leaf_size", [order_by], expect_few=True)
 
 
 def fit_on_sample(
@@ -152,27 +163,35 @@ def fit_widths(
 ) -> Clustering:
     """Vectorise and cluster ``documents`` at several widths; each width is a ``run_id``.
 
-    The text is read once. The vectors are padded with zeros to one width, which changes no
-    distance, so that all widths advance in the same fit.
+    The text is read once. The vectors are padded with zeros to one width, or kept sparse if that
+    is large. Neither changes a distance, so all widths with one tolerance advance in the same fit.
     """
     widest = max(widths)
-    if widest > MAX_DENSE_WIDTH or len({rules.tolerance(width) for width in widths}) > 1:
-        raise ValueError(f"widths must share one tolerance and be at most {MAX_DENSE_WIDTH}")
     terms = with_terms(documents)
     carried = [name for name in terms.columns if name != "terms"]
     for width in set(widths):
         terms = hashed_tf(terms, width, f"counts_{width}")
     counted = materialize(terms.drop("terms"), "counts")
 
-    vectors, starts = [], []
+    vectors, starts = {}, {}
     for width in sorted(set(widths)):
         counts = counted.select(*carried, F.col(f"counts_{width}").alias("counts"))
-        padded = corpus_of_counts(counts, width).vectors.withColumn(
-            "features", F.concat("features", F.array_repeat(F.lit(0.0), widest - width))
-        )
+        weighted = apply_idf(counts, fit_idf(counts, width))
+        if widest > MAX_DENSE_WIDTH:
+            padded = to_sparse(weighted)
+        else:
+            zeros = F.array_repeat(F.lit(0.0), widest - width)
+            padded = to_dense(weighted).withColumn("features", F.concat("features", zeros))
         seeds = seed_centroids(padded, seed_ids, order_by, widest)
-        vectors.append(padded.withColumn("run_id", F.lit(width)))
-        starts.append(seeds.withColumn("run_id", F.lit(width)))
-    return fit_runs(
-        reduce(DataFrame.unionByName, vectors), reduce(DataFrame.unionByName, starts), widest, rules
-    )
+        vectors[width] = padded.withColumn("run_id", F.lit(width))
+        starts[width] = seeds.withColumn("run_id", F.lit(width))
+
+    def union(tables: Iterable[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, tables)
+
+    steps = []
+    for tolerance, alike in groupby(vectors, rules.tolerance):
+        members, seeds = zip(*((vectors[width], starts[width]) for width in alike))
+        fit = fit_runs(union(members), union(seeds), widest, replace(rules, tol=tolerance))
+        steps.append(fit.steps)
+    return Clustering(union(vectors.values()), union(steps), widest, rules)

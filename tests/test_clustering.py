@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 import docflock
 from docflock import FitRules
+from docflock.analysis.agreement import as_long
+from docflock.analysis.quality import silhouettes
+from docflock.functions.vectors import norm
 from docflock.kernels.blocks import DenseBlock, SparseBlock
 from docflock.operators.sizing import BROADCAST_LIMIT_SETTING, vector_bytes
+from docflock.operators.vectors import unit_length
 from docflock.plans import iterations
-from docflock.plans.variants import bisect, cluster_each_group
-from docflock.queries import fits
+from docflock.plans.variants import bisect, cluster_each_group, fit_widths
+from docflock.queries import fits, inputs
+from docflock.storage import scratch
 from tests.brute_force.basics import Record, kmeans
 from tests.comparison import assert_same_rows, rows_of
 
@@ -159,3 +164,61 @@ def test_the_sample_embeddings_give_the_known_clusters(spark, sample_folder):
     assert Counter(row.cluster_id for row in members) == dict(enumerate([84, 72, 81, 89, 94, 80]))
     assert sum(row.distance**2 for row in members) == pytest.approx(289.374008)
     assert members[0].iterations == 8
+
+
+def test_many_wide_centroids_store_the_corpus_once_for_all_iterations(spark, monkeypatch):
+    rng, used = np.random.default_rng(3), np.arange(40) * 1600
+    points = {f"p{n:03d}": rng.poisson(0.3, 40) * rng.random(40) for n in range(500)}
+    items = [Record(doc_id=name, features=vector) for name, vector in points.items()]
+    expected = kmeans(items, items[:150], max_iter=3)
+    rows = [(n, dict(zip(used[v > 0].tolist(), v[v > 0].tolist()))) for n, v in points.items()]
+    vectors = spark.createDataFrame(rows, "doc_id string, features map<int, double>")
+    stored, store = [], scratch.store
+    monkeypatch.setattr(scratch, "store", lambda *both: stored.append(store(*both)) or stored[-1])
+
+    seeds = vectors.where("doc_id < 'p150'")
+    clustering = docflock.fit_clusters(vectors, seeds, (), 65_536, FitRules(max_iter=3))
+
+    assert clustering.scores.first().iterations == expected.iterations > 1
+    assert sum(table.count() >= len(rows) for table in stored) == 1
+    assert_same_rows(
+        clustering.assignments.select("doc_id", "cluster_id", "distance"),
+        [(member.doc_id, member.cluster, member.distance) for member in expected.members],
+    )
+
+
+def test_narrow_and_wide_widths_fit_together_as_they_do_alone(spark, odd_folder):
+    texts = inputs.post_texts(spark, odd_folder, "post_row", "doc_id")
+    seed_ids, expected = inputs.seed_ids(spark, odd_folder), []
+    for width in (8, 2048):
+        vectors = docflock.vectorize(texts, width).vectors
+        alone = docflock.fit_clusters(vectors, seed_ids, ["post_row"], width)
+        expected += rows_of(alone.scores.withColumn("run_id", F.lit(width)))
+    assert_same_rows(fit_widths(texts, seed_ids, ["post_row"], [2048, 8]).scores, expected)
+
+
+@pytest.mark.parametrize("scale", [1e160, 1e-170])
+def test_extreme_magnitudes_change_no_norm_assignment_or_silhouette(spark, scale):
+    points = random_points(30, 6)
+    factors = {name: scale if n % 3 == 0 else 1.0 for n, name in enumerate(points)}
+    plain = table_of(spark, points)
+    scaled = table_of(spark, {name: factors[name] * points[name] for name in points})
+    centroids = docflock.seed_centroids(plain, plain.limit(3), (), 6)
+
+    for name, length in scaled.select("doc_id", norm("features", 6)).collect():
+        assert length / factors[name] == pytest.approx(np.linalg.norm(points[name]))
+    for result in (
+        lambda table: docflock.fit_runs(unit_length(table), centroids, 6).assignments,
+        lambda table: silhouettes(table, centroids, "doc_id", 6),
+        lambda table: table.withColumn("other", F.reverse("features")).select(
+            "doc_id", docflock.cosine_distance("features", "other", 6)
+        ),
+    ):
+        assert_same_rows(result(scaled).drop("features"), rows_of(result(plain).drop("features")))
+
+
+def test_a_pair_count_beyond_a_long_is_an_error_and_never_null(spark, configure):
+    configure("spark.sql.ansi.enabled", False)
+    counts = spark.sql(f"SELECT CAST({2**63} AS decimal(38, 0)) AS pairs")
+    with pytest.raises(Exception, match="does not fit a long"):
+        counts.select(as_long("pairs")).collect()
