@@ -6,8 +6,11 @@ import numpy as np
 
 from docflock.kernels.blocks import SparseBlock
 
-_STEPS = 15
-_DOCUMENTS_PER_STRETCH = 128
+_DOCUMENTS_PER_STRETCH = 256
+
+# A document's mixture has settled when these many steps move no weight by more than the tolerance.
+_STEPS_PER_TEST = 4
+_TOLERANCE = 5e-3
 
 # Every document's prior count of each topic.
 _TOPIC_PRIOR = 0.1
@@ -19,20 +22,30 @@ def infer_mixtures(
     """A row of topic weights per document. ``topics`` has a row of word probabilities per topic.
 
     Each step shares every word out among the topics, and then re-estimates the weights from those
-    shares. The last shares are added to ``usage``, which is shaped like ``topics``.
+    shares, until they settle. The last shares are added to ``usage``, shaped like ``topics``.
     """
-    mixtures = np.ones((len(topics), len(counts.sizes)))
+    mixtures = np.full((len(topics), len(counts.sizes)), 1 / len(topics))
     worded = np.flatnonzero(counts.sizes)
     for start in range(0, len(worded), _DOCUMENTS_PER_STRETCH):
-        rows = worded[start : start + _DOCUMENTS_PER_STRETCH]
-        part, weights = counts.take(rows), mixtures[:, rows]
-        likelihoods = topics.take(part.dims, axis=1)
-        for _ in range(_STEPS):
-            shares = np.repeat(weights, part.sizes, axis=1) * likelihoods
-            shares *= part.values / shares.sum(axis=0)
-            weights = np.add.reduceat(shares, part.starts, axis=1) + _TOPIC_PRIOR
-        mixtures[:, rows] = weights
+        rows = moving = worded[start : start + _DOCUMENTS_PER_STRETCH]
+        while len(moving):
+            part, weights = counts.take(moving), mixtures[:, moving]
+            likelihoods = topics.take(part.dims, axis=1)
+            for _ in range(_STEPS_PER_TEST):
+                shares = _shares(part, weights, likelihoods)
+                weights = np.add.reduceat(shares, part.starts, axis=1) + _TOPIC_PRIOR
+            weights /= weights.sum(axis=0)
+            moved = np.abs(weights - mixtures[:, moving]).max(axis=0) > _TOLERANCE
+            mixtures[:, moving], moving = weights, moving[moved]
         if usage is not None:
+            part = counts.take(rows)
+            shares = _shares(part, mixtures[:, rows], topics.take(part.dims, axis=1))
             for used, share in zip(usage, shares):
                 np.add.at(used, part.dims, share)
-    return (mixtures / mixtures.sum(axis=0)).T
+    return mixtures.T
+
+
+def _shares(part: SparseBlock, weights: np.ndarray, likelihoods: np.ndarray) -> np.ndarray:
+    shares = np.repeat(weights, part.sizes, axis=1) * likelihoods
+    shares *= part.values / shares.sum(axis=0)
+    return shares

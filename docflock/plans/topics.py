@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from docflock.functions.text import words
 from docflock.kernels.blocks import DenseBlock, block_of
 from docflock.kernels.mixtures import infer_mixtures
-from docflock.operators.features import bucket_values, hashed_tf, used_buckets, with_terms
-from docflock.operators.sizing import broadcast_limit, vector_bytes
+from docflock.operators.centroids import mean_vectors
+from docflock.operators.features import bucket_values, hashed_tf, with_terms
+from docflock.operators.ranking import top_rows
 from docflock.operators.sums import sum_over_partitions
 from docflock.operators.vectors import coordinates, unit_length
 from docflock.plans.iterations import FitRules
@@ -38,11 +39,14 @@ _WORD_PRIOR = 1e-3
 class Topics:
     """``mixtures`` has the documents' columns with (topic_id, weight), the weights adding up to 1.
 
-    ``words`` has each topic's leading words as (topic_id, rank, term, probability).
+    ``words`` has each topic's leading words as (topic_id, rank, term, probability). The fit took
+    ``passes`` over the documents, and has ``converged`` unless it was told to stop before.
     """
 
     mixtures: DataFrame
     words: DataFrame
+    passes: int
+    converged: bool
 
 
 def fit_topics(
@@ -50,32 +54,36 @@ def fit_topics(
     count: int = 8,
     words_per_topic: int = 10,
     width: int = 2**15,
-    passes: int = 8,
+    tol: float = 0.005,
+    max_passes: int | None = None,
     seed: int = 0,
 ) -> Topics:
     """Learn ``count`` topics from ``content``, with every document in every pass.
 
-    Words are hashed, so the model's size is fixed while no word is dropped. A document without
-    words gets an even mixture.
+    The fit has converged when a pass moves no more than the share ``tol`` of all word occurrences
+    to other topics. Words are hashed, so no word is dropped, while the model that tasks receive
+    takes 8 x ``count`` x ``width`` bytes whatever the data. A document without words gets an even
+    mixture.
     """
-    if count * vector_bytes(width) > broadcast_limit(documents.sparkSession):
-        raise ValueError(f"{count} topics of width {width} do not fit the broadcast limit")
+    if not tol > 0:
+        raise ValueError(f"tol must be positive, not {tol}")
     hashed = hashed_tf(hashed_tf(with_terms(documents, words), _START_WIDTH), width, "bag")
-    stored = materialize(hashed.withColumn("terms", F.array_distinct("terms")), "counts")
-    counted = stored.withColumn("bag", bucket_values("bag"))
+    counted = materialize(hashed, "counts").withColumn("bag", bucket_values("bag"))
 
-    topics = _as_probabilities(_cluster_usage(counted, count, width, seed))
-    bags = counted.select("bag")
-    for _ in range(passes):
-        topics = _as_probabilities(_expected_usage(bags, topics))
+    usage, bags = _cluster_usage(counted, count, width, seed), counted.select("bag")
+    passes, converged = 0, False
+    while not converged and passes != max_passes:
+        before, usage = usage, _expected_usage(bags, _as_probabilities(usage))
+        passes, converged = passes + 1, bool(np.abs(usage - before).sum() <= 2 * tol * usage.sum())
+    topics = _as_probabilities(usage)
 
     def mixtures_of(batch: pa.Array) -> pa.Array:
         return DenseBlock.to_arrow(infer_mixtures(block_of(batch, width), topics))
 
     mixed = counted.withColumn("mixture", F.arrow_udf(mixtures_of, "array<double>")("bag"))
     weights = coordinates(mixed.drop("terms", "counts", "bag"), "mixture", "weight")
-    leading = _leading_words(counted, topics, words_per_topic)
-    return Topics(weights.withColumnRenamed("dim", "topic_id"), materialize(leading, "topics"))
+    leading = materialize(_leading_words(mixed, count, words_per_topic), "topics")
+    return Topics(weights.withColumnRenamed("dim", "topic_id"), leading, passes, converged)
 
 
 def _as_probabilities(usage: np.ndarray) -> np.ndarray:
@@ -86,7 +94,7 @@ def _as_probabilities(usage: np.ndarray) -> np.ndarray:
 def _cluster_usage(counted: DataFrame, count: int, width: int, seed: int) -> np.ndarray:
     """How often the members of each of ``count`` clusters use each bucket."""
     corpus = corpus_of_counts(counted.select("counts", "bag"), _START_WIDTH)
-    vectors = materialize(unit_length(corpus.vectors, _START_WIDTH), "units")
+    vectors = materialize(unit_length(corpus.vectors), "units")
     fit = best_of_random_starts(vectors, count, seed=seed, width=_START_WIDTH, rules=_START_RULES)
     sums = (
         fit.assignments.select("cluster_id", F.explode("bag"))
@@ -111,19 +119,20 @@ def _expected_usage(bags: DataFrame, topics: np.ndarray) -> np.ndarray:
     return sum_over_partitions(bags, usage_in, topics.shape, bags.rdd.getNumPartitions())
 
 
-def _leading_words(counted: DataFrame, topics: np.ndarray, count: int) -> DataFrame:
-    """The buckets that are likely in a topic and less so in the others, by their commonest word."""
-    relevance = topics * (topics / topics.mean(axis=0))
-    buckets = np.argsort(-relevance, axis=1, kind="stable")[:, :count]
-    topic_ids, places = np.indices(buckets.shape, np.int32).reshape(2, -1)
-    columns = {"topic_id": topic_ids, "rank": places + 1, "bucket": buckets.ravel()}
-    leading = pa.table({**columns, "probability": topics[topic_ids, buckets.ravel()]})
+def _leading_words(mixed: DataFrame, topics: int, count: int) -> DataFrame:
+    """The words that are likely in a topic and less so in the others.
 
-    vocabulary = counted.select(F.explode("terms").alias("term")).groupBy("term").count()
-    names = (
-        hashed_tf(vocabulary.withColumn("terms", F.array("term")), topics.shape[1])
-        .groupBy(used_buckets()[0].alias("bucket"))
-        .agg(F.min_by("term", F.struct(-F.col("count"), "term")).alias("term"))
-    )
-    named = counted.sparkSession.createDataFrame(leading).join(names, "bucket")
-    return named.select("topic_id", "rank", "term", "probability")
+    Each occurrence of a word counts towards the topics by its document's mixture. These are real
+    words and not buckets, so words whose hashes collide are told apart.
+    """
+    occurrences = mixed.select(F.explode("terms").alias("term"), F.col("mixture").alias("features"))
+    usage = F.transform("centroid", lambda share: share * F.col("cluster_size")).alias("usage")
+    used = materialize(mean_vectors(occurrences, ["term"], topics).select("term", usage), "usage")
+    totals = dict(coordinates(used, "usage").groupBy("dim").sum("value").collect())
+    in_topic = F.lit([totals.get(topic, 1.0) for topic in range(topics)])
+    likely = used.select("term", F.zip_with("usage", in_topic, lambda a, b: a / b).alias("chances"))
+    overall = F.aggregate("chances", F.lit(0.0), lambda total, chance: total + chance)
+    cells = coordinates(likely.withColumn("overall", overall), "chances", "probability")
+    relevance = (F.col("probability") ** 2 / F.col("overall")).cast("float")
+    ranked = top_rows(cells, ["dim"], [relevance.desc(), "term"], count)
+    return ranked.select(F.col("dim").alias("topic_id"), "rank", "term", "probability")

@@ -103,4 +103,5 @@ def soft_topic_mixtures(spark: SparkSession, folder: str) -> DataFrame:
     labels = topics.words.groupBy("topic_id").agg(F.array_join(in_order, " ").alias("topic_words"))
     # There is one label per topic, and the number of topics is fixed.
     labelled = topics.mixtures.join(F.broadcast(labels), "topic_id", "left")
-    return labelled.select("post_row", "doc_id", "topic_id", "weight", "topic_words")
+    converged = F.lit(topics.converged).alias("converged")
+    return labelled.select("post_row", "doc_id", "topic_id", "weight", "topic_words", converged)
