@@ -1,37 +1,16 @@
-"""Documents that are close to each other by cosine distance."""
+"""The documents that lie closest to given seeds, by cosine distance."""
 
 from __future__ import annotations
 
-import logging
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docflock.functions.vectors import DEFAULT_WIDTH, comparable, denoised, is_nonzero
-from docflock.kernels.blocks import directions
-from docflock.kernels.neighbours import as_lists, most_similar, nearest_others
+from docflock.functions.vectors import DEFAULT_WIDTH, comparable
 from docflock.operators.assignment import assign_clusters
 from docflock.operators.ranking import top_rows
-from docflock.operators.seeding import given_centroids
-from docflock.operators.sizing import broadcast_limit, join_lookup, vector_bytes
-from docflock.plans.clustering import fit_runs
-from docflock.plans.iterations import FitRules
+from docflock.operators.sizing import join_lookup, vector_bytes
 from docflock.storage.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
-# A tile holds up to twice an average cell, within these bounds. About as many visitors as the
-# upper bound meet a tile in one task.
-TILE_SIZES = (4096, 100_000)
-
-_CALIBRATION_QUERIES = 500
-_INDEX_RULES = FitRules(max_iter=3, tie="first")
-_RELATED = "related array<struct<related_id string, distance double>>"
-
 
 def neighbours_of_seeds(
     documents: DataFrame, seeds: DataFrame, count: int = 20, width: int = DEFAULT_WIDTH
@@ -68,154 +47,3 @@ def neighbours_of_seeds(
             "entry.distance",
         )
     )
-
-
-def related_documents(
-    documents: DataFrame,
-    count: int = 5,
-    recall: float = 0.92,
-    close_enough: float = 0.01,
-    width: int = DEFAULT_WIDTH,
-) -> DataFrame:
-    """About the ``count`` nearest other documents of every document that is not all zero.
-
-    A short k-means fit divides the corpus into cells, and large cells are cut into tiles. Every
-    document first searches its own tile. If it finds enough neighbours within ``close_enough``, as
-    copies do, it is done. The others go on to visit the cells nearest to them.
-
-    How many cells they visit is measured, not fixed: a sample of documents is searched exactly,
-    and the visits must reach the share ``recall`` of its true neighbours.
-    """
-    documents = materialize(documents.where(is_nonzero("features")).select("doc_id", "features"))
-    size = documents.count()
-    most_cells = max(1, broadcast_limit(documents.sparkSession) // vector_bytes(width))
-    n_cells = min(math.isqrt(size) // 2 + 1, most_cells)
-    shuffled = documents.orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = shuffled.limit(n_cells + _CALIBRATION_QUERIES).toArrow()
-    centres, cell_sizes = _fit_cells(documents, drawn[:n_cells], width)
-    visits = _visits_needed(documents, drawn[-_CALIBRATION_QUERIES:], centres, count, recall)
-    logger.info("documents visit %d of %d cells", visits, len(centres))
-
-    tile_size = np.clip(2 * size // n_cells, *TILE_SIZES)
-    tiles = _per_cell(np.ceil(cell_sizes / tile_size))
-    homes = materialize(_search_own_tiles(documents, centres, tiles, count, width), "homes")
-    searching = homes.where(F.col("radius") > close_enough)
-    found = homes.select("doc_id", "related").unionByName(
-        _search_other_tiles(searching, homes, centres, tiles, visits, count, width)
-    )
-    pairs = found.select("doc_id", F.inline("related"))
-    ranked = top_rows(pairs, ["doc_id"], [comparable("distance"), "related_id"], count)
-    distance = denoised(F.col("distance")).alias("distance")
-    return ranked.select("doc_id", "rank", "related_id", distance)
-
-
-def _fit_cells(documents: DataFrame, seeds: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cells' unit centres and sizes. Their number was chosen to fit the broadcast limit."""
-    starts = given_centroids(documents.sparkSession, directions(seeds["features"], width))
-    fit = fit_runs(documents, starts, width, _INDEX_RULES)
-    cells = fit.centroids.toArrow().sort_by("cluster_id")
-    return directions(cells["centroid"], width), cells["cluster_size"].to_numpy()
-
-
-def _per_cell(counts: np.ndarray) -> Column:
-    """Look up the column ``cell`` in a list of counts, each at least 1."""
-    listed = ",".join(map(str, np.maximum(counts, 1).astype(int))) or "1"
-    return F.split(F.lit(listed), ",").cast("array<int>")[F.col("cell")]
-
-
-def _nearest_cells(centres: np.ndarray, count: int, width: int) -> Column:
-    def nearest_cells(features: pa.Array) -> pa.Array:
-        cells = most_similar(directions(features, width), centres, count).astype(np.int32)
-        offsets = np.arange(len(cells) + 1, dtype=np.int32) * count
-        return pa.ListArray.from_arrays(offsets, cells.ravel())
-
-    return F.arrow_udf(nearest_cells, "array<int>")("features")
-
-
-def _visits_needed(
-    documents: DataFrame, sample: pa.Table, centres: np.ndarray, count: int, recall: float
-) -> int:
-    """How many of its nearest cells a document must visit, by an exact search for ``sample``."""
-    width = centres.shape[1]
-
-    def true_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nearness = (directions(sample["features"], width) @ centres.T).astype(np.float32)
-        for batch in batches:
-            picks, distances = nearest_others(sample, pa.table(batch), count, width)
-            queries, places = np.nonzero(picks >= 0)
-            picked = directions(batch["features"].take(picks[queries, places]), width)
-            homes = most_similar(picked, centres, 1)[:, 0]
-            visits = [(nearness[q] >= nearness[q, home]).sum() for q, home in zip(queries, homes)]
-            found = [queries, distances[queries, places], np.array(visits, np.int64)]
-            yield pa.record_batch(found, ["query", "distance", "visits"])
-
-    found = documents.mapInArrow(true_neighbours, "query bigint, distance double, visits bigint")
-    nearest = top_rows(found, ["query"], ["distance", "visits"], count)
-    return math.ceil(nearest.agg(F.percentile("visits", recall)).first()[0] or 1)
-
-
-def _search_own_tiles(
-    documents: DataFrame, centres: np.ndarray, tiles: Column, count: int, width: int
-) -> DataFrame:
-    """Add each document's ``cell``, ``tile``, those ``related`` in it, and their ``radius``."""
-
-    def search(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        picks, distances = nearest_others(tile, tile, count, width)
-        related = as_lists(tile["doc_id"], picks, distances, picks >= 0)
-        radius = pa.array(distances.max(axis=1))
-        return tile.append_column("related", related).append_column("radius", radius)
-
-    schema = f"doc_id string, features array<double>, cell int, tile int, {_RELATED}, radius double"
-    return (
-        documents.withColumn("cell", _nearest_cells(centres, 1, width)[0])
-        .withColumn("tile", F.pmod(F.hash("doc_id"), tiles))
-        .groupBy("cell", "tile")
-        .applyInArrow(search, schema)
-    )
-
-
-def _search_other_tiles(
-    searching: DataFrame,
-    homes: DataFrame,
-    centres: np.ndarray,
-    tiles: Column,
-    visits: int,
-    count: int,
-    width: int,
-) -> DataFrame:
-    """Per document and visited tile, those ``related`` that lie within the document's radius."""
-    routes = materialize(
-        searching.select(
-            "doc_id",
-            "features",
-            "radius",
-            F.struct("cell", "tile").alias("home"),
-            _nearest_cells(centres, visits, width).alias("cells"),
-        ),
-        "routes",
-    ).withColumn("cell", F.explode("cells"))
-    # The visitors of a popular cell come in several shifts, and its tiles are repeated for each.
-    loads = routes.groupBy("cell").count().toArrow()
-    crowds = np.bincount(loads["cell"].to_numpy(), loads["count"].to_numpy(), len(centres))
-    shifts = _per_cell(np.ceil(crowds / TILE_SIZES[1]))
-    meeting = ["cell", "tile", "shift"]
-    visitors = (
-        routes.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .where(F.struct("cell", "tile") != F.col("home"))
-        .withColumn("shift", F.pmod(F.hash("doc_id", "cell"), shifts))
-        .select(*meeting, "doc_id", "features", "radius")
-    )
-    residents = homes.withColumn("shift", F.explode(F.sequence(F.lit(0), shifts - 1))).select(
-        *(F.col(name).alias(name) for name in (*meeting, "doc_id", "features"))
-    )
-
-    def search(asking: pa.Table, tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        picks, distances = nearest_others(asking, tile, count, width)
-        closer = distances < asking["radius"].to_numpy()[:, None]
-        related = as_lists(tile["doc_id"], picks, distances, closer)
-        return pa.table({"doc_id": asking["doc_id"], "related": related}).filter(closer.any(axis=1))
-
-    paired = visitors.groupBy(*meeting).cogroup(residents.groupBy(*meeting))
-    return paired.applyInArrow(search, f"doc_id string, {_RELATED}")

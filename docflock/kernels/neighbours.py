@@ -12,6 +12,9 @@ from docflock.kernels.blocks import directions
 _SIMILARITIES_PER_STRETCH = 2**17
 _MIN_STRETCH = 32
 
+# Up to this many picks, a pass for each is faster than partitioning the similarities.
+_FEW_PICKS = 12
+
 
 def most_similar(
     queries: np.ndarray, candidates: np.ndarray, count: int, barred: np.ndarray | None = None
@@ -32,6 +35,12 @@ def most_similar(
         if barred is not None:
             applies = barred[rows] >= 0
             similarity[each[applies], barred[rows][applies]] = -np.inf
+        if count > _FEW_PICKS and len(candidates):
+            kept = min(count, len(candidates))
+            best = np.argpartition(similarity, -kept)[:, -kept:]
+            best = np.take_along_axis(best, np.argsort(-similarity[each[:, None], best]), 1)
+            picks[rows, :kept] = np.where(np.isinf(similarity[each[:, None], best]), -1, best)
+            continue
         for place in range(min(count, len(candidates))):
             best = similarity.argmax(axis=1)
             picks[rows, place] = np.where(np.isinf(similarity[each, best]), -1, best)

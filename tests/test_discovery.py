@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from docflock.analysis import neighbours
+from docflock.analysis import related
 from docflock.analysis.sites import SiteClassifier, accuracy
 from docflock.kernels.blocks import DenseBlock
+from docflock.operators.features import hashed_tf, used_buckets
 from docflock.plans.cluster_count import discover_clusters
 from docflock.plans.topics import fit_topics
 from tests.brute_force import guarantees
@@ -31,10 +32,16 @@ def table_of(spark, points):
     return spark.createDataFrame(pa.table({"doc_id": ids, "features": DenseBlock.to_arrow(points)}))
 
 
-@pytest.mark.parametrize("sizes", [[400], [300, 150, 100, 60, 60]])
+@pytest.mark.parametrize(
+    "sizes",
+    [[400], [300, 150, 100, 60, 60], [60] * 60, [40] * 150, [3000, 2000, 30]],
+    ids=["one", "five", "sixty", "hundred-fifty", "one-tiny"],
+)
 def test_the_number_of_planted_clusters_is_found(spark, sizes):
     points, planted = clouds(sizes, noise=0.5)
-    found = discover_clusters(table_of(spark, points), "doc_id").assignments.collect()
+    fit = discover_clusters(table_of(spark, points), "doc_id")
+    found = fit.assignments.collect()
+    assert fit.scores.first().converged
     assert len({row.cluster_id for row in found}) == len(sizes)
     assert len({(row.cluster_id, planted[int(row.doc_id)]) for row in found}) == len(sizes)
 
@@ -45,8 +52,9 @@ def test_related_documents_are_found_with_or_without_structure_among_many_copies
 ):
     points = clouds([100] * 8, noise)[0]
     points = np.vstack([points, np.outer(np.arange(1, 401), points[0])])
-    monkeypatch.setattr(neighbours, "TILE_SIZES", (50, 150))
-    rows = rows_of(neighbours.related_documents(table_of(spark, points)))
+    monkeypatch.setattr(related, "TILE_RESIDENTS", 50)
+    monkeypatch.setattr(related, "TILE_VISITORS", 150)
+    rows = rows_of(related.related_documents(table_of(spark, points), leaf_size=40, fan_out=5))
     documents = [Record(doc_id=f"{n:05d}", features=point) for n, point in enumerate(points)]
     guarantees.approx_related_documents(Record(directed_documents=documents), rows)
     assert len(rows) == 5 * len(points)
@@ -54,8 +62,24 @@ def test_related_documents_are_found_with_or_without_structure_among_many_copies
 
 @pytest.mark.parametrize("count", [0, 1, 5])
 def test_a_tiny_corpus_relates_everything_that_it_has(spark, count):
-    related = neighbours.related_documents(table_of(spark, clouds([5], 1.0)[0][:count]))
-    assert related.count() == count * (count - 1)
+    pairs = related.related_documents(table_of(spark, clouds([5], 1.0)[0][:count]))
+    assert pairs.count() == count * (count - 1)
+
+
+def test_comparisons_per_document_stay_flat_as_the_corpus_grows(spark):
+    def per_document(topics, copies=0):
+        points = clouds([50] * topics, 0.5)[0]
+        points = np.vstack([points, np.tile(points[0], (copies, 1))])
+        comparisons = spark.sparkContext.accumulator(0)
+        pairs = related.related_documents(
+            table_of(spark, points), leaf_size=200, comparisons=comparisons
+        ).toPandas()
+        assert len(pairs) == 5 * len(points) and (pairs.distance < 0.4).mean() > 0.99
+        return comparisons.value / len(points)
+
+    small = per_document(40)
+    assert per_document(400) < 2 * small
+    assert per_document(270, copies=6500) < 2 * small
 
 
 def test_topics_recover_the_themes_and_their_mixtures(spark):
@@ -66,6 +90,7 @@ def test_topics_recover_the_themes_and_their_mixtures(spark):
 
     topics = fit_topics(documents, count=3, words_per_topic=8)
 
+    assert topics.converged
     leading = topics.words.toPandas().groupby("topic_id").term.apply(sorted)
     assert sorted(leading) == sorted(THEMES)
     weights = topics.mixtures.toPandas().groupby("row").weight.apply(sorted)
@@ -73,6 +98,28 @@ def test_topics_recover_the_themes_and_their_mixtures(spark):
     assert weights[91] == pytest.approx([1 / 3] * 3)
 
 
+def test_topics_keep_their_own_words_when_hashes_collide(spark):
+    rng, width = random.Random(2), 32
+    vocabulary = spark.createDataFrame([([word],) for word in sum(THEMES, [])], ["terms"])
+    buckets = [row[0] for row in hashed_tf(vocabulary, width).select(used_buckets()[0]).collect()]
+    assert set(buckets[:8]) & set(buckets[8:])
+    texts = [(" ".join(rng.choices(THEMES[n % 3], k=30)),) for n in range(90)]
+
+    topics = fit_topics(spark.createDataFrame(texts, ["content"]), 3, 8, width)
+
+    assert sorted(topics.words.toPandas().groupby("topic_id").term.apply(sorted)) == sorted(THEMES)
+
+
+def test_topics_are_fitted_until_they_converge(spark):
+    rng = random.Random(5)
+    blends = [THEMES[n % 3] * rng.randint(1, 4) + THEMES[n // 3 % 3] for n in range(90)]
+    texts = [(" ".join(rng.choices(blend, k=40)),) for blend in blends]
+    documents = spark.createDataFrame(texts, ["content"])
+    stopped = fit_topics(documents, count=3, width=1024, max_passes=1)
+    finished = fit_topics(documents, count=3, width=1024)
+    assert not stopped.converged and finished.converged and finished.passes > 1
+
+
 def test_the_classifier_places_held_out_texts(spark):
     rng = random.Random(4)
     shared = [word for theme in THEMES for word in theme]
