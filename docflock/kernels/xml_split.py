@@ -9,6 +9,9 @@ if it lay directly under the root. Each reports the state in which it ends:
 - ``unsure``: at an end tag that this split alone cannot match
 - ``error``: at a violation of XML 1.0
 - ``blank``: nothing but white space
+
+If the document type declares anything, the first split also reports the file's prolog, and the
+later splits are right only when they are parsed behind it.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
+from operator import itemgetter
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -36,6 +40,7 @@ SCHEMA = pa.schema(
                 "state": pa.string(),
                 "reason": pa.string(),
                 "root": pa.string(),
+                "prolog": pa.binary(),
                 "n_bytes": pa.int64(),
                 "file_size": pa.int64(),
             }
@@ -55,7 +60,8 @@ class SplitParser:
 
     def __init__(self) -> None:
         self.state, self.reason, self.root, self.n_bytes = "blank", None, None, 0
-        self._depth, self._has_doctype, self._rows = 0, False, []
+        self.prolog, self._head, self._declares = None, [], False
+        self._depth, self._rows = 0, []
         self._expat = expat.ParserCreate("utf-8")
         self._expat.StartElementHandler = self._enter
         self._expat.EndElementHandler = self._leave
@@ -66,6 +72,8 @@ class SplitParser:
     def _enter(self, name: str, attributes: dict) -> None:
         if self._depth == 0:
             self.root = name
+            if self._declares:
+                self.prolog = b"".join(self._head)[: self._expat.CurrentByteIndex]
         elif self._depth == 1 and name == "row":
             self._rows.append(attributes)
         self._depth += 1
@@ -73,11 +81,13 @@ class SplitParser:
     def _leave(self, name: str) -> None:
         self._depth -= 1
 
-    def _note_doctype(self, *declaration) -> None:
-        self._has_doctype = True
+    def _note_doctype(self, name: str, *declarations) -> None:
+        self._declares = any(declarations)
 
     def _feed(self, data: bytes, final: bool = False) -> None:
         if self.reason is None:
+            if self.root is None:
+                self._head.append(data)
             try:
                 self._expat.Parse(data, final)
             except expat.ExpatError as error:
@@ -85,7 +95,7 @@ class SplitParser:
                 self.state = "unsure" if at_root or self.root is None else "error"
                 self.reason = str(error)
 
-    def parse(self, pieces: Iterable[bytes], is_first: bool) -> Iterator[dict]:
+    def parse(self, pieces: Iterable[bytes], is_first: bool, prolog: bytes = b"") -> Iterator[dict]:
         """``pieces`` are the split's bytes, cut at each ``ROW_START`` and without it."""
         if is_first:
             pieces = iter(pieces)
@@ -94,7 +104,7 @@ class SplitParser:
         else:
             # If the root ends in this split, its name is in the last end tag.
             pieces = list(pieces)
-            pending = b"<%s>" % (_END_TAG.findall(pieces[-1]) or [b"posts"])[-1]
+            pending = prolog + b"<%s>" % (_END_TAG.findall(pieces[-1]) or [b"posts"])[-1]
         for piece in pieces:
             self._feed(pending)
             yield from self._rows
@@ -110,23 +120,27 @@ class SplitParser:
     def _finish(self, trailing: bytes) -> None:
         if self.reason is not None:
             return
-        # A document type may declare entities that later splits would not know.
-        under_root = self._depth == 1 and not self._has_doctype
+        under_root = self._depth == 1
         self._feed(trailing + f"</{self.root}>".encode() if under_root else b"", final=True)
         self.state = "cut" if self.reason else "open" if under_root else "closed"
         self.reason = None
 
 
 def parse_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of (path, file_name, file_size, split_start, piece) into rows of ``SCHEMA``.
+    """Turn rows of (path, file_name, file_size, split_start, piece, prolog) into ``SCHEMA``.
 
     Each split gives its posts and then one row with a ``split`` summary, whose ``row_no`` is the
-    number of those posts. A split's pieces must be adjacent and in order.
+    number of those posts. A split's pieces must be adjacent and in order, and may follow a row
+    that brings only the file's prolog.
     """
     pieces = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
     rows, characters = [], 0
-    for (path, name, size, start), group in groupby(pieces, key=lambda piece: piece[:4]):
-        for row in _split_rows((piece[4] for piece in group), size, start):
+    for (path, start), group in groupby(pieces, key=itemgetter(0, 3)):
+        leading = next(group)
+        prolog = leading[5]
+        _, name, size, _, first, _ = next(group) if prolog else leading
+        content = chain([first], (piece[4] for piece in group))
+        for row in _split_rows(content, size, start, prolog or b""):
             rows.append((path, name, start, *row))
             characters += len(row[3] or "")
             if len(rows) >= _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
@@ -136,9 +150,11 @@ def parse_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(zip(*rows)), schema=SCHEMA)
 
 
-def _split_rows(pieces: Iterable[bytes], file_size: int | None, start: int) -> Iterator[tuple]:
+def _split_rows(
+    pieces: Iterable[bytes], file_size: int | None, start: int, prolog: bytes
+) -> Iterator[tuple]:
     parser, count = SplitParser(), 0
-    for count, post in enumerate(parser.parse(pieces, is_first=start == 0), 1):
+    for count, post in enumerate(parser.parse(pieces, start == 0, prolog), 1):
         yield count, post.get("Id", ""), post.get("PostTypeId", ""), post.get("Body", ""), None
-    summary = (parser.state, parser.reason, parser.root, parser.n_bytes, file_size)
+    summary = (parser.state, parser.reason, parser.root, parser.prolog, parser.n_bytes, file_size)
     yield count, None, None, None, summary

@@ -1,13 +1,20 @@
-"""Session settings that hold for one step only."""
+"""Reading session settings, and changing them for one step only."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as "128MB", in bytes."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
 @contextmanager
 def temporarily(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
     """Apply ``settings`` within the block, and put the user's own back afterwards."""

@@ -6,7 +6,8 @@ splits at ``<row``, the splits are parsed independently, and an aggregate checks
 together. So one huge dump is read by many tasks.
 
 A cut can fall inside a comment or a nested element. The splits on both sides are then parsed again
-as one. Only if that does not settle it is the whole file streamed through a single parser.
+as one. Likewise, if a document type declares something, the later splits are parsed again behind
+it. Only if that does not settle it is the whole file streamed through a single parser.
 """
 
 from __future__ import annotations
@@ -14,27 +15,35 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from docflock.functions.text import name_of_file
 from docflock.kernels import xml_split
 from docflock.operators.documents import document_ids
-from docflock.operators.sizing import collect_if_small
+from docflock.operators.sizing import local_if_small
+from docflock.settings import size_setting, temporarily
 from docflock.storage import files
 from docflock.storage.scratch import materialize
 
 ROW_START = xml_split.ROW_START.decode()
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# Hidden names that are no dumps: the markers and checksums of writers, and desktop litter.
+_MARKER_NAME = (
+    r"^(_SUCCESS|_temporary|_(common_|spark_)?metadata|_(committed|started)_.*|_draft-.*"
+    r"|\..*\.crc|\.DS_Store|\.(git)?keep)$"
+)
 _MARK_BYTES = len(BYTE_ORDER_MARK.encode())
 _COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
-_BYTES_PER_TASK = 64 * 2**20
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_LEAST_SPLIT_BYTES = 2**20
+_OPEN_COST_BYTES = 2**13
+_PATH_BUCKETS = 2**16
 _EXCEPTION_BYTES = 256
 _SPLIT = ["path", "split_start"]
-_PIECE_COLUMNS = ("path", "file_name", "file_size", "split_start", "piece")
+_PIECE_COLUMNS = ("path", "file_name", "file_size", "split_start", "piece", "prolog")
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -48,7 +57,8 @@ class Dumps:
     """The ``posts`` of all well-formed files, and a verdict on each of the ``files``.
 
     ``posts`` has (file_name, row_no, post_id, post_type, body), with ``row_no`` counting from 1.
-    ``files`` has (file_name, status, reason, has_bom); the status is ok, empty or malformed.
+    ``files`` has (file_name, status, reason, has_bom); the status is ok, empty, malformed, or
+    hidden for a name that Spark does not read.
     """
 
     posts: DataFrame
@@ -61,24 +71,33 @@ class Dumps:
     def require_well_formed(self) -> None:
         bad = self.rejected.orderBy("file_name").first()
         if bad:
-            raise MalformedDumpError(f"{bad.file_name} is not well-formed XML: {bad.reason}")
+            fault = "cannot be read" if bad.status == "hidden" else "is not well-formed XML"
+            raise MalformedDumpError(f"{bad.file_name} {fault}: {bad.reason}")
 
 
 def read_posts(spark: SparkSession, folder: str, prepare: Step | None = None) -> Dumps:
     """Read every dump in ``folder``; see ``parse_dumps`` for ``prepare``."""
     files.require_present(spark, folder, "the data folder")
-    records = spark.read.text(folder, lineSep=ROW_START)
-    # Spark reckons 4 MB for opening a file, which scatters small dumps over far too many tasks.
-    tasks = files.size_in_bytes(spark, folder) // _BYTES_PER_TASK
-    pieces = pieces_of_records(records).coalesce(max(tasks, spark.sparkContext.defaultParallelism))
-    return parse_dumps(pieces, prepare, _listing(records))
+    records, size = spark.read.text(folder, lineSep=ROW_START), files.size_in_bytes(spark, folder)
+    share = max(_LEAST_SPLIT_BYTES, 2 * size // spark.sparkContext.defaultParallelism)
+    # Splits must fall in the same places when only some of the files are read again. And Spark's
+    # usual 4 MB for opening a file would scatter small dumps over far too many tasks.
+    fixed_splits = {
+        _SPLIT_SETTING: min(share, size_setting(spark, _SPLIT_SETTING)),
+        "spark.sql.files.minPartitionNum": 1,
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+    }
+    tasks = max(spark.sparkContext.defaultParallelism, size // _LEAST_SPLIT_BYTES)
+    with temporarily(spark, fixed_splits):
+        pieces = pieces_of_records(records).coalesce(tasks)
+        return parse_dumps(pieces, prepare, _listing(records, folder))
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of zero bytes in ``folder``, in the form of ``Dumps.rejected``."""
+def unread_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in ``folder`` that no scan returns, in the form of ``Dumps.rejected``."""
     scan = spark.read.format("binaryFile").load(folder)
     filled = scan.select(F.col("_metadata.file_path").alias("path"))
-    unseen = _unseen(_listing(scan), filled.coalesce(spark.sparkContext.defaultParallelism))
+    unseen = _unseen(_listing(scan, folder), filled.coalesce(spark.sparkContext.defaultParallelism))
     return unseen.select("file_name", "status", "reason")
 
 
@@ -113,8 +132,9 @@ def parse_dumps(
 
     The posts are stored until their file's verdict is known. ``prepare`` is a row-by-row step that
     runs before that, so a job that needs no raw text need not store any. ``listing`` names all
-    files as (path, file_name), so that those of zero bytes, which no scan returns, are reported.
+    files as (path, file_name), so that those which no scan returns are reported too.
     """
+    pieces = pieces.withColumn("prolog", F.lit(None).cast("binary"))
     parsed = _parse(pieces, prepare)
     splits = as_first_cut = _verdicts(parsed)
     exceptions = _exceptions(splits)
@@ -164,18 +184,26 @@ def validation_report(dumps: Dumps) -> DataFrame:
     )
 
 
-def _listing(scan: DataFrame) -> DataFrame:
-    """All files behind a scan, as (path, file_name). Spark holds this list in memory anyway."""
-    uris = pa.table({"uri": pa.array(files.listed_files(scan), pa.string())})
+def _listing(scan: DataFrame, folder: str) -> DataFrame:
+    """All dumps in ``folder``, as (path, file_name). The path of a hidden one is null."""
     # A listing spells a local path with three slashes after the scheme, and a scan with one.
-    path = F.regexp_replace("uri", "^file:/+", "file:/").alias("path")
-    listing = scan.sparkSession.createDataFrame(uris)
-    return listing.select(path, name_of_file("uri").alias("file_name"))
+    path = F.regexp_replace("value", "^file:/+", "file:/").alias("path")
+    visible = files.input_files(scan).select(path, name_of_file("value").alias("file_name"))
+    hidden = files.hidden_paths(scan.sparkSession, folder).select(
+        F.substring_index("value", "/", -1).alias("file_name")
+    )
+    dumps = hidden.where(~F.col("file_name").rlike(_MARKER_NAME))
+    return visible.unionByName(dumps, allowMissingColumns=True)
 
 
 def _unseen(listing: DataFrame, scanned: DataFrame) -> DataFrame:
-    """The verdicts on the files that a scan passed over, which are those of zero bytes."""
-    verdict = {"status": F.lit("empty"), "reason": F.lit("no content"), "has_bom": F.lit(False)}
+    """The verdicts on the files that a scan passed over: hidden ones and those of zero bytes."""
+    hidden = F.col("path").isNull()
+    verdict = {
+        "status": F.when(hidden, "hidden").otherwise("empty"),
+        "reason": F.when(hidden, "its name starts with _ or a dot").otherwise("no content"),
+        "has_bom": F.lit(False),
+    }
     return listing.join(scanned, "path", "left_anti").withColumns(verdict)
 
 
@@ -194,33 +222,55 @@ def _exceptions(splits: DataFrame) -> DataFrame:
     """
     unusual = splits.where((F.col("status") != "ok") | (F.col("rows_before") > 0))
     exceptions = unusual.select("path", "split_start", "status", "rows_before")
-    few = collect_if_small(exceptions, _EXCEPTION_BYTES)
-    return exceptions if few is None else F.broadcast(splits.sparkSession.createDataFrame(few))
+    few = local_if_small(exceptions, _EXCEPTION_BYTES)
+    return exceptions if few is None else F.broadcast(few)
 
 
 def _across_bad_cuts(splits: DataFrame) -> DataFrame:
-    """Group each split that does not end under the root with the split that follows it."""
+    """Group each split that does not end under the root with the split that follows it.
+
+    In a file with a prolog, every other split is a group of its own.
+    """
     in_order = Window.partitionBy("path").orderBy("split_start")
     continues = F.lag("ends_inside", default=False).over(in_order)
     group_start = F.max(F.when(~F.col("continues"), F.col("split_start"))).over(in_order)
     return (
         splits.withColumn("continues", continues)
-        .where(F.col("ends_inside") | F.col("continues"))
-        .select(*_SPLIT, group_start.alias("group_start"))
+        .where(F.col("ends_inside") | F.col("continues") | F.col("prolog").isNotNull())
+        .select(*_SPLIT, group_start.alias("group_start"), "prolog")
     )
 
 
 def _into_whole_files(splits: DataFrame) -> DataFrame:
-    return splits.select(*_SPLIT, F.lit(0).cast("bigint").alias("group_start"))
+    return splits.select(*_SPLIT, F.lit(0).cast("bigint").alias("group_start"), "prolog")
+
+
+def _path_bucket() -> Column:
+    return F.expr(f"pmod(xxhash64(path), {_PATH_BUCKETS}) AS bucket")
+
+
+def only_files(pieces: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Narrow a scan to the files whose ``path`` is in ``wanted``, and about one other in 65,536.
+
+    Spark applies a filter on the path to its listing, and never opens the other files. Filtering
+    by a short hash keeps the filter bounded, however many files are wanted.
+    """
+    buckets = [str(row.bucket) for row in wanted.select(_path_bucket()).distinct().collect()]
+    narrowed = pieces.select("*", _path_bucket()).where(f"bucket IN ({', '.join(buckets)})")
+    return narrowed.drop("bucket")
 
 
 def _regrouped(pieces: DataFrame, groups: DataFrame) -> DataFrame:
     """The pieces of the splits in ``groups``, arranged so that each group reads as one split."""
+    group = ["path", "group_start"]
+    placed = only_files(pieces, groups).withColumn("_place", F.monotonically_increasing_id())
+    placed = placed.join(groups.drop("prolog"), _SPLIT)
+    # A prolog travels once per group, in a row without a piece that sorts before all others.
+    prologs = groups.where(F.col("prolog").isNotNull()).select(*group, "prolog").distinct()
     return (
-        pieces.withColumn("_place", F.monotonically_increasing_id())
-        .join(groups, _SPLIT)
-        .repartition("path", "group_start")
-        .sortWithinPartitions(*_SPLIT, "_place")
+        placed.unionByName(prologs, allowMissingColumns=True)
+        .repartition(*group)
+        .sortWithinPartitions(*group, "split_start", "_place")
         .withColumn("split_start", F.col("group_start"))
     )
 
@@ -243,6 +293,8 @@ def _verdicts(parsed: DataFrame) -> DataFrame:
         (start == F.min(start).over(in_file)).alias("leads"),
         (start == F.max(start).over(in_file)).alias("is_last"),
         F.min_by("split.root", start).over(in_file).alias("root"),
+        F.min_by("split.prolog", start).over(in_file).alias("prolog"),
+        F.bool_or(F.col("split.prolog").isNull()).over(in_file).alias("lacks_prolog"),
         (F.col("split.file_size") - F.sum("split.n_bytes").over(in_file)).alias("unread"),
     )
     decides = (F.col("split.state") != "open") | F.col("is_last")
@@ -258,7 +310,8 @@ def _verdicts(parsed: DataFrame) -> DataFrame:
 
     state, in_later_split = F.col("end.state"), F.col("end.split_start") > 0
     badly_cut = F.col("end.ends_inside") & ~F.col("end.is_last")
-    undecided = badly_cut | ((state == "unsure") & in_later_split)
+    uninformed = F.col("prolog").isNotNull() & F.col("lacks_prolog")
+    undecided = badly_cut | uninformed | ((state == "unsure") & in_later_split)
     where = F.when(in_later_split, F.format_string(" of the split at byte %d", "end.split_start"))
     reason = (
         F.when(F.col("end.reason").isNotNull(), F.concat_ws("", "end.reason", where))
@@ -274,5 +327,5 @@ def _verdicts(parsed: DataFrame) -> DataFrame:
         .otherwise("malformed")
     )
     verdict = {"status": status, "reason": reason, "has_bom": has_bom}
-    kept = [*_SPLIT, "file_name", "rows_before", "leads", "ends_inside", *verdict]
+    kept = [*_SPLIT, "file_name", "rows_before", "leads", "ends_inside", "prolog", *verdict]
     return materialize(splits.withColumns(verdict).select(*kept), "splits")

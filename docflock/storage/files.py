@@ -6,6 +6,7 @@ renamed into place.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -60,11 +61,28 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()``, fetched from the JVM in one call instead of one call per file."""
-    wrap = scan.sparkSession._jvm.scala.Predef.genericWrapArray
-    listing = wrap(scan._jdf.inputFiles()).mkString("\n")
-    return listing.split("\n") if listing else []
+def _table_of(spark: SparkSession, java_array) -> DataFrame:
+    """An array of the JVM as a table of strings called ``value``. Nothing is copied into Python."""
+    tools = spark._jvm.org.apache.commons.collections4
+    spelt = tools.IteratorUtils.transformedIterator(
+        tools.IteratorUtils.getIterator(java_array), tools.TransformerUtils.stringValueTransformer()
+    )
+    values = tools.IteratorUtils.toList(spelt)
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(values, encoder).toDF(), spark)
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The URIs in the listing that Spark made for a scan, those of empty files included."""
+    return _table_of(scan.sparkSession, scan._jdf.inputFiles())
+
+
+def hidden_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The paths directly inside ``folder`` whose names hide them from Spark's readers."""
+    system, pattern = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/[_.]*")
+    matches = system.globStatus(pattern)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    return _table_of(spark, paths)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -6,7 +6,7 @@ import random
 import pytest
 
 import docflock
-from docflock.sources.dumps import MalformedDumpError
+from docflock.sources.dumps import MalformedDumpError, only_files, pieces_of_records
 from tests import odd_tables
 from tests.brute_force.dataset import parse_dump
 from tests.comparison import assert_same_rows
@@ -24,6 +24,10 @@ TRICKY = [
     f"<posts>{ROWS}</posts><!--{ROWS}-->",
     f"{' ' * 200}<rows>{ROWS}</rows>\x00 ",
     f'<!DOCTYPE posts [<!ENTITY x "y">]><posts>{ROWS}<row Body="&x;"/></posts>',
+    f'<!DOCTYPE posts [<!ATTLIST row Body CDATA "default">]><posts>{ROWS}<row/></posts>',
+    f'<!DOCTYPE posts [<!ENTITY x "<row/>">]><posts>{ROWS}&x;<!--{ROWS}--></posts>',
+    f'<!DOCTYPE posts SYSTEM "posts.dtd"><posts>{ROWS}<row Body="&x;"/></posts>',
+    f"<!DOCTYPE posts><posts>{ROWS}&x;</posts>",
     f'<posts>{ROWS}<row Body="&x;"/></posts>',
     f"<posts>{ROWS}</other>",
     f"<other>{ROWS}</posts>",
@@ -71,9 +75,18 @@ def test_any_cut_into_splits_gives_the_whole_file_parse(spark, tmp_path, configu
     assert all(row.reason for row in dumps.rejected.collect())
 
 
-@pytest.mark.parametrize("comment", ["", '<!-- <row Id="withdrawn"/> -->'])
-def test_a_large_dump_is_parsed_by_several_tasks(spark, tmp_path, configure, comment):
-    (tmp_path / "large.xml").write_bytes(f"<posts>{(ROWS + comment) * 500}</posts>".encode())
+@pytest.mark.parametrize(
+    "prolog, comment",
+    [
+        ("", ""),
+        ("", '<!-- <row Id="withdrawn"/> -->'),
+        ("<!DOCTYPE posts>", ""),
+        ('<!DOCTYPE posts [<!ENTITY gap " ">]>', "&gap;"),
+    ],
+)
+def test_a_large_dump_is_parsed_by_several_tasks(spark, tmp_path, configure, prolog, comment):
+    text = f"{prolog}<posts>{(ROWS + comment) * 500}</posts>"
+    (tmp_path / "large.xml").write_bytes(text.encode())
     configure("spark.sql.files.maxPartitionBytes", 2_000)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     posts = docflock.read_posts(
@@ -92,6 +105,27 @@ def test_file_names_come_back_exactly(spark, tmp_path):
     assert_same_rows(dumps.posts.select("file_name"), [(name,) for name in names])
 
 
+def test_parsing_again_opens_only_the_undecided_files(spark, tmp_path):
+    for name in ("a b+%.xml", "c.xml"):
+        (tmp_path / name).write_text("<posts/>")
+    pieces = pieces_of_records(spark.read.text(str(tmp_path)))
+    undecided = spark.createDataFrame([pieces.select("path").orderBy("path").first()])
+    # Spark has listed this file, so any attempt to read it now fails.
+    (tmp_path / "c.xml").unlink()
+    assert [row.piece for row in only_files(pieces, undecided).collect()] == [b"<posts/>"]
+
+
+def test_a_hidden_dump_is_reported_and_markers_are_not(spark, tmp_path):
+    data = tmp_path / "data"
+    data.mkdir()
+    for name in ("a.xml", "_b.xml", ".c.xml", "_SUCCESS", ".DS_Store"):
+        (data / name).write_text("<posts><row/></posts>")
+    verdicts = docflock.read_posts(spark, str(data)).files.select("file_name", "status")
+    assert_same_rows(verdicts, [("a.xml", "ok"), ("_b.xml", "hidden"), (".c.xml", "hidden")])
+    with pytest.raises(MalformedDumpError, match="c.xml cannot be read"):
+        docflock.ingest_job(spark, str(data), str(tmp_path / "out"), strict=True)
+
+
 def test_compressed_dumps_are_read(spark, tmp_path):
     (tmp_path / "site.xml.gz").write_bytes(gzip.compress(TRICKY[0].encode()))
     posts = docflock.to_documents(docflock.read_posts(spark, str(tmp_path)).posts)
