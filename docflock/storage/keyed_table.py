@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +13,30 @@ from docflock.storage import files
 from docflock.storage.scratch import store
 from docflock.storage.versions import Versions
 
+_LAYERS = "_layers.json"
+
+Addition = Callable[[str, DataFrame], None]
+
+
+class _Layer(NamedTuple):
+    """Rows with distinct keys in a folder of one version, in a power of two of ``partitions``."""
+
+    version: int
+    name: str
+    rows: int
+    partitions: int
+
 
 class KeyedTable:
     """A stored table in which the row with the highest ``order_by`` wins for each ``key``.
 
-    Version 0 is a snapshot. A merge adds a version that holds only the rows it changed, so its
-    writes grow with the batch and not with the table. Every ``compact_every`` merges, a version
-    also holds a new snapshot. Deletions are kept as rows with ``is_deleted``, so that a late,
-    older change cannot bring a key back. ``schema`` must include that column.
+    Each version adds a layer with only the rows that it changed. A layer is folded together with
+    the newer ones once they hold as many rows as it does, so there are few layers, and a row is
+    rewritten only each time its layer doubles. Layers are partitioned by the hash of the key into
+    about ``rows_per_partition``, and a merge reads only the partitions of its own keys.
+
+    Deletions are kept as rows with ``is_deleted``, so that a late, older change cannot bring a key
+    back. ``schema`` must include that column.
     """
 
     def __init__(
@@ -28,34 +46,28 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         order_by: Sequence[str],
-        compact_every: int = 16,
+        rows_per_partition: int = 250_000,
     ):
         self.spark, self.versions = spark, Versions(spark, folder)
-        self.key, self.order_by, self.compact_every = list(key), list(order_by), compact_every
+        self.key, self.order_by = list(key), list(order_by)
+        self.rows_per_partition = rows_per_partition
         self._reader = spark.read.schema(schema)
-        self._values = [name for name in self._reader.parquet().columns if name not in key]
+        self._schema = self._reader.parquet().schema
+        self._values = [name for name in self._schema.names if name not in key]
 
     def exists(self) -> bool:
         return self.versions.latest() is not None
 
-    def create(
-        self, rows: DataFrame | None = None, also: Callable[[str, DataFrame], None] | None = None
-    ) -> None:
-        """Write the first snapshot from rows with distinct keys, or an empty one.
+    def create(self, rows: DataFrame | None = None, also: Addition | None = None) -> None:
+        """Write the first version from rows with distinct keys, or an empty one.
 
         ``also`` gets the new version's folder and rows, and may add to the same commit.
         """
         rows = self._reader.parquet() if rows is None else rows.select(*self.key, *self._values)
-        with self.versions.commit(0) as draft:
-            written = store(rows, f"{draft}/snapshot")
-            if also:
-                also(draft, written)
+        self._commit(0, [], rows, also)
 
     def merge(
-        self,
-        changes: DataFrame,
-        replaced: Sequence[str] = (),
-        also: Callable[[str, DataFrame], None] | None = None,
+        self, changes: DataFrame, replaced: Sequence[str] = (), also: Addition | None = None
     ) -> DataFrame:
         """Apply the changes that outrank what is stored, and return them.
 
@@ -64,14 +76,9 @@ class KeyedTable:
         stops midway commits nothing. ``also`` is as in ``create``.
         """
         latest = self._latest()
-        snapshot, recent = self._parts(latest)
         columns = [*self.key, *self._values]
         needed = list(dict.fromkeys([*self.order_by, "is_deleted", *replaced]))
-        stored = (
-            snapshot.unionByName(recent)
-            .select(*self.key, *needed)
-            .join(changes.select(*self.key).distinct(), self.key, "left_semi")
-        )
+        stored = self._history(changes).select(*self.key, *needed)
         contenders = changes.select(*columns, F.lit(True).alias("_incoming")).unionByName(
             stored.withColumn("_incoming", F.lit(False)), allowMissingColumns=True
         )
@@ -93,20 +100,20 @@ class KeyedTable:
             operation.alias("operation"),
             F.when(was_present, F.col("old")).alias("replaced"),
         )
-        with self.versions.commit(latest + 1) as draft:
-            applied = store(winners, f"{draft}/changes")
-            if (latest + 1) % self.compact_every == 0:
-                merged = self._overlay(snapshot, recent.unionByName(applied.select(*columns)))
-                merged.write.parquet(f"{draft}/snapshot")
-            if also:
-                also(draft, applied)
+        self._commit(latest + 1, self._layers(latest), winners, also)
         committed = f"{self.versions.path(latest + 1)}/changes"
-        return self.spark.read.schema(applied.schema).parquet(committed)
+        return self.spark.read.schema(winners.schema).parquet(committed)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The present rows, now or as of an earlier ``version``."""
-        rows = self._overlay(*self._parts(self._latest() if version is None else version))
-        return rows.where(~F.col("is_deleted")).drop("is_deleted")
+        oldest, *newer = self._layers(self._latest() if version is None else version)
+        recent = self._scan(newer)
+        untouched = self._scan([oldest]).join(recent.select(*self.key), self.key, "left_anti")
+        return _present(untouched.unionByName(self._newest(recent)))
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The present rows with the keys in ``keys``. Only their partitions are read."""
+        return _present(self._newest(self._history(keys)))
 
     def version_path(self, version: int | None = None) -> str:
         return self.versions.path(self._latest() if version is None else version)
@@ -120,17 +127,60 @@ class KeyedTable:
     def _rank_of(self, row: str) -> Column:
         return F.struct(*(F.col(row)[name].alias(name) for name in self.order_by))
 
-    def _parts(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The newest snapshot up to ``version``, and the changes since."""
-        base, path = version, self.versions.path
-        while base > 0 and not files.exists(self.spark, f"{path(base)}/snapshot"):
-            base -= 1
-        recent = [f"{path(number)}/changes" for number in range(base + 1, version + 1)]
-        return self._reader.parquet(f"{path(base)}/snapshot"), self._reader.parquet(*recent)
-
-    def _overlay(self, snapshot: DataFrame, recent: DataFrame) -> DataFrame:
-        newest = recent.groupBy(*self.key).agg(
-            F.max_by(F.struct(*self._values), F.struct(*self.order_by)).alias("row")
-        )
-        untouched = snapshot.join(recent.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(newest.select(*self.key, "row.*"))
+    def _partition(self, count: int) -> Column:
+        key = (F.col(name).cast(self._schema[name].dataType) for name in self.key)
+        return F.pmod(F.xxhash64(*key), F.lit(count)).alias("part")
+
+    def _layers(self, version: int) -> list[_Layer]:
+        listed = files.read_text(self.spark, f"{self.versions.path(version)}/{_LAYERS}")
+        return [_Layer(*entry) for entry in json.loads(listed)]
+
+    def _scan(self, layers: Sequence[_Layer], touched: Sequence[int] | None = None) -> DataFrame:
+        """The rows of ``layers``, or of their ``touched`` partitions, numbered as in the finest."""
+        paths = []
+        for layer in layers:
+            folder = f"{self.versions.path(layer.version)}/{layer.name}"
+            if touched is None or layer.partitions == 1:
+                paths.append(folder)
+            else:
+                wanted = {f"{folder}/part={number % layer.partitions}" for number in touched}
+                paths += [path for path in wanted if files.exists(self.spark, path)]
+        return self._reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _history(self, keys: DataFrame) -> DataFrame:
+        """The stored rows with the keys in ``keys``, superseded ones included."""
+        layers, keys = self._layers(self._latest()), keys.select(*self.key).distinct()
+        finest, touched = max(layer.partitions for layer in layers), None
+        if finest > 1:
+            partitions = keys.select(self._partition(finest)).distinct()
+            touched = [row.part for row in partitions.collect()]
+        return self._scan(layers, touched).join(keys, self.key, "left_semi")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct(*self._values), F.struct(*self.order_by))
+        return rows.groupBy(*self.key).agg(row.alias("row")).select(*self.key, "row.*")
+
+    def _commit(
+        self, version: int, layers: list[_Layer], changes: DataFrame, also: Addition | None
+    ) -> None:
+        with self.versions.commit(version) as draft:
+            applied = store(changes, f"{draft}/changes")
+            sizes = [*(layer.rows for layer in layers), applied.count()]
+            outgrown = (n for n in range(len(layers)) if sizes[n] <= sum(sizes[n + 1 :]))
+            kept = next(outgrown, len(layers))
+            rows = sum(sizes[kept:])
+            partitions = 2 ** (max(0, rows - 1) // self.rows_per_partition).bit_length()
+            layer = _Layer(version, "changes", rows, partitions)
+            if rows > sizes[-1] or partitions > 1:
+                folded = self._scan(layers[kept:]).unionByName(applied.select(*self._schema.names))
+                placed = self._newest(folded).select("*", self._partition(partitions))
+                placed.repartition("part").write.partitionBy("part").parquet(f"{draft}/layer")
+                layer = layer._replace(name="layer")
+            listed = json.dumps([*layers[:kept], layer]).encode()
+            files.write_bytes(self.spark, f"{draft}/{_LAYERS}", listed)
+            if also:
+                also(draft, applied)
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("is_deleted")).drop("is_deleted")

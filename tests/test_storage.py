@@ -2,10 +2,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from docflock.plans.refresh import FrequencyTable
+from docflock.plans.refresh import AssignmentTable, FrequencyTable
+from docflock.queries import inputs
 from docflock.sources.tables import load_table
 from docflock.storage.keyed_table import KeyedTable
 from docflock.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from docflock.storage.task_files import TaskFolder
 from tests.brute_force.basics import idf_rows
 from tests.brute_force.dataset import Dataset
 from tests.comparison import assert_same_rows
@@ -15,7 +17,7 @@ SCHEMA = "name string, revision int, is_deleted boolean, text string"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = KeyedTable(spark, f"{tmp_path}/table", SCHEMA, ["name"], ["revision"], compact_every=2)
+    table = KeyedTable(spark, f"{tmp_path}/t", SCHEMA, ["name"], ["revision"], rows_per_partition=2)
     table.create(spark.createDataFrame([(name, None, False, "old") for name in "abc"], SCHEMA))
     return table
 
@@ -53,6 +55,41 @@ def test_frequencies_equal_a_fresh_fit_in_any_order_of_batches(spark, odd_folder
     assert_same_rows(frequencies.weights(), idf_rows(Dataset(odd_folder).merged))
 
 
+def test_a_small_merge_reads_only_the_partitions_that_it_touches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], ["revision"], rows_per_partition=50)
+    table.create(spark.createDataFrame([(f"n{n}", 1, False, "old") for n in range(400)], SCHEMA))
+    change = spark.createDataFrame([("n7", 2, False, "new")], SCHEMA)
+    (touched,) = table.lookup(change).inputFiles()
+    parts = list(tmp_path.glob("v000000/*/**/*.parquet"))
+    assert len(parts) > 8
+    # The other files are spoilt on purpose, so that reading one fails.
+    for part in parts:
+        if not touched.endswith(f"{part.parent.name}/{part.name}"):
+            part.write_bytes(b"spoilt")
+    assert [row.operation for row in table.merge(change).collect()] == ["update"]
+    assert_same_rows(table.lookup(change), [("n7", 2, "new")])
+
+
+def test_assignments_do_not_change_when_a_batch_is_applied_again(spark, odd_folder, tmp_path):
+    corpus = inputs.post_corpus(spark, odd_folder, "doc_id")
+    centroids = inputs.serving_centroids(spark, odd_folder)
+    table = AssignmentTable(spark, f"{tmp_path}/assignments", corpus.weights, centroids)
+    table.create(corpus.vectors)
+    feed = load_table(spark, odd_folder, "post_feed")
+    assert not table.merge(feed).isEmpty()
+    assert table.merge(feed).isEmpty()
+    assert table.moves_since(1).where("outcome != 'stayed'").isEmpty()
+
+
+def test_tasks_get_a_path_on_the_default_file_system(spark, tmp_path):
+    folder = TaskFolder(spark, f"{tmp_path}/a b%é")
+    assert folder.uri.startswith("file:/")
+    (tmp_path / "a b%é").mkdir()
+    with folder.create("x") as stream:
+        stream.write(b"content")
+    assert [path.read_text() for path in (tmp_path / "a b%é").iterdir()] == ["content"]
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     named, written = spark.conf.get(SHARED_FOLDER_SETTING), materialize(spark.range(3)).inputFiles()
     assert written and all(f"{named}/" in path for path in written)
