@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docflock.jobs.ingest import POST_COLUMNS
 from docflock.operators.documents import to_documents
-from docflock.sources.dumps import ROW_START, empty_files, parse_dumps, pieces_of_records
+from docflock.sources.dumps import ROW_START, parse_dumps, pieces_of_records, unread_files
 from docflock.storage import files
-from docflock.streaming.runner import Pace
+from docflock.streaming.runner import Pace, append_once
 
 
 def watch_dumps(spark: SparkSession, data: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -17,38 +17,24 @@ def watch_dumps(spark: SparkSession, data: str, output: str, pace: Pace = Pace()
 
     Both tables are partitioned by ``batch``. A partition appears by a rename, and one that exists
     is not written again, so a batch that is replayed after a stop adds nothing twice. Dumps must
-    be moved into ``data`` when complete. Spark's file stream passes over files of zero bytes, so
-    those are looked for in the first batch after each start.
+    be moved into ``data`` when complete. Spark's file stream passes over files of zero bytes and
+    hidden names, so every batch also looks for those.
     """
     files.require_present(spark, data, "the watched folder")
     for name in ("posts", "rejected_files"):
         files.make_folder(spark, f"{output}/{name}")
-    is_first_batch = True
 
     def append(pieces: DataFrame, batch_id: int) -> None:
-        nonlocal is_first_batch
         session, dumps = pieces.sparkSession, parse_dumps(pieces, to_documents)
-        rejected = dumps.rejected
-        if is_first_batch:
-            known = read_rejected_files(session, output)
-            rejected = rejected.union(empty_files(session, data).join(known, "file_name", "anti"))
-        if _append_once(rejected, f"{output}/rejected_files/batch={batch_id}"):
-            is_first_batch = False
-        _append_once(dumps.posts.select(*POST_COLUMNS), f"{output}/posts/batch={batch_id}")
+        known = read_rejected_files(session, output)
+        unread = unread_files(session, data).join(known, "file_name", "left_anti")
+        append_once(dumps.rejected.union(unread), batch_id, f"{output}/rejected_files")
+        append_once(dumps.posts.select(*POST_COLUMNS), batch_id, f"{output}/posts")
 
     records = pace.reader(spark).text(data, lineSep=ROW_START)
     return pace.start(spark, pieces_of_records(records).writeStream.foreachBatch(append), output)
 
 
-def _append_once(rows: DataFrame, partition: str) -> bool:
-    """Write a partition unless it exists, and tell whether it was written."""
-    if files.exists(rows.sparkSession, partition):
-        return False
-    with files.publish(rows.sparkSession, partition) as draft:
-        rows.write.parquet(draft)
-    return True
-
-
 def read_rejected_files(spark: SparkSession, output: str) -> DataFrame:
     """The files that ``watch_dumps`` has set aside so far."""
     reader = spark.read.schema("file_name string, status string, reason string")

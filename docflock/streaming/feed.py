@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +15,8 @@ from docflock.functions.time import utc_hour
 from docflock.functions.vectors import DEFAULT_WIDTH
 from docflock.operators.assignment import assign_clusters
 from docflock.operators.documents import to_documents
+from docflock.operators.features import IdfWeights
+from docflock.operators.sizing import hold
 from docflock.plans.model import Model
 from docflock.plans.refresh import FrequencyTable
 from docflock.plans.vectorize import vectorize_with
@@ -21,15 +24,16 @@ from docflock.sources.tables import SCHEMAS
 from docflock.storage import files
 from docflock.storage.keyed_table import KeyedTable
 from docflock.storage.scratch import materialize
-from docflock.streaming.runner import Pace
+from docflock.streaming.runner import Pace, append_once
 
 _ASSIGNMENT_SCHEMA = (
     "change_id bigint, doc_id string, changed_at timestamp, cluster_id bigint, distance double"
 )
 _ACTIVITY_SCHEMA = (
-    "hour_start timestamp, cluster_id bigint, n_changes bigint, mean_distance double, "
-    "is_deleted boolean"
+    "hour_start timestamp, cluster_id bigint, n_changes bigint, n_measured bigint, "
+    "total_distance double, batch bigint, is_deleted boolean"
 )
+_HOUR = ["hour_start", "cluster_id"]
 
 
 def read_feed(spark: SparkSession, folder: str, pace: Pace = Pace()) -> DataFrame:
@@ -44,38 +48,54 @@ def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.take(np.unique(batch["change_id"].to_numpy(), return_index=True)[1])
 
 
-def assigned_changes(feed: DataFrame, model: Model) -> DataFrame:
-    """Assign new and edited posts, each ``change_id`` once however late a copy comes.
+def new_vectors(feed: DataFrame, weights: IdfWeights, *carry: Column | str) -> DataFrame:
+    """The vectors of new and edited posts, each ``change_id`` once however late a copy comes.
 
     Streaming deduplication has no partial step. So each task first drops the copies that it sees
     together, and a much-repeated change cannot flood the task that holds its state.
     """
-    vectors = vectorize_with(to_documents(feed.where(~F.col("is_deleted"))), model.weights)
-    assigned = assign_clusters(vectors, model.centroids, model.weights.width)
-    return (
-        assigned.select("change_id", "doc_id", "changed_at", "cluster_id", "distance")
-        .mapInArrow(_first_copies, _ASSIGNMENT_SCHEMA)
-        .dropDuplicates(["change_id"])
-    )
+    vectors = vectorize_with(to_documents(feed.where(~F.col("is_deleted"))), weights)
+    vectors = vectors.select("change_id", "features", *carry)
+    return vectors.mapInArrow(_first_copies, vectors.schema).dropDuplicates(["change_id"])
+
+
+def _follow_assignments(
+    spark: SparkSession,
+    feed: str,
+    model: Model,
+    output: str,
+    pace: Pace,
+    handle: Callable[[DataFrame, int], None],
+) -> StreamingQuery:
+    """Assign each batch as a plain table, so that a model of any size can be served."""
+
+    def assign(vectors: DataFrame, batch_id: int) -> None:
+        # Storing the batch reads all of it, which the deduplication needs to commit its state.
+        stored = materialize(vectors, "batch")
+        assigned = assign_clusters(stored, model.centroids, model.weights.width)
+        handle(assigned.drop("features", "run_id"), batch_id)
+
+    vectors = new_vectors(read_feed(spark, feed, pace), model.weights, "doc_id", "changed_at")
+    return pace.start(spark, vectors.writeStream.foreachBatch(assign), output)
 
 
 def assign_feed(
     spark: SparkSession, feed: str, model: Model, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Write each arriving post's cluster exactly once; ``read_assignments`` returns them."""
-    assigned = assigned_changes(read_feed(spark, feed, pace), model)
-    writer = assigned.writeStream.format("parquet").option("path", f"{output}/assignments")
-    return pace.start(spark, writer, output)
+    files.require_present(spark, feed, "the feed folder")
+    files.make_folder(spark, f"{output}/assignments")
+    append = partial(append_once, table=f"{output}/assignments")
+    return _follow_assignments(spark, feed, model, output, pace, append)
 
 
 def read_assignments(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(_ASSIGNMENT_SCHEMA).parquet(f"{output}/assignments")
+    return spark.read.schema(_ASSIGNMENT_SCHEMA).parquet(f"{output}/assignments").drop("batch")
 
 
 def _activity_table(spark: SparkSession, output: str) -> KeyedTable:
-    """An hour's count only ever grows, so the row with the highest count is the current one."""
-    key = ["hour_start", "cluster_id"]
-    return KeyedTable(spark, f"{output}/hours", _ACTIVITY_SCHEMA, key, ["n_changes"])
+    """A row carries the last batch that added to it, so a replayed batch cannot replace it."""
+    return KeyedTable(spark, f"{output}/hours", _ACTIVITY_SCHEMA, _HOUR, ["batch"])
 
 
 def track_activity(
@@ -88,20 +108,25 @@ def track_activity(
     if not _activity_table(spark, output).exists():
         _activity_table(spark, output).create()
 
-    def upsert(changed_hours: DataFrame, batch_id: int) -> None:
-        rows = materialize(changed_hours.withColumn("is_deleted", F.lit(False)), "hours")
-        _activity_table(rows.sparkSession, output).merge(rows)
+    def add(assigned: DataFrame, batch_id: int) -> None:
+        table = _activity_table(assigned.sparkSession, output)
+        gains = assigned.groupBy(utc_hour("changed_at").alias("hour_start"), "cluster_id").agg(
+            F.count("*").alias("n_changes"),
+            F.count("distance").alias("n_measured"),
+            F.sum("distance").alias("total_distance"),
+        )
+        gains = hold(gains, 64, "hours")
+        sums = [F.sum(name).alias(name) for name in gains.columns if name not in _HOUR]
+        totals = gains.unionByName(table.lookup(gains).drop("batch")).groupBy(*_HOUR).agg(*sums)
+        batch = F.lit(batch_id).cast("bigint")
+        table.merge(totals.withColumns({"batch": batch, "is_deleted": F.lit(False)}))
 
-    hours = (
-        assigned_changes(read_feed(spark, feed, pace), model)
-        .groupBy(utc_hour("changed_at").alias("hour_start"), "cluster_id")
-        .agg(F.count("*").alias("n_changes"), F.avg("distance").alias("mean_distance"))
-    )
-    return pace.start(spark, hours.writeStream.outputMode("update").foreachBatch(upsert), output)
+    return _follow_assignments(spark, feed, model, output, pace, add)
 
 
 def read_activity(spark: SparkSession, output: str) -> DataFrame:
-    return _activity_table(spark, output).read()
+    mean = F.try_divide("total_distance", "n_measured").alias("mean_distance")
+    return _activity_table(spark, output).read().select(*_HOUR, "n_changes", mean)
 
 
 def track_weights(

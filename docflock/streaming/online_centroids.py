@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docflock.functions.time import utc_day_number
-from docflock.functions.vectors import is_nonzero
+from docflock.functions.vectors import is_nonzero, is_sparse
 from docflock.operators.assignment import assign_clusters
 from docflock.operators.centroids import mean_vectors
-from docflock.operators.documents import to_documents
 from docflock.plans.model import Model
-from docflock.plans.vectorize import MAX_DENSE_WIDTH, vectorize_with
 from docflock.storage import files
 from docflock.storage.versions import Versions
-from docflock.streaming.feed import read_feed
+from docflock.streaming.feed import new_vectors, read_feed
 from docflock.streaming.runner import Pace
 
-_VECTOR_SCHEMA = "change_id bigint, features array<double>"
-_CENTROID_SCHEMA = "cluster_id bigint, mass bigint, centroid array<double>"
-
 
 class OnlineCentroids:
     """Running means of the posts that each centroid has attracted, one UTC day at a time.
@@ -28,22 +23,19 @@ class OnlineCentroids:
     Every centroid starts with mass 1. A day's posts are assigned to the centroids as they stood
     before that day, and each centroid becomes the mass-weighted mean of itself and its new posts.
 
-    Batches need not follow days. A batch files its vectors by the day of ``logged_at``, and then
-    the days from its earliest one on are worked out afresh, oldest first. Normally that is only
-    the current day. A day always starts from the stored centroids of the day before, so a copy, a
-    replayed batch or a file that comes out of order never counts twice.
+    Batches need not follow days. A batch files its unseen changes by the day of ``logged_at``, and
+    adds those of its earliest day to that day's running means. Normally that is all. Only if later
+    days are known, which the batch has just outdated, are they worked out afresh, oldest first. A
+    day's means are stored with the batch's number, so a replayed batch never counts twice.
     """
 
     def __init__(self, spark: SparkSession, model: Model, output: str):
-        if model.weights.width > MAX_DENSE_WIDTH:
-            raise ValueError(f"online centroids need a width of at most {MAX_DENSE_WIDTH}")
         self.spark, self.model, self.output = spark, model, output
+        self._layout = model.centroids.schema["centroid"].dataType.simpleString()
 
     def follow(self, feed: str, pace: Pace = Pace()) -> StreamingQuery:
-        live = read_feed(self.spark, feed, pace).where(~F.col("is_deleted"))
-        vectors = vectorize_with(to_documents(live), self.model.weights).select(
-            "change_id", "features", utc_day_number("logged_at").alias("day")
-        )
+        day = utc_day_number("logged_at").alias("day")
+        vectors = new_vectors(read_feed(self.spark, feed, pace), self.model.weights, day)
         return pace.start(self.spark, vectors.writeStream.foreachBatch(self._absorb), self.output)
 
     def centroids(self, before_day: int | None = None) -> DataFrame:
@@ -52,8 +44,8 @@ class OnlineCentroids:
         for day in sorted(_day_numbers(names), reverse=True):
             states = self._states(day)
             if (before_day is None or day < before_day) and states.latest() is not None:
-                reader = self.spark.read.schema(_CENTROID_SCHEMA)
-                return reader.parquet(states.path(states.latest()))
+                schema = f"cluster_id bigint, mass bigint, centroid {self._layout}"
+                return self.spark.read.schema(schema).parquet(states.path(states.latest()))
         mass = F.lit(1).cast("bigint").alias("mass")
         return self.model.centroids.select("cluster_id", mass, "centroid")
 
@@ -67,11 +59,15 @@ class OnlineCentroids:
 
     def _absorb(self, vectors: DataFrame, batch_id: int) -> None:
         arrived = self._file_by_day(vectors, batch_id)
-        known = _day_numbers(files.list_names(self.spark, f"{self.output}/vectors"))
-        for day in sorted(known):
-            if arrived and day >= min(arrived) and self._states(day).latest() != batch_id:
-                with self._states(day).commit(batch_id) as draft:
-                    self._advance(self.centroids(before_day=day), day).write.parquet(draft)
+        for day in sorted(_day_numbers(files.list_names(self.spark, f"{self.output}/vectors"))):
+            if not arrived or day < min(arrived) or self._states(day).latest() == batch_id:
+                continue
+            if day == min(arrived):
+                so_far, batches = self.centroids(before_day=day + 1), [batch_id]
+            else:
+                so_far, batches = self.centroids(before_day=day), self._arrivals(day).numbers()
+            with self._states(day).commit(batch_id) as draft:
+                self._advance(so_far, day, batches).write.parquet(draft)
 
     def _file_by_day(self, vectors: DataFrame, batch_id: int) -> list[int]:
         inbox = files.draft_path(f"{self.output}/inbox/batch")
@@ -83,20 +79,28 @@ class OnlineCentroids:
                 files.rename(self.spark, f"{inbox}/day={day}", target)
         return days
 
-    def _advance(self, before: DataFrame, day: int) -> DataFrame:
-        width, arrivals = self.model.weights.width, self._arrivals(day)
-        paths = map(arrivals.path, arrivals.numbers())
-        vectors = self.spark.read.schema(_VECTOR_SCHEMA).parquet(*paths)
+    def _advance(self, so_far: DataFrame, day: int, batches: list[int]) -> DataFrame:
+        """Add to the means ``so_far`` the vectors that ``batches`` brought for ``day``."""
+        width, sparse = self.model.weights.width, is_sparse(so_far, "centroid")
+        reader = self.spark.read.schema(f"features {self._layout}")
+        vectors = reader.parquet(*map(self._arrivals(day).path, batches))
         members = assign_clusters(
-            vectors.where(is_nonzero("features")).distinct(),
-            before.withColumn("run_id", F.lit(0)),
+            vectors.where(is_nonzero(F.map_values("features") if sparse else "features")),
+            self.centroids(before_day=day).withColumn("run_id", F.lit(0)),
             width,
         )
         gained = mean_vectors(members, ["cluster_id"], width).withColumnRenamed("centroid", "mean")
         mass, size = F.col("mass"), F.col("cluster_size")
-        blend = F.zip_with("centroid", "mean", lambda c, m: (mass * c + size * m) / (mass + size))
+
+        def weigh(old: Column, new: Column) -> Column:
+            return (mass * F.zeroifnull(old) + size * F.zeroifnull(new)) / (mass + size)
+
+        if sparse:
+            blend = F.map_zip_with("centroid", "mean", lambda _, old, new: weigh(old, new))
+        else:
+            blend = F.zip_with("centroid", "mean", weigh)
         return (
-            before.join(gained, "cluster_id", "left")
+            so_far.join(gained, "cluster_id", "left")
             .withColumn("centroid", F.coalesce(blend, "centroid"))
             .select("cluster_id", (mass + F.coalesce(size, F.lit(0))).alias("mass"), "centroid")
         )

@@ -1,13 +1,14 @@
-"""How the streaming jobs are paced and started."""
+"""How the streaming jobs are paced and started, and how they append to a table."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from docflock.settings import temporarily
+from docflock.storage import files
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,3 +44,11 @@ class Pace:
         # A stream copies the session's settings when it starts.
         with temporarily(spark, settings):
             return writer.start()
+
+
+def append_once(rows: DataFrame, batch_id: int, table: str) -> None:
+    """Add a batch to a table as a partition that appears by a rename, unless it is there."""
+    partition = f"{table}/batch={batch_id}"
+    if not files.exists(rows.sparkSession, partition):
+        with files.publish(rows.sparkSession, partition) as draft:
+            rows.write.parquet(draft)

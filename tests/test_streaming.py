@@ -5,17 +5,25 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+import docflock
 from docflock import Model
+from docflock.operators.sizing import (
+    BROADCAST_LIMIT_SETTING,
+    DEFAULT_BROADCAST_LIMIT,
+    vector_bytes,
+)
 from docflock.operators.vectors import coordinates
+from docflock.plans.refresh import live_changes
+from docflock.plans.vectorize import vectorize_with
 from docflock.queries import inputs
 from docflock.sources.tables import load_table
-from docflock.streaming import dumps, feed
+from docflock.streaming import dumps, feed, online_centroids
 from docflock.streaming.online_centroids import OnlineCentroids
 from docflock.streaming.runner import Pace
 from tests.brute_force import jobs
 from tests.brute_force.dataset import Dataset
 from tests.brute_force.posts import validate_dump_files
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -53,13 +61,18 @@ def replay(spark, odd_folder, tmp_path):
     return run
 
 
-def test_each_change_is_assigned_once(spark, data, model, replay):
+@pytest.fixture(params=[DEFAULT_BROADCAST_LIMIT, vector_bytes(50)], ids=["broadcast", "tiled"])
+def any_model_size(request, configure):
+    configure(BROADCAST_LIMIT_SETTING, request.param)
+
+
+def test_each_change_is_assigned_once(spark, data, model, replay, any_model_size):
     output = replay(lambda folder, output: feed.assign_feed(spark, folder, model, output))
     assignments = feed.read_assignments(spark, output).drop("changed_at")
     assert_same_rows(assignments, jobs.stream_assign_feed(data))
 
 
-def test_late_changes_correct_their_hour(spark, data, model, replay):
+def test_late_changes_correct_their_hour(spark, data, model, replay, any_model_size):
     output = replay(lambda folder, output: feed.track_activity(spark, folder, model, output))
     assert_same_rows(feed.read_activity(spark, output), jobs.stream_cluster_activity(data))
 
@@ -76,6 +89,74 @@ def test_days_are_applied_once_and_oldest_first(spark, data, model, replay):
     assert_same_rows(values.select("cluster_id", "dim", "value", "mass"), expected)
 
 
+def feed_of_one_day(spark, folder):
+    changes = load_table(spark, folder, "post_feed")
+    return changes.withColumn("logged_at", F.timestamp_seconds(F.lit(0)))
+
+
+def test_ten_batches_of_one_day_assign_each_change_once(
+    spark, odd_folder, data, model, tmp_path, monkeypatch
+):
+    assigned = []
+
+    def counting(vectors, *arguments):
+        assigned.append(vectors.count())
+        return docflock.assign_clusters(vectors, *arguments)
+
+    changes = feed_of_one_day(spark, odd_folder)
+    changes.repartition(10).write.parquet(f"{tmp_path}/feed")
+    at_once, stepwise = (OnlineCentroids(spark, model, f"{tmp_path}/{name}") for name in "ab")
+    at_once.follow(f"{tmp_path}/feed").awaitTermination()
+    monkeypatch.setattr(online_centroids, "assign_clusters", counting)
+    stepwise.follow(f"{tmp_path}/feed", Pace(max_files=1)).awaitTermination()
+
+    assert len(assigned) == 10
+    assert sum(assigned) == sum(change.features.any() for change in data.live_changes)
+    results = (coordinates(run.centroids(), "centroid") for run in (stepwise, at_once))
+    assert_same_rows(next(results), rows_of(next(results)))
+
+
+def test_a_wide_model_serves_all_streams(spark, odd_folder, tmp_path):
+    corpus = inputs.post_corpus(spark, odd_folder, "doc_id", width=2048)
+    model = Model(corpus.weights, inputs.fit_posts(spark, odd_folder, corpus).centroids)
+    changes = feed_of_one_day(spark, odd_folder)
+    changes.write.parquet(folder := f"{tmp_path}/feed")
+    vectors = vectorize_with(live_changes(changes), model.weights)
+    expected = docflock.assign_clusters(vectors, model.centroids, 2048)
+
+    feed.assign_feed(spark, folder, model, f"{tmp_path}/a").awaitTermination()
+    feed.track_activity(spark, folder, model, f"{tmp_path}/b").awaitTermination()
+    online = OnlineCentroids(spark, model, f"{tmp_path}/c")
+    online.follow(folder).awaitTermination()
+
+    assigned = feed.read_assignments(spark, f"{tmp_path}/a").drop("changed_at")
+    assert_same_rows(assigned, rows_of(expected.select(*assigned.columns)))
+    activity = feed.read_activity(spark, f"{tmp_path}/b").groupBy("cluster_id").sum("n_changes")
+    assert_same_rows(activity, rows_of(expected.groupBy("cluster_id").count()))
+    moved = online.centroids().select("cluster_id", "mass", F.explode("centroid"))
+    parts = expected.where("distance IS NOT NULL").select("cluster_id", "features")
+    parts = parts.union(model.centroids.select("cluster_id", "centroid"))
+    cells = parts.select("cluster_id", F.explode("features"))
+    sums = cells.groupBy("cluster_id", "key").sum("value")
+    assert_same_rows(moved.selectExpr("cluster_id", "key", "mass * value"), rows_of(sums))
+
+
+def test_a_running_stream_quarantines_a_file_of_zero_bytes(spark, tmp_path):
+    folder, output = tmp_path / "data", str(tmp_path / "out")
+    folder.mkdir()
+    (folder / "first.xml").write_text("<posts><row/></posts>")
+    stream = dumps.watch_dumps(spark, str(folder), output, Pace(every="100 milliseconds"))
+    try:
+        stream.processAllAvailable()
+        (folder / "nothing.xml").touch()
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    rejected = dumps.read_rejected_files(spark, output).drop("reason")
+    assert_same_rows(rejected, [("nothing.xml", "empty")])
+
+
 def test_each_dump_is_loaded_once(spark, data, tmp_path):
     folder, output = tmp_path / "data", tmp_path / "out"
     folder.mkdir()
