@@ -8,6 +8,10 @@ def rows_of(table):
     return [tuple(row.values()) for row in table.toArrow().to_pylist()]
 
 
+def columns_of(table):
+    return ", ".join(f"{name} {kind}" for name, kind in table.dtypes)
+
+
 def _order(row):
     return [(0, 0) if value is None or isinstance(value, float) else (1, value) for value in row]
 

@@ -4,7 +4,7 @@ import os
 from contextlib import ExitStack
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from docflock.settings import temporarily
 from tests import odd_tables
@@ -35,6 +35,19 @@ def configure(spark):
         yield lambda name, value: changes.enter_context(temporarily(spark, {name: value}))
 
 
+@pytest.fixture
+def plans(monkeypatch, capsys):
+    """Gives a result's plan together with those of all tables that were written on its way."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return lambda result: result.explain() or capsys.readouterr().out
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -7,13 +7,15 @@ from docflock.operators.sizing import BROADCAST_LIMIT_SETTING, vector_bytes
 from docflock.queries.catalog import available_queries
 from tests.brute_force import guarantees, posts, vectors
 from tests.brute_force.dataset import Dataset
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, columns_of, rows_of
+from tests.query_columns import COLUMNS
 
 QUERIES = available_queries()
 
 
 def check(spark, folder, name):
     result = QUERIES[name](spark, folder)
+    assert columns_of(result) == COLUMNS[name]
     rows, data = rows_of(result), Dataset(folder)
     expected = getattr(posts, name, None) or getattr(vectors, name, None)
     if expected:
@@ -24,9 +26,8 @@ def check(spark, folder, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_agrees_with_brute_force(spark, odd_folder, name, capsys):
-    check(spark, odd_folder, name).explain()
-    plan = capsys.readouterr().out
+def test_query_agrees_with_brute_force(spark, odd_folder, name, plans):
+    plan = plans(check(spark, odd_folder, name))
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unwanted not in plan
 
