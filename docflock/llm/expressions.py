@@ -21,3 +21,50 @@ def text_of(name: str) -> Column:
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it in a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running_totals(
+    values: Column, zero: Column, add: Callable[[Column, Column], Column], chunk: int
+) -> Column:
+    """The totals of the first 0, 1, 2, ... and all ``values``.
+
+    ``aggregate`` copies its state at every step, so the totals are built ``chunk`` at a time.
+    """
+
+    def extend(totals: Column, item: Column) -> Column:
+        return F.array_append(totals, add(F.element_at(totals, -1), item))
+
+    def scan(items: Column, start: Column) -> Column:
+        return F.aggregate(items, F.array(start), extend)
+
+    def cut(items: Column) -> Column:
+        def part(first: Column) -> Column:
+            last = F.least(first + chunk, F.size(items)) - 1
+            return F.transform(F.sequence(first, last), lambda place: items[place])
+
+        firsts = F.sequence(F.lit(0), F.size(items), F.lit(chunk))
+        return F.transform(F.filter(firsts, lambda first: first < F.size(items)), part)
+
+    def join(parts: Column) -> Column:
+        before = scan(F.transform(parts, lambda part: F.aggregate(part, zero, add)), zero)
+        starts = F.slice(before, 1, F.size(parts))
+        totals = F.zip_with(parts, starts, lambda part, start: F.slice(scan(part, start), 2, chunk))
+        return F.concat(F.array(zero), F.flatten(totals))
+
+    return bind(bind(values, cut), join)
+
+
+def runs(positions: Column, reach: int = 1) -> Column:
+    """Sorted positions as runs of ``(first, last)``, in which neighbours are within ``reach``."""
+
+    def edges(places: Column) -> Column:
+        def apart(place: Column, neighbour: Column) -> Column:
+            return F.coalesce(F.abs(place - neighbour) > reach, F.lit(True))
+
+        return F.zip_with(
+            F.filter(places, lambda place, i: apart(place, F.get(places, i - 1))),
+            F.filter(places, lambda place, i: apart(place, F.get(places, i + 1))),
+            lambda first, last: F.struct(first.alias("first"), last.alias("last")),
+        )
+
+    return bind(positions, edges)

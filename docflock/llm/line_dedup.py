@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docflock.llm.documents import broadcast_if_small, keyed, settle
-from docflock.llm.expressions import bind
+from docflock.llm.expressions import bind, runs
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -27,7 +27,7 @@ def keep_bitmaps(
     stays as often as it occurs. Shorter lines always stay.
 
     Returns ``doc_id``, ``text_hash``, ``n_lines``, ``n_dropped`` and ``keep_runs``, the runs of
-    ones in the bitmap as ``(start, length)`` with lines counted from 0. A null or empty text is one
+    ones in the bitmap as ``(first, last)`` with lines counted from 0. A null or empty text is one
     empty line. Repeated rows share one verdict. Rows with the same id never take lines from each
     other, and null ids count as one id that is larger than all others.
     """
@@ -59,7 +59,7 @@ def keep_bitmaps(
         "text_hash",
         "n_lines",
         (F.col("n_lines") - F.size("kept")).alias("n_dropped"),
-        bind(F.col("kept"), _runs).alias("keep_runs"),
+        runs(F.col("kept")).alias("keep_runs"),
     )
     return settle(bitmaps, "keep-bitmaps")
 
@@ -119,17 +119,6 @@ def _first_holders(occurrences: DataFrame, *group: str) -> DataFrame:
     )
 
 
-def _runs(positions: Column) -> Column:
-    """Sorted positions as runs of consecutive ones."""
-    starts = F.filter(positions, lambda at, i: ~F.get(positions, i - 1).eqNullSafe(at - 1))
-    ends = F.filter(positions, lambda at, i: ~F.get(positions, i + 1).eqNullSafe(at + 1))
-    return F.zip_with(
-        starts,
-        ends,
-        lambda start, end: F.struct(start.alias("start"), (end - start + 1).alias("length")),
-    )
-
-
 def _with_kept_text(docs: DataFrame, bitmaps: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The keyed rows with their verdicts, which are null for the rows that lose nothing."""
     changes = bitmaps.where(F.col("n_dropped") > 0).select(
@@ -140,7 +129,7 @@ def _with_kept_text(docs: DataFrame, bitmaps: DataFrame, id_col: str, text_col:
     )
     changes = broadcast_if_small(changes, 96 + 32 * F.size("keep_runs"))
     positions = F.flatten(
-        F.transform("keep_runs", lambda run: F.sequence(run.start, run.start + run.length - 1))
+        F.transform("keep_runs", lambda run: F.sequence(run["first"], run["last"]))
     )
     kept = bind(_lines(), lambda lines: F.transform(positions, lambda position: lines[position]))
     kept_text = F.when(F.col("keep_runs").isNotNull(), F.array_join(kept, "\n"))

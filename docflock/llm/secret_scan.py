@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docflock.llm.expressions import bind, named, text_of
+from docflock.llm.expressions import bind, named, running_totals, runs, text_of
 
 
 @dataclass(frozen=True)
@@ -70,9 +70,10 @@ ALLOW_LIST = (
     r"(?i:example|placeholder|changeme|redacted)",
 )
 
-_SPANS = "array<struct<start: int, end: int>>"
 _ASCII_SIZE = 128
-_SUM_CHUNK = 64
+
+# One slide covers as many windows as a long has bits to mark them in.
+_WINDOWS_PER_SLIDE = 64
 
 # Entropy terms are whole multiples of 1 / _SCALE, so no rounding error builds up along a string.
 _SCALE = 2**32
@@ -123,33 +124,6 @@ def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
 
-def _running_sums(values: Column) -> Column:
-    """The running sums of a non-empty array, built in chunks because appending copies an array."""
-
-    def scan(numbers: Column, before: Column) -> Column:
-        return F.aggregate(
-            numbers,
-            F.array(before).cast("array<int>"),
-            lambda sums, number: F.array_append(sums, F.element_at(sums, -1) + number),
-        )
-
-    def chunk(first: Column) -> Column:
-        last = F.least(first + _SUM_CHUNK, F.size(values)) - 1
-        return F.transform(F.sequence(first, last), lambda i: values[i])
-
-    def join(chunks: Column) -> Column:
-        totals = F.transform(chunks, lambda part: F.aggregate(part, F.lit(0), lambda a, b: a + b))
-        return bind(
-            scan(totals, F.lit(0)),
-            lambda before: F.flatten(
-                F.transform(chunks, lambda part, i: F.slice(scan(part, before[i]), 2, _SUM_CHUNK))
-            ),
-        )
-
-    firsts = F.sequence(F.lit(0), F.size(values) - 1, F.lit(_SUM_CHUNK))
-    return bind(F.transform(firsts, chunk), join)
-
-
 def _matches(text: Column, pattern: str) -> Column:
     """Each match as ``(start, value)``, placed by the lengths of the gaps and matches before it."""
 
@@ -158,9 +132,10 @@ def _matches(text: Column, pattern: str) -> Column:
             F.split(text, pattern),
             lambda gaps: F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value)),
         )
+        ends = running_totals(steps, F.lit(0), lambda a, b: a + b, chunk=64)
         placed = F.zip_with(
             values,
-            bind(steps, _running_sums),
+            F.slice(ends, 2, F.size(values)),
             lambda value, end: F.struct(
                 (end - F.length(value)).alias("start"), value.alias("value")
             ),
@@ -218,40 +193,38 @@ def _hot_windows(candidate: Column, rule: EntropyRule) -> Column:
             ),
         )
 
-    def mark(state: Column, tally: Column, last: Column) -> Column:
-        end = candidate.start + last + 1
-        hot = (last >= width - 1) & (tally.mass <= max_mass)
-        apart = hot & (end - width > state.open.end)
-        start = F.when(apart, end - width).otherwise(state.open.start)
-        return F.struct(
-            tally.alias("tally"),
-            F.when(hot, _span(start, end)).otherwise(state.open).alias("open"),
-            F.when(apart, F.array_append(state.closed, state.open))
-            .otherwise(state.closed)
-            .alias("closed"),
-        )
+    def slide(codes: Column, first: Column) -> Column:
+        """The starts of the high-entropy windows among the 64 from ``first`` on."""
+
+        def mark(state: Column, tally: Column, last: Column) -> Column:
+            number = last - first - width + 1
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), number)
+            hot = F.when((number >= 0) & (tally.mass <= max_mass), bit).otherwise(0)
+            return F.struct(tally.alias("tally"), state.hot.bitwiseOR(hot).alias("hot"))
 
-    def slide(codes: Column) -> Column:
         def step(state: Column, last: Column) -> Column:
-            leaving = F.coalesce(F.get(codes, last - width), F.lit(0))
+            leaving = F.when(last - width >= first, codes[last - width]).otherwise(0)
             moved = bind(
                 recount(state.tally, leaving, -1), lambda tally: recount(tally, codes[last], 1)
             )
             return bind(moved, lambda tally: mark(state, tally, last))
 
+        def starts(state: Column) -> Column:
+            places = F.sequence(first, first + _WINDOWS_PER_SLIDE - 1)
+            return F.filter(places, lambda _, number: F.getbit(state.hot, number) == 1)
+
         counts = F.lit(bytes([width]) + bytes(_ASCII_SIZE - 1))
-        initial = F.struct(
-            F.struct(counts.alias("counts"), term[width].alias("mass")).alias("tally"),
-            _span(F.lit(-1), F.lit(-1)).alias("open"),
-            F.array().cast(_SPANS).alias("closed"),
-        )
-        return F.aggregate(
-            F.sequence(F.lit(0), F.size(codes) - 1),
-            initial,
-            step,
-            lambda state: F.filter(
-                F.array_append(state.closed, state.open), lambda span: span.end >= 0
-            ),
-        )
+        tally = F.struct(counts.alias("counts"), term[width].alias("mass"))
+        initial = F.struct(tally.alias("tally"), F.lit(0).cast("long").alias("hot"))
+        end = F.least(first + _WINDOWS_PER_SLIDE + width - 1, F.size(codes))
+        return F.aggregate(F.sequence(first, end - 1), initial, step, starts)
+
+    def hot_starts(codes: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.size(codes) - width, F.lit(_WINDOWS_PER_SLIDE))
+        return F.flatten(F.transform(firsts, lambda first: slide(codes, first)))
 
-    return bind(F.transform(F.split(candidate.value, ""), lambda char: F.ascii(char)), slide)
+    characters = F.transform(F.split(candidate.value, ""), lambda char: F.ascii(char))
+    return F.transform(
+        runs(bind(characters, hot_starts), reach=width),
+        lambda run: _span(candidate.start + run["first"], candidate.start + run["last"] + width),
+    )
