@@ -20,7 +20,7 @@ from docflock.llm.batches import bounded_slices, utf8_bytes
 from docflock.llm.documents import broadcast_if_small, settle
 from docflock.llm.expressions import named, text_of
 
-# Besides each whole word, its beginnings of these many bytes are features, which covers inflections.
+# Besides each word, its beginnings of these many bytes are features, which covers inflections.
 STEM_BYTES = (4, 5, 6, 7)
 MAX_GRADES = 256
 
@@ -55,9 +55,9 @@ def fit_severity_model(
 ) -> SeverityModel:
     """Fit on at most ``max_documents`` labelled documents, drawn by a hash of their ids.
 
-    ``labels`` holds ``id_col`` and a whole-number ``grade_col`` with any number of ordered grades up
-    to 256. What is fetched for the fit is which of ``max_features`` features each sampled document
-    has. Labels with a null or unknown id or a null grade are ignored. An id counts once, with its
+    ``labels`` holds ``id_col`` and a whole-number ``grade_col`` with up to 256 ordered grades.
+    What is fetched for the fit is which of ``max_features`` features each sampled document has.
+    Labels with a null or unknown id or a null grade are ignored. An id counts once, with its
     highest grade and its greatest text. Without labels the model has the single grade 0.
     """
     drawn = (
@@ -129,17 +129,21 @@ def score_severity(
 
 
 def _telling_features(sample: DataFrame, sizes: np.ndarray, count: int) -> np.ndarray:
-    """The sorted features whose documents' mean level lies furthest above that of all documents.
+    """The sorted features whose documents lie above some threshold most unusually often.
 
-    Two imaginary documents of average level are added to each feature, which holds back rare ones.
+    The excess is divided by a power of the feature's documents between that of a test statistic and
+    that of a share, so that neither very common nor very rare features take all places.
     """
-    mean = float(np.average(np.arange(len(sizes)), weights=sizes))
-    excess = F.sum("levels") - mean * F.sum("documents")
+    documents = F.sum("documents")
+    excesses = [
+        F.sum(F.when(F.col("level") > level, F.col("documents")).otherwise(0)) - share * documents
+        for level, share in enumerate((1 - np.cumsum(sizes)[:-1] / sizes.sum()).tolist())
+    ]
     chosen = (
         sample.select("text", "level")
-        .mapInArrow(_count_features, "feature long, documents long, levels long")
+        .mapInArrow(_count_features, "feature long, level long, documents long")
         .groupBy("feature")
-        .agg((excess / F.pow(F.sum("documents") + 2, 0.75)).alias("merit"))
+        .agg((F.greatest(F.lit(0.0), *excesses) / F.pow(documents + 2, 0.75)).alias("merit"))
         .where(F.col("merit") > 0)
         .orderBy(F.desc("merit"), "feature")
         .limit(count)
@@ -151,17 +155,10 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for rows in bounded_slices(batch["text"], _SLICE_BYTES):
             pairs = _distinct(_features(batch["text"][rows]))
-            if len(pairs):
-                levels = batch["level"][rows].to_numpy()[(pairs & _LOW).astype(np.intp)]
-                features = pairs & ~_LOW
-                firsts = np.flatnonzero(np.append(True, features[1:] != features[:-1]))
-                yield pa.record_batch(
-                    {
-                        "feature": features[firsts].view(np.int64),
-                        "documents": np.diff(firsts, append=len(pairs)),
-                        "levels": np.add.reduceat(levels, firsts),
-                    }
-                )
+            levels = batch["level"][rows].to_numpy()[(pairs & _LOW).astype(np.intp)]
+            cells, counts = np.unique(pairs & ~_LOW | levels.view(np.uint64), return_counts=True)
+            features, levels = ((cells & mask).view(np.int64) for mask in (~_LOW, _LOW))
+            yield pa.record_batch({"feature": features, "level": levels, "documents": counts})
 
 
 def _known_features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,7 +192,7 @@ def _features(texts: pa.Array) -> np.ndarray:
     data, offsets = utf8_bytes(ended)
     starts, ends = np.flatnonzero(np.diff(_IN_WORD[data], prepend=False)).reshape(-1, 2).T
     lengths = ends - starts
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(np.searchsorted(starts, offsets)))
+    rows = np.arange(len(texts), dtype=np.uint64).repeat(np.diff(np.searchsorted(starts, offsets)))
 
     eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=1)
     head = eight_from[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
