@@ -105,5 +105,5 @@ CUES = ("licens", "licenc", "released", "copyright", "reserved", "permission", "
 # Words that make another license of a wording, or none, when they are added or left out.
 DECISIVE_WORDS = frozenset(
     "not no never mit isc apache bsd mozilla gnu lesser affero cc cc0 nc nd sa attribution "
-    "noncommercial noderivatives sharealike reserved".split()
+    "noncommercial noderivatives sharealike rights reserved".split()
 )

@@ -53,10 +53,10 @@ def scan_licenses(
     ``start`` and ``end`` count code points. ``saved_bytes`` is what the template saved on the block
     around the statement. Case, punctuation and layout are ignored. ``similarity`` is twice the
     shared words over the words of both sides, and the differences are listed. A statement is not
-    confirmed if it lacks a version number of the template, differs in a decisive word or is negated.
+    confirmed if it lacks the template's version number, differs in a decisive word or is negated.
 
     Of overlapping statements the one with the most shared words, less its differences, wins, and on
-    a tie the earlier template. Null and empty texts give no rows, and repeated rows each give theirs.
+    a tie the earlier template. Null and empty texts give no rows; repeated rows each give theirs.
     """
     rules = _Rules(tuple(templates), tuple(cues), min_similarity)
     for template in templates:
@@ -90,6 +90,10 @@ class _Statement(NamedTuple):
     missing_words: str
     added_words: str
 
+    @property
+    def precedence(self) -> tuple[int, int, int]:
+        return -self.merit, self.template, self.first
+
 
 def _normal(word: str) -> str:
     return word.casefold().replace("licenc", "licens")
@@ -116,7 +120,7 @@ class _Scanner:
     """What one task needs to find statements. It remembers its verdicts on recent blocks."""
 
     # A template is compared word by word if it saves this share of what it saves on its own text.
-    MIN_SHARE = 0.2
+    MIN_SHARE = 0.1
 
     def __init__(self, rules: _Rules):
         self.rules, self.cue = rules, rules.cue
@@ -137,7 +141,7 @@ class _Scanner:
                 for statement in self.statements(words[start : start + 2 * self.longest])
             ]
             taken = set()
-            for best in sorted(found, key=lambda s: (-s.merit, s.template, s.first)):
+            for best in sorted(found, key=lambda statement: statement.precedence):
                 places = range(best.first, best.last + 1)
                 negated = _NEGATIONS.intersection(words[max(0, best.first - 2) : best.first])
                 if taken.isdisjoint(places):
@@ -153,8 +157,7 @@ class _Scanner:
 
     def _regions(self, text: str) -> Iterator[list[re.Match]]:
         """The stretches of words that are close enough to a cue to be part of a statement."""
-        tokens, start, end = list(_WORD.finditer(text)), 0, 0
-        place = 0
+        tokens, start, end, place = list(_WORD.finditer(text)), 0, 0, 0
         for cue in self.cue.finditer(text):
             while place < len(tokens) and tokens[place].end() <= cue.start():
                 place += 1
@@ -189,7 +192,7 @@ class _Scanner:
             if outdone or savings[number] < self.MIN_SHARE * self.full_savings[number]:
                 continue
             statement = self._confirm(matcher, number, savings[number])
-            if statement and (not best or (statement.merit, -number) > (best.merit, -best.template)):
+            if statement and (not best or statement.precedence < best.precedence):
                 best = statement
         return best
 
@@ -200,7 +203,8 @@ class _Scanner:
         stretch, best, score, top = [], [], 0, 0
         for run in matcher.get_matching_blocks()[:-1]:
             score -= run.b - stretch[-1].b - stretch[-1].size if stretch else 0
-            stretch, score = ([*stretch, run], score + run.size) if score >= 0 else ([run], run.size)
+            stretch = [*stretch, run] if score >= 0 else [run]
+            score = max(score, 0) + 2 * run.size
             if score >= top:
                 best, top = stretch, score
         if not best:
