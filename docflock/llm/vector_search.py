@@ -203,6 +203,8 @@ def _page_bounds(
         vectors = _matrix(part["vector"], width)
         middle, reach = vectors @ centres, abs(vectors.astype(np.float64)) @ reaches
         least, greatest = middle - reach, middle + reach
+        if vectors.dtype.kind == "i":
+            least, greatest = (np.clip(bound, -(2.0**63), 2.0**63) for bound in (least, greatest))
         if skip_own_id:
             own = part["id"].to_numpy()[:, None] == ids
             least[own] = greatest[own] = -np.inf
@@ -250,7 +252,8 @@ def _read_exactly(
             rows, scores, step = waiting[:0], vector[:0], k
             while len(waiting) and (len(rows) < k or bounds[waiting[0]] >= scores[-1]):
                 fresh, waiting, step = waiting[:step], waiting[step:], 2 * step
-                rows, scores = np.append(rows, fresh), np.append(scores, _scores(exact[fresh], vector))
+                rows = np.append(rows, fresh)
+                scores = np.append(scores, _scores(exact[fresh], vector))
                 best = np.lexsort((~ids[rows], scores))[::-1][:k]
                 rows, scores = rows[best], scores[best]
             results.append((ids[rows], scores))
