@@ -10,7 +10,6 @@ from __future__ import annotations
 import gzip
 import hashlib
 import math
-import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +18,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -30,6 +28,7 @@ from docflock.llm.documents import settle
 from docflock.llm.expressions import named, text_of
 from docflock.operators.sizing import join_lookup
 from docflock.storage import files
+from docflock.storage.task_files import TaskFolder
 
 MANIFEST = pa.schema(
     {
@@ -117,7 +116,7 @@ def write_warc(
     )
     with files.publish(spark, path) as draft:
         files.make_folder(spark, draft)
-        write = partial(_write_shards, folder=files.uri(spark, draft), options=options)
+        write = partial(_write_shards, folder=TaskFolder(spark, draft), options=options)
         ordered.mapInArrow(write, from_arrow_schema(MANIFEST)).hint("rebalance").write.parquet(
             f"{draft}/manifest"
         )
@@ -138,14 +137,15 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     manifest = read_manifest(spark, path)
     count, size = manifest.agg(F.count("*"), F.sum("file_bytes")).first()
     tasks = max(1, min(count, max(2 * spark.sparkContext.defaultParallelism, (size or 0) // 2**27)))
-    read = partial(_read_files, folder=files.uri(spark, path))
+    read = partial(_read_files, folder=TaskFolder(spark, path))
     return manifest.repartition(tasks).mapInArrow(read, from_arrow_schema(RECORDS))
 
 
 def _sort_key() -> Column:
     """Hexadecimal digits that sort by id, and tell different pages with one id apart."""
     lowest = F.lit(-(2**63))
-    parts = [F.coalesce("page_id", lowest).bitwiseXOR(lowest), F.xxhash64("page_id", "url", "payload")]
+    unsigned_id = F.coalesce("page_id", lowest).bitwiseXOR(lowest)
+    parts = [unsigned_id, F.xxhash64("page_id", "url", "payload")]
     return F.concat(*(F.lpad(F.hex(part), 16, "0") for part in parts))
 
 
@@ -166,23 +166,20 @@ def _shard_bounds(index: DataFrame, shard_bytes: int | None) -> np.ndarray:
 def _revisits(index: DataFrame, min_bytes: int) -> DataFrame:
     """The ``key`` of each revisiting page, with the ``original`` that it refers to."""
     large = index.where(F.col("bytes") >= min_bytes)
-    originals = (
-        large.groupBy("digest", "bytes")
-        .agg(F.max(F.struct("page_id", "key", "url")).alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    longest_url = index.agg(F.max(F.octet_length("url"))).first()[0] or 0
+    original = F.max(F.struct("page_id", "key", "url")).alias("original")
+    payloads = large.groupBy("digest", "bytes").agg(original, F.count("*").alias("copies"))
+    copied = payloads.where(F.col("copies") > 1)
+    row_bytes = 192 + (index.agg(F.max(F.octet_length("url"))).first()[0] or 0)
     return (
-        join_lookup(large, originals, ["digest", "bytes"], "copies", ["key"], "inner", 192 + longest_url)
+        join_lookup(large, copied, ["digest", "bytes"], "copies", ["key"], row_bytes=row_bytes)
         .where(~F.col("page_id").eqNullSafe(F.col("original.page_id")))
         .select("key", "original")
     )
 
 
 def _write_shards(
-    batches: Iterator[pa.RecordBatch], folder: str, options: ArchiveOptions
+    batches: Iterator[pa.RecordBatch], folder: TaskFolder, options: ArchiveOptions
 ) -> Iterator[pa.RecordBatch]:
-    system, root = FileSystem.from_uri(folder)
     rows = (
         row
         for batch in batches
@@ -190,7 +187,7 @@ def _write_shards(
         for row in batch.slice(start, _ROWS_AT_ONCE).to_pylist()
     )
     for shard, own in groupby(rows, itemgetter("shard")):
-        entries = _roll_files(system, root, shard, _records(own, options), options)
+        entries = _roll_files(folder, shard, _records(own, options), options)
         yield pa.RecordBatch.from_pylist(list(entries), MANIFEST)
 
 
@@ -226,8 +223,7 @@ def _records(rows: Iterable[dict], options: ArchiveOptions) -> Iterator[tuple[in
 
 
 def _roll_files(
-    system: FileSystem,
-    root: str,
+    folder: TaskFolder,
     shard: int,
     records: Iterator[tuple[int | None, bytes]],
     options: ArchiveOptions,
@@ -239,10 +235,10 @@ def _roll_files(
     """
     waiting, number = next(records, None), 0
     while waiting:
-        name, temporary = f"pages-{shard:06d}-{number:05d}.warc.gz", f"_{uuid.uuid4().hex}.open"
+        name = f"pages-{shard:06d}-{number:05d}.warc.gz"
         info = _info_record(name, options)
         checksum, size, count, first_id = hashlib.sha256(info), len(info), 0, waiting[0]
-        with system.open_output_stream(f"{root}/{temporary}", None, buffer_size=2**20) as stream:
+        with folder.create(name) as stream:
             stream.write(info)
             while waiting and (count == 0 or size + len(waiting[1]) <= options.max_file_bytes):
                 (last_id, member), waiting = waiting, next(records, None)
@@ -267,11 +263,10 @@ def _info_record(name: str, options: ArchiveOptions) -> bytes:
     return warc_format.pack_record(fields, block, options.compression_level)
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    system, root = FileSystem.from_uri(folder)
+def _read_files(batches: Iterator[pa.RecordBatch], folder: TaskFolder) -> Iterator[pa.RecordBatch]:
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         name, count = entry["file_name"], 0
-        with system.open_input_stream(f"{root}/{name}", None) as raw, gzip.open(raw) as stream:
+        with folder.open(name) as raw, gzip.open(raw) as stream:
             pages = _pages(name, warc_format.read_records(stream))
             while rows := list(islice(pages, _ROWS_AT_ONCE)):
                 count += len(rows)

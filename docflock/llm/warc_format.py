@@ -49,8 +49,9 @@ def pack_record(fields: dict[str, object], block: bytes, level: int) -> bytes:
         "Content-Length": len(block),
     }
     head = "\r\n".join(f"{name}: {value}" for name, value in fields.items() if value is not None)
+    record = VERSION + head.encode() + BLANK_LINE + block + BLANK_LINE
     member = zlib.compressobj(level, wbits=31)
-    return member.compress(VERSION + head.encode() + BLANK_LINE + block + BLANK_LINE) + member.flush()
+    return member.compress(record) + member.flush()
 
 
 def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
