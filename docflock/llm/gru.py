@@ -90,6 +90,7 @@ class ByteGru(NamedTuple):
         cells = (_both_ways(symbols)[..., None] * units + np.arange(units)).ravel()
         for gate, slope in enumerate(slopes.inputs):
             slope.flat = np.bincount(cells, d_driven[:, gate].ravel(), slope.size)
+        slopes.inputs[:, :, PAD] = 0
         return slopes
 
 
