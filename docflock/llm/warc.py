@@ -245,7 +245,6 @@ def _roll_files(
                 stream.write(member)
                 checksum.update(member)
                 size, count = size + len(member), count + 1
-        system.move(f"{root}/{temporary}", f"{root}/{name}")
         number += 1
         values = name, shard, count, size, checksum.hexdigest(), first_id, last_id
         yield dict(zip(MANIFEST.names, values))
