@@ -4,7 +4,7 @@ Windows about as long as the items slide over each document, and each gets a Sim
 A multi-index on blocks of the items' own fingerprints finds every one within a Hamming radius. The
 exact share of an item's weighted shingles in the passage around such a hit then decides.
 
-The corpus is never shuffled: the index is broadcast, and only shingles that matched are exchanged.
+The corpus is never shuffled: the index is broadcast, and only candidate passages are exchanged.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflock.llm.documents import broadcast_if_small, keyed, settle
-from docflock.llm.expressions import bind, named, text_of
+from docflock.llm.expressions import bind, named, running_totals, text_of
 from docflock.operators.sizing import broadcast_limit
 
 WORD = r"[A-Z\p{L}\p{N}\p{M}]+"
@@ -27,15 +27,20 @@ WORD = r"[A-Z\p{L}\p{N}\p{M}]+"
 # Window sizes in words, by the stride at which they slide over documents. An item takes the largest
 # size of which every copy is sure to hold a whole window. The short stride is for the items that no
 # size at the long one fits, and costs nothing if there are none.
-WINDOW_SIZES = {2: (4, 6, 8), 4: (8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256)}
+WINDOW_SIZES = {2: (4, 8), 7: (7, 14, 21, 28, 42, 56, 84, 112, 168, 252)}
+
+# Windows of this size or more advance two strides at a time.
+_LONG_WINDOW = 42
 
 # The 63 bit counters of a SimHash are packed into 9 longs of 7 counters with 9 bits each.
 _COUNTER_BITS = 9
 _COUNTERS = 7
 _BITS = _COUNTER_BITS * _COUNTERS
 _ONE_IN_EACH = sum(1 << (_COUNTER_BITS * counter) for counter in range(_COUNTERS))
+_EVERY_THIRD = sum(1 << bit for bit in range(0, _BITS, 3))
 _MAX_COUNT = 2**_COUNTER_BITS - 1
 
+_PROBES = 12
 _ROW_BYTES = 64
 
 
@@ -143,7 +148,7 @@ def _matches(rows: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
     window = F.coalesce(
         *(
             F.when(
-                length >= size + stride - 1,
+                length >= size + stride * (1 + (size >= _LONG_WINDOW)) - 1,
                 F.struct(F.lit(stride).alias("stride"), F.lit(size).alias("size")),
             )
             for stride, sizes in reversed(WINDOW_SIZES.items())
@@ -179,7 +184,7 @@ def _matches(rows: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
         index, weights = _index(chosen, sizes, rules), shingles.join(chosen, "item", "left_semi")
         if size <= limit:
             index, weights = F.broadcast(index), F.broadcast(weights)
-        margin = longest + math.ceil(longest * (1 - rules.min_similarity)) + 1
+        margin = longest + 3 * (math.floor(longest * (1 - rules.min_similarity)) + 1)
         windows = _windows(words, F.lit(sizes), stride, max(sizes), margin)
         verified = _verify(_candidates(windows, index, rules), weights, rules)
         found = found.union(settle(verified, "contamination"))
@@ -219,12 +224,16 @@ def _windows(texts: DataFrame, sizes: Column, stride: int, largest: int, margin:
         .withColumn("words", F.slice("words", F.col("base") + 1, span + largest + 2 * margin))
         .withColumn("counts", _running_counts(stride, steps + largest // stride))
     )
-    end = F.col("step") + (F.col("size") / stride).cast("int")
+    covered = (F.col("size") / stride).cast("int")
+    last = F.least(F.size("counts") - F.col("covered"), F.lit(steps)) - 1
+    every = F.when(F.col("size") >= _LONG_WINDOW, 2).otherwise(1)
+    before, after = (F.get("counts", F.col("step") + gap) for gap in (0, F.col("covered")))
     return (
         frames.withColumn("size", _each(sizes))
-        .withColumn("step", _each(F.sequence(F.lit(0), F.least(F.size("counts"), F.lit(steps)) - 1)))
-        .where(end < F.size("counts"))
-        .withColumns({"before": F.get("counts", F.col("step")), "after": F.get("counts", end)})
+        .withColumn("covered", covered)
+        .where(last >= 0)
+        .withColumn("step", _each(F.sequence(F.lit(0), last, every)))
+        .withColumns({"before": before, "after": after})
         .withColumns({"fingerprint": _majority(), "at": F.col("lead") + F.col("step") * stride})
     )
 
@@ -238,30 +247,37 @@ def _each(values: Column) -> Column:
 
 
 def _running_counts(stride: int, steps: int) -> Column:
-    """How often each bit is set among the frame's words, after 0, 1, 2, ... strides."""
-    shifts = range(_COUNTER_BITS)
+    """How often each bit is set among the frame's words, after 0, 1, 2, ... strides.
+
+    A stride's few hashes are first added in counters of three bits, in a third of the steps.
+    """
 
-    def add(values: Column) -> Column:
-        counts, *hashes = (values[f"col{number + 1}"] for number in range(stride + 1))
+    def narrow_counts(hashes: Column) -> Column:
         sums = (
             reduce(
                 operator.add,
-                (F.shiftright(value, shift).bitwiseAND(_ONE_IN_EACH) for value in hashes),
-                counts[f"col{shift + 1}"],
+                (F.shiftright(hashes[n], shift).bitwiseAND(_EVERY_THIRD) for n in range(stride)),
             )
-            for shift in shifts
+            for shift in range(3)
         )
-        return F.struct(*sums)
+        return F.array(*sums)
 
-    def advance(running: Column, step: Column) -> Column:
+    def widened(narrow: Column) -> Column:
+        thirds = (F.shiftright(narrow[n % 3], n - n % 3) for n in range(_COUNTER_BITS))
+        return F.array(*(third.bitwiseAND(7 * _ONE_IN_EACH) for third in thirds))
+
+    def counts_of(step: Column) -> Column:
         first = F.col("lead") + step * stride
-        hashes = (F.get("words", first + offset) for offset in range(stride))
-        return F.array_append(running, bind(F.struct(F.element_at(running, -1), *hashes), add))
+        hashes = F.array(*(F.get("words", first + offset) for offset in range(stride)))
+        return bind(bind(hashes, narrow_counts), widened)
+
+    def add(left: Column, right: Column) -> Column:
+        return F.zip_with(left, right, lambda a, b: a + b)
 
     whole = F.least(((F.size("words") - F.col("lead")) / stride).cast("int"), F.lit(steps))
     numbers = F.when(whole > 0, F.sequence(F.lit(0), whole - 1)).otherwise(F.array())
-    zero = F.struct(*(F.lit(0).cast("long").alias(f"col{shift + 1}") for shift in shifts))
-    return F.aggregate(numbers, F.array(zero), advance)
+    zero = F.array_repeat(F.lit(0).cast("long"), _COUNTER_BITS)
+    return running_totals(F.transform(numbers, counts_of), zero, add, chunk=8)
 
 
 def _majority() -> Column:
@@ -270,9 +286,11 @@ def _majority() -> Column:
     bias = (2**top - 1 - F.shiftright("size", 1)).cast("long") * _ONE_IN_EACH
     bits = []
     for shift in range(_COUNTER_BITS):
-        counts = F.col("after")[f"col{shift + 1}"] - F.col("before")[f"col{shift + 1}"]
+        counts = F.get("after", shift) - F.get("before", shift)
         bits.append(F.shiftleft(F.shiftright(counts + bias, top).bitwiseAND(_ONE_IN_EACH), shift))
-    return reduce(lambda left, right: left.bitwiseOR(right), bits)
+    # If this could be null, a join would have it computed once more for a null test, and the
+    # generated method would grow too long for the JVM to compile.
+    return F.coalesce(reduce(lambda left, right: left.bitwiseOR(right), bits), F.lit(0))
 
 
 def _block_key(fingerprint: Column) -> Column:
@@ -313,26 +331,31 @@ def _candidates(windows: DataFrame, index: DataFrame, rules: MatchRules) -> Data
 
 
 def _verify(candidates: DataFrame, weights: DataFrame, rules: MatchRules) -> DataFrame:
-    """Weigh the item's shingles in the passage where it would lie, with room for added words."""
-    start = F.col("at") - F.col("offset")
-    slack = F.ceil(F.col("length") * (1 - rules.min_similarity)).cast("int")
-    first = F.greatest(start - slack, F.lit(0))
-    last = F.least(start + F.col("length") + slack, F.size("words")) - rules.shingle_words
-    passages = candidates.select(
-        "key",
-        "item",
-        "words",
-        (F.col("base") + start).alias("passage"),
-        "base",
-        _each(F.sequence(first, F.greatest(first, last))).alias("first"),
-    )
+    """Weigh the item's shingles in the passage where it would lie, with room for added words.
+
+    A chance hit is dropped on the spot if none of a few shingles across that place is the item's.
+    The others mostly point to about the same place, and rounding it makes them share one passage.
+    """
+    slack = F.floor(F.col("length") * (1 - rules.min_similarity)).cast("int") + 1
+    start = F.col("base") + F.col("at") - F.col("offset")
+    passage = F.greatest(start - F.pmod(start, slack) - slack, F.col("base"))
+    words = F.slice("words", passage - F.col("base") + 1, F.col("length") + 3 * slack)
+    last = F.greatest(F.size("words") - rules.shingle_words, F.lit(0))
+    span = F.col("length") - rules.shingle_words
+    probes = F.sequence(start, start + span, (span / _PROBES).cast("int") + 1)
     scored = (
-        passages.withColumn("shingle", _shingle(F.col("first"), rules.shingle_words))
+        candidates.withColumn("probe", _each(probes))
+        .withColumn("shingle", _shingle(F.col("probe") - F.col("base"), rules.shingle_words))
+        .join(weights, ["item", "shingle"], "left_semi")
+        .select("key", "item", passage.alias("passage"), words.alias("words"))
+        .distinct()
+        .withColumn("first", _each(F.sequence(F.lit(0), last)))
+        .withColumn("shingle", _shingle(F.col("first"), rules.shingle_words))
         .join(weights, ["item", "shingle"])
         .groupBy("key", "item", "passage", "total")
         .agg(
             F.collect_set(F.struct("shingle", "weight"))["weight"].alias("weights"),
-            F.min(F.col("base") + F.col("first")).alias("start_word"),
+            F.min(F.col("passage") + F.col("first")).alias("start_word"),
         )
     )
     held = F.aggregate("weights", F.lit(0).cast("long"), lambda total, weight: total + weight)
