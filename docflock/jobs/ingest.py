@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from docflock.functions.vectors import DEFAULT_WIDTH
-from docflock.jobs.workspace import Workspace, folder_fingerprint
+from docflock.jobs.workspace import Workspace, folder_fingerprint, together
 from docflock.operators.documents import to_documents
 from docflock.operators.features import IdfWeights, check_width, term_counts
 from docflock.plans.vectorize import corpus_of_counts
@@ -22,9 +22,7 @@ POST_COLUMNS = ("file_name", "row_no", "site", "post_id", "post_type", "doc_id",
 POST_ORDER = ("file_name", "row_no")
 
 
-def _set_aside_rejected(dumps: Dumps, folder: str, strict: bool) -> None:
-    if strict:
-        dumps.require_well_formed()
+def _set_aside_rejected(dumps: Dumps, folder: str) -> None:
     rejected = store(dumps.rejected, f"{folder}/rejected_files").count()
     if rejected:
         logger.warning("%d files are not well-formed; see the table rejected_files", rejected)
@@ -38,7 +36,9 @@ def ingest_job(spark: SparkSession, data: str, output: str, strict: bool = False
     """
     with files.publish(spark, output) as draft:
         dumps = read_posts(spark, data, to_documents)
-        _set_aside_rejected(dumps, draft, strict)
+        if strict:
+            dumps.require_well_formed()
+        _set_aside_rejected(dumps, draft)
         dumps.posts.select(*POST_COLUMNS).write.parquet(f"{draft}/posts")
 
 
@@ -55,10 +55,15 @@ def _write_corpus(spark: SparkSession, data: str, folder: str, width: int, stric
         return term_counts(to_documents(posts), width).drop("site", "post_id", "post_type")
 
     dumps = read_posts(spark, data, count_terms)
-    _set_aside_rejected(dumps, folder, strict)
-    corpus = corpus_of_counts(dumps.posts, width)
-    corpus.weights.save(spark, f"{folder}/weights")
-    corpus.vectors.write.parquet(f"{folder}/vectors")
+    if strict:
+        dumps.require_well_formed()
+
+    def write_vectors() -> None:
+        corpus = corpus_of_counts(dumps.posts, width)
+        corpus.weights.save(spark, f"{folder}/weights")
+        corpus.vectors.write.parquet(f"{folder}/vectors")
+
+    together(spark, write_vectors, lambda: _set_aside_rejected(dumps, folder))
 
 
 def vectorize_job(

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from docflock.functions.vectors import DEFAULT_WIDTH
 from docflock.jobs.ingest import POST_ORDER, corpus_stage
-from docflock.jobs.workspace import Workspace, fingerprint
+from docflock.jobs.workspace import Workspace, fingerprint, together
 from docflock.operators.features import IdfWeights, check_width
 from docflock.operators.seeding import seed_centroids
 from docflock.plans.clustering import SINGLE_RUN_RULES, Progress, fit_runs, iteration_history
@@ -60,10 +60,13 @@ def single_run_job(
     def writer(form: str) -> Callable[[str], None]:
         return lambda path: write_clusters(fit.assignments, fit.clusters, path, form, POST_ORDER)
 
-    work.stage("clusters", writer("parquet"))
+    weights = partial(IdfWeights.load, spark, f"{corpus}/weights", width)
+    together(
+        spark,
+        lambda: work.stage("clusters", writer("parquet")),
+        lambda: work.stage("model", Model(weights(), fit.centroids).write),
+        lambda: work.table("history", lambda: iteration_history(fit)),
+    )
     if text:
         work.stage("text", writer("text"))
-    weights = IdfWeights.load(spark, f"{corpus}/weights", width)
-    work.stage("model", Model(weights, fit.centroids).write)
-    work.table("history", lambda: iteration_history(fit))
     work.finish()

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from docflock.functions.vectors import DEFAULT_WIDTH
 from docflock.jobs.ingest import POST_ORDER, corpus_stage
-from docflock.jobs.workspace import Workspace, fingerprint
+from docflock.jobs.workspace import Workspace, fingerprint, together
 from docflock.operators.documents import distinct_documents
 from docflock.operators.features import check_width
 from docflock.plans.clustering import SWEEP_RULES, Progress
@@ -66,14 +66,19 @@ def sweep_job(
     progress = work.path("_progress/iterations")
     sweep = fit_sweep(documents, runs, seeds, width, rules, progress, listener)
 
-    members = work.stage("assignments", lambda path: write_sweep(sweep.assignments, path))
+    statuses = runs.select("run_id", "status")
+    together(
+        spark,
+        lambda: work.stage("assignments", lambda path: write_sweep(sweep.assignments, path)),
+        lambda: work.table("centroids", lambda: sweep.clustering.centroids),
+        lambda: work.table("scores", lambda: statuses.join(sweep.scores, "run_id")),
+        lambda: work.table("history", lambda: sweep.history),
+        lambda: work.table("rejected_runs", lambda: sweep.rejected),
+    )
     if text:
-        written = read_sweep_assignments(spark, members)
+        written = read_sweep_assignments(spark, work.path("assignments"))
         work.stage("text", lambda path: write_sweep(written, path, "text"))
-    work.table("centroids", lambda: sweep.clustering.centroids)
-    work.table("scores", lambda: runs.select("run_id", "status").join(sweep.scores, "run_id"))
-    work.table("history", lambda: sweep.history)
-    rejected = spark.read.parquet(work.table("rejected_runs", lambda: sweep.rejected)).count()
+    rejected = spark.read.schema("run_id bigint").parquet(work.path("rejected_runs")).count()
     if rejected:
         logger.warning("%d runs were not fitted; see the table rejected_runs", rejected)
     work.finish()

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,14 @@ def folder_fingerprint(spark: SparkSession, folder: str) -> str:
     return fingerprint(listing.select(name, "length", "modificationTime").coalesce(cores))
 
 
+def together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps at once, so that small ones do not leave the cluster idle in turn."""
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for running in [pool.submit(inheriting(step)) for step in steps]:
+            running.result()
+
+
 class Workspace:
     """Work goes on in ``<output>.partial``, which ``finish`` renames to ``output``.
 
