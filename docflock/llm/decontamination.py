@@ -29,7 +29,7 @@ WORD = r"[A-Z\p{L}\p{N}\p{M}]+"
 # size at the long one fits, and costs nothing if there are none.
 WINDOW_SIZES = {2: (4, 8), 7: (7, 14, 21, 28, 42, 56, 84, 112, 168, 252)}
 
-# Windows of this size or more advance two strides at a time.
+# Over documents, windows of this size or more advance two strides at a time.
 _LONG_WINDOW = 42
 
 # The 63 bit counters of a SimHash are packed into 9 longs of 7 counters with 9 bits each.
@@ -226,7 +226,7 @@ def _windows(texts: DataFrame, sizes: Column, stride: int, largest: int, margin:
     )
     covered = (F.col("size") / stride).cast("int")
     last = F.least(F.size("counts") - F.col("covered"), F.lit(steps)) - 1
-    every = F.when(F.col("size") >= _LONG_WINDOW, 2).otherwise(1)
+    every = F.when(F.col("size") >= _LONG_WINDOW, min(stride, 2)).otherwise(1)
     before, after = (F.get("counts", F.col("step") + gap) for gap in (0, F.col("covered")))
     return (
         frames.withColumn("size", _each(sizes))

@@ -36,7 +36,10 @@ def test_every_copy_is_found_wherever_it_lies_and_nothing_else(spark):
     rows += [rows[-1], (None, f"{prose(30_000, 'long')} {items[7][1]}"), (1, items[10][1][:200])]
     expected.append((None, 26, 1.0, 30_000))
     items += [items[0], (None, None), (1, ""), (2, " ".join(items[0][1].split()[:4]))]
-    assert_same_rows(find_contamination(documents(spark, rows), benchmark(spark, items)), expected)
+    # With no radius to fall back on, every copy must hold one of its item's windows exactly.
+    strict = MatchRules(radius=0, blocks=1)
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), rules=strict)
+    assert_same_rows(found, expected)
 
 
 def test_edited_copies_get_their_exact_weighted_similarity(spark):
