@@ -17,29 +17,39 @@ from docflock.llm import (
     vector_search,
     warc,
 )
+from docflock.storage import files
 from docflock.storage.scratch import scratch_path
 
+_SMALL_FILE_BYTES = 2**26
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the folder with all its columns."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's documents. A single small file, which one task would read, goes to all cores."""
+    docs, cores = read_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    small = files.size_in_bytes(spark, f"{folder}/documents.parquet") <= _SMALL_FILE_BYTES
+    return docs.repartition(cores) if small and len(docs.inputFiles()) == 1 else docs
+
+
 def license_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Each license statement in the documents, with its place and how its wording differs."""
-    return licenses.scan_licenses(read_table(spark, folder, "documents"))
+    return licenses.scan_licenses(read_documents(spark, folder))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each document that holds a benchmark item, with the item and how much of it is there."""
     return decontamination.find_contamination(
-        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+        read_documents(spark, folder), read_table(spark, folder, "benchmark")
     )
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses to earlier documents, and a digest of what stays."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     return line_dedup.kept_texts(docs, line_dedup.keep_bitmaps(docs)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
     )
@@ -47,14 +57,14 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's expected severity, on the scale of the ``toxic`` grades in ``labels``."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     model = toxicity.fit_severity_model(docs, read_table(spark, folder, "labels"), "toxic")
     return toxicity.score_severity(docs, model)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and its group of near duplicates."""
-    groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
+    groups = simhash.near_duplicate_groups(read_documents(spark, folder))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
@@ -69,7 +79,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     kinds = [rule.kind for rule in secret_scan.PATTERN_RULES]
-    return secret_scan.scan_secrets(read_table(spark, folder, "documents")).select(
+    return secret_scan.scan_secrets(read_documents(spark, folder)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
@@ -101,7 +111,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, from a model that never saw the fifth marked ``held_out``."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
     model = language.fit_language_model(docs.where(fold != 0))
     return language.identify_languages(docs, model).select(
@@ -112,7 +122,7 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     vocabulary = bpe.Vocabulary.load(spark)
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary).select(
+    encoded = bpe.encode(read_documents(spark, folder), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
