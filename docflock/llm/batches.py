@@ -1,13 +1,15 @@
-"""Access to the bytes of Arrow text columns inside tasks."""
+"""Work on Arrow batches inside tasks, within bounded memory."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets between them. Nulls are empty."""
@@ -26,3 +28,14 @@ def slices_of(sizes: np.ndarray, most: int) -> Iterator[slice]:
 def bounded_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Consecutive rows of about ``max_bytes`` together, each weighing its text and 64 bytes."""
     return slices_of(pc.binary_length(texts).fill_null(0).to_numpy() + 64, max_bytes)
+
+
+def tidily(step: Step) -> Step:
+    """``step``, after which the worker gives its freed memory back instead of idling on it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding through a table of the corpus's distinct words.
 
-Spark splits the texts into words. Merges run once per distinct word of the whole corpus, and the ids
-are joined back to the words' positions. Only the few occurrences of rare words are shuffled for that.
+Spark splits the texts into words. Merges run once per distinct word of the corpus, and the ids are
+joined back to the words' positions. Only the few occurrences of rare words are shuffled for that.
 The frequent words, which would be hot keys, are broadcast and joined to whole batches by Arrow. A
 document then travels to its rare words as a compressed list of its frequent words' ranks.
 """
@@ -13,7 +13,7 @@ import os
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
 from tokenizers import Tokenizer
 
-from docflock.llm.batches import bounded_slices, slices_of, utf8_bytes
+from docflock.llm.batches import bounded_slices, slices_of, tidily, utf8_bytes
 from docflock.llm.documents import keyed, settle
 from docflock.llm.expressions import named
 from docflock.operators.sizing import broadcast_limit
@@ -113,18 +113,18 @@ def encode(
     key = split.schema["key"]
     occurrence = StructType([key]).add("position", IntegerType()).add("word", StringType())
     placed = (
-        split.mapInArrow(common.rare_occurrences, occurrence)
+        split.mapInArrow(tidily(common.rare_occurrences), occurrence)
         .join(table.where(~is_common), "word")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("position", "packed")))["packed"].alias("rare"))
     )
     rows = (
-        split.mapInArrow(common.ranks, StructType([key]).add("ranks", BinaryType()))
+        split.mapInArrow(tidily(common.ranks), StructType([key]).add("ranks", BinaryType()))
         .join(settle(placed, "rare-words"), "key", "left")
         .select(F.col("key.id").alias("doc_id"), "ranks", "rare")
     )
     schema = StructType([rows.schema["doc_id"]]).add("ids", _IDS).add("packed_ids", BinaryType())
-    return rows.mapInArrow(common.place_ids, schema)
+    return rows.mapInArrow(tidily(common.place_ids), schema)
 
 
 def decode(
@@ -145,15 +145,14 @@ def decode(
     # Arrow's writer is far slower on a long run of null lists than on empty ones.
     joined = joined.withColumn("ids", F.coalesce("ids", F.array()))
     schema = joined.select(*carried, "ids").schema.toNullable().add("text", StringType())
-    return joined.mapInArrow(partial(_gather_texts, kept=[*carried, "ids"]), schema).toDF(
-        *others, ids_col, text_col
-    )
+    gather = tidily(partial(_gather_texts, kept=[*carried, "ids"]))
+    return joined.mapInArrow(gather, schema).toDF(*others, ids_col, text_col)
 
 
 def word_table(split: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct ``word`` in the arrays ``words``, stored with its ``count`` and ``packed`` ids."""
+    """Each distinct ``word`` of the arrays ``words``, stored with ``count`` and ``packed`` ids."""
     counts = split.select(F.explode_outer("words").alias("word")).groupBy("word").count().dropna()
-    encoder = partial(_encode_words, definition=vocabulary.definition)
+    encoder = tidily(partial(_encode_words, definition=vocabulary.definition))
     return settle(counts.mapInArrow(encoder, "word string, count long, packed binary"), "words")
 
 
@@ -192,14 +191,11 @@ def _unfold(rows: DataFrame, **arrays: Column) -> DataFrame:
     return listed.select(entries).select("position", "entry.*")
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
-
-
 def _encode_words(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
+    tokenizer = None
     for batch in batches:
-        encode_word = partial(_tokenizer(definition).encode, add_special_tokens=False)
+        tokenizer = tokenizer or Tokenizer.from_str(definition)
+        encode_word = partial(tokenizer.encode, add_special_tokens=False)
         ids = (encode_word(word).ids for word in batch["word"].to_pylist())
         packed = [struct.pack(f"<{len(own)}I", *own) for own in ids]
         yield batch.append_column("packed", pa.array(packed, pa.binary()))
@@ -262,7 +258,7 @@ class _CommonWords:
             )
 
     def ranks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's ranks, byte plane by byte plane, since the upper ones are nearly empty."""
+        """Each document's ranks, compressed in byte planes, of which the upper are mostly 0."""
         compress = zstandard.ZstdCompressor(level=1).compress
         for rows, bounds, ranks in self._look_up(batches):
             documents = np.split(ranks.view(np.uint8).reshape(-1, 4), bounds[1:-1])
