@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from docflock.functions.chance import uniform
 from docflock.llm.adam import Adam
 from docflock.llm.batches import bounded_slices, utf8_bytes
+from docflock.llm.documents import broadcast_if_small, settle
 from docflock.llm.expressions import bind, named, text_of
 from docflock.llm.gru import PAD, ByteGru
-from docflock.operators.ranking import top_rows
 
 UNDETERMINED = "und"
 
@@ -53,7 +53,7 @@ def fit_language_model(
     steps: int = 300,
     seed: int = 0,
 ) -> LanguageModel:
-    """Train on at most ``per_language`` documents of each language, and ``max_documents`` in all.
+    """Train on about ``per_language`` texts of each language, and at most ``max_documents`` in all.
 
     Documents are drawn by a hash of their text, and each gives four excerpts of a segment's length
     from anywhere in it, so the sample takes at most 1 KiB per document. Rows without a language or
@@ -64,21 +64,25 @@ def fit_language_model(
     labelled = docs.select(
         named(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text")
     ).where(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
-    drawn = labelled.select("lang", "text", F.xxhash64(F.lit(seed), text).alias("draw")).select(
-        "lang", "draw", bind(text.cast("binary"), _excerpts).alias("excerpts")
-    )
+    drawn = labelled.withColumn("draw", uniform(seed, text))
+    size = F.approx_count_distinct("draw").alias("size")
+    sizes = settle(drawn.groupBy("lang").agg(size), "languages")
     sample = (
-        top_rows(drawn, ["lang"], ["draw"], per_language)
-        .orderBy("rank", "draw", "lang")
+        drawn.join(broadcast_if_small(sizes, 64 + F.octet_length("lang")), "lang")
+        .withColumn("place", F.col("draw") * F.col("size"))
+        .where(F.col("place") < per_language)
+        .select("place", "lang", bind(text.cast("binary"), _excerpts).alias("excerpts"))
+        .distinct()
+        .orderBy("place", "lang")
         .limit(max_documents)
-        .select("lang", F.explode("excerpts").alias("excerpt"))
         .toArrow()
     )
+    excerpts = sample["excerpts"].combine_chunks().flatten()
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)
     network = ByteGru.initial(units, len(languages), random)
     if len(languages) > 1:
-        _train(network, *utf8_bytes(sample["excerpt"].combine_chunks()), labels, steps, random)
+        _train(network, *utf8_bytes(excerpts), labels.repeat(_EXCERPTS_PER_DOCUMENT), steps, random)
     return LanguageModel(tuple(languages), network)
 
 
@@ -128,7 +132,7 @@ def language_spans(
     @F.arrow_udf("array<struct<lang: string, start_byte: long, end_byte: long>>")
     def runs(texts: pa.Array) -> pa.Array:
         parts = (texts[rows] for rows in bounded_slices(texts, _SLICE_BYTES))
-        return pa.array([found for part in parts for found in _runs(model, part)], pa.list_(run_type))
+        return pa.array([own for part in parts for own in _runs(model, part)], pa.list_(run_type))
 
     texts = docs if model.languages else docs.limit(0)
     return texts.select(named(id_col).alias("doc_id"), F.inline(runs(text_of(text_col))))
@@ -136,7 +140,7 @@ def language_spans(
 
 def _excerpts(data: Column) -> Column:
     room = F.greatest(F.length(data) - SEGMENT_BYTES, F.lit(0)) + 1
-    starts = ((uniform(number, "draw") * room).cast("int") for number in range(_EXCERPTS_PER_DOCUMENT))
+    starts = ((uniform(n, "draw") * room).cast("int") for n in range(_EXCERPTS_PER_DOCUMENT))
     return F.array(*(F.substring(data, start + 1, SEGMENT_BYTES) for start in starts))
 
 
