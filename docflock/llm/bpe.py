@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, St
 from tokenizers import Tokenizer
 
 from docflock.llm.batches import bounded_slices, slices_of, tidily, utf8_bytes
-from docflock.llm.documents import keyed, settle
+from docflock.llm.documents import keyed, settle, use_small_batches
 from docflock.llm.expressions import named
 from docflock.operators.sizing import broadcast_limit
 from docflock.storage import files
@@ -104,6 +104,7 @@ def encode(
     token is added, but one that is spelt out in a text gets its id. Null and empty texts have no
     ids.
     """
+    use_small_batches(docs.sparkSession)
     words = _words(F.col("text"), vocabulary).alias("words")
     split = keyed(docs, id_col, text_col).select("key", words)
     table = word_table(split, vocabulary)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflock.llm.expressions import named, text_of
@@ -10,6 +10,7 @@ from docflock.operators.sizing import broadcast_limit
 from docflock.settings import temporarily
 from docflock.storage.scratch import materialize
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LEAN_SCRATCH = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -27,6 +28,16 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(key.alias("key"), text.alias("text"), F.struct("*").alias("row"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time, unless the session has its own limit.
+
+    At Spark's default, the copies of a batch take some 300 MB per task. The setting stays, because
+    an operator's result is computed only later.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2**23)
+
+
 def settle(table: DataFrame, label: str) -> DataFrame:
     """Store ``table`` in the shared folder, and give up the shuffle files that led to it."""
     with temporarily(table.sparkSession, _LEAN_SCRATCH):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from docflock.functions.chance import uniform
 from docflock.llm.adam import Adam
 from docflock.llm.batches import bounded_slices, utf8_bytes
-from docflock.llm.documents import broadcast_if_small, settle
+from docflock.llm.documents import broadcast_if_small, settle, use_small_batches
 from docflock.llm.expressions import bind, named, text_of
 from docflock.llm.gru import PAD, ByteGru
 
@@ -94,6 +94,7 @@ def identify_languages(
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
     knows no language. A tie goes to the language that sorts first.
     """
+    use_small_batches(docs.sparkSession)
     verdict = _verdict(model, text_of(text_col)).alias("verdict")
     return docs.select(named(id_col).alias("doc_id"), verdict).select("doc_id", "verdict.*")
 
@@ -112,6 +113,7 @@ def keep_identified(
     """
     if not model.languages:
         return docs.where(text_of(text_col).rlike(r"\p{L}"))
+    use_small_batches(docs.sparkSession)
     verdict = _verdict(model, text_of(text_col))
     wanted = model.languages if languages is None else languages
     return docs.where(

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflock.llm.components import connected_components
-from docflock.llm.documents import broadcast_if_small, keyed, settle
+from docflock.llm.documents import broadcast_if_small, keyed, settle, use_small_batches
 from docflock.operators.sizing import join_lookup
 
 BITS = 64
@@ -132,6 +132,7 @@ def _with_leaders(rows: DataFrame, shingle_words: int, radius: int, tile_rows: i
     """Each keyed row's ``key``, its ``fingerprint``, and as ``leader`` its group's first key."""
     if shingle_words < 1 or tile_rows < 1 or not 0 <= radius < BITS:
         raise ValueError("shingle_words and tile_rows must be positive, and radius in 0..63")
+    use_small_batches(rows.sparkSession)
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
