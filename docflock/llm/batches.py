@@ -31,10 +31,12 @@ def bounded_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
 
 
 def tidily(step: Step) -> Step:
-    """``step``, after which the worker gives its freed memory back instead of idling on it."""
+    """``step``, with the worker giving freed memory back as it goes instead of idling on it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from step(batches)
+        for result in step(batches):
+            yield result
+            pa.default_memory_pool().release_unused()
         for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
             pool.release_unused()
 

@@ -45,8 +45,8 @@ _MIN_BROADCAST_COUNT = 4
 
 # How much a task looks up, unpacks and puts back together at once.
 _LOOKUP_WORDS = 2**21
-_RANK_BYTES = 2**20
-_GATHER_ROWS = 2**16
+_RANK_BYTES = 2**18
+_GATHER_ROWS = 2**13
 
 _IDS = ArrayType(IntegerType())
 
