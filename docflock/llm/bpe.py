@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding through a table of the corpus's distinct words.
 
 Spark splits the texts into words. Merges run once per distinct word of the corpus, and the ids are
-joined back to the words' positions. Only the few occurrences of rare words are shuffled for that.
-The frequent words, which would be hot keys, are broadcast and joined to whole batches by Arrow. A
-document then travels to its rare words as a compressed list of its frequent words' ranks.
+joined back to the words' positions. The frequent words, which would be hot keys, are broadcast and
+joined to whole batches by Arrow. The few occurrences of the rare words are shuffled and sorted by
+word, and get their ids there. A document travels to them as a compressed list of its frequent
+words' ranks.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import os
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,7 @@ _RANK_BYTES = 2**18
 _GATHER_ROWS = 2**13
 
 _IDS = ArrayType(IntegerType())
+_WORDS = ArrayType(StringType())
 
 
 @dataclass(frozen=True)
@@ -107,22 +109,25 @@ def encode(
     use_small_batches(docs.sparkSession)
     words = _words(F.col("text"), vocabulary).alias("words")
     split = keyed(docs, id_col, text_col).select("key", words)
-    table = word_table(split, vocabulary)
-    is_common = _common_words(table)
-    common = _CommonWords(table.where(is_common))
-
-    key = split.schema["key"]
-    occurrence = StructType([key]).add("position", IntegerType()).add("word", StringType())
+    common = _CommonWords(word_table(split, vocabulary, _MIN_BROADCAST_COUNT))
+
+    schema = StructType([split.schema["key"]]).add("ranks", BinaryType()).add("rare_words", _WORDS)
+    ranked = split.mapInArrow(tidily(common.ranks), schema).repartition("key")
+    # Each side of the join reads all columns of this shuffle, so that Spark computes it only once.
+    rare_words = F.when(F.col("ranks").isNotNull(), F.col("rare_words"))
+    rare_ids = F.when(F.size("rare_words") > 0, F.col("rare"))
+    occurrences = (
+        ranked.select("key", F.posexplode(rare_words).alias("position", "word"))
+        .repartition("word")
+        .sortWithinPartitions("word")
+    )
     placed = (
-        split.mapInArrow(tidily(common.rare_occurrences), occurrence)
-        .join(table.where(~is_common), "word")
+        _with_ids(occurrences, vocabulary)
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("position", "packed")))["packed"].alias("rare"))
     )
-    rows = (
-        split.mapInArrow(tidily(common.ranks), StructType([key]).add("ranks", BinaryType()))
-        .join(settle(placed, "rare-words"), "key", "left")
-        .select(F.col("key.id").alias("doc_id"), "ranks", "rare")
+    rows = ranked.join(placed.hint("merge"), "key", "left").select(
+        F.col("key.id").alias("doc_id"), "ranks", rare_ids.alias("rare")
     )
     schema = StructType([rows.schema["doc_id"]]).add("ids", _IDS).add("packed_ids", BinaryType())
     return rows.mapInArrow(tidily(common.place_ids), schema)
@@ -150,11 +155,15 @@ def decode(
     return joined.mapInArrow(gather, schema).toDF(*others, ids_col, text_col)
 
 
-def word_table(split: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct ``word`` of the arrays ``words``, stored with ``count`` and ``packed`` ids."""
+def word_table(split: DataFrame, vocabulary: Vocabulary, min_count: int = 1) -> DataFrame:
+    """Each distinct ``word`` of the arrays ``words``, with its ``count`` and ``packed`` ids.
+
+    The table holds the words that occur ``min_count`` times or more, or as many of the most
+    frequent as may be broadcast.
+    """
     counts = split.select(F.explode_outer("words").alias("word")).groupBy("word").count().dropna()
-    encoder = tidily(partial(_encode_words, definition=vocabulary.definition))
-    return settle(counts.mapInArrow(encoder, "word string, count long, packed binary"), "words")
+    counts = settle(counts.where(F.col("count") >= min_count), "words")
+    return _with_ids(counts.where(_fits_broadcast(counts)), vocabulary)
 
 
 def _words(text: Column, vocabulary: Vocabulary) -> Column:
@@ -173,16 +182,15 @@ def _words(text: Column, vocabulary: Vocabulary) -> Column:
     return F.when(text.rlike(special), F.flatten(around_specials)).otherwise(split(text))
 
 
-def _common_words(table: DataFrame) -> Column:
-    """A test for the frequent words, or for as many of the most frequent as may be broadcast."""
-    frequent, level = F.col("count") >= _MIN_BROADCAST_COUNT, F.floor(4 * F.log2("count"))
-    size = F.sum(64 + F.octet_length("word") + F.octet_length("packed"))
-    room, levels = broadcast_limit(table.sparkSession), table.where(frequent).groupBy(level)
-    for number, needed in sorted(levels.agg(size).collect(), reverse=True):
+def _fits_broadcast(counts: DataFrame) -> Column:
+    """A test for as many of the most frequent words as fit, even at one id for each byte."""
+    level, size = F.floor(4 * F.log2("count")), F.sum(64 + 5 * F.octet_length("word").cast("long"))
+    room = broadcast_limit(counts.sparkSession)
+    for number, needed in sorted(counts.groupBy(level).agg(size).collect(), reverse=True):
         room -= needed
         if room < 0:
             return level > number
-    return frequent
+    return F.lit(True)
 
 
 def _unfold(rows: DataFrame, **arrays: Column) -> DataFrame:
@@ -192,13 +200,22 @@ def _unfold(rows: DataFrame, **arrays: Column) -> DataFrame:
     return listed.select(entries).select("position", "entry.*")
 
 
+def _with_ids(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The rows with the ``packed`` ids of their ``word``; a run of equal words is encoded once."""
+    encoder = tidily(partial(_encode_words, definition=vocabulary.definition))
+    return words.mapInArrow(encoder, StructType([*words.schema]).add("packed", BinaryType()))
+
+
 def _encode_words(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
-    tokenizer = None
+    tokenizer = cache(partial(Tokenizer.from_str, definition))
+
+    @lru_cache(maxsize=1)
+    def pack(word: str) -> bytes:
+        ids = tokenizer().encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     for batch in batches:
-        tokenizer = tokenizer or Tokenizer.from_str(definition)
-        encode_word = partial(tokenizer.encode, add_special_tokens=False)
-        ids = (encode_word(word).ids for word in batch["word"].to_pylist())
-        packed = [struct.pack(f"<{len(own)}I", *own) for own in ids]
+        packed = [pack(word) for word in batch["word"].to_pylist()]
         yield batch.append_column("packed", pa.array(packed, pa.binary()))
 
 
@@ -246,25 +263,20 @@ class _CommonWords:
         pq.write_table(ranked.drop_columns("count"), content, compression="zstd")
         self.content = words.sparkSession.sparkContext.broadcast(content.getvalue().to_pybytes())
 
-    def rare_occurrences(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bounds, ranks in self._look_up(batches):
-            rare = np.flatnonzero(ranks == 0).astype(np.int32)
-            owners = np.searchsorted(bounds, rare, side="right") - 1
-            yield pa.record_batch(
-                {
-                    "key": rows["key"].take(owners),
-                    "position": rare - bounds[owners],
-                    "word": rows["words"].flatten().take(rare),
-                }
-            )
-
     def ranks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's ranks, compressed in byte planes, of which the upper are mostly 0."""
+        """Each document's ranks, and its rare words in order.
+
+        The ranks are compressed in byte planes, of which the upper are mostly 0.
+        """
         compress = zstandard.ZstdCompressor(level=1).compress
         for rows, bounds, ranks in self._look_up(batches):
             documents = np.split(ranks.view(np.uint8).reshape(-1, 4), bounds[1:-1])
             packed = pa.array([compress(own.T.tobytes()) for own in documents], pa.binary())
-            yield pa.record_batch({"key": rows["key"], "ranks": packed})
+            rare = np.flatnonzero(ranks == 0)
+            rare_words = pa.ListArray.from_arrays(
+                np.searchsorted(rare, bounds), rows["words"].flatten().take(rare)
+            )
+            yield pa.record_batch({"key": rows["key"], "ranks": packed, "rare_words": rare_words})
 
     def place_ids(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, expand = self._column("packed"), zstandard.ZstdDecompressor().decompress

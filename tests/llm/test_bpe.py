@@ -69,6 +69,14 @@ def test_the_word_table_holds_each_word_once(spark, vocabulary):
     assert_same_rows(bpe.word_table(split, vocabulary), expected)
 
 
+def test_one_split_serves_both_the_ranks_and_the_rare_words(spark, capsys, vocabulary):
+    encoded = bpe.encode(documents(spark, odd_rows(50)), vocabulary)
+    encoded.collect()
+    encoded.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final_plan and final_plan.count("Scan ExistingRDD") == 1
+
+
 def test_an_empty_table_stays_empty(spark, vocabulary):
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 
