@@ -1,13 +1,15 @@
 """License detection by conditional compression.
 
 A block of text compresses better when zstandard has a template with the same wording as its raw
-dictionary. The templates that save the most bytes are then compared with the block word by word.
+dictionary. Templates are compared with the block word by word, those that save the most bytes
+first. One is skipped only if it cannot reach the similarity, or cannot beat the best so far.
 Spark filters the texts for cue words first, and nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache, partial
@@ -119,15 +121,12 @@ def _spelt(words: Sequence[str]) -> bytes:
 class _Scanner:
     """What one task needs to find statements. It remembers its verdicts on recent blocks."""
 
-    # A template is compared word by word if it saves this share of what it saves on its own text.
-    MIN_SHARE = 0.1
-
     def __init__(self, rules: _Rules):
         self.rules, self.cue = rules, rules.cue
         self.wordings = [tuple(map(_normal, _WORD.findall(t.text))) for t in rules.templates]
         self.plain = _compressor()
         self.primed = [_compressor(_spelt(wording)) for wording in self.wordings]
-        self.full_savings = [self._savings(words)[i] for i, words in enumerate(self.wordings)]
+        self.word_counts = [Counter(wording) for wording in self.wordings]
         self.longest = 2 * max(map(len, self.wordings), default=1)
         self.reach = _SPARE_WORDS + max(map(self._furthest_from_cue, self.wordings), default=0)
         self.statements = lru_cache(4096)(self._statements)
@@ -185,17 +184,22 @@ class _Scanner:
     def _winner(self, words: tuple[str, ...]) -> _Statement | None:
         if not self.cue.search(" ".join(words)):
             return None
-        best, savings = None, self._savings(words)
+        best, savings, counts = None, self._savings(words), Counter(words)
         matcher = SequenceMatcher(b=words, autojunk=False)
         for number in sorted(range(len(savings)), key=lambda number: -savings[number]):
             outdone = best and len(self.wordings[number]) < best.merit
-            if outdone or savings[number] < self.MIN_SHARE * self.full_savings[number]:
+            if outdone or not self._may_match(counts, number):
                 continue
             statement = self._confirm(matcher, number, savings[number])
             if statement and (not best or statement.precedence < best.precedence):
                 best = statement
         return best
 
+    def _may_match(self, counts: Counter[str], number: int) -> bool:
+        """Whether a template would be similar enough if all its words in the block lined up."""
+        shared = (self.word_counts[number] & counts).total()
+        return 2 * shared / (shared + len(self.wordings[number])) >= self.rules.min_similarity
+
     def _confirm(self, matcher: SequenceMatcher, number: int, saved: int) -> _Statement | None:
         """Align a template with the block, and judge the exact differences of the best stretch."""
         wording, words = self.wordings[number], matcher.b

@@ -25,7 +25,7 @@ def test_every_template_is_told_from_all_others_in_any_layout(spark):
 
 def test_ranking_by_compression_loses_nothing_against_comparing_every_template():
     ranked, exhaustive = (licenses._Scanner(licenses._Rules(TEMPLATES, CUES, 0.8)) for _ in "ab")
-    exhaustive.MIN_SHARE = float("-inf")
+    exhaustive._may_match = lambda counts, number: True
     for number, template in enumerate(TEMPLATES):
         words = template.text.split()
         for edited in (words, [*words[:2], "freely", *words[2:]], words[:1] + words[2:]):
@@ -33,6 +33,17 @@ def test_ranking_by_compression_loses_nothing_against_comparing_every_template()
             assert list(ranked.findings(text)) == list(exhaustive.findings(text))
 
 
+def test_short_statements_are_found_in_short_texts_however_little_they_save():
+    scanner, lost = licenses._Scanner(licenses._Rules(TEMPLATES, CUES, 0.8)), []
+    for name, wording in (template for template in TEMPLATES if len(template.text.split()) < 15):
+        for seed in range(160):
+            lead = prose(5 + seed % 16, seed)
+            found = [finding[:3] for finding in scanner.findings(f"{lead}. {wording}.")]
+            if found != [(name, len(lead) + 2, len(lead) + 2 + len(wording))]:
+                lost.append((wording, seed))
+    assert lost == []
+
+
 def test_differences_in_wording_are_listed_or_decide_against_a_license(spark):
     texts = [
         "Licensed under the terms of the GNU General Public Licence, version 3.",
