@@ -10,6 +10,7 @@ from docflock.analysis import related
 from docflock.analysis.sites import SiteClassifier, accuracy
 from docflock.kernels.blocks import DenseBlock
 from docflock.operators.features import hashed_tf, used_buckets
+from docflock.plans import cluster_count
 from docflock.plans.cluster_count import discover_clusters
 from docflock.plans.topics import fit_topics
 from tests.brute_force import guarantees
@@ -46,6 +47,31 @@ def test_the_number_of_planted_clusters_is_found(spark, sizes):
     assert len({(row.cluster_id, planted[int(row.doc_id)]) for row in found}) == len(sizes)
 
 
+@pytest.mark.parametrize("count", [60, 150])
+def test_clusters_with_more_pieces_than_one_task_takes_are_counted_once(spark, count):
+    points, planted = clouds([200] * count, noise=0.5)
+    found = discover_clusters(table_of(spark, points), "doc_id").assignments.collect()
+    assert len({row.cluster_id for row in found}) == count
+    assert len({(row.cluster_id, planted[int(row.doc_id)]) for row in found}) == count
+
+
+def test_overlapping_and_small_pieces_merge_alike_in_one_task_and_in_many(spark, monkeypatch):
+    points = clouds([5] * 6 + [1] * 3, noise=0.8)[0]
+    means = 0.8 * points / np.linalg.norm(points, axis=1, keepdims=True)
+    rows = [(0, n, 8 + n if n < 30 else 9, mean) for n, mean in enumerate(means.tolist())]
+    pieces = spark.createDataFrame(
+        rows, "run_id long, cluster_id long, cluster_size long, centroid array<double>"
+    )
+
+    def merged():
+        groups = cluster_count._merged(pieces, 50, 0.8, 10).collect()
+        return np.array(sorted([size, *centroid] for size, centroid in groups))
+
+    together = merged()
+    monkeypatch.setattr(cluster_count, "_PIECES_PER_TASK", 6)
+    assert 1 < len(together) < len(rows) and merged() == pytest.approx(together)
+
+
 @pytest.mark.parametrize("noise", [0.7, 100])
 def test_related_documents_are_found_with_or_without_structure_among_many_copies(
     spark, monkeypatch, noise
