@@ -1,8 +1,11 @@
 """Detection of benchmark items inside documents, in DataFrame functions alone.
 
-Windows about as long as the items slide over each document, and each gets a SimHash of its words.
-A multi-index on blocks of the items' own fingerprints finds every one within a Hamming radius. The
-exact share of an item's weighted shingles in the passage around such a hit then decides.
+Each item is indexed by its anchors: so many of its heaviest shingles that no passage without one of
+them can be similar enough. Every shingle of every document is looked up among the anchors. The
+exact share of the item's weighted shingles in the passages around such a hit then decides.
+
+On request the hits come from fingerprints instead. Windows about as long as the items slide over
+each document, and a multi-index on blocks of their SimHash finds those within a Hamming radius.
 
 The corpus is never shuffled: the index is broadcast, and only candidate passages are exchanged.
 """
@@ -15,7 +18,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docflock.llm.documents import broadcast_if_small, keyed, settle
@@ -40,6 +43,7 @@ _ONE_IN_EACH = sum(1 << (_COUNTER_BITS * counter) for counter in range(_COUNTERS
 _EVERY_THIRD = sum(1 << bit for bit in range(0, _BITS, 3))
 _MAX_COUNT = 2**_COUNTER_BITS - 1
 
+_FRAME_WORDS = 512
 _PROBES = 12
 _ROW_BYTES = 64
 
@@ -50,14 +54,19 @@ class MatchRules:
 
     A passage matches if it holds ``min_similarity`` of the weight of the item's distinct shingles
     of ``shingle_words`` words. A shingle that d of the N distinct items hold weighs ln(1 + N / d),
-    so a prompt that many items share counts for little. Fingerprints within ``radius`` bits are
-    candidates. More ``blocks`` make the index smaller and less selective, but find the same.
+    so a prompt that many items share counts for little. A passage is any stretch as long as the
+    item, plus room for added words: three times the share that may differ, rounded up.
+
+    Unless the search is ``exhaustive``, only fingerprints within ``radius`` bits are candidates.
+    That examines fewer passages where the items' phrases are common, but misses some edited copies.
+    More ``blocks`` make its index smaller and less selective, but find the same.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 9
     blocks: int = 5
+    exhaustive: bool = True
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or self.radius < 0 or not 1 <= self.blocks <= _BITS:
@@ -97,9 +106,9 @@ def find_contamination(
 ) -> DataFrame:
     """One row per document and item in it: ``doc_id``, ``item_id``, ``similarity``, ``start_word``.
 
-    Words are runs of letters and digits in any case. A copy of an item is always found, whatever
-    its punctuation. An edited copy is found if one of its windows stays within the radius. Of
-    several passages the most similar is reported, and of those the first.
+    Words are runs of letters and digits in any case. By default every passage that matches under
+    ``rules`` is found, whatever its punctuation and wherever it was edited. Of several passages the
+    most similar is reported, and of those the first.
 
     Null and empty texts match nothing, and neither do items shorter than five words or than a
     shingle. Repeated rows, on either side, are reported once.
@@ -161,7 +170,10 @@ def _matches(rows: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
         .select("item", "words", "length", "window.*")
         .distinct()
     )
-    index_rows = (F.col("length") - F.col("size") + 1).cast("long") * len(rules.flips())
+    if rules.exhaustive:
+        items, index_rows = items.withColumn("stride", F.lit(1)), F.col("length").cast("long")
+    else:
+        index_rows = (F.col("length") - F.col("size") + 1).cast("long") * len(rules.flips())
     items = settle(items.withColumn("bytes", _ROW_BYTES * (index_rows + F.col("length"))), "items")
     count, total = items.agg(F.count("*"), F.sum("bytes")).first()
     shingles = settle(_weighted_shingles(items, count, rules.shingle_words), "item-shingles")
@@ -170,7 +182,7 @@ def _matches(rows: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
     parts = max(1, min(count, math.ceil(1.25 * (total or 0) / max(1, limit))))
     items = items.withColumn("part", F.pmod("item", F.lit(parts)))
     scans = items.groupBy("part", "stride").agg(
-        F.sum("bytes"), F.max("length"), F.sort_array(F.collect_set("size"))
+        F.sum("bytes"), F.max(_passage_words(rules)), F.sort_array(F.collect_set("size"))
     )
     words = rows.select("key", _word_hashes(F.col("text")).alias("words"))
     found = rows.limit(0).select(
@@ -181,12 +193,16 @@ def _matches(rows: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
     )
     for part, stride, size, longest, sizes in scans.collect():
         chosen = items.where((F.col("part") == part) & (F.col("stride") == stride))
-        index, weights = _index(chosen, sizes, rules), shingles.join(chosen, "item", "left_semi")
-        if size <= limit:
-            index, weights = F.broadcast(index), F.broadcast(weights)
-        margin = longest + 3 * (math.floor(longest * (1 - rules.min_similarity)) + 1)
-        windows = _windows(words, F.lit(sizes), stride, max(sizes), margin)
-        verified = _verify(_candidates(windows, index, rules), weights, rules)
+        small = F.broadcast if size <= limit else lambda table: table
+        weights = shingles.join(chosen, "item", "left_semi")
+        if rules.exhaustive:
+            places = _places(words, rules.shingle_words, 2 * longest)
+            hits = places.join(small(_anchors(chosen, weights, rules)), "shingle")
+        else:
+            windows = _windows(words, F.lit(sizes), stride, max(sizes), 2 * longest)
+            candidates = _candidates(windows, small(_index(chosen, sizes, rules)), rules)
+            hits = _probed(candidates, small(weights), rules)
+        verified = _verify(hits, small(weights), rules)
         found = found.union(settle(verified, "contamination"))
     return found
 
@@ -208,6 +224,40 @@ def _weighted_shingles(items: DataFrame, count: int, width: int) -> DataFrame:
     return weighted.join(weighted.groupBy("item").agg(F.sum("weight").alias("total")), "item")
 
 
+def _passage_words(rules: MatchRules) -> Column:
+    """How long a passage is for an item of ``length`` words."""
+    slack = F.floor(F.col("length") * (1 - rules.min_similarity)).cast("int") + 1
+    return F.col("length") + 3 * slack
+
+
+def _anchors(items: DataFrame, weights: DataFrame, rules: MatchRules) -> DataFrame:
+    """Each item's shingles without the lightest, which together fall short of the similarity."""
+    so_far = F.sum("weight").over(Window.partitionBy("item").orderBy("weight", "shingle"))
+    return (
+        weights.withColumn("share", so_far / F.col("total"))
+        .where(F.col("share") >= rules.min_similarity)
+        .join(items, "item")
+        .select("shingle", "item", "length")
+    )
+
+
+def _places(texts: DataFrame, width: int, margin: int) -> DataFrame:
+    """A row with the ``shingle`` that starts at each word.
+
+    ``words`` becomes a frame of the text with ``margin`` words around it, which keeps rows small.
+    It starts at ``base`` in the text, and the shingle at ``at`` in it.
+    """
+    lead = F.col("frame") - F.col("base")
+    last = F.least(lead + _FRAME_WORDS - 1, F.size("words") - width)
+    return (
+        texts.withColumn("frame", _each(F.sequence(F.lit(0), F.size("words"), F.lit(_FRAME_WORDS))))
+        .withColumn("base", F.greatest(F.col("frame") - margin, F.lit(0)))
+        .withColumn("words", F.slice("words", F.col("base") + 1, _FRAME_WORDS + 2 * margin))
+        .withColumn("at", _each(F.sequence(lead, F.greatest(lead, last))))
+        .withColumn("shingle", _shingle(F.col("at"), width))
+    )
+
+
 def _windows(texts: DataFrame, sizes: Column, stride: int, largest: int, margin: int) -> DataFrame:
     """A row with the ``fingerprint`` of each window of ``sizes`` words, every ``stride`` words.
 
@@ -330,43 +380,57 @@ def _candidates(windows: DataFrame, index: DataFrame, rules: MatchRules) -> Data
     )
 
 
-def _verify(candidates: DataFrame, weights: DataFrame, rules: MatchRules) -> DataFrame:
-    """Weigh the item's shingles in the passage where it would lie, with room for added words.
-
-    A chance hit is dropped on the spot if none of a few shingles across that place is the item's.
-    The others mostly point to about the same place, and rounding it makes them share one passage.
-    """
-    slack = F.floor(F.col("length") * (1 - rules.min_similarity)).cast("int") + 1
-    start = F.col("base") + F.col("at") - F.col("offset")
-    passage = F.greatest(start - F.pmod(start, slack) - slack, F.col("base"))
-    words = F.slice("words", passage - F.col("base") + 1, F.col("length") + 3 * slack)
-    last = F.greatest(F.size("words") - rules.shingle_words, F.lit(0))
-    span = F.col("length") - rules.shingle_words
+def _probed(candidates: DataFrame, weights: DataFrame, rules: MatchRules) -> DataFrame:
+    """Without the chance hits, where none of a few shingles across the place is the item's."""
+    start, span = F.col("at") - F.col("offset"), F.col("length") - rules.shingle_words
     probes = F.sequence(start, start + span, (span / _PROBES).cast("int") + 1)
-    scored = (
+    return (
         candidates.withColumn("probe", _each(probes))
-        .withColumn("shingle", _shingle(F.col("probe") - F.col("base"), rules.shingle_words))
+        .withColumn("shingle", _shingle(F.col("probe"), rules.shingle_words))
         .join(weights, ["item", "shingle"], "left_semi")
-        .select("key", "item", passage.alias("passage"), words.alias("words"))
+    )
+
+
+def _verify(hits: DataFrame, weights: DataFrame, rules: MatchRules) -> DataFrame:
+    """Weigh the item's shingles in every passage around a hit, and keep each text's best.
+
+    Hits mostly lie close together, and rounding their places makes them share one region. A shingle
+    counts for the passages that reach it and start after its previous occurrence. Its weight is
+    added at the first such start and taken off after the last, so a running sum weighs them all.
+    """
+    hit, reach, place = F.col("base") + F.col("at"), F.col("reach"), F.col("place")
+    region = F.greatest(hit - F.pmod(hit, reach) - reach, F.lit(0))
+    words = F.slice("words", region - F.col("base") + 1, 3 * reach)
+    last = F.greatest(F.size("words") - rules.shingle_words, F.lit(0))
+    held = (
+        hits.withColumn("reach", _passage_words(rules))
+        .select("key", "item", "reach", region.alias("region"), words.alias("words"))
         .distinct()
-        .withColumn("first", _each(F.sequence(F.lit(0), last)))
-        .withColumn("shingle", _shingle(F.col("first"), rules.shingle_words))
+        .withColumn("place", _each(F.sequence(F.lit(0), last)))
+        .withColumn("shingle", _shingle(place, rules.shingle_words))
         .join(weights, ["item", "shingle"])
-        .groupBy("key", "item", "passage", "total")
-        .agg(
-            F.collect_set(F.struct("shingle", "weight"))["weight"].alias("weights"),
-            F.min(F.col("passage") + F.col("first")).alias("start_word"),
-        )
     )
-    held = F.aggregate("weights", F.lit(0).cast("long"), lambda total, weight: total + weight)
+    repeats = Window.partitionBy("key", "item", "region", "shingle").orderBy("place")
+    since = F.greatest(F.lag("place").over(repeats) + 1, place + rules.shingle_words - reach)
+    changes = F.array(
+        F.struct(F.col("since").alias("start"), F.col("weight").alias("change")),
+        F.struct(place.alias("start"), (-F.col("weight")).alias("change")),
+    )
+    # The best passage starts at a shingle: it is weighed just before that shingle is taken off.
+    earlier = (
+        Window.partitionBy("key", "item", "region")
+        .orderBy("start", F.desc("change"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    start_word = F.col("region") + F.col("start")
     return (
-        scored.withColumn("similarity", held / F.col("total"))
-        .where(F.col("similarity") >= rules.min_similarity)
+        held.withColumn("since", since)
+        .select("key", "item", "region", "total", F.inline(changes))
+        .withColumn("similarity", F.sum("change").over(earlier) / F.col("total"))
+        .where((F.col("change") < 0) & (F.col("similarity") >= rules.min_similarity))
         .groupBy("key", "item")
         .agg(
             F.max("similarity").alias("similarity"),
-            F.min_by("start_word", F.struct(-F.col("similarity"), "start_word")).alias(
-                "start_word"
-            ),
+            F.min_by(start_word, F.struct(-F.col("similarity"), start_word)).alias("start_word"),
         )
     )

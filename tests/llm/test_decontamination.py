@@ -14,6 +14,8 @@ from tests.llm.corpus import documents, odd_rows, prose
 
 LENGTHS = [5, 6, 9, 12, 13, 15, 20, 26, 34, 55, 59, 140, 700]
 
+either_search = pytest.mark.parametrize("exhaustive", [True, False])
+
 
 def benchmark(spark, items):
     return documents(spark, items, "item_id long, text string")
@@ -24,7 +26,8 @@ def shingles(text):
     return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
 
 
-def test_every_copy_is_found_wherever_it_lies_and_nothing_else(spark):
+@either_search
+def test_every_copy_is_found_wherever_it_lies_and_nothing_else(spark, exhaustive):
     items = [(length, prose(length - 1, f"item{length}") + " straße") for length in LENGTHS]
     rows, expected = odd_rows(), []
     for item_id, text in items:
@@ -37,12 +40,13 @@ def test_every_copy_is_found_wherever_it_lies_and_nothing_else(spark):
     expected.append((None, 26, 1.0, 30_000))
     items += [items[0], (None, None), (1, ""), (2, " ".join(items[0][1].split()[:4]))]
     # With no radius to fall back on, every copy must hold one of its item's windows exactly.
-    strict = MatchRules(radius=0, blocks=1)
+    strict = MatchRules(radius=0, blocks=1, exhaustive=exhaustive)
     found = find_contamination(documents(spark, rows), benchmark(spark, items), rules=strict)
     assert_same_rows(found, expected)
 
 
-def test_edited_copies_get_their_exact_weighted_similarity(spark):
+@either_search
+def test_edited_copies_get_their_exact_weighted_similarity(spark, exhaustive):
     rng, prompt = random.Random(1), prose(12, "prompt")
     items = [(n, f"{prompt} {prose(48, n)}") for n in range(40)]
     holders = Counter(shingle for _, text in items for shingle in shingles(text))
@@ -58,13 +62,52 @@ def test_edited_copies_get_their_exact_weighted_similarity(spark):
         rows.append((-2, " ".join(rng.sample(words, len(words)))))
         exact[item_id] = weight(shingles(text) & shingles(" ".join(words))) / weight(shingles(text))
 
-    found = find_contamination(documents(spark, rows), benchmark(spark, items)).collect()
+    docs, rules = documents(spark, rows), MatchRules(exhaustive=exhaustive)
+    found = find_contamination(docs, benchmark(spark, items), rules=rules).collect()
 
     assert len(found) >= 0.95 * len(items)
     for row in found:
         assert row.doc_id == row.item_id and row.similarity == pytest.approx(exact[row.item_id])
 
 
+def brute_force(rows, items):
+    """Every passage of every text is weighed afresh."""
+    wanted = {item_id: (shingles(text), len(text.split())) for item_id, text in items}
+    holders = Counter(shingle for own, _ in wanted.values() for shingle in own)
+
+    def weight(held):
+        return sum(math.ceil(2**20 * math.log1p(len(items) / holders[shingle])) for shingle in held)
+
+    for doc_id, text in rows:
+        words = text.split()
+        placed = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+        for item_id, (own, length) in wanted.items():
+            span = length + 3 * (math.floor(length * (1 - 0.8)) + 1) - 4
+            starts = [start for start, shingle in enumerate(placed) if shingle in own]
+            shares = [weight(own.intersection(placed[n : n + span])) / weight(own) for n in starts]
+            if max(shares, default=0) >= 0.8:
+                yield doc_id, item_id, max(shares), starts[shares.index(max(shares))]
+
+
+@pytest.mark.parametrize("limit", [2**26, 40_000])
+def test_copies_with_several_edited_words_equal_brute_force(spark, configure, limit):
+    rng, prompt = random.Random(5), prose(12, "prompt")
+    items = [(length, prose(length, f"item{length}")) for length in (15, 27, 29, 34, 36, 59, 140)]
+    items += [(n, f"{prompt} {prose(20, n)}") for n in range(3)] + [(3, f"{prose(9, 3)} " * 4)]
+    rows = []
+    for doc_id in range(660):
+        words = items[doc_id % len(items)][1].split()
+        for _ in range(rng.choice([1, 1, 2, 3])):
+            place, added = rng.randrange(len(words)), prose(rng.choice([0, 4, 5, 5, 18]), doc_id)
+            words[place : place + rng.choice([0, 0, 4])] = added.split()
+        before = prose(rng.choice([0, 480]) + rng.randrange(40), "before")
+        rows.append((doc_id, f"{before} {' '.join(words * rng.choice([1, 1, 2]))}"))
+    configure(BROADCAST_LIMIT_SETTING, limit)
+    expected = list(brute_force(rows, items))
+    assert 200 < len(expected) < len(rows)
+    assert_same_rows(find_contamination(documents(spark, rows), benchmark(spark, items)), expected)
+
+
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark):
     rng, rules = random.Random(3), MatchRules()
     words = [rng.getrandbits(64) - 2**63 for _ in range(16)]
@@ -82,11 +125,13 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark):
     assert_same_rows(found.groupBy("flips").count(), [(n, 200) for n in range(rules.radius + 1)])
 
 
-def test_a_benchmark_too_large_to_broadcast_drops_the_same_rows(spark, configure):
+@pytest.mark.parametrize("exhaustive, cap", [(True, 2_000), (False, 100_000)])
+def test_a_benchmark_too_large_to_broadcast_drops_the_same_rows(spark, configure, exhaustive, cap):
     items = [(n, prose(20, f"item{n}")) for n in range(6)]
     clean = documents(spark, odd_rows(100))
-    configure(BROADCAST_LIMIT_SETTING, 100_000)
-    kept = drop_contaminated(clean.union(documents(spark, items)), benchmark(spark, items))
+    configure(BROADCAST_LIMIT_SETTING, cap)
+    docs, rules = clean.union(documents(spark, items)), MatchRules(exhaustive=exhaustive)
+    kept = drop_contaminated(docs, benchmark(spark, items), rules=rules)
     assert kept.columns == clean.columns
     assert_same_rows(kept, clean.collect())
 
