@@ -29,13 +29,15 @@ class PatternRule:
 class EntropyRule:
     """In runs of one character class, the windows that reach ``min_bits`` per character.
 
-    ``characters`` is the inside of a regular expression class. Only ASCII characters count.
+    ``characters`` is the inside of a regular expression class. Only ASCII characters count. A run
+    in which an expression of ``allow_list`` is found is harmless under this rule alone.
     """
 
     kind: str
     characters: str
     window: int
     min_bits: float
+    allow_list: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not 2 <= self.window <= 127:
@@ -53,10 +55,20 @@ PATTERN_RULES = (
     PatternRule("hex", "[0-9a-f]{32,}"),
 )
 
-# 24 random characters hold about 3.5 bits each as hexadecimal digits, and 4.25 as Base64.
+# Over a short window, a name such as getElementsByTagName is as varied as a key.
+_CAMEL_CASE = r"^[a-z]*+(?:[A-Z][a-z]++)++$"
+
+# 24 random characters hold about 3.5 bits each as hexadecimal digits, and 4.25 as Base64. 16 hold
+# 3.2 and 3.8, and 3.6 as digits and letters of one case; over 99% of them reach their threshold.
 ENTROPY_RULES = (
     EntropyRule("entropy_hex", "0-9a-fA-F", window=24, min_bits=3.0),
+    EntropyRule("entropy_hex", "0-9a-fA-F", window=16, min_bits=2.6),
     EntropyRule("entropy_base64", r"A-Za-z0-9+/_\-", window=24, min_bits=4.0),
+    EntropyRule(
+        "entropy_base64", r"A-Za-z0-9+/_\-", window=16, min_bits=3.3, allow_list=(_CAMEL_CASE,)
+    ),
+    EntropyRule("entropy_base36", "a-z0-9", window=16, min_bits=3.0),
+    EntropyRule("entropy_base36", "A-Z0-9", window=16, min_bits=3.0),
 )
 
 # Varied but harmless strings: numbers, UUIDs, words and paths in one case, integrity hashes,
@@ -90,13 +102,15 @@ def scan_secrets(
     """One row per input row: ``doc_id`` and ``spans``, an array of ``(kind, start, end)``.
 
     Offsets count code points from 0, and the end is exclusive. Spans are sorted by start, and ties
-    by the order of the rules. High-entropy windows that touch are merged into one span. A candidate
-    string in which an ``allow_list`` expression is found gives no entropy span; spans found by
-    pattern are never suppressed. Null and empty texts have no spans.
+    by the order of the rules. High-entropy windows of one kind that touch are merged into one span.
+    A candidate string in which an ``allow_list`` expression is found gives no entropy span; spans
+    found by pattern are never suppressed. Null and empty texts have no spans.
     """
     text = F.col("text")
     found = [(rule.kind, _pattern_spans(text, rule)) for rule in patterns]
-    found += [(rule.kind, _entropy_spans(text, rule, allow_list)) for rule in entropy]
+    for kind in dict.fromkeys(rule.kind for rule in entropy):
+        own = [_entropy_spans(text, rule, allow_list) for rule in entropy if rule.kind == kind]
+        found.append((kind, bind(F.concat(*own), _united)))
     if not found:
         raise ValueError("at least one rule is needed")
     labelled = [_label(spans, order, kind) for order, (kind, spans) in enumerate(found)]
@@ -124,6 +138,22 @@ def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
 
+def _united(spans: Column) -> Column:
+    """Merge the spans that touch. With starts and ends sorted apart, a gap shows between them."""
+
+    def edges(sides: Column) -> Column:
+        def gap(end: Column, start: Column) -> Column:
+            return F.coalesce(end < start, F.lit(True))
+
+        return F.zip_with(
+            F.filter(sides[0], lambda start, i: gap(F.get(sides[1], i - 1), start)),
+            F.filter(sides[1], lambda end, i: gap(end, F.get(sides[0], i + 1))),
+            _span,
+        )
+
+    return bind(F.array(F.sort_array(spans["start"]), F.sort_array(spans["end"])), edges)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Each match as ``(start, value)``, placed by the lengths of the gaps and matches before it."""
 
@@ -164,7 +194,7 @@ def _pattern_spans(text: Column, rule: PatternRule) -> Column:
 
 def _entropy_spans(text: Column, rule: EntropyRule, allow_list: Sequence[str]) -> Column:
     candidates = _matches(text, rf"[[{rule.characters}]&&[\x01-\x7f]]{{{rule.window},}}")
-    if allow_list:
+    if allow_list := (*allow_list, *rule.allow_list):
         allowed = "|".join(f"(?:{entry})" for entry in allow_list)
         candidates = F.filter(candidates, lambda candidate: ~candidate.value.rlike(allowed))
     return F.flatten(F.transform(candidates, lambda candidate: _hot_windows(candidate, rule)))

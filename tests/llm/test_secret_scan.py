@@ -13,7 +13,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, odd_rows
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-KINDS = ["assign", "access", "hex", "entropy_hex", "entropy_base64"]
+KINDS = ["assign", "access", "hex", "entropy_hex", "entropy_base64", "entropy_base36"]
 RANDOM_KEY = "q7Zx3Kp9Lm2Vb8Nc4Rt6Yw1Hs5Jd0Gf"
 
 
@@ -27,14 +27,16 @@ def brute_force(text):
     spans = [("assign", *m.span()) for m in re.finditer(ASSIGN, text, re.I | re.A) if len(m[2]) > 7]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 15]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 31]
+    marks_of = {rule.kind: bytearray(len(text)) for rule in ENTROPY_RULES}
     for rule in ENTROPY_RULES:
-        marks = bytearray(len(text))
+        marks = marks_of[rule.kind]
         for run in re.finditer(f"[{rule.characters}]{{{rule.window},}}", text):
-            if not any(re.search(entry, run[0]) for entry in ALLOW_LIST):
+            if not any(re.search(entry, run[0]) for entry in ALLOW_LIST + rule.allow_list):
                 for start in range(run.start(), run.end() - rule.window + 1):
                     if entropy(text[start : start + rule.window]) >= rule.min_bits - 1e-9:
                         marks[start : start + rule.window] = b"x" * rule.window
-        spans += [(rule.kind, *marked.span()) for marked in re.finditer(b"x+", marks)]
+    for kind, marks in marks_of.items():
+        spans += [(kind, *marked.span()) for marked in re.finditer(b"x+", marks)]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
@@ -72,6 +74,20 @@ def test_a_key_is_found_inside_a_long_dull_string(spark):
     assert kind == "entropy_base64" and 490 < start <= 500 and 531 <= end < 541
 
 
+def test_short_and_single_case_tokens_are_found_but_names_are_not(spark):
+    rng, cases = random.Random(2), (string.ascii_lowercase, string.ascii_uppercase)
+    alphabets = [letters + string.digits for letters in ("abcdef", string.ascii_letters, *cases)]
+    shapes = [(alphabet, length) for alphabet in alphabets for length in (16, 20, 23, 24, 32)]
+    rows = [
+        (number, f"see {''.join(rng.choices(alphabet, k=length))} here")
+        for number, (alphabet, length) in enumerate(shapes)
+        for _ in range(200)
+    ]
+    rows.append((-1, "getElementsByTagName incomprehensibility docs/getting-started"))
+    found = Counter(number for number, spans in spans_of(spark, rows) if spans)
+    assert sorted(found) == list(range(len(shapes))) and min(found.values()) >= 195
+
+
 def test_the_allow_list_suppresses_entropy_spans_only(spark):
     rows = [(1, f"token={RANDOM_KEY}"), (2, f"sha256-{RANDOM_KEY}")]
     assign, varied = ("assign", 0, 37), ("entropy_base64", 6, 37)
