@@ -21,6 +21,7 @@ from docflock.llm.batches import bounded_slices, utf8_bytes
 from docflock.llm.documents import broadcast_if_small, settle, use_small_batches
 from docflock.llm.expressions import bind, named, text_of
 from docflock.llm.gru import PAD, ByteGru
+from docflock.llm.spelling import Spelling, fit_spelling
 
 UNDETERMINED = "und"
 
@@ -37,10 +38,11 @@ _TRAINING_LANES = 48
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned ``languages``, sorted, and the network with one label for each."""
+    """The learned ``languages``, sorted, a network with one label for each, and their spelling."""
 
     languages: tuple[str, ...]
     network: ByteGru
+    spelling: Spelling
 
 
 def fit_language_model(
@@ -83,7 +85,9 @@ def fit_language_model(
     network = ByteGru.initial(units, len(languages), random)
     if len(languages) > 1:
         _train(network, *utf8_bytes(excerpts), labels.repeat(_EXCERPTS_PER_DOCUMENT), steps, random)
-    return LanguageModel(tuple(languages), network)
+    texts = [b" ".join(own).decode(errors="ignore") for own in sample["excerpts"].to_pylist()]
+    spelling = fit_spelling(pa.array(texts, pa.string()), labels)
+    return LanguageModel(tuple(languages), network, spelling)
 
 
 def identify_languages(
@@ -109,16 +113,22 @@ def keep_identified(
     """The rows of ``docs`` that are in one of ``languages`` with at least ``min_score``.
 
     By default every learned language is accepted, and the score is low enough for a short document
-    with a foreign header. A model that knows no language rejects only texts without a letter.
+    with a foreign header. The score only compares the learned languages, so a text must also be
+    spelt like them; a very short text or a closely related language may pass that test. A model
+    that knows no language rejects only texts without a letter.
     """
     if not model.languages:
         return docs.where(text_of(text_col).rlike(r"\p{L}"))
     use_small_batches(docs.sparkSession)
     verdict = _verdict(model, text_of(text_col))
     wanted = model.languages if languages is None else languages
-    return docs.where(
-        verdict.lang_pred.isin(*wanted) & (verdict.score > 0) & (verdict.score >= min_score)
-    )
+
+    @F.arrow_udf("boolean")
+    def familiar(texts: pa.Array) -> pa.Array:
+        return pa.array(model.spelling.accepts(texts))
+
+    confident = (verdict.score > 0) & (verdict.score >= min_score)
+    return docs.where(verdict.lang_pred.isin(*wanted) & confident & familiar(text_of(text_col)))
 
 
 def language_spans(

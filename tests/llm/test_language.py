@@ -8,7 +8,7 @@ import pytest
 from docflock.llm import language
 from docflock.llm.gru import PAD, ByteGru
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 
 SYLLABLES = {"ab": ["kal", "mit", "ros"], "ba": ["lak", "tim", "sor"], "cy": ["да", "нет", "ок"]}
 SCHEMA = "doc_id long, text string, lang string"
@@ -68,6 +68,13 @@ def test_only_confident_documents_of_wanted_languages_are_kept(spark, model):
     assert [row.doc_id for row in strict.collect()] == [0]
 
 
+def test_texts_in_a_language_that_was_not_learned_are_dropped(spark, model):
+    known = [text for _, text, _ in labelled(range(100, 150))]
+    unknown = [prose(30, n, letters) for n in range(20) for letters in ("kalmitros", "αβγδεζ")]
+    kept = language.keep_identified(documents(spark, list(enumerate(known + unknown))), model)
+    assert [row.doc_id for row in kept.collect()] == list(range(len(known)))
+
+
 @pytest.mark.parametrize("rows, verdict", [([], ("und", 0)), ([(1, "x", "ab")], ("ab", 1))])
 def test_a_model_may_know_one_language_or_none(spark, rows, verdict):
     small = language.fit_language_model(documents(spark, rows, SCHEMA))
