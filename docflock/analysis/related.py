@@ -15,25 +15,31 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Accumulator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docflock.analysis.districts import nearest_pairs, visit_cells
 from docflock.functions.chance import uniform
-from docflock.functions.vectors import DEFAULT_WIDTH, comparable, denoised, is_nonzero
-from docflock.kernels.neighbours import as_lists, nearest_others
+from docflock.functions.vectors import DEFAULT_WIDTH, denoised, is_nonzero
+from docflock.kernels.blocks import directions
+from docflock.kernels.neighbours import as_lists, descend, nearest_others
 from docflock.operators.ranking import top_rows
-from docflock.operators.sizing import hold, join_lookup, vector_bytes
+from docflock.operators.sizing import collect_if_small, hold, join_lookup, vector_bytes
 from docflock.operators.vectors import unit_length
 from docflock.plans.clustering import fit_runs
 from docflock.plans.iterations import FitRules
-from docflock.storage.scratch import materialize
+from docflock.storage.scratch import materialize, materialize_and_release
 
 logger = logging.getLogger(__name__)
 
-# At most about this many residents of a cell meet this many of its visitors in one task.
+# A cell with more residents than this is divided into tiles.
 TILE_RESIDENTS = 8192
-TILE_VISITORS = 50_000
+
+# A task keeps the tiles of about this many residents, and this many visitors stream past them.
+DISTRICT_RESIDENTS = 250_000
+TILE_VISITORS = 400_000
 
 _CALIBRATION_QUERIES = 500
 _INDEX_RULES = FitRules(max_iter=8, tie="first")
@@ -60,24 +66,24 @@ def related_documents(
     search = _Search(width, comparisons)
     indexed, of_copies = _without_surplus_copies(documents, count)
     members, levels = _grow_tree(indexed, leaf_size, fan_out, width)
-    homes = materialize(search.at_home(_in_tiles(members), count), "homes")
+    homes = materialize_and_release(search.at_home(_in_tiles(members), count), "homes")
     searching = homes.where(F.col("radius") > close_enough)
     beam, visits = _calibrate(search, searching, homes, levels, count, recall)
     logger.info("documents visit %d leaves of a tree with %d levels", visits, len(levels))
 
-    found = homes.select("doc_id", "related")
+    found = _pairs(homes)
     # With one level, the first leaf on a document's route is its own.
     if visits > 1 or len(levels) > 1 or not homes.where(F.col("tile") > 0).isEmpty():
         home = F.struct("cell", "tile").alias("home")
         askers = searching.select("doc_id", "features", "radius", home)
-        found = found.union(search.abroad(search.route(askers, levels, beam, visits), homes, count))
-    ranked = _nearest(found, count).withColumn("distance", denoised(F.col("distance")))
+        visitors = search.route(askers, levels, beam, visits)
+        found = found.union(search.abroad(visitors, homes, levels[-1], count).drop("rank"))
+    ranked = nearest_pairs(found, count).withColumn("distance", denoised(F.col("distance")))
     return ranked.unionByName(of_copies).select("doc_id", "rank", "related_id", "distance")
 
 
-def _nearest(found: DataFrame, count: int) -> DataFrame:
-    pairs = found.select("doc_id", F.inline("related"))
-    return top_rows(pairs, ["doc_id"], [comparable("distance"), "related_id"], count)
+def _pairs(found: DataFrame) -> DataFrame:
+    return found.select("doc_id", F.inline("related"))
 
 
 def _without_surplus_copies(documents: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
@@ -89,7 +95,8 @@ def _without_surplus_copies(documents: DataFrame, count: int) -> tuple[DataFrame
     directed = documents.where(is_nonzero("features")).select("doc_id", "features")
     rounded = F.col("features").cast("array<float>")
     direction = F.struct(F.xxhash64(rounded), F.hash(rounded))
-    units = materialize(unit_length(directed).withColumn("direction", direction), "units")
+    units = unit_length(directed).withColumn("direction", direction)
+    units = materialize_and_release(units, "units")
     crowded = units.groupBy("direction").count().where(F.col("count") > count + 1)
     leaders = (
         top_rows(units.select("direction", "doc_id"), ["direction"], ["doc_id"], count + 1)
@@ -118,7 +125,7 @@ def _grow_tree(
     leaves = math.ceil(size / leaf_size)
     depth = max(1, math.ceil(math.log(leaves, fan_out)))
     members, levels = documents.withColumn("run_id", F.lit(0).cast("bigint")), []
-    cell = F.col("run_id").cast("string").alias("cell")
+    cell = F.col("run_id").alias("cell")
     for level in range(1, depth + 1):
         ticket, chance = uniform(level, "doc_id"), leaves ** (level / depth) / size
         at_least_one = top_rows(members, ["run_id"], [ticket], 1).where(ticket >= chance)
@@ -167,13 +174,14 @@ def _calibrate(
             cells = as_lists(pa.table(batch)["cell"], picks, distances, picks >= 0)
             yield pa.record_batch({"doc_id": sample["doc_id"].chunk(0), "related": cells})
 
-    everyone = homes.select("doc_id", "features", "cell")
-    wanted = _nearest(everyone.mapInArrow(true_neighbours, f"doc_id string, {_RELATED}"), count)
+    everyone = homes.select("doc_id", "features", F.col("cell").cast("string"))
+    found = everyone.mapInArrow(true_neighbours, f"doc_id string, {_RELATED}")
+    wanted = nearest_pairs(_pairs(found), count)
     wanted = [(row.doc_id, row.related_id) for row in wanted.collect()]
     askers, beam = homes.sparkSession.createDataFrame(sample), 4
     while wanted:
-        routes = search.route(askers, levels, beam, beam).select("doc_id", "cell", "rank")
-        ranks = {(doc_id, cell): rank for doc_id, cell, rank in routes.collect()}
+        routes = search.route(askers, levels, beam, beam).select("doc_id", F.posexplode("cells"))
+        ranks = {(doc_id, str(cell)): place + 1 for doc_id, place, cell in routes.collect()}
         needed = np.quantile([ranks.get(pair, np.inf) for pair in wanted], recall, method="higher")
         if needed <= beam:
             return beam, int(needed)
@@ -192,73 +200,61 @@ class _Search:
         """Add those ``related`` to each resident in its own tile, and the ``radius`` they span."""
 
         def search(tile: pa.Table) -> pa.Table:
-            related, radius = self._compare(tile, tile, count, np.inf)
+            related, radius = self._compare(tile, tile, count)
             return tile.append_column("related", related).append_column("radius", pa.array(radius))
 
-        schema = f"doc_id string, features array<double>, cell string, tile int, {_RELATED}"
+        schema = f"doc_id string, features array<double>, cell bigint, tile int, {_RELATED}"
         return residents.groupBy("cell", "tile").applyInArrow(search, f"{schema}, radius double")
 
     def route(
         self, askers: DataFrame, levels: list[DataFrame], beam: int, visits: int
     ) -> DataFrame:
-        """A row of (``cell``, ``rank``) for each leaf that an asker is to visit."""
+        """Add ``cells``, the leaves that an asker is to visit, nearest first.
+
+        Levels within the broadcast limit travel to the askers. Askers travel to any deeper ones.
+        """
         counts = [beam] * (len(levels) - 1) + [visits]
         # The top level has about fan_out centres, whatever the size of the corpus.
-        top = levels[0].toArrow()
-
-        def nearest_cells(ids: pa.Array, features: pa.Array) -> pa.Array:
-            asking = pa.table({"doc_id": ids, "features": features})
-            return self._compare(asking, top, counts[0], np.inf)[0]
-
-        cells = F.arrow_udf(nearest_cells, _RELATED.removeprefix("related "))("doc_id", "features")
-        routes = askers.select("*", F.posexplode_outer(cells["related_id"]).alias("rank", "cell"))
-        routes = routes.withColumn("rank", F.col("rank") + 1)
-        for centres, count in zip(levels[1:], counts[1:]):
-            nowhere = F.lit(None).cast("struct<cell string, tile int>")
+        level, names, upper = levels[0].toArrow(), pa.array([0], pa.int64()), []
+        while level is not None:
+            level = level.sort_by("doc_id")
+            parents = pc.index_in(level["cell"], names).to_numpy()
+            upper.append((parents, directions(level["features"], self.width)))
+            names, deeper = level["doc_id"].cast(pa.int64()).combine_chunks(), levels[len(upper) :]
+            level = collect_if_small(deeper[0], vector_bytes(self.width)) if deeper else None
+
+        def nearest_cells(features: pa.Array) -> pa.Array:
+            picks, compared = descend(directions(features, self.width), upper, counts)
+            self._count(compared)
+            offsets = np.append(0, np.cumsum((picks >= 0).sum(axis=1))).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, names.take(picks[picks >= 0]))
+
+        routes = askers.withColumn("cells", F.arrow_udf(nearest_cells, "array<bigint>")("features"))
+        nowhere = F.lit(None).cast("struct<cell bigint, tile int>")
+        stops = F.collect_list(F.struct("rank", F.col("related_id").cast("bigint").alias("cell")))
+        for depth in range(len(upper), len(levels)):
             visitors = routes.withColumns({"radius": F.lit(math.inf), "home": nowhere})
-            reached = _nearest(self.abroad(visitors, _in_tiles(centres), count), count)
-            reached = reached.select("doc_id", "rank", F.col("related_id").alias("cell"))
-            routes = askers.join(materialize(reached, "routes"), "doc_id")
+            centres = _in_tiles(levels[depth])
+            reached = self.abroad(visitors, centres, levels[depth - 1], counts[depth])
+            reached = reached.groupBy("doc_id").agg(F.sort_array(stops)["cell"].alias("cells"))
+            routes = materialize_and_release(askers.join(reached, "doc_id"), "routes")
         return routes
 
-    def abroad(self, visitors: DataFrame, residents: DataFrame, count: int) -> DataFrame:
-        """Per visitor and tile other than its ``home``, those ``related`` within its ``radius``.
-
-        The visitors of a popular cell come in several shifts, and its tiles are repeated for each.
-        """
-        tiles = residents.groupBy("cell").agg((F.max("tile") + 1).alias("tiles"))
-        loads = hold(visitors.groupBy("cell").count().join(tiles, "cell"), 64, "loads")
-        shifts, meeting = F.ceil(F.col("count") / TILE_VISITORS), ["cell", "tile", "shift"]
-        left = (
-            join_lookup(visitors, loads, ["cell"], "count", ["doc_id"], expect_few=True)
-            .withColumn("tile", _each_of(F.col("tiles")))
-            .where(~F.struct("cell", "tile").eqNullSafe(F.col("home")))
-            .withColumn("shift", F.pmod(F.xxhash64("doc_id"), shifts))
-            .select(*meeting, "doc_id", "features", "radius")
-        )
-        right = (
-            residents.join(loads, "cell")
-            .withColumn("shift", _each_of(shifts))
-            .select(*(F.col(name).alias(name) for name in (*meeting, "doc_id", "features")))
-        )
-
-        def search(asking: pa.Table, tile: pa.Table) -> pa.Table:
-            related, _ = self._compare(asking, tile, count, asking["radius"].to_numpy()[:, None])
-            found = pa.table({"doc_id": asking["doc_id"], "related": related})
-            return found.filter(related.value_lengths().to_numpy() > 0)
-
-        paired = left.groupBy(*meeting).cogroup(right.groupBy(*meeting))
-        return paired.applyInArrow(search, f"doc_id string, {_RELATED}")
+    def abroad(
+        self, visitors: DataFrame, residents: DataFrame, centres: DataFrame, count: int
+    ) -> DataFrame:
+        """Each visitor's nearest residents in its ``cells``, whose ``centres`` are given."""
+        sizes = DISTRICT_RESIDENTS, TILE_VISITORS
+        return visit_cells(visitors, residents, centres, count, self.width, *sizes, self._count)
 
     def _compare(
-        self, asking: pa.Table, tile: pa.Table, count: int, radius: np.ndarray | float
+        self, asking: pa.Table, tile: pa.Table, count: int
     ) -> tuple[pa.ListArray, np.ndarray]:
-        if self.comparisons is not None:
-            self.comparisons.add(asking.num_rows * tile.num_rows)
+        self._count(asking.num_rows * tile.num_rows)
         tile = tile.sort_by("doc_id")
         picks, distances = nearest_others(asking, tile, count, self.width)
-        return as_lists(tile["doc_id"], picks, distances, distances < radius), distances.max(axis=1)
-
+        return as_lists(tile["doc_id"], picks, distances, picks >= 0), distances.max(axis=1)
 
-def _each_of(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
+    def _count(self, compared: int) -> None:
+        if self.comparisons is not None:
+            self.comparisons.add(compared)

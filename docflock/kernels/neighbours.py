@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from docflock.kernels.blocks import directions
+from docflock.kernels.blocks import directions, group_rows, single_precision_margin
 
 # Queries are searched in stretches whose similarities fit the processor's cache.
 _SIMILARITIES_PER_STRETCH = 2**17
@@ -15,39 +17,114 @@ _MIN_STRETCH = 32
 # Up to this many picks, a pass for each is faster than partitioning the similarities.
 _FEW_PICKS = 12
 
+# So many queries descend a level together, and are compared with the children of all their cells.
+_DESCENDING_TOGETHER = 256
+
+# The ids of a tile's residents in ascending order, and their unit vectors.
+Tile = tuple[pa.Array, np.ndarray]
+
+# For each centre of a level, the position of its parent on the level above, and its unit vector.
+Level = tuple[np.ndarray, np.ndarray]
+
 
 def most_similar(
-    queries: np.ndarray, candidates: np.ndarray, count: int, barred: np.ndarray | None = None
+    queries: np.ndarray,
+    candidates: np.ndarray,
+    count: int,
+    barred: np.ndarray | None = None,
+    above: np.ndarray | None = None,
 ) -> np.ndarray:
     """Per query, the positions of the ``count`` most similar candidates, best first, or -1.
 
-    ``barred`` gives each query one position that it must not pick, or -1.
+    ``barred`` gives each query one position that it must not pick, or -1, or else a mask of such
+    positions. ``above`` gives each query a similarity that its picks must exceed.
     """
-    picks = np.full((len(queries), count), -1)
+    picks, kept = np.full((len(queries), count), -1), min(count, len(candidates))
     columns = np.ascontiguousarray(candidates.T, np.float32)
     step = max(_MIN_STRETCH, _SIMILARITIES_PER_STRETCH // max(1, len(candidates)))
     buffer = np.empty((step, len(candidates)), np.float32)
-    for start in range(0, len(queries), step):
-        rows = slice(start, start + step)
-        stretch = queries[rows].astype(np.float32)
+    for start in range(0, len(queries) if kept else 0, step):
+        stretch = queries[start : start + step].astype(np.float32, copy=False)
         similarity = np.matmul(stretch, columns, out=buffer[: len(stretch)])
-        each = np.arange(len(similarity))
-        if barred is not None:
-            applies = barred[rows] >= 0
-            similarity[each[applies], barred[rows][applies]] = -np.inf
-        if count > _FEW_PICKS and len(candidates):
-            kept = min(count, len(candidates))
+        rows, least = np.arange(start, start + len(stretch)), np.full(len(stretch), -np.inf)
+        if barred is not None and barred.ndim == 2:
+            similarity[barred[rows]] = -np.inf
+        elif barred is not None:
+            applies = np.flatnonzero(barred[rows] >= 0)
+            similarity[applies, barred[rows][applies]] = -np.inf
+        if above is not None:
+            hopeful = similarity.max(axis=1) > above[rows]
+            similarity, rows, least = similarity[hopeful], rows[hopeful], above[rows][hopeful]
+        each = np.arange(len(rows))
+        if count > _FEW_PICKS:
             best = np.argpartition(similarity, -kept)[:, -kept:]
             best = np.take_along_axis(best, np.argsort(-similarity[each[:, None], best]), 1)
-            picks[rows, :kept] = np.where(np.isinf(similarity[each[:, None], best]), -1, best)
+            close = similarity[each[:, None], best] > least[:, None]
+            picks[rows, :kept] = np.where(close, best, -1)
             continue
-        for place in range(min(count, len(candidates))):
+        for place in range(kept):
             best = similarity.argmax(axis=1)
-            picks[rows, place] = np.where(np.isinf(similarity[each, best]), -1, best)
+            picks[rows, place] = np.where(similarity[each, best] > least, best, -1)
             similarity[each, best] = -np.inf
     return picks
 
 
+def descend(
+    queries: np.ndarray, levels: Sequence[Level], counts: Sequence[int]
+) -> tuple[np.ndarray, int]:
+    """Follow on each level the nearest children, as many as ``counts`` says, of the cells above.
+
+    Gives the picks on the last level as ``most_similar`` does, and the number of comparisons.
+    """
+    picks, cells_above, compared = np.zeros((len(queries), 1), int), 1, 0
+    for (parents, centres), count in zip(levels, counts):
+        reached = np.empty((len(queries), count), int)
+        for start in range(0, len(queries), _DESCENDING_TOGETHER):
+            rows = slice(start, start + _DESCENDING_TOGETHER)
+            # The spare column takes the picks that are -1.
+            followed = np.zeros((len(picks[rows]), cells_above + 1), bool)
+            np.put_along_axis(followed, picks[rows], True, axis=1)
+            offered = np.flatnonzero(followed.any(axis=0)[parents])
+            barred = None if followed[:, :-1].all() else ~followed.take(parents[offered], axis=1)
+            best = most_similar(queries[rows], centres[offered], count, barred)
+            reached[rows] = np.append(offered, -1)[best]
+            compared += len(best) * len(offered)
+        picks, cells_above = reached, len(centres)
+    return picks, compared
+
+
+def nearest_in_tiles(
+    visitors: pa.RecordBatch, tiles: dict[int, Tile], count: int, width: int
+) -> tuple[pa.Table, int]:
+    """Each visitor's ``count`` nearest others within its ``radius``, in the ``tiles`` it lists.
+
+    Gives rows of (doc_id, related_id, distance), and the number of comparisons.
+    """
+    asking, radius = directions(visitors["features"], width), visitors["radius"].to_numpy()
+    coarse, above = asking.astype(np.float32), 1 - radius - single_precision_margin(width)
+    owners = np.repeat(np.arange(len(asking)), visitors["tiles"].value_lengths().to_numpy())
+    found, compared = [], 0
+    for tile, visits in group_rows(visitors["tiles"].flatten().to_numpy()):
+        (ids, offered), rows = tiles[tile], owners[visits]
+        picks = most_similar(coarse[rows], offered, count, above=above[rows])
+        compared += len(rows) * len(offered)
+        rows, picked = rows[np.nonzero(picks >= 0)[0]], picks[picks >= 0]
+        distances = 1 - np.einsum("ij,ij->i", asking[rows], offered[picked])
+        near = distances < radius[rows]
+        pairs = [rows[near], ids.take(picked[near]), distances[near]]
+        found.append(pa.table(pairs, ["row", "related_id", "distance"]))
+    pairs = pa.concat_tables(found).combine_chunks()
+    pairs = (
+        pairs.append_column("doc_id", visitors["doc_id"].take(pairs["row"]))
+        .append_column("billionths", pa.array(np.rint(pairs["distance"].to_numpy() * 1e9)))
+        .sort_by([(name, "ascending") for name in ("row", "billionths", "related_id")])
+    )
+    pairs = pairs.filter(pc.not_equal(pairs["doc_id"], pairs["related_id"]).fill_null(True))
+    rows = pairs["row"].to_numpy()
+    leading = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
+    return pairs.select(["doc_id", "related_id", "distance"]).filter(leading), compared
+
+
 def nearest_others(
     queries: pa.Table, candidates: pa.Table, count: int, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
