@@ -72,6 +72,22 @@ def test_overlapping_and_small_pieces_merge_alike_in_one_task_and_in_many(spark,
     assert 1 < len(together) < len(rows) and merged() == pytest.approx(together)
 
 
+def test_a_few_pages_of_pieces_meet_once_and_not_in_every_step_of_the_merge(spark, monkeypatch):
+    points = clouds([50] * 30, noise=0.4)[0]
+    means = DenseBlock.to_arrow(0.8 * points / np.linalg.norm(points, axis=1, keepdims=True))
+    ids = np.arange(len(points))
+    pieces = pa.table({"cluster_id": ids, "cluster_size": 1 + ids % 40, "centroid": means})
+    stored, store = [], cluster_count.materialize
+    monkeypatch.setattr(cluster_count, "materialize", lambda *a: stored.append(a) or store(*a))
+
+    def listed(groups):
+        return np.array(sorted([*row["centroid"], row["cluster_size"]] for row in groups))
+
+    found = listed(cluster_count._merged(spark.createDataFrame(pieces), 50, 0.8, 10).collect())
+    expected = listed(cluster_count._merge(pieces, 50, 0.8, 10, 1 - 0.8**2).to_pylist())
+    assert len(stored) == 1 and len(found) == 30 and found == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("noise", [0.7, 100])
 def test_related_documents_are_found_with_or_without_structure_among_many_copies(
     spark, monkeypatch, noise

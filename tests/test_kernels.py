@@ -51,6 +51,27 @@ def test_packed_blocks_add_each_vector_to_its_nearest_centroid(vectors, centroid
     assert tally.sums.tolist() == expected.tolist() and tally.size.sum() == len(vectors)
 
 
+@pytest.mark.parametrize("tie", ["first", "last"])
+def test_among_many_centroids_only_close_calls_need_all_exact_distances(tie, monkeypatch):
+    rng = np.random.default_rng(1)
+    centroids, vectors = rng.normal(size=(400, 50)), rng.normal(size=(2000, 50))
+    centroids[:5], centroids[5:10] = 3 * centroids[10:15], centroids[15:20] + 1e-9
+    centroids[20], vectors[0] = 0, 0
+    book, features = codebook(centroids), DenseBlock.to_arrow(vectors)
+    exact = Search("run")(book, features).flatten()
+    labels, errors = exact.field(f"{tie}_id").to_numpy(), exact.field("distance").fill_null(0)
+    measured, dots = [], DenseBlock.dots
+    monkeypatch.setattr(DenseBlock, "dots", lambda b, m: measured.extend(b.norms) or dots(b, m))
+
+    tally = Tally(book)
+    tally.add(0, block_of(features, 50), tie)
+
+    assert tally.size.tolist() == np.bincount(labels, minlength=400).tolist()
+    assert tally.sse == pytest.approx(np.bincount(labels, errors.to_numpy() ** 2, 400), rel=1e-12)
+    assert tally.sums == pytest.approx(np.eye(400)[labels].T @ vectors)
+    assert tally.n_undefined.sum() == 1 and 0 < len(measured) < len(vectors) / 10
+
+
 @pytest.mark.parametrize("scale", [1e-200, 1e200])
 def test_extreme_magnitudes_change_no_distance(scale):
     (found,) = Search("run")(codebook([[scale, 0]]), pa.array([[3 * scale, 4 * scale]]))[0].as_py()
