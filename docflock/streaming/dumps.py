@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +15,9 @@ from docflock.sources.dumps import ROW_START, parse_dumps, pieces_of_records, un
 from docflock.storage import files
 from docflock.streaming.runner import Pace, append_once
 
+# Spark's usual 4 MB for opening a file would scatter small dumps over far too many tasks.
+_OPEN_COST_BYTES = 2**15
+
 
 def watch_dumps(spark: SparkSession, data: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Append the posts of new dumps to ``output/posts``, and bad files to ``rejected_files``.
@@ -18,21 +25,52 @@ def watch_dumps(spark: SparkSession, data: str, output: str, pace: Pace = Pace()
     Both tables are partitioned by ``batch``. A partition appears by a rename, and one that exists
     is not written again, so a batch that is replayed after a stop adds nothing twice. Dumps must
     be moved into ``data`` when complete. Spark's file stream passes over files of zero bytes and
-    hidden names, so every batch also looks for those.
+    hidden names, so the folder is searched for those as often as Spark lists it: once by a stream
+    that works off what has arrived, and in every batch by one that keeps running.
     """
     files.require_present(spark, data, "the watched folder")
     for name in ("posts", "rejected_files"):
         files.make_folder(spark, f"{output}/{name}")
+    searched = False
 
     def append(pieces: DataFrame, batch_id: int) -> None:
+        nonlocal searched
         session, dumps = pieces.sparkSession, parse_dumps(pieces, to_documents)
-        known = read_rejected_files(session, output)
-        unread = unread_files(session, data).join(known, "file_name", "left_anti")
-        append_once(dumps.rejected.union(unread), batch_id, f"{output}/rejected_files")
+        rejected = dumps.rejected
+        if pace.every or not searched:
+            known = read_rejected_files(session, output)
+            unread = unread_files(session, data).join(known, "file_name", "left_anti")
+            rejected = rejected.union(unread)
+        searched |= append_once(rejected, batch_id, f"{output}/rejected_files")
         append_once(dumps.posts.select(*POST_COLUMNS), batch_id, f"{output}/posts")
 
-    records = pace.reader(spark).text(data, lineSep=ROW_START)
-    return pace.start(spark, pieces_of_records(records).writeStream.foreachBatch(append), output)
+    return pace.start(spark, _arriving(spark, data, pace).writeStream.foreachBatch(append), output)
+
+
+def _arriving(spark: SparkSession, data: str, pace: Pace) -> DataFrame:
+    """The stream of the dumps' pieces, listed and read in tasks of many files each.
+
+    Left alone, Spark starts a task for every single file of a batch just to look up its size. A
+    file source asks the session that made it for such settings anew in every batch, so it gets one
+    of its own. A view hands the stream back to the user's session, where the query is to run.
+    """
+    own = spark.newSession()
+    settings = spark.conf.getAll | {
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+            spark.sparkContext.defaultParallelism
+        ),
+    }
+    for name, value in settings.items() - own.conf.getAll.items():
+        # Spark refuses the settings of the cluster itself, which a reader takes from no session.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
+    view = f"dumps_{uuid.uuid4().hex}"
+    pieces_of_records(pace.reader(own).text(data, lineSep=ROW_START)).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def read_rejected_files(spark: SparkSession, output: str) -> DataFrame:

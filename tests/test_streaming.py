@@ -175,3 +175,27 @@ def test_each_dump_is_loaded_once(spark, data, tmp_path):
         dumps.read_rejected_files(spark, str(output)).drop("reason"),
         [row[:2] for row in validate_dump_files(data) if row[1] != "ok"],
     )
+
+
+def test_a_backlog_of_small_dumps_takes_few_tasks_and_one_search(spark, tmp_path, monkeypatch):
+    folder, output = tmp_path / "data", str(tmp_path / "out")
+    folder.mkdir()
+    for number in range(449):
+        (folder / f"{number}.xml").write_text("<posts><row/></posts>")
+    (folder / "nothing.xml").touch()
+    searches, tasks, search, parse = [], [], dumps.unread_files, dumps.parse_dumps
+
+    def count_and_parse(pieces, prepare):
+        tasks.append(pieces.rdd.getNumPartitions())
+        return parse(pieces, prepare)
+
+    monkeypatch.setattr(dumps, "unread_files", lambda *a: searches.append(a) or search(*a))
+    monkeypatch.setattr(dumps, "parse_dumps", count_and_parse)
+    stream = dumps.watch_dumps(spark, str(folder), output, Pace(max_files=150))
+    assert stream.id in [active.id for active in spark.streams.active]
+    stream.awaitTermination()
+
+    assert len(searches) == 1 and len(tasks) == 3 and max(tasks) <= 3
+    assert dumps.read_loaded_posts(spark, output).count() == 449
+    rejected = dumps.read_rejected_files(spark, output).drop("reason")
+    assert_same_rows(rejected, [("nothing.xml", "empty")])
