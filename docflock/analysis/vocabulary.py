@@ -17,12 +17,21 @@ from docflock.operators.features import (
     with_terms,
 )
 from docflock.operators.ranking import top_rows
-from docflock.operators.sizing import join_lookup
-from docflock.storage.scratch import materialize
+from docflock.operators.sizing import (
+    broadcast_limit,
+    join_lookup,
+    splits_for,
+    store_divisible,
+    tasks_for,
+)
+from docflock.storage.scratch import materialize, scratch_path
 
 # 2**14 registers give a standard error of 0.8 percent.
 _SKETCH_PRECISION = 14
 
+# The room that a term and its frequency take in a broadcast table.
+_TERM_BYTES = 128
+
 
 def collisions(documents: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Per width and bucket: how many terms share it, and which of them leads it by how much.
@@ -63,16 +72,49 @@ def _with_word_counts(documents: DataFrame) -> DataFrame:
 
 
 def keywords(documents: DataFrame, identity: str, count: int = 3) -> DataFrame:
-    """Each document's weightiest words by unhashed TF-IDF, as (``identity``, rank, term, score)."""
-    documents = materialize(_with_word_counts(documents.select(identity, "content")), "words")
+    """Each document's weightiest words by unhashed TF-IDF, as (``identity``, rank, term, score).
+
+    The most frequent terms are broadcast and ranked where their document lies. Only the terms that
+    do not fit are shuffled to their frequencies. Tasks are sized by the number of words, because
+    the stored bytes say little about the room that a row per word takes.
+    """
+    spark = documents.sparkSession
+    path = scratch_path(spark, "words")
+    documents = store_divisible(_with_word_counts(documents.select(identity, "content")), path)
     counts = documents.select(identity, F.inline("words"))
-    frequencies = counts.groupBy("term").agg(F.count("*").alias("doc_freq"))
-    score = F.col("count") * F.ln((documents.count() + 1) / (F.col("doc_freq") + 1))
-    scored = join_lookup(counts, frequencies, ["term"], "doc_freq", [identity]).select(
-        identity, "term", score.alias("score")
-    )
-    ranked = top_rows(scored, [identity], [comparable("score").desc(), "term"], count)
-    return ranked.select(identity, "rank", "term", "score")
+    frequencies = materialize(counts.groupBy("term").agg(F.count("*").alias("doc_freq")), "terms")
+    rare_up_to, n_words, n_rare = _rare_terms(frequencies, broadcast_limit(spark) // _TERM_BYTES)
+    is_rare, n_documents = F.col("doc_freq") <= rare_up_to, documents.count()
+    common = F.broadcast(frequencies.where(~is_rare))
+    score = (F.col("count") * F.ln((n_documents + 1) / (F.col("doc_freq") + 1))).alias("score")
+
+    def leading(scored: DataFrame) -> DataFrame:
+        ranked = top_rows(scored, [identity], [comparable("score").desc(), "term"], count)
+        return ranked.select(identity, "rank", "term", "score")
+
+    with splits_for(spark, path, n_words):
+        ranked = leading(counts.join(common, "term").select(identity, "term", score))
+        ranked = materialize(ranked, "keywords")
+    if not n_rare:
+        return ranked
+    rare = counts.join(common, "term", "left_anti")
+    rare = join_lookup(rare, frequencies.where(is_rare), ["term"], "doc_freq", [identity])
+    rivals = ranked.drop("rank").union(rare.select(identity, "term", score))
+    n_rivals = min(n_words, count * n_documents + n_rare)
+    return leading(rivals.repartition(tasks_for(spark, n_rivals), identity))
+
+
+def _rare_terms(frequencies: DataFrame, room: int) -> tuple[int, int, int]:
+    """The ``doc_freq`` that at most ``room`` terms exceed, and its sum over all and the others.
+
+    The different frequencies are few: about the square root of twice their sum at the most.
+    """
+    rare_up_to = n_terms = n_words = n_rare = 0
+    for doc_freq, terms in sorted(frequencies.groupBy("doc_freq").count().collect(), reverse=True):
+        n_terms, n_words = n_terms + terms, n_words + terms * doc_freq
+        if n_terms > room:
+            rare_up_to, n_rare = max(rare_up_to, doc_freq), n_rare + terms * doc_freq
+    return rare_up_to, n_words, n_rare
 
 
 def vocabulary_sizes(documents: DataFrame) -> DataFrame:
