op6_secret_scan: search each text once for long tokens

Symptom: The scan took 558 CPU seconds a GB in one stage without a shuffle, also on prose that holds no credentials.
Evidence: JVM CPU was 554 of those seconds. Six entropy rules and two patterns each searched the whole text for runs of their characters, and searched it again to place matches that the allow list then dropped.
Fix: One search finds the long runs of all the rules' characters. The rules read only those tokens, and offsets are worked out only if a token is suspect.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 635 -> 195 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 51 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5028 -> 592 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 125 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 274 -> 154 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,13 +1,17 @@
 """Detection of credentials by pattern and by sliding-window entropy, in DataFrame functions alone.
 
-Everything happens within a row, so a scan is one pass over the texts and shuffles nothing.
+Everything happens within a row, so a scan is one pass over the texts and shuffles nothing. Rules
+that look for long runs of certain characters share one search of each text for tokens, the long
+runs of all their characters together, and then read only those.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +21,17 @@ from docflock.llm.expressions import bind, named, running_totals, runs, text_of
 
 @dataclass(frozen=True)
 class PatternRule:
-    """Each leftmost, non-overlapping match is a span if its ``group`` has ``min_chars``."""
+    """Each leftmost, non-overlapping match is a span if its ``group`` has ``min_chars``.
+
+    A pattern that matches ASCII characters of one class only, and has no anchors or lookarounds,
+    can name the inside of that class as ``characters``. It is then searched in tokens alone.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_chars: int = 1
+    characters: str = ""
 
 
 @dataclass(frozen=True)
@@ -51,8 +60,8 @@ PATTERN_RULES = (
         group=2,
         min_chars=8,
     ),
-    PatternRule("access", "AKIA[A-Z0-9]{12,}"),
-    PatternRule("hex", "[0-9a-f]{32,}"),
+    PatternRule("access", "AKIA[A-Z0-9]{12,}", min_chars=16, characters="A-Z0-9"),
+    PatternRule("hex", "[0-9a-f]{32,}", min_chars=32, characters="0-9a-f"),
 )
 
 # Over a short window, a name such as getElementsByTagName is as varied as a key.
@@ -84,6 +93,9 @@ ALLOW_LIST = (
 
 _ASCII_SIZE = 128
 
+# Code 0 belongs to no rule's characters.
+_PADDING = "\0"
+
 # One slide covers as many windows as a long has bits to mark them in.
 _WINDOWS_PER_SLIDE = 64
 
@@ -106,14 +118,33 @@ def scan_secrets(
     A candidate string in which an ``allow_list`` expression is found gives no entropy span; spans
     found by pattern are never suppressed. Null and empty texts have no spans.
     """
-    text = F.col("text")
-    found = [(rule.kind, _pattern_spans(text, rule)) for rule in patterns]
-    for kind in dict.fromkeys(rule.kind for rule in entropy):
-        own = [_entropy_spans(text, rule, allow_list) for rule in entropy if rule.kind == kind]
-        found.append((kind, bind(F.concat(*own), _united)))
-    if not found:
+    if not patterns and not entropy:
         raise ValueError("at least one rule is needed")
-    labelled = [_label(spans, order, kind) for order, (kind, spans) in enumerate(found)]
+    text = F.col("text")
+
+    def token_spans(tokens: Column) -> Column:
+        found = [
+            _label(_within(tokens, partial(_pattern_spans, rule=rule)), order, rule.kind)
+            for order, rule in enumerate(patterns)
+            if rule.characters
+        ]
+        for order, kind in enumerate(dict.fromkeys(rule.kind for rule in entropy), len(patterns)):
+            own = [
+                _within(tokens, partial(_entropy_spans, rule=rule, allow_list=allow_list))
+                for rule in entropy
+                if rule.kind == kind
+            ]
+            found.append(_label(bind(F.concat(*own), _united), order, kind))
+        return F.when(F.size(tokens) > 0, F.concat(*found)).otherwise(F.array())
+
+    labelled = [
+        _label(_pattern_spans(text, rule), order, rule.kind)
+        for order, rule in enumerate(patterns)
+        if not rule.characters
+    ]
+    token_patterns = [rule for rule in patterns if rule.characters]
+    if token_patterns or entropy:
+        labelled.append(bind(_tokens(text, token_patterns, entropy, allow_list), token_spans))
     spans = F.transform(
         F.sort_array(F.concat(*labelled)),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
@@ -154,8 +185,27 @@ def _united(spans: Column) -> Column:
     return bind(F.array(F.sort_array(spans["start"]), F.sort_array(spans["end"])), edges)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Each match as ``(start, value)``, placed by the lengths of the gaps and matches before it."""
+def _ascii_class(*classes: str) -> Column:
+    """A constant regular expression for the ASCII characters that are in any of the classes.
+
+    It lists them one by one, because Java looks those up in a table but tries ranges in turn.
+    """
+    every = F.lit("".join(map(chr, range(1, _ASCII_SIZE))))
+    member = F.lit("|".join(f"[{characters}]" for characters in classes))
+    members = F.array_join(F.regexp_extract_all(every, member, 0), "")
+    listed = F.format_string("[%s]", F.regexp_replace(members, r"\W", r"\\$0"))
+    return F.when(members != "", listed).otherwise(r"[^\s\S]")
+
+
+def _candidate_pattern(rule: EntropyRule) -> Column:
+    return F.format_string("%s{%d,}", _ascii_class(rule.characters), F.lit(rule.window))
+
+
+def _matches(text: Column, pattern: Column, needed: Callable[[Column], Column]) -> Column:
+    """Each match as ``(start, value)``, placed by the lengths of the gaps and matches before it.
+
+    Placing takes a second search, so none is returned unless the array of values is ``needed``.
+    """
 
     def place(values: Column) -> Column:
         steps = bind(
@@ -170,9 +220,47 @@ def _matches(text: Column, pattern: str) -> Column:
                 (end - F.length(value)).alias("start"), value.alias("value")
             ),
         )
-        return F.when(F.size(values) > 0, placed).otherwise(F.array())
+        return F.when(needed(values), placed).otherwise(F.array())
+
+    return bind(F.regexp_extract_all(text, pattern, 0), place)
+
+
+def _tokens(
+    text: Column,
+    patterns: Sequence[PatternRule],
+    entropy: Sequence[EntropyRule],
+    allow_list: Sequence[str],
+) -> Column:
+    """The long runs of the rules' characters as ``(start, value)``; none if all are harmless."""
+
+    def suspect(token: Column) -> Column:
+        signs = [token.rlike(rule.pattern) for rule in patterns]
+        for rule in entropy:
+            values = F.regexp_extract_all(token, _candidate_pattern(rule), 0)
+            signs.append(_any_suspect(values, rule, allow_list))
+        return reduce(operator.or_, signs)
+
+    shortest = min([rule.min_chars for rule in patterns] + [rule.window for rule in entropy])
+    member = _ascii_class(*(rule.characters for rule in (*patterns, *entropy)))
+    # By matching the character before a run too, a word is not read again from each of its letters.
+    pattern = F.format_string("[^%s]%s{%d,}", member, member, F.lit(shortest))
+    padded = F.concat(F.lit(_PADDING), text)
+    return F.transform(
+        _matches(padded, pattern, lambda values: F.exists(values, suspect)),
+        lambda match: match.withField("value", F.substr(match.value, F.lit(2))),
+    )
+
+
+def _within(tokens: Column, search: Callable[[Column], Column]) -> Column:
+    """The spans that ``search`` finds in the tokens, at their places in the whole text."""
+
+    def spans(token: Column) -> Column:
+        return F.transform(
+            search(token.value),
+            lambda span: _span(token.start + span.start, token.start + span.end),
+        )
 
-    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), place)
+    return F.flatten(F.transform(tokens, spans))
 
 
 def _pattern_spans(text: Column, rule: PatternRule) -> Column:
@@ -189,14 +277,23 @@ def _pattern_spans(text: Column, rule: PatternRule) -> Column:
             ),
         )
 
-    return F.array_compact(bind(_matches(text, rule.pattern), long_enough))
+    matches = _matches(text, F.lit(rule.pattern), lambda values: F.size(values) > 0)
+    return F.array_compact(bind(matches, long_enough))
+
+
+def _suspect(value: Column, rule: EntropyRule, allow_list: Sequence[str]) -> Column:
+    allowed = "|".join(f"(?:{entry})" for entry in (*allow_list, *rule.allow_list))
+    return ~value.rlike(allowed) if allowed else F.lit(True)
+
+
+def _any_suspect(values: Column, rule: EntropyRule, allow_list: Sequence[str]) -> Column:
+    return F.exists(values, lambda value: _suspect(value, rule, allow_list))
 
 
 def _entropy_spans(text: Column, rule: EntropyRule, allow_list: Sequence[str]) -> Column:
-    candidates = _matches(text, rf"[[{rule.characters}]&&[\x01-\x7f]]{{{rule.window},}}")
-    if allow_list := (*allow_list, *rule.allow_list):
-        allowed = "|".join(f"(?:{entry})" for entry in allow_list)
-        candidates = F.filter(candidates, lambda candidate: ~candidate.value.rlike(allowed))
+    pattern = _candidate_pattern(rule)
+    matches = _matches(text, pattern, lambda values: _any_suspect(values, rule, allow_list))
+    candidates = F.filter(matches, lambda match: _suspect(match.value, rule, allow_list))
     return F.flatten(F.transform(candidates, lambda candidate: _hot_windows(candidate, rule)))
 
 

@@ -8,7 +8,14 @@ from collections import Counter
 
 import pytest
 
-from docflock.llm.secret_scan import ALLOW_LIST, ENTROPY_RULES, EntropyRule, scan_secrets
+from docflock.llm.secret_scan import (
+    ALLOW_LIST,
+    ENTROPY_RULES,
+    PATTERN_RULES,
+    EntropyRule,
+    PatternRule,
+    scan_secrets,
+)
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, odd_rows
 
@@ -45,6 +52,11 @@ def spans_of(spark, rows, **options):
     return [(row.doc_id, list(map(tuple, row.spans))) for row in found]
 
 
+def plan_of(spark, **options):
+    result = scan_secrets(documents(spark, [(1, "text")]), **options)
+    return result._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_spans_equal_brute_force(spark):
     rng = random.Random(1)
 
@@ -95,6 +107,29 @@ def test_the_allow_list_suppresses_entropy_spans_only(spark):
     assert spans_of(spark, rows[:1], allow_list=["^q7Z"]) == [(1, [assign])]
 
 
+def test_the_rules_for_runs_share_one_search_of_the_text(spark):
+    plan = plan_of(spark, patterns=PATTERN_RULES[1:])
+    assert len(re.findall(r"regexp_extract_all\([^#]*\btext#", plan)) == 1
+
+
+def test_tokens_keep_their_places_at_the_edges_and_beside_odd_characters(spark):
+    tokens = [RANDOM_KEY, "incomprehensibility", "AKIA7Q2M9X4B1Z8K", "9f3c07ab5e1d4862" * 2]
+    gaps = [" ", "\0", "\n", "é", "😀", "😀😀", "\\", "]", "\x7f", ""]
+    rows = [(1, gap.join(tokens)) for gap in gaps] + [(2, gap + RANDOM_KEY + gap) for gap in gaps]
+    rows += [(3, token[:length]) for token in tokens for length in (15, 16, 31, 32)]
+    rows += [(None, "incomprehensibility " * 200 + RANDOM_KEY)] * 2 + odd_rows(100)
+    assert_same_rows(spans_of(spark, rows), [(doc_id, brute_force(text)) for doc_id, text in rows])
+
+
+def test_own_rules_may_use_any_class_and_length(spark):
+    patterns = [PatternRule("pin", r"(?<=pin )\d+"), PatternRule("id", "x+", characters="x")]
+    rules = [EntropyRule("signs", r"\p{Punct}", 6, 2.2), EntropyRule("greek", "α-ω", 2, 0.5)]
+    rows = [(1, "αβγ ^]\\&&[ pin 42 x"), (2, None)]
+    expected = [(1, [("signs", 4, 10), ("pin", 15, 17), ("id", 18, 19)]), (2, [])]
+    assert spans_of(spark, rows, patterns=patterns, entropy=rules, allow_list=[]) == expected
+    assert spans_of(spark, rows, patterns=[], entropy=rules[1:]) == [(1, []), (2, [])]
+
+
 def test_an_empty_table_has_no_spans(spark):
     assert spans_of(spark, []) == []
 
