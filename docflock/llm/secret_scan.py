@@ -25,6 +25,7 @@ class PatternRule:
 
     A pattern that matches ASCII characters of one class only, and has no anchors or lookarounds,
     can name the inside of that class as ``characters``. It is then searched in tokens alone.
+    ``prefilter`` is a cheaper test that holds for every text with a match; others are not searched.
     """
 
     kind: str
@@ -32,6 +33,7 @@ class PatternRule:
     group: int = 0
     min_chars: int = 1
     characters: str = ""
+    prefilter: Callable[[Column], Column] | None = None
 
 
 @dataclass(frozen=True)
@@ -53,12 +55,25 @@ class EntropyRule:
             raise ValueError("window must be between 2 and 127")
 
 
+_KEY_NAME = r"""(password|passwd|secret|token|api_?key)["']?"""
+
+
+def _may_assign(text: Column) -> Column:
+    """Whether a colon or equals sign follows a key's name, or too many spaces to see past.
+
+    Looking back from the few separators is much cheaper than trying each name at every character.
+    """
+    separated = text.contains(":") | text.contains("=")
+    return separated & text.rlike(rf"[:=](?i)(?<={_KEY_NAME} ?.| {{2}}.)")
+
+
 PATTERN_RULES = (
     PatternRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        rf"""(?i){_KEY_NAME} *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_chars=8,
+        prefilter=_may_assign,
     ),
     PatternRule("access", "AKIA[A-Z0-9]{12,}", min_chars=16, characters="A-Z0-9"),
     PatternRule("hex", "[0-9a-f]{32,}", min_chars=32, characters="0-9a-f"),
@@ -278,7 +293,8 @@ def _pattern_spans(text: Column, rule: PatternRule) -> Column:
         )
 
     matches = _matches(text, F.lit(rule.pattern), lambda values: F.size(values) > 0)
-    return F.array_compact(bind(matches, long_enough))
+    spans = F.array_compact(bind(matches, long_enough))
+    return F.when(rule.prefilter(text), spans).otherwise(F.array()) if rule.prefilter else spans
 
 
 def _suspect(value: Column, rule: EntropyRule, allow_list: Sequence[str]) -> Column:

@@ -5,6 +5,7 @@ import random
 import re
 import string
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -130,6 +131,21 @@ def test_own_rules_may_use_any_class_and_length(spark):
     assert spans_of(spark, rows, patterns=[], entropy=rules[1:]) == [(1, []), (2, [])]
 
 
+def test_assignments_are_searched_only_in_texts_that_pass_the_prefilter(spark):
+    plan = plan_of(spark, patterns=PATTERN_RULES[:1], entropy=[])
+    assert re.search(r"WHEN \(+Contains\(.*RLIKE\(.* THEN .*regexp_extract_all\(", plan)
+
+
+def test_the_prefilter_loses_no_form_of_assignment(spark):
+    names = ["password", "PASSWD", "Secret", "toKen", "apikey", "API_KEY", "key", "paſſword"]
+    quotes, spaces = ["", "'", '"', "''"], ["", " ", "  ", " " * 300, "\t"]
+    forms = product(["", "😀 a:b\n"], names, quotes, spaces, ":=", ["1234567", " 'abcdefgh"])
+    rows = list(enumerate(map("".join, forms))) + odd_rows(100)
+    expected = [(doc_id, brute_force(text)) for doc_id, text in rows]
+    assert sum(len(spans) for _, spans in expected) == 288
+    assert_same_rows(spans_of(spark, rows, entropy=[]), expected)
+
+
 def test_an_empty_table_has_no_spans(spark):
     assert spans_of(spark, []) == []
 
